@@ -1,0 +1,13 @@
+WITH ends AS (
+    SELECT s.activity_id, s.split_number, sum(upto.elapsed_time_s) AS elapsed_s, sum(upto.distance_m) AS split_distance_m
+    FROM stage_splits s JOIN stage_splits upto USING (activity_id, split_unit)
+    WHERE split_unit = 'km' AND upto.split_number <= s.split_number
+    GROUP BY ALL
+), points AS (
+    SELECT activity_id, elapsed_s::DOUBLE AS t, distance_m AS d FROM stage_samples WHERE distance_m IS NOT NULL
+)
+SELECT e.*, if(b.t IS NULL, a.d, a.d + (elapsed_s - a.t) / (b.t - a.t) * (b.d - a.d)) AS sampled_distance_m,
+    split_distance_m - sampled_distance_m AS drift_m
+FROM ends e
+ASOF JOIN points a ON a.activity_id = e.activity_id AND e.elapsed_s >= a.t
+ASOF LEFT JOIN points b ON b.activity_id = e.activity_id AND e.elapsed_s < b.t
