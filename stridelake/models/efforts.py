@@ -68,6 +68,11 @@ def flag_fast_samples(smoothed: DataFrame, rules: RepRules = RepRules()) -> Data
     return _with_thresholds(smoothed.select("*", *whole_run), rules).select("*", *named(is_fast=is_fast))
 
 
+def number_efforts(flagged: DataFrame, rules: RepRules = RepRules(), name: str = "effort_id") -> DataFrame:
+    """Give each fast sample the number of its effort. A brief dip in speed does not end one."""
+    return gap_islands(flagged, ["activity_id"], "elapsed_s", rules.merge_gap_s, name, member="is_fast")
+
+
 def effort_context(flagged: DataFrame, rules: RepRules = RepRules()) -> DataFrame:
     """One row per effort and sample in or near it, with the effort's extent and its mean raw speeds.
 
@@ -116,7 +121,7 @@ def _surroundings(flagged: DataFrame, rules: RepRules) -> DataFrame:
         for name, column in (("s", "elapsed_s"), ("m", "distance_m"), ("speed", "speed_m_s"))
     }
     return (
-        gap_islands(flagged, ["activity_id"], "elapsed_s", rules.merge_gap_s, "own_effort", member="is_fast")
+        number_efforts(flagged, rules, "own_effort")
         .select(
             "*",
             *named(

@@ -188,6 +188,11 @@ def stage_samples(raw: DataFrame, max_run_rows: int = MAX_RUN_ROWS) -> DataFrame
     return latest_samples(samples, thin_first=has_hot_key(samples, ["activity_id"], max_run_rows))
 
 
+def with_int_seconds(samples: DataFrame) -> DataFrame:
+    """Narrow `elapsed_s` back to 32 bits, for rows that leave the library."""
+    return samples.withColumn("elapsed_s", samples["elapsed_s"].cast("int"))
+
+
 def readable_dailies(raw: DataFrame) -> DataFrame:
     """Typed food-log rows. Stray headings and formula rows have no date and drop out."""
     log_date = named(log_date=POSITIONS["nutrition_dailies"].value)

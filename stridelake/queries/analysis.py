@@ -4,10 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.analysis import fueling, heart, mileage, population, progress
 from stridelake.config import Settings
-from stridelake.models import load
+from stridelake.models import load, nutrition, weekly
 from stridelake.plans.logbook import Logbook
 
 
+def weekly_running(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, distance, longest run and pace for each week that an athlete ran, from the laps alone."""
+    return weekly.weekly_running(Logbook.open(spark, data_dir).daily_runs)
+
+
+def weekly_nutrition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean intake and goal hit rates for each week that an athlete logged, from the food sheets alone."""
+    return weekly.weekly_nutrition(nutrition.goal_adherence(Logbook.open(spark, data_dir).daily_with_goals))
+
+
 def load_ramp_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which an athlete raised their mileage too fast."""
     return mileage.load_ramp_episodes(Logbook.open(spark, data_dir).training_load_daily)

@@ -3,10 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.config import Settings
-from stridelake.models import efforts, route, sensors
+from stridelake.models import efforts, reps, route, sensors
+from stridelake.models.staging import with_int_seconds
+from stridelake.operators import timeseries
 from stridelake.plans.logbook import Logbook
 
 
+def run_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run's distance, pace and validity from the laps alone, without waiting for splits or samples."""
+    return Logbook.open(spark, data_dir).runs
+
+
 def split_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's pacing over its full kilometres, with a negative-split flag."""
     return Logbook.open(spark, data_dir).split_metrics
@@ -17,6 +24,23 @@ def sensor_metrics(spark: SparkSession, data_dir: str, settings: Settings = Sett
     return Logbook.open(spark, data_dir, settings).sensor_metrics
 
 
+def hr_zones(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+    """Every sample's heart-rate zone and the seconds that it stands for, to colour a run's trace."""
+    zoned = sensors.hr_zones(sensors.weigh_samples(Logbook.open(spark, data_dir).samples), settings.hr_max)
+    return with_int_seconds(zoned).select("activity_id", "elapsed_s", "heart_rate_bpm", "sample_s", "hr_zone")
+
+
+def time_weighted_avg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's mean heart rate, speed and altitude over time, unbiased by how often the watch sampled."""
+    measures = ["heart_rate_bpm", "speed_m_s", "altitude_m"]
+    return timeseries.time_weighted_avg(Logbook.open(spark, data_dir).samples, ["activity_id"], "elapsed_s", measures)
+
+
+def distance_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The samples of every recording, of a known run or not, reduced to one row per 100 m."""
+    return route.distance_buckets(Logbook.open(spark, data_dir).samples)
+
+
 def session_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recorded run's distance, times, heart rate and climb, from its samples alone."""
     return sensors.session_totals(Logbook.open(spark, data_dir).samples)
@@ -29,8 +53,7 @@ def splits_from_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smoothed_speed(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Every sample's speed with the GPS jitter averaged out."""
-    smoothed = Logbook.open(spark, data_dir, settings).smoothed_speed
-    return smoothed.withColumn("elapsed_s", smoothed["elapsed_s"].cast("int"))
+    return with_int_seconds(Logbook.open(spark, data_dir, settings).smoothed_speed)
 
 
 def speed_thresholds(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
@@ -38,6 +61,14 @@ def speed_thresholds(spark: SparkSession, data_dir: str, settings: Settings = Se
     return efforts.speed_thresholds(Logbook.open(spark, data_dir, settings).smoothed_speed, settings.reps)
 
 
+def flag_fast_samples(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+    """Every sample against its run's threshold, and the effort that it belongs to if it is fast."""
+    flagged = efforts.flag_fast_samples(Logbook.open(spark, data_dir, settings).smoothed_speed, settings.reps)
+    return with_int_seconds(efforts.number_efforts(flagged, settings.reps)).select(
+        "activity_id", "elapsed_s", "smooth_speed", "threshold_speed", "has_contrast", "is_fast", "effort_id"
+    )
+
+
 def fast_efforts(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """The fast stretches of runs with contrast, with the speed inside, before and after each."""
     flagged = efforts.flag_fast_samples(Logbook.open(spark, data_dir, settings).smoothed_speed, settings.reps)
@@ -54,6 +85,22 @@ def usual_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     return Logbook.open(spark, data_dir).usual_speed.drop("baseline_speed")
 
 
+def qualify_reps(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+    """Every effort long enough to be a rep, with each verdict on it: why a rep was or was not detected."""
+    book = Logbook.open(spark, data_dir)
+    candidates = efforts.find_efforts(book.samples, settings.reps, needs_contrast=False)
+    return reps.qualify_reps(candidates, book.usual_speed, settings.reps).select(
+        *efforts.EFFORT_KEYS,
+        "rep_time_s",
+        "gps_distance_m",
+        "nominal_distance_m",
+        "usual_speed",
+        "has_contrast",
+        "is_hard",
+        "is_workout",
+    )
+
+
 def detect_reps(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """The hard reps of interval sessions, found from speed alone."""
     return Logbook.open(spark, data_dir, settings).reps

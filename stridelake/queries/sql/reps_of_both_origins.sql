@@ -1,23 +1,7 @@
-WITH sized AS (
-    SELECT *, end_s - start_s AS secs, end_distance_m - start_distance_m AS gps,
-        list_sort([
-            {'misfit': greatest(gps, m) / least(gps, m), 'm': m}
-            FOR m IN [200, 300, 400, 500, 600, 800, 1000, 1200, 1500, 1609, 2000, 3000, 5000]
-        ])[1] AS closest
-    FROM edges_of_all_runs JOIN efforts_of_all_runs USING (activity_id, effort_id)
-), measured AS (
-    SELECT *, CASE WHEN closest.misfit < 1.1 THEN closest.m END AS nominal, ifnull(nominal, gps) AS metres
-    FROM sized WHERE round(secs, 9) >= 30 AND round(gps, 9) >= 100
-), hard AS (
-    SELECT * FROM measured m
-    WHERE has_contrast AND NOT EXISTS (
-        SELECT 1 FROM usual_speed u
-        WHERE u.activity_id = m.activity_id AND round(metres / secs / u.usual_speed, 9) < 1.1)
-), kept AS (
-    SELECT *, 'detected' AS origin FROM hard
-    WHERE activity_id IN (SELECT activity_id FROM hard GROUP BY ALL HAVING count(*) > 1)
+WITH kept AS (
+    SELECT *, 'detected' AS origin FROM judged_efforts WHERE is_hard AND is_workout
     UNION ALL
-    SELECT *, 'forced' FROM measured
+    SELECT *, 'forced' FROM judged_efforts
 ), numbered AS (
     SELECT *, rank() OVER (PARTITION BY origin, activity_id ORDER BY start_s, effort_id)::INT AS n FROM kept
 )

@@ -1,11 +1,7 @@
-WITH pieces AS (
-    SELECT activity_id, floor(distance_m / 100)::BIGINT AS n, max(distance_m) AS d, max(elapsed_s)::BIGINT AS t,
-        avg(altitude_m) AS altitude_m, avg(heart_rate_bpm) AS avg_hr
-    FROM stage_samples WHERE distance_m IS NOT NULL GROUP BY ALL
-)
-SELECT r.athlete_id, p.activity_id, p.n AS segment_index, p.d AS distance_m,
-    1000 * (p.t - ifnull(before.t, 0)) / (p.d - ifnull(before.d, 0)) AS pace_s_per_km, p.altitude_m, p.avg_hr
-FROM pieces p
-ASOF LEFT JOIN pieces before ON p.activity_id = before.activity_id AND p.n > before.n
+SELECT r.athlete_id, p.activity_id, p.segment_index, p.distance_m,
+    1000 * (p.end_s - ifnull(before.end_s, 0)) / (p.distance_m - ifnull(before.distance_m, 0)) AS pace_s_per_km,
+    p.altitude_m, p.avg_hr
+FROM distance_buckets p
+ASOF LEFT JOIN distance_buckets before ON p.activity_id = before.activity_id AND p.segment_index > before.segment_index
 JOIN valid_runs r ON r.activity_id = p.activity_id
-WHERE p.d > ifnull(before.d, 0)
+WHERE p.distance_m > ifnull(before.distance_m, 0)

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.functions.sql import literal, named
-from stridelake.models.staging import POSITIONS, SAMPLE_MEASURES, SPLIT_COLUMNS
+from stridelake.models.staging import POSITIONS, SAMPLE_COLUMNS, SPLIT_COLUMNS, with_int_seconds
 from stridelake.operators.frames import stack
 from stridelake.plans.build import stage_tables
 from stridelake.plans.logbook import Logbook
@@ -34,7 +34,7 @@ def stage_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Type the sensor samples and keep the latest version for each run and second."""
     book = Logbook.open(spark, data_dir)
     stage_tables(book, ["sensor_samples"], Warehouse(spark, out_dir))
-    return book.samples.selectExpr("athlete_id", "activity_id", "int(elapsed_s) AS elapsed_s", *SAMPLE_MEASURES)
+    return with_int_seconds(book.samples).selectExpr(*SAMPLE_COLUMNS)
 
 
 def stage_dailies(spark: SparkSession, data_dir: str) -> DataFrame:

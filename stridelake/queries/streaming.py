@@ -1,73 +1,106 @@
-"""Running the streaming jobs over stored tables until they have caught up.
+"""The streaming jobs over a folder of raw tables.
 
-Run again with the same `out_dir`, a job continues from its saved progress.
+A job takes in what is waiting and returns its table; run again with the same `out_dir`, it continues from
+its saved progress. Given an `interval`, it keeps watching the table's folder instead.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.config import Settings
+from stridelake.models.staging import with_int_seconds
 from stridelake.plans.logbook import Logbook
+from stridelake.session import concurrently
 from stridelake.sources.parquet import ParquetTables
 from stridelake.sources.scratch import materialize, scratch_folder
-from stridelake.streaming import samples
 from stridelake.streaming.days import AdherenceStore, TrainingLoadStore
-from stridelake.streaming.runner import Store, catch_up, replay_table
+from stridelake.streaming.runner import Store, feed, replay_table
+from stridelake.streaming.samples import SampleStore, high_hr_store, sensor_metrics_store, workout_label_store
 from stridelake.streaming.sync_monitor import SyncStatusStore, sync_status
 
 
-def _backfill(spark: SparkSession, data_dir: str, table: str, store: Store, root: str) -> DataFrame:
-    return catch_up(replay_table(ParquetTables(spark, data_dir), table, root), store, root)
+def _stream_into(
+    open_store: Callable[[SparkSession, str], Store],
+    raw: ParquetTables,
+    table: str,
+    out_dir: str | None,
+    interval: str | None,
+) -> DataFrame:
+    root = out_dir or scratch_folder(raw.spark, "store")
+    return feed(replay_table(raw, table, root), open_store(raw.spark, root), root, interval)
 
 
-def stream_sample_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_sample_ingest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Ingest sensor samples into a typed table in which corrections replace and repeats add nothing."""
-    root = out_dir or scratch_folder(spark, "samples")
-    stored = _backfill(spark, data_dir, "sensor_samples", samples.SampleStore(spark, root), root)
-    return stored.withColumn("elapsed_s", stored["elapsed_s"].cast("int"))
+    raw = ParquetTables(spark, data_dir)
+    return with_int_seconds(_stream_into(SampleStore, raw, "sensor_samples", out_dir, interval))
 
 
 def stream_sensor_metrics(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = Settings()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    interval: str | None = None,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Keep each run's duration, heart rate and zone times current while its samples arrive."""
-    root = out_dir or scratch_folder(spark, "sensor_metrics")
-    return _backfill(spark, data_dir, "sensor_samples", samples.sensor_metrics_store(spark, root, settings), root)
+    store = partial(sensor_metrics_store, settings=settings)
+    return _stream_into(store, ParquetTables(spark, data_dir), "sensor_samples", out_dir, interval)
 
 
 def stream_workout_detection(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = Settings()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    interval: str | None = None,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Label interval sessions as their samples come in, and revise or remove the label when more arrive."""
-    root = out_dir or scratch_folder(spark, "workout_labels")
     usual = materialize(Logbook.open(spark, data_dir).usual_speed)
-    return _backfill(spark, data_dir, "sensor_samples", samples.workout_label_store(spark, root, usual, settings), root)
+    store = partial(workout_label_store, usual=usual, settings=settings)
+    return _stream_into(store, ParquetTables(spark, data_dir), "sensor_samples", out_dir, interval)
 
 
 def stream_high_hr_episodes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = Settings()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    interval: str | None = None,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Flag sustained stretches in the top heart-rate zone as samples arrive."""
-    root = out_dir or scratch_folder(spark, "high_hr_episodes")
-    return _backfill(spark, data_dir, "sensor_samples", samples.high_hr_store(spark, root, settings), root)
+    store = partial(high_hr_store, settings=settings)
+    return _stream_into(store, ParquetTables(spark, data_dir), "sensor_samples", out_dir, interval)
 
 
-def stream_training_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_training_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep daily training load current as runs are synced, however late."""
-    root = out_dir or scratch_folder(spark, "training_load")
-    return _backfill(spark, data_dir, "run_laps", TrainingLoadStore(spark, root), root)
+    return _stream_into(TrainingLoadStore, ParquetTables(spark, data_dir), "run_laps", out_dir, interval)
 
 
-def stream_goal_adherence(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_goal_adherence(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Judge food-log days against the targets of their date as they are synced."""
-    root = out_dir or scratch_folder(spark, "goal_adherence")
-    history = materialize(Logbook.open(spark, data_dir).goal_history)
-    return _backfill(spark, data_dir, "nutrition_dailies", AdherenceStore(spark, root, history), root)
+    store = partial(AdherenceStore, history=materialize(Logbook.open(spark, data_dir).goal_history))
+    return _stream_into(store, ParquetTables(spark, data_dir), "nutrition_dailies", out_dir, interval)
 
 
 def stream_sync_monitor(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = Settings()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    interval: str | None = None,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Watch runs and food logs together, and flag the athletes whose run import has stalled."""
-    root = out_dir or scratch_folder(spark, "sync_monitor")
-    laps, dailies = (replay_table(ParquetTables(spark, data_dir), table, root) for table in ("run_laps", "nutrition_dailies"))
-    return catch_up(sync_status(laps, dailies, settings.freshness_warn_days), SyncStatusStore(spark, root), root)
+    root = out_dir or scratch_folder(spark, "store")
+    replay = partial(replay_table, ParquetTables(spark, data_dir), root=root)
+    laps, dailies = concurrently(spark, replay, ["run_laps", "nutrition_dailies"])
+    return feed(sync_status(laps, dailies, settings.freshness_warn_days), SyncStatusStore(spark, root), root, interval)

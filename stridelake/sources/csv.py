@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.functions.cells import moment_text, number_text
-from stridelake.functions.sql import quoted
+from stridelake.functions.sql import literal, quoted
 from stridelake.session import concurrently
 from stridelake.sources.schemas import RAW_COLUMNS, raw_schema, require_columns
 
@@ -54,12 +54,17 @@ def read_raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
     The first file's header gives the order of the columns and must hold them all. A later file with
     another header, or a line with the wrong number of cells, fails the read instead of shifting cells.
+    In the targets sheet, every undeclared column is one of the `targets`.
     """
     path = f"{folder}/{table}"
     options = {**READ_OPTIONS, "header": True, "enforceSchema": False, "mode": "FAILFAST"}
     header = spark.read.options(**options).csv(path).columns
-    require_columns(table, header, path)
-    return spark.read.options(**options).schema(raw_schema(table, header)).csv(path).selectExpr(*RAW_COLUMNS[table])
+    rows = spark.read.options(**options).schema(raw_schema(table, header)).csv(path)
+    if "targets" in RAW_COLUMNS[table]:
+        cells = (f"struct({literal(name)}, {quoted(name)})" for name in header if name not in RAW_COLUMNS[table])
+        rows = rows.selectExpr("*", f"CAST(array({', '.join(cells)}) AS {RAW_COLUMNS[table]['targets']}) AS targets")
+    require_columns(table, rows.columns, path)
+    return rows.selectExpr(*RAW_COLUMNS[table])
 
 
 def read_raw_folders(spark: SparkSession, folder: str, tables: Iterable[str]) -> dict[str, DataFrame]:

@@ -26,3 +26,9 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists. With no content it cannot be seen half written."""
     file_system, location = _locate(spark, path)
     file_system.create(location, False).close()
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a single file and not a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).isFile()

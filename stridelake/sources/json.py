@@ -1,5 +1,6 @@
 """Compact JSON for a web page."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, DecimalType, DoubleType, FloatType, MapType, StructType
 
 from stridelake.functions.sql import literal, quoted
@@ -33,3 +34,8 @@ def page_json(column: str, kind: StructType) -> str:
     """
     text = f"to_json({_rounded(column, kind)}, map('ignoreNullFields', 'false'))"
     return rf"replace({text}, '</', r'<\/')"
+
+
+def export_json(df: DataFrame, path: str) -> None:
+    """Write any table as such JSON, one object per line, to a folder that does not exist yet."""
+    df.selectExpr("struct(*) AS entry").selectExpr(page_json("entry", df.schema)).write.text(path)

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from stridelake.functions.cells import identifier, moment_text, number_text
 from stridelake.functions.sql import literal, literals, named
 from stridelake.operators.ordered import BlockOrder, number_rows
+from stridelake.sources import files
 from stridelake.sources.csv import READ_OPTIONS, ROWS_PER_FILE, csv_line
-from stridelake.sources.schemas import RAW_COLUMNS
+from stridelake.sources.parquet import empty_table
+from stridelake.sources.schemas import RAW_COLUMNS, SourceLayoutError
 from stridelake.sources.scratch import materialize
 
 # The workbook's tabs and the raw table that each one feeds.
@@ -23,6 +25,16 @@ TAB_TABLES = {
     "Goals Table": "nutrition_goals",
 }
 
+# How the name of each table's file ends in a single athlete's export.
+EXPORT_FILES = {
+    "run_laps": "laps.csv",
+    "km_splits": "km_splits.csv",
+    "mile_splits": "mile_splits.csv",
+    "sensor_samples": "streams.csv",
+    "nutrition_dailies": "dailies.csv",
+    "nutrition_goals": "goals.csv",
+}
+
 # Headings, in lower case with underscores, that name a column otherwise than the raw tables do.
 HEADING_ALIASES = {
     "name": "lap_name",
@@ -105,6 +117,24 @@ def read_tab_files(spark: SparkSession, folder: str, width: int) -> dict[str, Da
     return {table: as_raw_table(lines.where(f"tab = {literal(tab)}"), table) for tab, table in TAB_TABLES.items()}
 
 
+def read_sheet_export(spark: SparkSession, folder: str, athlete_id: int = 1) -> dict[str, DataFrame]:
+    """The raw tables from one person's export: a CSV file per tab, under the sheet's own headings.
+
+    A table without a file is empty, so a sheet that has no sensor samples still builds.
+    """
+    tables = {table: empty_table(spark, table) for table in RAW_COLUMNS}
+    names = files.list_names(spark, folder)
+    found = [(table, name) for table, ending in EXPORT_FILES.items() for name in names if name.endswith(ending)]
+    if not found:
+        raise SourceLayoutError(f"{folder} holds no file that ends in any of {', '.join(EXPORT_FILES.values())}")
+    for table, name in found:
+        path = f"{folder}/{name}"
+        lines = read_sheet_lines(spark, path, width=len(spark.read.options(**READ_OPTIONS).csv(path).columns))
+        owned = lines.select("*", *named(athlete_id=f"bigint({athlete_id})"))
+        tables[table] = tables[table].unionByName(as_raw_table(owned, table))
+    return tables
+
+
 def as_raw_table(lines: DataFrame, table: str) -> DataFrame:
     """Lines with their headings as a raw table. Of repeated headings the first counts; missing ones are null."""
     aliases = literals(name for pair in HEADING_ALIASES.items() for name in pair)

@@ -6,6 +6,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from stridelake.sources import files
 from stridelake.sources.parquet import ParquetTables
 from stridelake.sources.schemas import raw_schema
 from stridelake.sources.versions import Versions
@@ -28,20 +29,22 @@ def read_inbox(spark: SparkSession, inbox: str, table: str, files_per_batch: int
 
 
 def replay_table(tables: ParquetTables, table: str, root: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored table as a stream of about `batches` batches, to backfill the store under `root`.
+    """A stored table as a stream that starts with about `batches` batches, for the store under `root`.
 
-    A stream takes whole files. A table with enough of them is read in place; a smaller one is first
-    spread over more files, once, keeping together the rows that were synced together.
+    A folder is read in place, and files added to it later are picked up. A stream takes whole files, so a
+    table that is a single file is first spread over several, once, with each sync's rows kept together.
     """
-    inbox, files = tables.path(table), len(tables[table].inputFiles())
-    if files < batches:
-        copies = Versions(tables.spark, f"{root}/inbox/{table}")
-        files = batches * math.ceil(tables.spark.sparkContext.defaultParallelism / batches)
+    spark, inbox = tables.spark, tables.path(table)
+    if files.is_file(spark, inbox):
+        copies = Versions(spark, f"{root}/inbox/{table}")
+        files_per_batch = math.ceil(spark.sparkContext.defaultParallelism / batches)
         if not copies.committed():
             with copies.commit() as folder:
-                tables[table].repartition(files, "synced_at").write.parquet(folder)
+                tables[table].repartition(batches * files_per_batch, "synced_at").write.parquet(folder)
         (inbox,) = copies.committed().values()
-    return read_inbox(tables.spark, inbox, table, math.ceil(files / batches))
+    else:
+        files_per_batch = math.ceil(len(tables[table].inputFiles()) / batches)
+    return read_inbox(spark, inbox, table, files_per_batch)
 
 
 def start(stream: DataFrame, store: Store, root: str, interval: str | None = None) -> StreamingQuery:
@@ -60,7 +63,7 @@ def start(stream: DataFrame, store: Store, root: str, interval: str | None = Non
     )
 
 
-def catch_up(stream: DataFrame, store: Store, root: str) -> DataFrame:
-    """Feed a store everything that is waiting, and return its rows."""
-    start(stream, store, root).awaitTermination()
+def feed(stream: DataFrame, store: Store, root: str, interval: str | None = None) -> DataFrame:
+    """Like `start`, but wait until the stream ends and return the store's rows."""
+    start(stream, store, root, interval).awaitTermination()
     return store.read()
