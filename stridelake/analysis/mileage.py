@@ -7,6 +7,7 @@ from stridelake.functions.sql import literal, literals, named, over
 from stridelake.models.load import by_day
 from stridelake.operators.frames import stack
 from stridelake.operators.linkage import group_by_ratio
+from stridelake.operators.skew import join_summary
 from stridelake.operators.timeseries import gap_islands
 
 
@@ -47,7 +48,9 @@ def run_gap_history(daily_runs: DataFrame, dailies: DataFrame, min_gap_days: int
     return (
         days.select(
             "*",
-            *named(last_run=f"lag(run_date) IGNORE NULLS {in_order}", next_run=f"lead(run_date) IGNORE NULLS {in_order}"),
+            *named(
+                last_run=f"lag(run_date) IGNORE NULLS {in_order}", next_run=f"lead(run_date) IGNORE NULLS {in_order}"
+            ),
         )
         .where("run_date IS NULL AND date_day > last_run")
         .groupBy("athlete_id", "last_run", "next_run", *named(gap_days="datediff(next_run, last_run)"))
@@ -65,9 +68,9 @@ def duplicate_upload_groups(runs: DataFrame, max_ratio: float = 1.01) -> DataFra
     timed = runs.where("is_valid_run AND moving_time_s > 0").select(*day, "activity_id", "distance_m", "moving_time_s")
     busy_days = timed.groupBy(*day).count().where("count > 1")
     grouped = group_by_ratio(
-        timed.join(busy_days, day, "left_semi"), day, "activity_id", ("distance_m", "moving_time_s"), max_ratio
+        join_summary(timed, busy_days, day, "left_semi"), day, "activity_id", ("distance_m", "moving_time_s"), max_ratio
     )
     sizes = grouped.groupBy("group_id").agg(*named(group_size="count(*)")).where("group_size > 1")
-    return grouped.join(sizes, "group_id").selectExpr(
+    return join_summary(grouped, sizes, ["group_id"]).selectExpr(
         "athlete_id", "activity_id", "run_date", "group_id", "group_size", "activity_id != group_id AS is_duplicate"
     )

@@ -8,6 +8,7 @@ from stridelake.functions.units import month_start
 from stridelake.models.calendar import date_spine
 from stridelake.models.load import ACUTE_DAYS, CHRONIC_DAYS
 from stridelake.operators.skew import broadcast_if_small
+from stridelake.sources.scratch import materialize
 
 PERCENTILES = {"p25": 0.25, "p50": 0.50, "p90": 0.90, "p99": 0.99}
 
@@ -49,14 +50,15 @@ def sensor_percentiles(samples: DataFrame, rules: RepRules = RepRules()) -> Data
 def pace_standing(runs: DataFrame, short_below_m: int = 5000, medium_below_m: int = 10_000) -> DataFrame:
     """For each run, the share of all athletes' runs of similar length that month that were faster."""
     peers = ["month_start", "distance_band"]
-    band = f"CASE WHEN distance_m < {short_below_m} THEN 'short' WHEN distance_m < {medium_below_m} THEN 'medium' ELSE 'long' END"
+    band = f"IF(distance_m < {short_below_m}, 'short', IF(distance_m < {medium_below_m}, 'medium', 'long'))"
     timed = runs.where("is_valid_run AND moving_time_s > 0").select(
         "athlete_id",
         "activity_id",
         *named(month_start=month_start("run_date"), distance_band=band, pace_s_per_km="avg_pace_s_per_km"),
     )
     ranks = literals((step + 0.5) / PACE_STEPS for step in range(PACE_STEPS))
-    ladders = timed.groupBy(*peers).agg(*named(ladder=f"percentile_approx(pace_s_per_km, array({ranks}), {RANK_ACCURACY})"))
+    ladder = f"percentile_approx(pace_s_per_km, array({ranks}), {RANK_ACCURACY})"
+    ladders = materialize(timed.groupBy(*peers).agg(*named(ladder=ladder)))
     return timed.join(broadcast_if_small(ladders, MAX_BROADCAST_GROUPS), peers).select(
         *timed.columns, *named(faster_share=f"size(filter(ladder, step -> step < pace_s_per_km)) / {PACE_STEPS}")
     )

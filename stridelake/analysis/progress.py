@@ -1,16 +1,15 @@
 """Is the athlete getting faster? Best efforts inside runs, and interval sessions over time."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from stridelake.functions.numbers import nearest_integer
 from stridelake.functions.sql import named
 from stridelake.models.runs import RUN_ORDER, valid_runs_only
-from stridelake.operators.arrays import search_each_series
+from stridelake.operators.arrays import Series, search_each_series
 from stridelake.operators.ordered import over_earlier_rows
 from stridelake.sources.scratch import materialize
 
@@ -34,16 +33,13 @@ def first_to_gain(values: np.ndarray, gains: np.ndarray) -> np.ndarray:
     return reached
 
 
-def _fastest_stretches(run: pa.Table, targets_m: Sequence[int]) -> dict[str, np.ndarray]:
-    seconds, targets = run["elapsed_s"].to_numpy(), np.array(targets_m)
-    times = np.append(seconds, np.inf)[first_to_gain(run["decimetres"].to_numpy(), targets * 10)] - seconds
-    best = times.min(axis=1)
-    covered = np.isfinite(best)
-    return {
-        "target_m": targets[covered],
-        "best_time_s": best[covered].astype(np.int64),
-        "start_elapsed_s": seconds[times.argmin(axis=1)][covered],
-    }
+def _fastest_stretches(run: Series, targets_m: Sequence[int]) -> Iterator[tuple[int, int, int]]:
+    seconds = run["elapsed_s"]
+    ends = first_to_gain(run["decimetres"], 10 * np.array(targets_m))
+    for target, times in zip(targets_m, np.append(seconds, np.inf)[ends] - seconds):
+        start = times.argmin()
+        if np.isfinite(times[start]):
+            yield target, int(times[start]), int(seconds[start])
 
 
 def best_efforts(samples: DataFrame, runs: DataFrame, targets_m: Sequence[int] = BEST_EFFORT_DISTANCES_M) -> DataFrame:
@@ -89,7 +85,8 @@ def workout_progress(rep_facts: DataFrame) -> DataFrame:
         )
     )
     session = "struct(run_date, activity_id, avg_rep_time_s)"
-    return over_earlier_rows(sessions, ["athlete_id", "nominal_distance_m"], RUN_ORDER, "max", session, "previous").select(
+    series = ["athlete_id", "nominal_distance_m"]
+    return over_earlier_rows(sessions, series, RUN_ORDER, "max", session, "previous").select(
         *sessions.columns,
         *named(previous_activity_id="previous.activity_id", previous_avg_rep_time_s="previous.avg_rep_time_s"),
     )

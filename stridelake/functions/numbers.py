@@ -43,6 +43,13 @@ def clamp(value: str, low: float, high: float) -> str:
     return f"least(greatest({value}, {literal(low)}), {literal(high)})"
 
 
+def quantile_of_sorted(values: str, share: float) -> str:
+    """The exact quantile of a sorted array, interpolated between neighbours; null if the array is empty."""
+    place = f"({literal(share)} * (size({values}) - 1))"
+    below, above = (f"get({values}, int({side}({place})))" for side in ("floor", "ceil"))
+    return f"({below} + ({place} - floor({place})) * ({above} - {below}))"
+
+
 def share_true(flag: str, among: str = "*") -> str:
     """Aggregate: the share of true flags among the rows that have a value in `among`. Null is a miss."""
     return f"try_divide(count_if({flag}), count({among}))"

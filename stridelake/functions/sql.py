@@ -33,7 +33,8 @@ def smallest_first(*columns: str) -> list[str]:
 def literal(value: str | int | float) -> str:
     """A Python value as SQL. Floats become doubles, not decimals."""
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        # Spark would otherwise replace '${name}' with a setting, even inside quotes.
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
     return f"{value!r}D" if isinstance(value, float) else str(value)
 
 

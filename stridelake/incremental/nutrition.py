@@ -22,7 +22,7 @@ def _one_per_sync(dailies: DataFrame) -> DataFrame:
 
 def _days_around(days: DataFrame, before: int, after: int) -> KeySet:
     spread = f"explode(sequence(date_sub(log_date, {before}), date_add(log_date, {after})))"
-    return KeySet(days.select("athlete_id", *named(log_date=spread)), *DAY)
+    return KeySet.of(days.select("athlete_id", *named(log_date=spread)), *DAY)
 
 
 class NutritionLogStore:
@@ -41,7 +41,9 @@ class NutritionLogStore:
         affected = _days_around(arrived, 0, reach)
         versions = self._versions.versions(_days_around(arrived, reach, reach))
         syncs = versions.groupBy(*DAY).agg(
-            *named(versions="count(DISTINCT synced_at)", first_synced_at="min(synced_at)", last_synced_at="max(synced_at)")
+            *named(
+                versions="count(DISTINCT synced_at)", first_synced_at="min(synced_at)", last_synced_at="max(synced_at)"
+            )
         )
         days = rolling_intake(latest_dailies(versions).select(*DAY, "day_type", "protein_g", "calories"))
         self._days.replace(batch, affected, affected.restrict(days.join(syncs, DAY)))
@@ -62,7 +64,7 @@ class GoalHistoryStore:
         """Merge a batch of raw sheet rows, and report overlaps among the windows that it leaves."""
         if self._history.has(batch):
             return
-        edited = KeySet(self._windows.append(batch, sheet_windows(raw)), *GOAL_KEYS)
+        edited = KeySet.of(self._windows.append(batch, sheet_windows(raw)), *GOAL_KEYS)
         history = history_from_windows(self._windows.read(edited)).select("*", *named(is_current="valid_to IS NULL"))
         stored = self._history.replace(batch, edited, history)
         if overlaps := overlapping_windows(stored, GOAL_KEYS).count():

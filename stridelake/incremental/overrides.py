@@ -27,7 +27,7 @@ class OverrideStore:
         """Insert, update or delete the entries of the runs that a batch of saves names."""
         if self._entries.has(batch):
             return
-        saved = KeySet(self._saves.append(batch, saves.select(*ENTRY_COLUMNS)), "activity_id")
+        saved = KeySet.of(self._saves.append(batch, saves.select(*ENTRY_COLUMNS)), "activity_id")
         entries = (
             self._saves.read(saved)
             .join(self._detected, "activity_id")

@@ -19,7 +19,8 @@ def quarterly_batches(tables: Sequence[DataFrame], arrived: str = "synced_at") -
     if not batches:
         yield 0, list(tables)
     for batch in batches:
-        yield batch, [table.where(f"{arrived} >= {_start(batch)} AND {arrived} < {_start(batch + 1)}") for table in tables]
+        in_quarter = f"{arrived} >= {_start(batch)} AND {arrived} < {_start(batch + 1)}"
+        yield batch, [table.where(in_quarter) for table in tables]
 
 
 def _start(batch: int) -> str:

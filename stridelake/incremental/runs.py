@@ -12,6 +12,7 @@ from stridelake.models.runs import USUAL_SPEED_DAYS, run_facts, run_measures, us
 from stridelake.models.sensors import sensor_metrics
 from stridelake.models.splits import split_metrics
 from stridelake.operators.frames import stack
+from stridelake.operators.skew import join_summary
 from stridelake.session import side_by_side
 from stridelake.sources.scratch import materialize
 
@@ -22,6 +23,10 @@ def _last_sync(rows: DataFrame) -> DataFrame:
     return rows.groupBy(RUN).agg(*named(synced_at="max(synced_at)"))
 
 
+def _follows_a_touched_day(by_at_least: int) -> str:
+    return f"exists(touched_days, day -> datediff(run_date, day) BETWEEN {by_at_least} AND {USUAL_SPEED_DAYS})"
+
+
 class RunFactsStore:
     """The run mart with `last_synced_at`, equal after every batch to a full build over the rows so far.
 
@@ -36,45 +41,34 @@ class RunFactsStore:
         self._splits = BatchLog(spark, f"{root}/km_splits", RUN, staging.latest_splits)
         self._samples = BatchLog(spark, f"{root}/samples", RUN, staging.latest_samples)
         self._syncs = BatchLog(spark, f"{root}/syncs", RUN, _last_sync)
-        self._metrics = KeyedTable(spark, f"{root}/sensor_metrics", [RUN])
-        self._efforts = KeyedTable(spark, f"{root}/efforts", [RUN])
+        self._recordings = KeyedTable(spark, f"{root}/recordings", [RUN])
         self._facts = KeyedTable(spark, f"{root}/run_facts", [RUN])
 
     def apply(self, batch: int, laps: DataFrame, km_splits: DataFrame, samples: DataFrame) -> None:
         """Merge one batch of raw rows into the mart."""
         if self._facts.has(batch):
             return
-        arrivals = stack(raw.select(RUN, "synced_at") for raw in (laps, km_splits, samples)).where(f"{RUN} IS NOT NULL")
+        arrivals = stack(raw.select(RUN, "synced_at") for raw in (laps, km_splits, samples))
         nearby, *_ = side_by_side(
             self._spark,
-            lambda: self._take_runs(batch, laps, arrivals),
+            lambda: self._take_laps(batch, laps, arrivals.where(f"{RUN} IS NOT NULL")),
             lambda: self._take_samples(batch, samples),
             lambda: self._splits.append(batch, staging.readable_splits(km_splits, "km")),
         )
-
-        runs = nearby.where("is_affected")
-        affected = KeySet(runs, RUN)
-        reps = reps_of_efforts(self._efforts.read(affected), usual_speed(nearby), self._settings.reps)
-        facts = run_facts(
-            run_measures(runs), split_metrics(self._splits.read(affected)), self._metrics.read(affected), workout_labels(reps)
-        )
-        last_sync = self._syncs.read(affected).withColumnRenamed("synced_at", "last_synced_at")
-        self._facts.replace(batch, affected, facts.join(last_sync, RUN).selectExpr(*facts.columns, "last_synced_at"))
+        self._rebuild_affected(batch, nearby)
 
     def read(self) -> DataFrame:
         """The stored mart."""
         return self._facts.read()
 
     def _take_samples(self, batch: int, raw: DataFrame) -> None:
-        resampled = KeySet(self._samples.append(batch, staging.readable_samples(raw)), RUN)
+        resampled = KeySet.of(self._samples.append(batch, staging.typed_samples(raw)), RUN)
         samples = self._samples.read(resampled)
-        side_by_side(
-            self._spark,
-            lambda: self._metrics.replace(batch, resampled, sensor_metrics(samples, self._settings.hr_max)),
-            lambda: self._efforts.replace(batch, resampled, find_efforts(samples, self._settings.reps)),
-        )
+        efforts = find_efforts(samples, self._settings.reps).groupBy(RUN).agg(*named(efforts="collect_list(struct(*))"))
+        metrics = sensor_metrics(samples, self._settings.hr_max)
+        self._recordings.replace(batch, resampled, metrics.join(efforts, RUN, "left"))
 
-    def _take_runs(self, batch: int, raw: DataFrame, arrivals: DataFrame) -> DataFrame:
+    def _take_laps(self, batch: int, raw: DataFrame, arrivals: DataFrame) -> DataFrame:
         """The runs that the batch may change (`is_affected`), and the earlier ones that their usual speed needs.
 
         A touched run reaches forward from its new date and from any it had before, under any athlete.
@@ -84,16 +78,22 @@ class RunFactsStore:
             lambda: self._laps.append(batch, staging.latest_laps(staging.readable_laps(raw))),
             lambda: self._syncs.append(batch, _last_sync(arrivals)),
         )
-        touched_days = self._laps.versions(KeySet(synced, RUN)).groupBy("athlete_id").agg(*named(days="collect_set(run_date)"))
-
-        def follows_a_touched_day(by_at_least: int) -> str:
-            return f"exists(days, day -> datediff(run_date, day) BETWEEN {by_at_least} AND {USUAL_SPEED_DAYS})"
-
         versions = self._laps.versions()
-        candidates = versions.join(touched_days, "athlete_id").where(follows_a_touched_day(-USUAL_SPEED_DAYS))
+        touched = KeySet(synced.select(RUN)).restrict(versions)
+        days = touched.groupBy("athlete_id").agg(*named(touched_days="collect_set(run_date)"))
+        candidates = join_summary(versions, days, ["athlete_id"]).where(_follows_a_touched_day(-USUAL_SPEED_DAYS))
         current = staging.latest_laps(versions.join(candidates.select(RUN), RUN, "left_semi"))
         return materialize(
-            current.join(touched_days, "athlete_id").selectExpr(
-                *staging.ACTIVITY_COLUMNS, f"{follows_a_touched_day(0)} AS is_affected"
+            join_summary(current, days, ["athlete_id"]).selectExpr(
+                *staging.ACTIVITY_COLUMNS, f"{_follows_a_touched_day(0)} AS is_affected"
             )
         )
+
+    def _rebuild_affected(self, batch: int, nearby: DataFrame) -> None:
+        runs = run_measures(nearby.where("is_affected"))
+        affected = KeySet(runs.select(RUN))
+        recordings = self._recordings.read(affected)
+        reps = reps_of_efforts(recordings.selectExpr("inline(efforts)"), usual_speed(nearby), self._settings.reps)
+        facts = run_facts(runs, split_metrics(self._splits.read(affected)), recordings, workout_labels(reps))
+        synced = facts.join(self._syncs.read(affected), RUN)
+        self._facts.replace(batch, affected, synced.selectExpr(*facts.columns, "synced_at AS last_synced_at"))

@@ -16,28 +16,31 @@ from stridelake.sources.versions import Versions
 # After this many batches the table is resolved into a snapshot, which keeps reads short.
 BATCHES_PER_SNAPSHOT = 32
 
+# From this size on, it pays to find the id range of the wanted keys and skip the files and pages outside it.
+PRUNE_ABOVE_FILES = 64
+
 
 class KeySet:
-    """The keys that a batch affects. The first key column is an integer id."""
+    """The keys that a batch affects, one per row of `frame`. Its first column is an integer id."""
 
-    def __init__(self, rows: DataFrame, *columns: str) -> None:
-        self.columns = list(columns)
-        self._rows = rows.select(*columns)
+    def __init__(self, frame: DataFrame) -> None:
+        self.frame = frame
 
-    @cached_property
-    def frame(self) -> DataFrame:
-        """The distinct keys."""
-        return self._rows.distinct()
+    @classmethod
+    def of(cls, rows: DataFrame, *columns: str) -> "KeySet":
+        """The keys of rows that may repeat them."""
+        return cls(rows.select(*columns).distinct())
 
     @cached_property
-    def _id_range(self) -> str:
-        first = self.columns[0]
-        low, high = self._rows.selectExpr(f"min({first})", f"max({first})").first()
+    def id_range(self) -> str:
+        """A condition on the first column that all the keys meet, and that Parquet statistics can answer."""
+        first = self.frame.columns[0]
+        low, high = self.frame.selectExpr(f"min({first})", f"max({first})").first()
         return "false" if low is None else f"{first} BETWEEN {low} AND {high}"
 
     def restrict(self, df: DataFrame) -> DataFrame:
-        """The rows with these keys. The id range reaches the scan, which skips the files and pages outside it."""
-        return df.where(self._id_range).join(self.frame, self.columns, "left_semi").selectExpr(*df.columns)
+        """The rows with these keys."""
+        return df.join(self.frame, self.frame.columns, "left_semi").selectExpr(*df.columns)
 
 
 class BatchLog:
@@ -85,7 +88,9 @@ class BatchLog:
         if not folders:
             raise FileNotFoundError(f"no batch has been stored under {self._batches.root}")
         rows = self._scan(folders)
-        return keys.restrict(rows) if keys else rows
+        if keys is None:
+            return rows
+        return keys.restrict(rows.where(keys.id_range) if len(rows.inputFiles()) > PRUNE_ABOVE_FILES else rows)
 
     def read(self, keys: KeySet | None = None) -> DataFrame:
         """The current rows, of all keys or of some."""

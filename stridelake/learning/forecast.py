@@ -1,7 +1,8 @@
 """Forecasting the coming week's distance, using only what was known on its eve.
 
 A forecast blends last week with the athlete's four-week and twelve-week means. Each week uses the blend
-with the least error over all athletes' weeks that had been completed by then.
+with the least error over the weeks that had been completed by then, among accounts of similar size: one
+person's weeks are noisy and call for long means, while a club's follow their trend.
 """
 
 from pyspark.sql import DataFrame, Row
@@ -21,8 +22,8 @@ BLENDS = sorted(
     ((last / 4, month / 4, (4 - last - month) / 4) for last in range(5) for month in range(5 - last)), key=max
 )
 
-# Weeks up to which the chosen blends are broadcast: more than four-digit years can span.
-MAX_BROADCAST_WEEKS = 600_000
+# Nobody runs this far in a week. Accounts above it are classed by their order of magnitude.
+MAX_PERSONAL_WEEK_KM = 250
 
 
 def weekly_examples(training_load: DataFrame) -> DataFrame:
@@ -56,24 +57,25 @@ def weekly_examples(training_load: DataFrame) -> DataFrame:
                 actual_km="actual_km",
                 known_from=f"date_add({week_start('confirmed_on')}, 7)",
                 guesses=f"array({guesses})",
+                size_class=f"ceil(log10(greatest(long_term_km / {MAX_PERSONAL_WEEK_KM}, 1)))",
             ),
         )
     )
 
 
 def best_blends(examples: DataFrame) -> DataFrame:
-    """For each `week_start`, the index of the `blend` with the least error known by then."""
+    """For each `size_class` and `week_start`, the index of the `blend` with the least error known by then."""
     guesses = examples.selectExpr("*", "posexplode(guesses) AS (blend, guess)")
     errors = guesses.where("known_from IS NOT NULL").selectExpr(
-        "known_from AS week_start", "blend", "abs(guess - actual_km) AS error"
+        "size_class", "known_from AS week_start", "blend", "abs(guess - actual_km) AS error"
     )
-    error_so_far = f"round(coalesce(sum(error) {over(['blend'], ['week_start'], ROWS_SO_FAR)}, 0), 4)"
+    error_so_far = f"round(coalesce(sum(error) {over(['size_class', 'blend'], ['week_start'], ROWS_SO_FAR)}, 0), 4)"
     return (
-        stack([errors, guesses.select("week_start", "blend")])
-        .groupBy("week_start", "blend")
+        stack([errors, guesses.select("size_class", "week_start", "blend")])
+        .groupBy("size_class", "week_start", "blend")
         .agg(*named(error="sum(error)"))
-        .select("week_start", "blend", *named(error_so_far=error_so_far))
-        .groupBy("week_start")
+        .select("*", *named(error_so_far=error_so_far))
+        .groupBy("size_class", "week_start")
         .agg(*named(blend="min(struct(error_so_far, blend)).blend"))
     )
 
@@ -81,8 +83,8 @@ def best_blends(examples: DataFrame) -> DataFrame:
 def forecast_weekly_km(training_load: DataFrame) -> DataFrame:
     """Each athlete's `predicted_km` for every week, beside last week's and, once known, the actual distance."""
     examples = materialize(weekly_examples(training_load))
-    blends = broadcast_if_small(materialize(best_blends(examples)), MAX_BROADCAST_WEEKS)
-    return examples.join(blends, "week_start").selectExpr(
+    blends = broadcast_if_small(materialize(best_blends(examples)), max_rows=100_000)
+    return examples.join(blends, ["size_class", "week_start"]).selectExpr(
         "athlete_id", "week_start", "last_week_km", "actual_km", "guesses[blend] AS predicted_km"
     )
 

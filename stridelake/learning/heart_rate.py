@@ -5,21 +5,24 @@ athlete then gets their own offset from it, which is zero for those who never wo
 """
 
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import DataFrame, Row
 
 from stridelake.config import DEFAULT_HR_MAX, PLAUSIBLE_HR
 from stridelake.functions.numbers import clamp
-from stridelake.functions.sql import literal, named
+from stridelake.functions.sql import ROWS_SO_FAR, literal, named
 from stridelake.learning.linear import LinearModel
 from stridelake.models.runs import valid_runs_only
 from stridelake.models.sensors import along_run
+from stridelake.operators.skew import join_summary
 from stridelake.sources.scratch import materialize
 
 # Heart rate trails effort by about this long.
 RESPONSE_S = 30
 
+# No feature uses a heart rate.
 FEATURES = {
     "effort": clamp("coalesce(try_divide(recent_speed, typical_speed), 1)", 0.0, 2.5),
     "grade": clamp("coalesce(recent_grade, 0)", -0.2, 0.2),
@@ -30,6 +33,21 @@ FEATURES = {
 # An athlete's offset is shrunk as if this many more samples had shown none.
 PRIOR_SAMPLES = 60
 
+# The estimate when nobody has worn a monitor.
+STEADY_HR = 0.75 * DEFAULT_HR_MAX
+
+
+@dataclass(frozen=True)
+class Examples:
+    """What is known per sample and per run. Facts about an athlete reach the samples through the runs."""
+
+    samples: DataFrame
+    runs: DataFrame
+
+    def features(self) -> DataFrame:
+        """One row per sample of the runs, with the features."""
+        return self.samples.join(self.runs, "activity_id").select("*", *named(**FEATURES))
+
 
 @dataclass(frozen=True)
 class HeartRateModel:
@@ -40,24 +58,22 @@ class HeartRateModel:
     mean_hr: float
 
 
-def sample_features(samples: DataFrame, runs: DataFrame) -> DataFrame:
-    """The samples of valid runs that have a speed, with `observed_hr`, `is_holdout` and the features.
+def prepare_examples(samples: DataFrame, runs: DataFrame) -> Examples:
+    """The samples of valid runs that have a speed, with `observed_hr` where it is plausible.
 
-    An athlete's latest run with a heart rate is held out if they have another. No feature uses heart rate.
+    An athlete's latest run with a heart rate `is_holdout` if they have another.
     """
-    recent = along_run(f"RANGE BETWEEN {RESPONSE_S} PRECEDING AND CURRENT ROW")
     low, high = PLAUSIBLE_HR
-    moves = materialize(
-        samples.where("speed_m_s IS NOT NULL").select(
-            "activity_id",
-            "elapsed_s",
-            *named(
-                observed_hr=f"IF(heart_rate_bpm BETWEEN {low} AND {high}, heart_rate_bpm, NULL)",
-                recent_speed=f"avg({clamp('speed_m_s', 0.0, 10.0)}) {recent}",
-                recent_grade=f"(altitude_m - first(altitude_m) {recent}) / greatest(distance_m - first(distance_m) {recent}, 20)",
-            ),
-        )
+    speed = clamp("speed_m_s", 0.0, 10.0)
+    # Differences of running totals: a sliding frame would be added up anew for every sample.
+    now, then = along_run(ROWS_SO_FAR), along_run(f"RANGE BETWEEN UNBOUNDED PRECEDING AND {RESPONSE_S} PRECEDING")
+    measures = named(
+        observed_hr=f"IF(heart_rate_bpm BETWEEN {low} AND {high}, heart_rate_bpm, NULL)",
+        recent_speed=f"(sum({speed}) {now} - coalesce(sum({speed}) {then}, 0)) / (count(*) {now} - count(*) {then})",
+        recent_grade=f"(altitude_m - last(altitude_m) {then}) / greatest(distance_m - last(distance_m) {then}, 20)",
     )
+    moves = materialize(samples.where("speed_m_s IS NOT NULL").select("activity_id", "elapsed_s", *measures))
+
     per_run = valid_runs_only(
         moves.groupBy("activity_id").agg(*named(run_speed="avg(recent_speed)", has_hr="count(observed_hr) > 0")),
         runs,
@@ -67,47 +83,60 @@ def sample_features(samples: DataFrame, runs: DataFrame) -> DataFrame:
     per_athlete = per_run.groupBy("athlete_id").agg(
         *named(typical_speed="avg(run_speed)", holdout_id=f"IF(count_if(has_hr) >= 2, {latest_with_hr}, NULL)")
     )
-    run_context = materialize(
-        per_run.join(per_athlete, "athlete_id").selectExpr(
-            "activity_id", "athlete_id", "typical_speed", "activity_id <=> holdout_id AS is_holdout"
-        )
+    described = join_summary(per_run, per_athlete, ["athlete_id"]).selectExpr(
+        "activity_id", "athlete_id", "typical_speed", "activity_id <=> holdout_id AS is_holdout"
     )
-    return moves.join(run_context, "activity_id").select("*", *named(**FEATURES))
-
+    return Examples(moves, materialize(described))
 
-def fit_heart_rate(features: DataFrame) -> HeartRateModel:
-    """Fit on the observed samples that are not held out. Without any, predict an easy effort's heart rate."""
-    training = features.where("observed_hr IS NOT NULL AND NOT is_holdout").select("*", *named(label="observed_hr"))
-    mean_hr, spread = training.selectExpr("avg(label)", "stddev_pop(label)").first()
-    mean_hr = mean_hr or 0.75 * DEFAULT_HR_MAX
-    estimator = LinearRegression(solver="normal", regParam=0.01)
-    shared = LinearModel.fit(estimator, training, FEATURES) if spread else LinearModel(mean_hr)
-    offsets = training.groupBy("athlete_id").agg(*named(offset_bpm=f"sum(label - {shared.sql}) / (count(*) + {PRIOR_SAMPLES})"))
-    return HeartRateModel(shared, materialize(offsets), mean_hr)
 
+def fit_heart_rate(examples: Examples) -> HeartRateModel:
+    """Fit on the observed samples that are not held out.
 
-def predict_heart_rate(features: DataFrame, model: HeartRateModel) -> DataFrame:
+    One pass sums the products of all terms per athlete. Added up, those are the normal equations of the
+    shared regression; taken singly, they give each athlete's mean residual from it.
+    """
+    terms = ["1", *FEATURES, "observed_hr"]
+    pairs = list(combinations_with_replacement(range(len(terms)), 2))
+    sums = materialize(
+        examples.features()
+        .where("observed_hr IS NOT NULL AND NOT is_holdout")
+        .groupBy("athlete_id")
+        .agg(*named(**{f"sum_{i}_{j}": f"sum(double({terms[i]} * {terms[j]}))" for i, j in pairs}))
+    )
+    products = np.zeros((len(terms), len(terms)))
+    for (i, j), total in zip(pairs, sums.selectExpr(*(f"sum(sum_{i}_{j})" for i, j in pairs)).first()):
+        products[i, j] = products[j, i] = total or 0.0
+
+    if samples := products[0, 0]:
+        intercept, *weights = np.linalg.lstsq(products[:-1, :-1], products[:-1, -1], rcond=1e-10)[0].tolist()
+        mean_hr = float(products[0, -1] / samples)
+    else:
+        intercept, weights, mean_hr = STEADY_HR, [], STEADY_HR
+    predicted = " + ".join(f"{literal(weight)} * sum_0_{j}" for j, weight in enumerate([intercept, *weights]))
+    offset = f"(sum_0_{len(terms) - 1} - ({predicted})) / (sum_0_0 + {PRIOR_SAMPLES})"
+    shared = LinearModel(intercept, dict(zip(FEATURES, weights)))
+    return HeartRateModel(shared, sums.select("athlete_id", *named(offset_bpm=offset)), mean_hr)
+
+
+def predict_heart_rate(examples: Examples, model: HeartRateModel) -> DataFrame:
     """Every sample with its `predicted_hr`, always a plausible one."""
-    return features.join(model.offsets, "athlete_id", "left").selectExpr(
+    personal = Examples(examples.samples, examples.runs.join(model.offsets, "athlete_id", "left"))
+    predicted = clamp(f"{model.shared.sql} + coalesce(offset_bpm, 0)", *PLAUSIBLE_HR)
+    return personal.features().select(
         "athlete_id",
         "activity_id",
-        "int(elapsed_s) AS elapsed_s",
+        *named(elapsed_s="int(elapsed_s)"),
         "observed_hr",
         "is_holdout",
-        f"{clamp(f'{model.shared.sql} + coalesce(offset_bpm, 0)', *PLAUSIBLE_HR)} AS predicted_hr",
+        *named(predicted_hr=predicted),
     )
 
 
 def holdout_error(predictions: DataFrame, model: HeartRateModel) -> Row:
     """The mean absolute `error` on the held-out `runs`, and the `baseline_error` of predicting the mean."""
-    return (
-        predictions.where("is_holdout AND observed_hr IS NOT NULL")
-        .agg(
-            *named(
-                runs="count(DISTINCT activity_id)",
-                error="avg(abs(predicted_hr - observed_hr))",
-                baseline_error=f"avg(abs({literal(model.mean_hr)} - observed_hr))",
-            )
-        )
-        .first()
+    measures = named(
+        runs="count(DISTINCT activity_id)",
+        error="avg(abs(predicted_hr - observed_hr))",
+        baseline_error=f"avg(abs({literal(model.mean_hr)} - observed_hr))",
     )
+    return predictions.where("is_holdout AND observed_hr IS NOT NULL").agg(*measures).first()

@@ -1,10 +1,7 @@
-"""Linear models as plain coefficients: fitted with MLlib, stored as a table and applied as SQL."""
+"""Linear models as plain coefficients, stored as a table and applied as SQL."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.ml.base import Estimator
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.functions.sql import literal
@@ -17,12 +14,6 @@ class LinearModel:
     intercept: float
     weights: dict[str, float] = field(default_factory=dict)
 
-    @classmethod
-    def fit(cls, estimator: Estimator, training: DataFrame, features: Sequence[str]) -> "LinearModel":
-        """Fit one of MLlib's linear estimators to the `label` column."""
-        fitted = estimator.fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(training))
-        return cls(float(fitted.intercept), dict(zip(features, fitted.coefficients.toArray().tolist())))
-
     @classmethod
     def from_frame(cls, terms: DataFrame) -> "LinearModel":
         """Read back a model that `to_frame` stored."""

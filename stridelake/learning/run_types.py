@@ -33,9 +33,10 @@ def run_features(runs: DataFrame, split_metrics: DataFrame) -> DataFrame:
 
 
 def fit_centres(features: DataFrame, kinds: int = 5, seed: int = 1) -> Centres:
-    """The k-means centres, from the shortest kind of run to the longest."""
-    if features.isEmpty():
-        return []
+    """The k-means centres, from the shortest kind of run to the longest. Very few runs are their own kinds."""
+    unlike = features.select(*FEATURES).distinct().take(kinds + 1)
+    if len(unlike) <= kinds:
+        return sorted(map(list, unlike))
     points = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(features)
     model = KMeans(k=kinds, seed=seed, maxIter=50, tol=5e-3).fit(points)
     return sorted(centre.tolist() for centre in model.clusterCenters())

@@ -3,6 +3,7 @@
 import math
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Row
 
 from stridelake.config import RepRules
@@ -54,7 +55,8 @@ def labelled_runs(samples: DataFrame, runs: DataFrame, choices: DataFrame, holdo
     labels = labelled.count()
     places = number_rows(labelled, [], RUN_ORDER, "place").drop("run_date")
     is_holdout = f"coalesce(place > {labels - math.floor(labels * holdout_share)}, false)"
-    return materialize(examples.join(places, "activity_id", "left").select(*examples.columns, *named(is_holdout=is_holdout)))
+    placed = examples.join(places, "activity_id", "left")
+    return materialize(placed.select(*examples.columns, *named(is_holdout=is_holdout)))
 
 
 def fit_workout_model(examples: DataFrame) -> LinearModel:
@@ -65,7 +67,9 @@ def fit_workout_model(examples: DataFrame) -> LinearModel:
     workouts, normal = training.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
     if not (workouts and normal):
         return LinearModel(math.log((workouts + 1) / (normal + 2)))
-    return LinearModel.fit(LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4), training, FEATURES)
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(training)
+    fitted = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(vectors)
+    return LinearModel(float(fitted.intercept), dict(zip(FEATURES, fitted.coefficients.toArray().tolist())))
 
 
 def classify_workouts(examples: DataFrame, model: LinearModel) -> DataFrame:
@@ -78,4 +82,5 @@ def classify_workouts(examples: DataFrame, model: LinearModel) -> DataFrame:
 
 def holdout_accuracy(classified: DataFrame) -> Row:
     """The number of held-out `runs` and the `accuracy` on them."""
-    return classified.where("is_holdout").agg(*named(runs="count(*)", accuracy=share_true("predicted = chosen_type"))).first()
+    measures = named(runs="count(*)", accuracy=share_true("predicted = chosen_type"))
+    return classified.where("is_holdout").agg(*measures).first()

@@ -5,10 +5,10 @@ measure the raw speed in and beside each, and place its edges between samples. A
 aggregates within a run, so the chain reads the samples once and adds no join and no shuffle.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from stridelake.config import RepRules
-from stridelake.functions.numbers import at_least, interpolate
+from stridelake.functions.numbers import at_least, interpolate, quantile_of_sorted
 from stridelake.functions.sql import ALL_ROWS, literal, literals, named, over
 from stridelake.models.sensors import along_run
 from stridelake.operators.timeseries import gap_islands
@@ -40,32 +40,34 @@ def _moving_speed(rules: RepRules) -> str:
     return f"IF({at_least(literal(rules.moving_speed_m_s), 'smooth_speed')}, NULL, smooth_speed)"
 
 
-def _speed_quantiles(rules: RepRules) -> str:
-    return f"percentile({_moving_speed(rules)}, array({literals([rules.easy_quantile, rules.fast_quantile])}))"
-
-
-def _with_thresholds(df: DataFrame, rules: RepRules) -> DataFrame:
-    easy, fast = "quantiles[0]", "quantiles[1]"
-    thresholds = named(
+def _thresholds(easy: str, fast: str, rules: RepRules) -> list[Column]:
+    return named(
         easy_speed=easy,
         fast_speed=fast,
         threshold_speed=f"({easy} + {fast}) / 2",
         has_contrast=f"coalesce({at_least(fast, f'{literal(rules.min_contrast)} * {easy}')}, false)",
     )
-    return df.select("*", *thresholds).drop("quantiles")
 
 
 def speed_thresholds(smoothed: DataFrame, rules: RepRules = RepRules()) -> DataFrame:
     """Each run's easy and fast speed, their midpoint, and whether they differ enough for a workout."""
-    measures = named(moving_samples=f"count({_moving_speed(rules)})", quantiles=_speed_quantiles(rules))
-    return _with_thresholds(smoothed.groupBy("activity_id").agg(*measures), rules)
+    easy, fast = (quantile_of_sorted("speeds", share) for share in (rules.easy_quantile, rules.fast_quantile))
+    return (
+        smoothed.groupBy("activity_id")
+        .agg(*named(speeds=f"sort_array(collect_list({_moving_speed(rules)}))"))
+        .select("activity_id", *named(moving_samples="bigint(size(speeds))"), *_thresholds(easy, fast, rules))
+    )
 
 
 def flag_fast_samples(smoothed: DataFrame, rules: RepRules = RepRules()) -> DataFrame:
-    """Add the run's thresholds to each sample, and `is_fast` where it reaches the midpoint."""
-    whole_run = named(quantiles=f"{_speed_quantiles(rules)} {along_run(ALL_ROWS)}")
-    is_fast = f"coalesce({at_least('smooth_speed', 'threshold_speed')}, false)"
-    return _with_thresholds(smoothed.select("*", *whole_run), rules).select("*", *named(is_fast=is_fast))
+    """Add the run's thresholds to each sample, by a window and not a join, and `is_fast` from the midpoint up."""
+    shares = literals([rules.easy_quantile, rules.fast_quantile])
+    quantiles = f"percentile({_moving_speed(rules)}, array({shares})) {along_run(ALL_ROWS)}"
+    return (
+        smoothed.select("*", *named(quantiles=quantiles))
+        .select(*smoothed.columns, *_thresholds("quantiles[0]", "quantiles[1]", rules))
+        .select("*", *named(is_fast=f"coalesce({at_least('smooth_speed', 'threshold_speed')}, false)"))
+    )
 
 
 def number_efforts(flagged: DataFrame, rules: RepRules = RepRules(), name: str = "effort_id") -> DataFrame:

@@ -25,10 +25,12 @@ def qualify_reps(efforts: DataFrame, usual: DataFrame, rules: RepRules = RepRule
     Running between walk breaks also stands out within its run, so a rep must beat the athlete's usual
     speed as well. That is judged on the snapped distance, which GPS error does not flatter.
     """
-    long_enough = f"{at_least('rep_time_s', literal(rules.min_rep_s))} AND {at_least('gps_distance_m', literal(rules.min_rep_m))}"
-    sized = efforts.select(
-        "*", *named(rep_time_s="end_s - start_s", gps_distance_m="end_distance_m - start_distance_m")
-    ).where(long_enough)
+    extent = named(rep_time_s="end_s - start_s", gps_distance_m="end_distance_m - start_distance_m")
+    sized = (
+        efforts.select("*", *extent)
+        .where(at_least("rep_time_s", literal(rules.min_rep_s)))
+        .where(at_least("gps_distance_m", literal(rules.min_rep_m)))
+    )
     needed_speed = f"{literal(rules.min_speed_vs_usual)} * coalesce(usual_speed, 0)"
     return (
         snap_distance(sized, rules)

@@ -15,7 +15,7 @@ from stridelake.functions.cells import number, pace_seconds, sheet_date, whole_n
 from stridelake.functions.sql import literal, named, smallest_first
 from stridelake.functions.units import pace
 from stridelake.operators.dedupe import first_per_group, first_per_step
-from stridelake.operators.skew import has_hot_key
+from stridelake.operators.skew import hottest_key_rows
 
 # Each staged measure and the sheet column that it is read from.
 RUN_MEASURES = {
@@ -153,7 +153,9 @@ def readable_splits(raw: DataFrame, unit: str) -> DataFrame:
 
 def latest_splits(splits: DataFrame) -> DataFrame:
     """The latest version of each split of one unit."""
-    return first_per_step(splits, "activity_id", "split_number", _latest_first(*SPLIT_COLUMNS))
+    order = _latest_first(*SPLIT_COLUMNS)
+    thinned = first_per_group(splits, ["activity_id", "split_number"], order, rows=2)
+    return first_per_step(thinned, "activity_id", "split_number", order)
 
 
 def stage_splits(raw: DataFrame, unit: str) -> DataFrame:
@@ -161,31 +163,37 @@ def stage_splits(raw: DataFrame, unit: str) -> DataFrame:
     return latest_splits(readable_splits(raw, unit)).selectExpr(*SPLIT_COLUMNS, "is_repeated")
 
 
-def _typed_samples(raw: DataFrame) -> DataFrame:
+def typed_samples(raw: DataFrame) -> DataFrame:
+    """The samples that name a run, implausible values included. An unreadable time gives a null `elapsed_s`."""
     # Seconds fit 32 bits but are held in 64, so that no gap or window bound can overflow.
     typed = named(elapsed_s=f"bigint({POSITIONS['sensor_samples'].value})", **_numbers(SAMPLE_MEASURES))
     return raw.where("activity_id IS NOT NULL").select("athlete_id", "activity_id", *typed, "synced_at")
 
 
 def readable_samples(raw: DataFrame) -> DataFrame:
-    """Typed sensor samples, implausible values included."""
-    return _typed_samples(raw).where("elapsed_s IS NOT NULL")
+    """The typed samples that have a time."""
+    return typed_samples(raw).where("elapsed_s IS NOT NULL")
 
 
-def latest_samples(samples: DataFrame, thin_first: bool = True) -> DataFrame:
-    """The latest version of each run's sample for each second."""
-    order = _latest_first("athlete_id", *SAMPLE_MEASURES)
-    return first_per_step(samples, "activity_id", "elapsed_s", order, thin_first)
+def has_flooded_run(samples: DataFrame, max_run_rows: int = MAX_RUN_ROWS) -> bool:
+    """Whether any run has too many raw or typed samples for one task. Reads only the id column."""
+    return hottest_key_rows(samples.where("activity_id IS NOT NULL"), ["activity_id"], max_run_rows) > 0
 
 
-def stage_samples(raw: DataFrame, max_run_rows: int = MAX_RUN_ROWS) -> DataFrame:
-    """One typed row per run and second, with its `synced_at` and `is_repeated`.
+def latest_samples(samples: DataFrame, max_run_rows: int = MAX_RUN_ROWS) -> DataFrame:
+    """The latest version of each run's sample for each second, after one shuffle that serves every per-run model.
 
-    This is by far the largest table, so a count over the id column is spent to learn whether a single
-    shuffle is safe. That shuffle then serves every per-run model built on the result.
+    This is by far the largest table, so a second shuffle to thin out copies is spent only when it is needed.
     """
-    samples = _typed_samples(raw)
-    return latest_samples(samples, thin_first=has_hot_key(samples, ["activity_id"], max_run_rows))
+    order = _latest_first("athlete_id", *SAMPLE_MEASURES)
+    if has_flooded_run(samples, max_run_rows):
+        samples = first_per_group(samples, ["activity_id", "elapsed_s"], order, rows=2)
+    return first_per_step(samples, "activity_id", "elapsed_s", order)
+
+
+def stage_samples(raw: DataFrame, max_run_rows: int = MAX_RUN_ROWS) -> DataFrame:
+    """One typed row per run and second, with its `synced_at` and `is_repeated`."""
+    return latest_samples(typed_samples(raw), max_run_rows)
 
 
 def with_int_seconds(samples: DataFrame) -> DataFrame:

@@ -1,11 +1,11 @@
 """The way out to NumPy, for the few searches along a series that windows cannot express."""
 
 import sys
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import batched, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from numpy.typing import ArrayLike
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -14,17 +14,40 @@ from pyspark.sql.types import StructType
 # Functions of this package travel with the job, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__.partition(".")[0]])
 
+_ROWS_PER_BATCH = 10_000
+
+Series = Mapping[str, np.ndarray]
+
 
 def search_each_series(
-    df: DataFrame, key: str, time: str, search: Callable[[pa.Table], Mapping[str, ArrayLike]], found: str
+    df: DataFrame, key: str, time: str, search: Callable[[Series], Iterable[tuple]], found: str
 ) -> DataFrame:
-    """Call `search` on each series in time order. It returns the columns that the DDL `found` declares."""
+    """Call `search` on each series' columns in time order. It gives rows of the columns that `found` declares.
+
+    Tasks stream through their sorted partition and hold one series at a time. That costs far less per
+    series than a grouped UDF, and no shuffle if the rows are partitioned by `key` already.
+    """
     schema = StructType([df.schema[key], *StructType.fromDDL(found)])
     arrow_schema = to_arrow_schema(schema)
 
-    def run(series: pa.Table) -> pa.Table:
-        columns = search(series.sort_by(time))
-        rows = len(next(iter(columns.values())))
-        return pa.table({key: np.full(rows, series[key][0].as_py()), **columns}, arrow_schema)
+    def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = ((series[key][0], *row) for series in _whole_series(batches, key) for row in search(series))
+        for chunk in batched(rows, _ROWS_PER_BATCH):
+            yield pa.record_batch([list(column) for column in zip(*chunk)], schema=arrow_schema)
+
+    return df.repartition(key).sortWithinPartitions(key, time).mapInArrow(search_partition, schema)
+
+
+def _whole_series(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[Series]:
+    """Cut sorted batches where the key changes, and join the pieces of a series that spans batches."""
+
+    def pieces() -> Iterator[Series]:
+        for batch in filter(len, batches):
+            columns = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.schema.names}
+            changes = np.flatnonzero(columns[key][1:] != columns[key][:-1]) + 1
+            for start, stop in pairwise([0, *changes, len(batch)]):
+                yield {name: values[start:stop] for name, values in columns.items()}
 
-    return df.groupBy(key).applyInArrow(run, schema)
+    for _, group in groupby(pieces(), lambda piece: piece[key][0]):
+        parts = list(group)
+        yield {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}

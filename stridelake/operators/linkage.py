@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from stridelake.functions.sql import ROWS_SO_FAR, literal, named, over
 from stridelake.operators.frames import stack
+from stridelake.operators.skew import join_summary
 from stridelake.sources.scratch import materialize
 
 
@@ -56,11 +57,11 @@ def group_by_ratio(
     cell = [*keys, "_column", "_row"]
     placed = df.select("*", *named(_x=x, _y=y, _column=_grid_line(x, ratio), _row=_grid_line(y, ratio)))
     cells = placed.groupBy(*cell).agg(*named(node=f"min({row_id})"))
-    rows = materialize(placed.join(cells, cell))
+    rows = materialize(join_summary(placed, cells, cell))
 
     components = connected_components(materialize(_linked_cells(rows, keys, ratio)))
     smallest = components.groupBy("component").agg(*named(_smallest="min(node)"))
-    return rows.join(components.join(smallest, "component"), "node", "left").select(
+    return rows.join(join_summary(components, smallest, ["component"]), "node", "left").select(
         *df.columns, *named(group_id="coalesce(_smallest, node)")
     )
 

@@ -1,35 +1,38 @@
 """Exact medians that hold when one key has a large share of all rows.
 
-Spark's `percentile` keeps a group's values in one task, which is the fastest way for ordinary keys.
-For hot keys the median is selected in two steps instead: a histogram tells which narrow bins hold
-the middle ranks, and only the distinct values in those bins are sorted.
+Sorting a key's values in one task is the fastest way, and is used once a count has shown that they fit.
+Otherwise the median is selected in two steps: a histogram tells which narrow bins hold the middle ranks,
+and only the distinct values in those bins are sorted. With about as many bins as values in a bin, no
+task sees much more than the square root of the key's rows.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from stridelake.functions.sql import ALL_ROWS, ROWS_SO_FAR, named, over
-from stridelake.operators.skew import has_hot_key, hot_keys
+from stridelake.functions.numbers import quantile_of_sorted
+from stridelake.functions.sql import ALL_ROWS, ROWS_SO_FAR, literal, named, over
+from stridelake.operators.frames import stack
+from stridelake.operators.skew import hot_keys, hottest_key_rows, join_summary
 
-MAX_GROUP_ROWS = 100_000
-MAX_SLIDING_ROWS = 10_000
+# Rows of a key that one task takes: a few megabytes, and a few seconds of sorting.
+MAX_KEY_ROWS = 500_000
 
-# Bins grow with the value, each about 0.01% wide, so they need no knowledge of the value range.
-_BIN = "floor(signum(_value) * log1p(abs(_value) * 1e6) * 1e4)"
+_OF_SORTED = {"observations": "bigint(size(_sorted))", "median": quantile_of_sorted("_sorted", 0.5)}
 
 # Whether the `_rows` values that follow the `_below` smallest include either middle rank.
 _HOLDS_MIDDLE = "_below < _total DIV 2 + 1 AND _below + _rows >= (_total + 1) DIV 2"
 
 
-def grouped_median(
-    df: DataFrame, keys: Sequence[str], value: str, max_rows: int = MAX_GROUP_ROWS
-) -> DataFrame:
+def grouped_median(df: DataFrame, keys: Sequence[str], value: str, max_rows: int = MAX_KEY_ROWS) -> DataFrame:
     """One row per key that has values, with their number (`observations`) and `median`."""
     present = df.where(f"{value} IS NOT NULL")
-    if not has_hot_key(present, keys, max_rows):
-        return present.groupBy(*keys).agg(*named(observations="count(*)", median=f"median({value})"))
-    counts = _value_counts(present, keys, value)
+    hottest = hottest_key_rows(present, keys, max_rows)
+    if not hottest:
+        gathered = present.groupBy(*keys).agg(*named(_sorted=f"sort_array(collect_list({value}))"))
+        return gathered.select(*keys, *named(**_OF_SORTED))
+    counts = _binned_counts(present, keys, value, hottest)
     middle = _middle_bins(_sum_rows(counts, [*keys, "_bin"]), keys)
     return _select_middle(counts.join(middle, [*keys, "_bin"]), keys)
 
@@ -40,7 +43,7 @@ def with_trailing_median(
     day: str,
     value: str,
     days: int,
-    max_rows: int = MAX_SLIDING_ROWS,
+    max_rows: int = MAX_KEY_ROWS,
     sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Add the `median` of the key's values from `days` days before each row's day through that day.
@@ -48,24 +51,33 @@ def with_trailing_median(
     `observations` counts those values; rows without any are left out. Hot keys are looked for in
     `sized_by`, which may be any frame that is cheaper than `df` and has at least its rows per key.
     """
-    hot = hot_keys(df if sized_by is None else sized_by, [key], max_rows)
-    if hot.isEmpty():
+    sized_by = df if sized_by is None else sized_by
+    hottest = hottest_key_rows(sized_by, [key], max_rows)
+    if not hottest:
         return _slide_in_one_task(df, key, day, value, days)
-    ordinary, crowded = df.join(hot, key, "left_anti"), df.join(hot, key, "left_semi")
-    return _slide_in_one_task(ordinary, key, day, value, days).unionByName(
-        crowded.join(_slide_by_histogram(crowded, key, day, value, days), [key, day])
-    )
+    hot = hot_keys(sized_by, [key], max_rows)
+    ordinary, crowded = (join_summary(df, hot, [key], how) for how in ("left_anti", "left_semi"))
+    daily_medians = _slide_by_histogram(crowded, key, day, value, days, hottest)
+    by_histogram = join_summary(crowded, daily_medians, [key, day])
+    return stack([_slide_in_one_task(ordinary, key, day, value, days), by_histogram])
 
 
 def _slide_in_one_task(df: DataFrame, key: str, day: str, value: str, days: int) -> DataFrame:
+    """A day's rows share one window, so each window is sorted once per day and not once per row."""
     trailing = over([key], [day], f"RANGE BETWEEN {days} PRECEDING AND CURRENT ROW")
-    measures = named(observations=f"count({value}) {trailing}", median=f"percentile({value}, 0.5) {trailing}")
-    return df.select("*", *measures).where("observations > 0")
+    return (
+        df.repartition(key)
+        .groupBy(key, day)
+        .agg(*named(_members=f"collect_list(struct({', '.join(df.columns)}))", _values=f"collect_list({value})"))
+        .select("_members", *named(_sorted=f"sort_array(flatten(collect_list(_values) {trailing}))"))
+        .select("_members", *named(**_OF_SORTED))
+        .selectExpr("inline(IF(observations > 0, _members, NULL))", "observations", "median")
+    )
 
 
-def _slide_by_histogram(df: DataFrame, key: str, day: str, value: str, days: int) -> DataFrame:
+def _slide_by_histogram(df: DataFrame, key: str, day: str, value: str, days: int, key_rows: int) -> DataFrame:
     """Only each day's histogram is copied to the windows it falls in, never its rows."""
-    counts = _value_counts(df, [key, day], value).withColumnRenamed(day, "_seen_on")
+    counts = _binned_counts(df, [key, day], value, key_rows / (days + 1)).withColumnRenamed(day, "_seen_on")
     copies = _sum_rows(counts, [key, "_seen_on", "_bin"]).select(
         "*", *named(**{day: f"explode(sequence(_seen_on, date_add(_seen_on, {days})))"})
     )
@@ -74,9 +86,11 @@ def _slide_by_histogram(df: DataFrame, key: str, day: str, value: str, days: int
     return _select_middle(_sum_rows(in_middle, [key, day, "_bin", "_below", "_total", "_value"]), [key, day])
 
 
-def _value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def _binned_counts(df: DataFrame, keys: Sequence[str], value: str, group_rows: float) -> DataFrame:
+    """The `_rows` of each distinct `_value`. Bins widen with the value, so they need no known range."""
+    bin_number = f"floor(signum(_value) * log1p(abs(_value) * 1e6) * {literal(math.sqrt(group_rows))})"
     values = df.select(*keys, *named(_value=f"double({value})")).where("_value IS NOT NULL")
-    return values.groupBy(*keys, "_value").agg(*named(_rows="count(*)")).select("*", *named(_bin=_BIN))
+    return values.groupBy(*keys, "_value").agg(*named(_rows="count(*)")).select("*", *named(_bin=bin_number))
 
 
 def _sum_rows(counts: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Size checks that choose between a cheap plan and one that holds for any input."""
+"""Size checks and joins for data in which one key may hold a large share of all rows."""
 
 from collections.abc import Sequence
 
@@ -7,15 +7,25 @@ from pyspark.sql import functions as F
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame:
-    """The keys that hold more than `max_rows` rows."""
-    return df.groupBy(*keys).count().where(f"count > {max_rows}").drop("count")
+    """The keys that hold more than `max_rows` rows, with their `count`."""
+    return df.groupBy(*keys).count().where(f"count > {max_rows}")
 
 
-def has_hot_key(df: DataFrame, keys: Sequence[str], max_rows: int) -> bool:
-    """Whether any key holds more than `max_rows` rows. Runs a job that shuffles only partial counts."""
-    return not hot_keys(df, keys, max_rows).isEmpty()
+def hottest_key_rows(df: DataFrame, keys: Sequence[str], max_rows: int) -> int:
+    """The rows of the largest key, or 0 if none has more than `max_rows`. Shuffles only partial counts."""
+    hottest = hot_keys(df, keys, max_rows).orderBy("count", ascending=False).first()
+    return hottest["count"] if hottest else 0
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Mark a frame for broadcast after counting it. A larger one is left to a shuffle join."""
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def join_summary(df: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Give each row its key's row of an aggregate, without a hot key's rows meeting in one task.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. An aggregate
+    by the join keys would be joined where it lies and switch that off, so it is rebalanced first.
+    """
+    return df.join(summary.hint("rebalance"), list(keys), how)

@@ -34,8 +34,8 @@ CONTROL_TOTALS = {
 
 
 @contextmanager
-def staged_once(book: Logbook) -> Iterator[None]:
-    """Within the block, every raw table has been parsed and deduplicated just once.
+def staged_once(book: Logbook, quarantine_to: Release | None = None) -> Iterator[None]:
+    """Within the block, every raw table has been validated, parsed and deduplicated just once.
 
     The small staged tables go to scratch. The samples are cached instead, because a cache keeps their
     partitioning by run: each model that reads them is spared a shuffle of the largest table.
@@ -43,8 +43,9 @@ def staged_once(book: Logbook) -> Iterator[None]:
     if isinstance(book.raw, ParquetTables):
         concurrently(book.spark, book.raw.validate, [*SHEET_TABLES, "athlete_settings"])
     small = [name for name in STAGING_KEYS if name != "samples"]
+    quarantines = [partial(book.quarantine, table, quarantine_to) for table in POSITIONS if quarantine_to]
     try:
-        side_by_side(book.spark, lambda: book.samples.persist().count(), lambda: book.store(small))
+        side_by_side(book.spark, lambda: book.samples.persist().count(), lambda: book.store(small), *quarantines)
         yield
     finally:
         book.samples.unpersist()
@@ -69,9 +70,8 @@ def build_marts(book: Logbook, warehouse: Warehouse) -> SuiteReport:
 
     Failed checks are recorded and returned but withhold nothing. Afterwards `book` reads the stored marts.
     """
-    with warehouse.release() as release, staged_once(book):
-        quarantines = [partial(book.quarantine, table, release) for table in POSITIONS]
-        side_by_side(book.spark, lambda: write_marts(book, release), *quarantines)
+    with warehouse.release() as release, staged_once(book, quarantine_to=release):
+        write_marts(book, release)
         report = run_checks(book)
         report.write(book.spark, release)
     return report

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stridelake.functions.sql import literal, literals, named
 from stridelake.models.calendar import dataset_bounds
 from stridelake.operators.frames import stack
+from stridelake.operators.skew import broadcast_if_small, join_summary
 from stridelake.plans.logbook import Logbook
 from stridelake.quality.health import check_health, latest_usable_logs
 from stridelake.serving import feeds
@@ -64,20 +65,24 @@ def _json_lines(section: str, entries: DataFrame) -> DataFrame:
     place = next((f"bigint({column})" for column in ("seq", "activity_id") if column in fields), "0L")
     line = f"struct({literal(section)} AS section, struct({', '.join(fields)}) AS entry)"
     lines = entries.select("athlete_id", *named(section=literal(section), place=place, line=line))
-    return lines.select("athlete_id", "section", "place", *named(value=page_json("line", lines.schema["line"].dataType)))
+    text = page_json("line", lines.schema["line"].dataType)
+    return lines.select("athlete_id", "section", "place", *named(value=text))
 
 
 def export_dashboard(
-    book: Logbook, warehouse: Warehouse, label: str, built_at: datetime | None = None, runs_per_file: int = RUNS_PER_FILE
+    book: Logbook,
+    warehouse: Warehouse,
+    label: str,
+    built_at: datetime | None = None,
+    runs_per_file: int = RUNS_PER_FILE,
 ) -> str:
     """Publish the export in place of the last one, and return the folder that holds the `athlete_id=...` folders."""
     sections = dashboard_sections(book, label, built_at or datetime.now(UTC))
-    large_accounts = (
-        book.run_facts.groupBy("athlete_id").agg(*named(parts=f"ceil(count(*) / {runs_per_file})")).where("parts > 1")
-    )
+    parts = book.run_facts.groupBy("athlete_id").agg(*named(parts=f"ceil(count(*) / {runs_per_file})"))
+    large_accounts = broadcast_if_small(parts.where("parts > 1"), max_rows=1_000_000)
+    unsorted = stack(_json_lines(section, entries) for section, entries in sections.items())
     lines = (
-        stack(_json_lines(section, entries) for section, entries in sections.items())
-        .join(large_accounts, "athlete_id", "left")
+        join_summary(unsorted, large_accounts, ["athlete_id"], "left")
         .select("*", *named(part="pmod(xxhash64(place), coalesce(parts, 1))"))
         .repartition("athlete_id", "part")
         .sortWithinPartitions("athlete_id", "section", "place")
@@ -109,7 +114,7 @@ def audit_export(spark: SparkSession, folder: str) -> DataFrame:
         .text(folder)
         .select("*", *named(section="""regexp_extract(value, r'^\\{"section":"(\\w+)"', 1)"""))
         .select("athlete_id", "section", *named(amounts=f"CASE section {cases} END"))
-        .select("*", *named(entries="size(amounts)", amount="aggregate(amounts, 0D, (total, x) -> total + coalesce(x, 0))"))
+        .selectExpr("*", "size(amounts) AS entries", "aggregate(array_compact(amounts), 0D, (a, b) -> a + b) AS amount")
         .groupBy("athlete_id")
         .agg(*named(totals=f"array({totals})"))
         .selectExpr("athlete_id", "inline(totals)")

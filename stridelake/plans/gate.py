@@ -32,7 +32,9 @@ MART_SOURCES = {
 
 def failing_sources(book: Logbook) -> DataFrame:
     """One row per athlete with any violation of a source check: the sorted names of the `failing` tables."""
-    offences = stack(check.find(book).select("athlete_id", *named(source=literal(check.table))) for check in SOURCE_CHECKS)
+    offences = stack(
+        check.find(book).select("athlete_id", *named(source=literal(check.table))) for check in SOURCE_CHECKS
+    )
     return offences.groupBy("athlete_id").agg(*named(failing="sort_array(collect_set(source))"))
 
 
@@ -52,7 +54,10 @@ def publish_gated(book: Logbook, warehouse: Warehouse) -> DataFrame:
         )
         written = stack(concurrently(book.spark, publish, MART_SOURCES)).groupBy("athlete_id", "mart").count()
 
-    marts = ", ".join(f"struct({literal(mart)} AS mart, array({literals(sources)}) AS sources)" for mart, sources in MART_SOURCES.items())
+    marts = ", ".join(
+        f"struct({literal(mart)} AS mart, array({literals(sources)}) AS sources)"
+        for mart, sources in MART_SOURCES.items()
+    )
     return (
         book.bounds.join(failing, "athlete_id", "left")
         .selectExpr("athlete_id", "failing", f"inline(array({marts}))")

@@ -6,7 +6,20 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.config import Settings
-from stridelake.models import calendar, efforts, goals, load, nutrition, reps, route, runs, sensors, splits, staging, weekly
+from stridelake.models import (
+    calendar,
+    efforts,
+    goals,
+    load,
+    nutrition,
+    reps,
+    route,
+    runs,
+    sensors,
+    splits,
+    staging,
+    weekly,
+)
 from stridelake.session import concurrently
 from stridelake.sources.parquet import ParquetTables
 from stridelake.sources.scratch import scratch_folder

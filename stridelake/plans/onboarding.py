@@ -31,7 +31,8 @@ class Landing:
 def _land(workbook_rows: DataFrame, release: Release) -> Landing:
     lines = materialize(landed_lines(workbook_rows))
     per_tab = lines.groupBy("tab").agg(*named(rows="count_if(line_no > 0)", width="max(size(cells))"))
-    _, tabs = side_by_side(lines.sparkSession, lambda: write_tab_files(lines, release.path(LANDED_FILES)), per_tab.collect)
+    folder = release.path(LANDED_FILES)
+    _, tabs = side_by_side(lines.sparkSession, lambda: write_tab_files(lines, folder), per_tab.collect)
     rows_per_tab = {tab.tab: tab.rows for tab in sorted(tabs)}
     log.info("Rows landed per tab: %s", rows_per_tab)
     return Landing(lines, rows_per_tab, max((tab.width for tab in tabs), default=1))

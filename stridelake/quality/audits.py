@@ -49,10 +49,12 @@ def numeric_cell_profile(raw: Mapping[str, DataFrame]) -> DataFrame:
             "mean_value": f"avg({column})",
         }
 
-    def with_numbers(table: str, columns: Sequence[str]) -> DataFrame:
-        return clean_numeric(raw[table].selectExpr(*columns, *(f"{c} AS {c}_text" for c in columns)), columns)
+    def profile(table: str) -> DataFrame:
+        columns = NUMERIC_COLUMNS[table]
+        both = raw[table].selectExpr(*columns, *(f"{column} AS {column}_text" for column in columns))
+        return _profile(clean_numeric(both, columns), table, columns, measures)
 
-    return stack(_profile(with_numbers(table, columns), table, columns, measures) for table, columns in NUMERIC_COLUMNS.items())
+    return stack(map(profile, NUMERIC_COLUMNS))
 
 
 def text_cell_profile(raw: Mapping[str, DataFrame]) -> DataFrame:

@@ -9,7 +9,9 @@ from stridelake.config import DAY_TYPES, PLAUSIBLE_HR
 from stridelake.functions.sql import literal, named
 from stridelake.functions.units import METRES
 from stridelake.models.goals import GOAL_KEYS
+from stridelake.models.staging import has_flooded_run
 from stridelake.operators.checks import check_accepted_values, check_grain, check_relationships
+from stridelake.operators.dedupe import repeated_steps
 from stridelake.operators.frames import stack
 from stridelake.operators.history import overlapping_windows
 from stridelake.plans.logbook import INTERMEDIATE_KEYS, MARTS, MODEL_KEYS, STAGED_AS, STAGING_KEYS, Logbook
@@ -17,6 +19,8 @@ from stridelake.quality import violations
 
 ERROR, WARN = "error", "warn"
 
+_RUN_DETAIL_MARTS = ("run_split_facts", "route_profile", "workout_rep_facts")
+
 
 @dataclass(frozen=True)
 class Check:
@@ -35,7 +39,15 @@ def _readable(table: str) -> Check:
 
 def _exported_once(table: str) -> Check:
     keys = STAGING_KEYS[STAGED_AS[table]]
-    return Check("check_repeated_keys", table, table, lambda book: violations.repeated_keys(book.readable(table), keys))
+
+    def find(book: Logbook) -> DataFrame:
+        rows = book.readable(table)
+        # Nearly every sample is alone on its key, and one sort sheds those faster than counting them would.
+        if table == "sensor_samples" and not has_flooded_run(book.raw[table]):
+            rows = repeated_steps(rows, *keys)
+        return violations.repeated_keys(rows, keys)
+
+    return Check("check_repeated_keys", table, table, find)
 
 
 def _required(table: str, column: str, row_key: str, accepted: tuple[str, ...] = ()) -> Check:
@@ -73,7 +85,10 @@ def _grain(name: str, model: str) -> Check:
 
 
 def _has_run(name: str, mart: str, parent: str) -> Check:
-    return Check(name, mart, mart, lambda book: check_relationships(book.model(mart), book.model(parent), ["activity_id"]))
+    def find(book: Logbook) -> DataFrame:
+        return check_relationships(book.model(mart), book.model(parent), ["activity_id"])
+
+    return Check(name, mart, mart, find)
 
 
 def _days_off_calendar(book: Logbook) -> DataFrame:
@@ -127,10 +142,7 @@ RESULT_CHECKS = (
     _plausible_result("training_load_daily", "acute_chronic_ratio", 0, 4),
     _plausible_result("weekly_summary", "protein_goal_hit_rate", 0, 1),
     *(_grain("mart_grain", mart) for mart in MARTS),
-    *(
-        _has_run("mart_parent", mart, "activities")
-        for mart in ("run_facts", "run_split_facts", "route_profile", "workout_rep_facts")
-    ),
+    *(_has_run("mart_parent", mart, "activities") for mart in ("run_facts", *_RUN_DETAIL_MARTS)),
     Check("mart_parent", "daily_nutrition_facts", "daily_nutrition_facts", _days_off_calendar),
 )
 
@@ -146,7 +158,7 @@ SUITE = SOURCE_CHECKS + RESULT_CHECKS + MONITORS
 # What holds for any input unless the code is wrong. Worth running after a change to the models.
 INVARIANTS = (
     *(_grain("model_grain", model) for model in STAGING_KEYS | INTERMEDIATE_KEYS),
-    *(_has_run("mart_has_run", mart, "run_facts") for mart in ("run_split_facts", "route_profile", "workout_rep_facts")),
+    *(_has_run("mart_has_run", mart, "run_facts") for mart in _RUN_DETAIL_MARTS),
     Check("mart_unit", "run_split_facts", "run_split_facts", _unknown_units),
 )
 

@@ -73,9 +73,11 @@ class SuiteReport:
 def run_checks(book: Logbook, checks: Iterable[Check] = SUITE) -> SuiteReport:
     """Count each check's violations. Every check is its own job, so one that breaks stops no other."""
     report = SuiteReport(tuple(concurrently(book.spark, lambda check: _run(book, check), checks)))
-    flagged = [f"{r.check_name} on {r.subject}: {r.status} ({r.failures})" for r in report.results if r.status != "pass"]
+    flagged = [result for result in report.results if result.status != "pass"]
+    for result in flagged:
+        log.info("%s: %s on %s found %s rows", result.status, result.check_name, result.subject, result.failures)
     level = logging.ERROR if report.failed else logging.WARNING if flagged else logging.INFO
-    log.log(level, "%d of %d checks passed. %s", len(report.results) - len(flagged), len(report.results), "; ".join(flagged))
+    log.log(level, "%d of %d data checks passed", len(report.results) - len(flagged), len(report.results))
     return report
 
 
@@ -87,4 +89,5 @@ def _run(book: Logbook, check: Check) -> CheckResult:
     except (PySparkException, Py4JJavaError):
         log.exception("%s on %s could not run", check.name, check.subject)
         failures, status = None, "error"
-    return CheckResult(check.name, check.subject, check.severity, failures, status, round(time.monotonic() - started, 2))
+    seconds = round(time.monotonic() - started, 2)
+    return CheckResult(check.name, check.subject, check.severity, failures, status, seconds)

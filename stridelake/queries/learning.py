@@ -31,9 +31,9 @@ def cluster_run_types(spark: SparkSession, data_dir: str, out_dir: str | None =
 def impute_heart_rate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Estimate every sample's heart rate, and store the model as `heart_rate_model` and `heart_rate_offsets`."""
     book = Logbook.open(spark, data_dir)
-    features = heart_rate.sample_features(book.samples, book.runs)
-    model = heart_rate.fit_heart_rate(features)
-    predictions = heart_rate.predict_heart_rate(features, model)
+    examples = heart_rate.prepare_examples(book.samples, book.runs)
+    model = heart_rate.fit_heart_rate(examples)
+    predictions = heart_rate.predict_heart_rate(examples, model)
     with Warehouse(spark, out_dir).release() as release:
         error, *_ = side_by_side(
             spark,

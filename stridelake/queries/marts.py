@@ -13,7 +13,9 @@ def _rebuilt(book: Logbook, mart: str, out_dir: str | None) -> DataFrame:
     return book.model(mart)
 
 
-def run_facts(spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = Settings()) -> DataFrame:
+def run_facts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = Settings()
+) -> DataFrame:
     """Totals, pace, heart-rate zones, pacing and workout label for every run."""
     return _rebuilt(Logbook.open(spark, data_dir, settings), "run_facts", out_dir)
 

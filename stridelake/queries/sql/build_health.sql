@@ -5,7 +5,8 @@ WITH latest AS (
     ORDER BY finished_at DESC, build_id DESC
 ), logs AS (
     SELECT athlete_id, build_id,
-        [r FOR r IN from_json(body -> 'results', '[{"unique_id": "VARCHAR", "status": "VARCHAR", "failures": "BIGINT"}]')
+        [r FOR r IN from_json(
+                body -> 'results', '[{"unique_id": "VARCHAR", "status": "VARCHAR", "failures": "BIGINT"}]')
             IF split_part(r.unique_id, '.', 1) IN ('test', 'unit_test')] AS checks
     FROM latest
 ), counted AS (
@@ -22,7 +23,8 @@ SELECT *, [
     CASE
         WHEN w.test LIKE '%fresh%'
             THEN 'Food is still being logged but no new runs have come in, so the run import may have stalled.'
-        WHEN w.test LIKE '%macro%' THEN 'On some days the calories logged do not match the protein, carbs and fat logged.'
+        WHEN w.test LIKE '%macro%'
+            THEN 'On some days the calories logged do not match the protein, carbs and fat logged.'
         ELSE 'A data check found rows that are worth a look.'
     END FOR w IN warnings] AS messages
 FROM counted

@@ -1,5 +1,6 @@
 WITH day_types AS (
-    SELECT 'nutrition_dailies.day_type' AS subject, athlete_id, log_date::VARCHAR AS row_key, day_type FROM stage_dailies
+    SELECT 'nutrition_dailies.day_type' AS subject, athlete_id, log_date::VARCHAR AS row_key, day_type
+    FROM stage_dailies
     UNION ALL SELECT 'nutrition_goals.day_type', athlete_id, goal_id, day_type FROM goal_history
 )
 SELECT subject, athlete_id, row_key, if(day_type IS NULL, 'missing', 'not_accepted') AS problem, day_type AS found_value

@@ -1,5 +1,6 @@
 WITH moving AS (
-    SELECT activity_id, list(smooth_speed) FILTER (round(smooth_speed, 9) > 1) AS speeds FROM smoothed_speed GROUP BY ALL
+    SELECT activity_id, list(smooth_speed) FILTER (round(smooth_speed, 9) > 1) AS speeds
+    FROM smoothed_speed GROUP BY ALL
 )
 SELECT activity_id, coalesce(len(speeds), 0) AS moving_samples,
     list_aggregate(speeds, 'quantile_cont', 0.25) AS easy_speed,

@@ -1,5 +1,6 @@
 WITH ends AS (
-    SELECT s.activity_id, s.split_number, sum(upto.elapsed_time_s) AS elapsed_s, sum(upto.distance_m) AS split_distance_m
+    SELECT s.activity_id, s.split_number,
+        sum(upto.elapsed_time_s) AS elapsed_s, sum(upto.distance_m) AS split_distance_m
     FROM stage_splits s JOIN stage_splits upto USING (activity_id, split_unit)
     WHERE split_unit = 'km' AND upto.split_number <= s.split_number
     GROUP BY ALL

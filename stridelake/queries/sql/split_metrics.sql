@@ -1,5 +1,6 @@
 WITH whole AS (
-    SELECT activity_id, split_number, pace_s_per_unit AS p FROM stage_splits WHERE split_unit = 'km' AND distance_m >= 990
+    SELECT activity_id, split_number, pace_s_per_unit AS p
+    FROM stage_splits WHERE split_unit = 'km' AND distance_m >= 990
 ), sizes AS (
     SELECT activity_id, count(*) AS n FROM whole GROUP BY ALL
 )

@@ -3,7 +3,8 @@ WITH days AS (
     FROM stage_activities GROUP BY athlete_id
 ), aged AS (
     SELECT d.athlete_id, n, first_day + n AS date_day, first_day + n - run_date AS age, km
-    FROM days d LEFT JOIN valid_runs r ON r.athlete_id = d.athlete_id AND run_date BETWEEN first_day + n - 27 AND first_day + n
+    FROM days d
+    LEFT JOIN valid_runs r ON r.athlete_id = d.athlete_id AND run_date BETWEEN first_day + n - 27 AND first_day + n
 )
 SELECT athlete_id, date_day,
     count(*) FILTER (age = 0) AS runs,

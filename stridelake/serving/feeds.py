@@ -10,6 +10,7 @@ from stridelake.models.load import ACUTE_DAYS, CHRONIC_DAYS, by_day
 from stridelake.models.runs import RUN_ORDER
 from stridelake.models.sensors import along_run
 from stridelake.operators.ordered import number_rows
+from stridelake.operators.skew import join_summary
 
 # The fields of the run explorer's three lists, at the precision that it shows.
 SPLIT_FIELDS = {
@@ -131,7 +132,7 @@ def delta_encode_streams(samples: DataFrame, runs: DataFrame, days: int = 45) ->
     """
     latest = runs.groupBy("athlete_id").agg(*named(latest_run="max(run_date)"))
     recent = (
-        runs.join(latest, "athlete_id")
+        join_summary(runs, latest, ["athlete_id"])
         .where(f"is_valid_run AND NOT is_manual_entry AND datediff(latest_run, run_date) <= {days}")
         .select(*RUN_KEYS)
     )

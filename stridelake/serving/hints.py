@@ -4,10 +4,10 @@ A hint fixes how many reps there are and how long, which leaves where they lie:
 lengths, in that order and with a pause between them, that took the least time together.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from stridelake.config import RepRules
@@ -15,7 +15,7 @@ from stridelake.functions.numbers import clamp
 from stridelake.functions.sql import ROWS_SO_FAR, literal, named, over
 from stridelake.functions.units import METRES, pace
 from stridelake.models.sensors import along_run
-from stridelake.operators.arrays import search_each_series
+from stridelake.operators.arrays import Series, search_each_series
 from stridelake.serving.overrides import latest_saves
 
 # One set of a hint: a count, a times sign, a length and an optional unit. '5 x 3 min' is not one.
@@ -85,20 +85,18 @@ def fastest_placement(
     return placed
 
 
-def _place_reps(run: pa.Table, pause_s: float) -> dict[str, list]:
-    # The hint travels as one extra row that sorts last, not as a copy on every sample.
-    lengths = run["lengths_m"][-1].as_py()
-    seconds, metres = (run[column][:-1].to_numpy() for column in ("elapsed_s", "track_m"))
+def _place_reps(run: Series, pause_s: float) -> Iterator[tuple[int, float, float, float]]:
+    # The hint travels as one extra row without a time, which sorts first, and not as a copy on every sample.
+    lengths = list(run["lengths_m"][0])
+    seconds, metres = run["elapsed_s"][1:], run["track_m"][1:]
     placed = fastest_placement(seconds, metres, lengths, pause_s) if len(seconds) else []
-    return {
-        "rep_number": list(range(1, len(placed) + 1)),
-        "length_m": lengths[: len(placed)],
-        "start_s": [start for start, _ in placed],
-        "end_s": [end for _, end in placed],
-    }
+    for number, (length, (start, end)) in enumerate(zip(lengths, placed), 1):
+        yield number, length, start, end
 
 
-def reps_from_hint(samples: DataFrame, runs: DataFrame, overrides: DataFrame, rules: RepRules = RepRules()) -> DataFrame:
+def reps_from_hint(
+    samples: DataFrame, runs: DataFrame, overrides: DataFrame, rules: RepRules = RepRules()
+) -> DataFrame:
     """One row per rep of each hinted run, or a single row whose `status` says why it has none.
 
     `speed_vs_run` is a rep's speed over the run's average. Near 1, the hint probably does not describe the run.

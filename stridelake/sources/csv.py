@@ -30,8 +30,9 @@ def cell_text(column: str, sql_type: str) -> str:
 
 def csv_line(cells: str) -> str:
     """SQL for an array of texts as one line of CSV."""
-    needs_quotes = r"cell RLIKE '[,\"\\s]'"
-    return f"""array_join(transform({cells}, cell -> IF({needs_quotes}, '"' || replace(cell, '"', '""') || '"', cell)), ',')"""
+    needs_quotes = literal(r'[,"\s]')
+    in_quotes = """concat('"', replace(cell, '"', '""'), '"')"""
+    return f"array_join(transform({cells}, cell -> IF(cell RLIKE {needs_quotes}, {in_quotes}, cell)), ',')"
 
 
 def write_csv(df: DataFrame, path: str, line_end: str = "\n") -> None:

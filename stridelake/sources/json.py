@@ -21,7 +21,8 @@ def _rounded(value: str, kind: DataType, depth: int = 0) -> str:
         return value if element == item else f"transform_values({value}, (key_{depth}, {item}) -> {element})"
     if isinstance(kind, StructType):
         fields = (
-            f"{literal(field.name)}, {_rounded(f'{value}.{quoted(field.name)}', field.dataType, depth)}" for field in kind
+            f"{literal(field.name)}, {_rounded(f'{value}.{quoted(field.name)}', field.dataType, depth)}"
+            for field in kind
         )
         return f"IF({value} IS NULL, NULL, named_struct({', '.join(fields)}))"
     return value

@@ -8,6 +8,7 @@ from stridelake.models.load import daily_volume, training_load
 from stridelake.models.nutrition import goal_adherence
 from stridelake.models.runs import daily_runs, run_measures
 from stridelake.models.staging import latest_dailies, latest_laps, readable_dailies, readable_laps
+from stridelake.sources.scratch import materialize
 
 
 class TrainingLoadStore:
@@ -22,12 +23,12 @@ class TrainingLoadStore:
         """Take a batch of raw laps. An edit may move a run, so the day that it leaves is touched too."""
         if self._load.has(batch):
             return
-        arrived = KeySet(self._laps.append(batch, latest_laps(readable_laps(raw))), "activity_id")
+        arrived = KeySet(self._laps.append(batch, latest_laps(readable_laps(raw))).select("activity_id"))
         versions = self._laps.versions().selectExpr("*", "run_date AS date_day")
-        touched = arrived.restrict(versions)
-        days, athletes = KeySet(touched, "athlete_id", "date_day"), KeySet(touched, "athlete_id")
+        days = KeySet(materialize(arrived.restrict(versions).select("athlete_id", "date_day").distinct()))
+        athletes = KeySet.of(days.frame, "athlete_id")
 
-        runs = latest_laps(versions.join(days.restrict(versions).select("activity_id"), "activity_id", "left_semi"))
+        runs = latest_laps(KeySet(days.restrict(versions).select("activity_id")).restrict(versions))
         self._totals.replace(batch, days, days.restrict(daily_runs(run_measures(runs))))
         self._load.replace(batch, athletes, training_load(daily_volume(self._totals.read(athletes))))
 
@@ -48,7 +49,8 @@ class AdherenceStore:
 
     def apply(self, batch: int, raw: DataFrame) -> None:
         """Upsert the verdicts on a batch of raw days."""
-        self._verdicts.append(batch, goal_adherence(daily_with_goals(latest_dailies(readable_dailies(raw)), self._history)))
+        days = latest_dailies(readable_dailies(raw))
+        self._verdicts.append(batch, goal_adherence(daily_with_goals(days, self._history)))
 
     def read(self) -> DataFrame:
         """One verdict per athlete and day."""

@@ -9,30 +9,33 @@ from stridelake.incremental.tables import BatchLog, KeyedTable, KeySet
 from stridelake.models.efforts import find_efforts
 from stridelake.models.reps import reps_of_efforts, workout_labels
 from stridelake.models.sensors import high_hr_episodes, sensor_metrics
-from stridelake.models.staging import latest_samples, readable_samples, unreadable_rows
+from stridelake.models.staging import latest_samples, readable_samples, typed_samples, unreadable_rows
 from stridelake.session import side_by_side
 
 
+def _sample_log(spark: SparkSession, root: str) -> BatchLog:
+    return BatchLog(spark, f"{root}/samples", "activity_id", latest_samples)
+
+
 class SampleStore:
     """The staged samples, with a quarantine for the rows that cannot be placed."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._spark = spark
-        self._samples = BatchLog(spark, f"{root}/samples", "activity_id", latest_samples)
+        self._samples = _sample_log(spark, root)
         self.quarantine = BatchLog(spark, f"{root}/quarantine", "athlete_id", lambda rows: rows)
 
-    def apply(self, batch: int, raw: DataFrame) -> KeySet:
-        """Take a batch of raw samples. Returns the runs that it touches."""
-        stored, _ = side_by_side(
+    def apply(self, batch: int, raw: DataFrame) -> None:
+        """Take a batch of raw samples."""
+        side_by_side(
             self._spark,
             lambda: self._samples.append(batch, readable_samples(raw)),
             lambda: self.quarantine.append(batch, unreadable_rows(raw, "sensor_samples")),
         )
-        return KeySet(stored, "activity_id")
 
-    def read(self, runs: KeySet | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
         """One row per run and second, with the `synced_at` of the version that won."""
-        return self._samples.read(runs).drop("is_repeated")
+        return self._samples.read().drop("is_repeated")
 
 
 class PerRunStore:
@@ -42,14 +45,14 @@ class PerRunStore:
     """
 
     def __init__(self, spark: SparkSession, root: str, derive: Callable[[DataFrame], DataFrame]) -> None:
-        self._samples = SampleStore(spark, root)
+        self._samples = _sample_log(spark, root)
         self._results = KeyedTable(spark, f"{root}/results", ["activity_id"])
         self._derive = derive
 
     def apply(self, batch: int, raw: DataFrame) -> None:
         """Take a batch of raw samples and revise the runs that it touches."""
         if not self._results.has(batch):
-            runs = self._samples.apply(batch, raw)
+            runs = KeySet.of(self._samples.append(batch, typed_samples(raw)), "activity_id")
             self._results.replace(batch, runs, self._derive(self._samples.read(runs)))
 
     def read(self) -> DataFrame:
@@ -59,7 +62,11 @@ class PerRunStore:
 
 def sensor_metrics_store(spark: SparkSession, root: str, settings: Settings = Settings()) -> PerRunStore:
     """Duration, heart rate and zone times per run. Decoupling needs the finished run and is left out."""
-    return PerRunStore(spark, root, lambda samples: sensor_metrics(samples, settings.hr_max).drop("aerobic_decoupling_pct"))
+
+    def metrics(samples: DataFrame) -> DataFrame:
+        return sensor_metrics(samples, settings.hr_max).drop("aerobic_decoupling_pct")
+
+    return PerRunStore(spark, root, metrics)
 
 
 def high_hr_store(spark: SparkSession, root: str, settings: Settings = Settings()) -> PerRunStore:
@@ -67,7 +74,9 @@ def high_hr_store(spark: SparkSession, root: str, settings: Settings = Settings(
     return PerRunStore(spark, root, lambda samples: high_hr_episodes(samples, settings.hr_max))
 
 
-def workout_label_store(spark: SparkSession, root: str, usual: DataFrame, settings: Settings = Settings()) -> PerRunStore:
+def workout_label_store(
+    spark: SparkSession, root: str, usual: DataFrame, settings: Settings = Settings()
+) -> PerRunStore:
     """Labels of interval sessions, judged against the `usual` speeds, which should be a stored table."""
 
     def labels(samples: DataFrame) -> DataFrame:

@@ -18,9 +18,8 @@ def sync_status(laps: DataFrame, dailies: DataFrame, max_lag: int = DEFAULT_FRES
 
     Takes raw streams or raw tables.
     """
-    dates = stack(
-        [readable_laps(laps).select("athlete_id", "run_date"), readable_dailies(dailies).select("athlete_id", "log_date")]
-    )
+    run_dates = readable_laps(laps).select("athlete_id", "run_date")
+    dates = stack([run_dates, readable_dailies(dailies).select("athlete_id", "log_date")])
     return (
         dates.groupBy("athlete_id")
         .agg(*named(latest_run="max(run_date)", latest_log="max(log_date)"))

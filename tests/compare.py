@@ -22,9 +22,11 @@ def stated_result(name: str, data_dir: str) -> pa.Table:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows in any order. Floats may differ by rounding noise."""
-    assert [(f.name, _type_name(f.type)) for f in actual.schema] == [(f.name, _type_name(f.type)) for f in expected.schema]
+    assert actual.column_names == expected.column_names
+    assert list(map(_type_name, actual.schema.types)) == list(map(_type_name, expected.schema.types))
     assert actual.num_rows == expected.num_rows
-    order = [(f.name, "ascending") for f in actual.schema if not (pa.types.is_floating(f.type) or pa.types.is_nested(f.type))]
+    exact = [f.name for f in actual.schema if not (pa.types.is_floating(f.type) or pa.types.is_nested(f.type))]
+    order = [(name, "ascending") for name in exact]
     for got, wanted in zip(actual.sort_by(order).to_pylist(), expected.sort_by(order).to_pylist()):
         if got != wanted:
             differences = {name: (got[name], wanted[name]) for name in got if not _close(got[name], wanted[name])}

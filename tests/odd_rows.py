@@ -134,7 +134,7 @@ def _settings() -> list[dict]:
 def _workbooks() -> list[dict]:
     moments = [datetime(2026, 3, 8), datetime(2026, 3, 8, 2, 30), datetime(2026, 3, 8, 0, 0, 0, 500)]
     return [
-        *tab(11, "Laps", ["a", None, "", 7, "a"], [1e10, "x"], [None, "helper"], [], [" "], [-0.00001, 1, 2, 12345678.5]),
+        *tab(11, "Laps", ["a", None, "", 7, "a"], [1e10, "x"], [None, "helper"], [], [" "], [-1e-5, 1, 2, 12345678.5]),
         *tab(11, "Dailies", ["Date", "b", "c"], moments, moments),
         *tab(11, "Streams", [None, ""], [1, 2]),
         *tab(12, "Laps", ["no headings"], [1], first_row=2),
