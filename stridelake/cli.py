@@ -148,4 +148,4 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("stridelake").setLevel(logging.INFO)
-    return args.action(start_session(), args)
+    return args.action(SparkSession.getActiveSession() or start_session(), args)

@@ -14,12 +14,16 @@ CONCURRENT_JOBS = 8
 
 # The library gives the same results under any session; these only suit its workload.
 SESSION_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
+    # Joins on an athlete must be split for very large accounts, even at the price of another shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Builds and streams run many similar plans, so generated code is kept and shared between them.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Unattended jobs need no live diagnostics.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
