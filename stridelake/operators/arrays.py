@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from stridelake.functions.sql import named, over
+
 # Functions of this package travel with the job, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__.partition(".")[0]])
 
@@ -35,17 +37,19 @@ def search_each_series(
         for chunk in batched(rows, _ROWS_PER_BATCH):
             yield pa.record_batch([list(column) for column in zip(*chunk)], schema=arrow_schema)
 
-    return df.repartition(key).sortWithinPartitions(key, time).mapInArrow(search_partition, schema)
+    # A window, unlike `repartition`, is a requirement that adaptive execution must keep when it replans.
+    gathered = df.select("*", *named(_place=f"row_number() {over([key], [time])}"))
+    return gathered.mapInArrow(search_partition, schema)
 
 
 def _whole_series(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[Series]:
-    """Cut sorted batches where the key changes, and join the pieces of a series that spans batches."""
+    """Cut sorted batches where a series starts, and join the pieces of a series that spans batches."""
 
     def pieces() -> Iterator[Series]:
         for batch in filter(len, batches):
             columns = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.schema.names}
-            changes = np.flatnonzero(columns[key][1:] != columns[key][:-1]) + 1
-            for start, stop in pairwise([0, *changes, len(batch)]):
+            starts = np.flatnonzero(columns.pop("_place")[1:] == 1) + 1
+            for start, stop in pairwise([0, *starts, len(batch)]):
                 yield {name: values[start:stop] for name, values in columns.items()}
 
     for _, group in groupby(pieces(), lambda piece: piece[key][0]):

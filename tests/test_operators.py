@@ -129,6 +129,13 @@ def test_a_series_reaches_its_search_whole_and_in_order(spark):
     assert found == [*((k, 1500, True) for k in range(0, 30, 3)), (99, 30_000, True)]
 
 
+def test_a_series_stays_whole_when_its_rows_come_from_both_sides_of_a_union(spark):
+    large = spark.range(400_000).selectExpr("id % 40 AS k", "id AS t", "rand(1) AS noise").repartition("k")
+    small = spark.range(400).selectExpr("id % 40 AS k").distinct().selectExpr("k", "-1 AS t", "0D AS noise")
+    found = search_each_series(large.union(small), "k", "t", lambda series: [(len(series["t"]),)], "n int")
+    assert rows(found) == [(k, 10_001) for k in range(40)]
+
+
 def test_touching_windows_pass_and_an_open_one_overlaps_all_later(spark):
     windows = [(1, day(0), day(5)), (1, day(5), None), (2, day(0), None), (2, day(3), day(4)), (2, day(8), day(9))]
     found = overlapping_windows(frame(spark, windows, "k int, valid_from date, valid_to date"), ["k"])
