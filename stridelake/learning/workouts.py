@@ -2,8 +2,8 @@
 
 import math
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, Row
 
 from stridelake.config import RepRules
@@ -68,7 +68,7 @@ def fit_workout_model(examples: DataFrame) -> LinearModel:
     if not (workouts and normal):
         return LinearModel(math.log((workouts + 1) / (normal + 2)))
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(training)
-    fitted = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(vectors)
+    fitted = GeneralizedLinearRegression(family="binomial", regParam=1e-4, maxIter=10, tol=0.01).fit(vectors)
     return LinearModel(float(fitted.intercept), dict(zip(FEATURES, fitted.coefficients.toArray().tolist())))
 
 

@@ -34,35 +34,43 @@ CONTROL_TOTALS = {
 
 
 @contextmanager
-def staged_once(book: Logbook, quarantine_to: Release | None = None) -> Iterator[None]:
-    """Within the block, every raw table has been validated, parsed and deduplicated just once.
+def shared_work(book: Logbook, quarantine_to: Release | None = None) -> Iterator[None]:
+    """Validate the raw tables, then compute once whatever several marts or checks read within the block.
 
-    The small staged tables go to scratch. The samples are cached instead, because a cache keeps their
+    Those models go to scratch. The staged samples are cached instead, because a cache keeps their
     partitioning by run: each model that reads them is spared a shuffle of the largest table.
     """
+
+    def from_samples() -> None:
+        book.samples.persist()
+        book.store(["sensor_metrics", "efforts"])
+
+    def from_sheets() -> None:
+        book.store(name for name in STAGING_KEYS if name != "samples")
+        book.store(["usual_speed", "daily_runs", "split_metrics"])
+
     if isinstance(book.raw, ParquetTables):
         concurrently(book.spark, book.raw.validate, [*SHEET_TABLES, "athlete_settings"])
-    small = [name for name in STAGING_KEYS if name != "samples"]
-    quarantines = [partial(book.quarantine, table, quarantine_to) for table in POSITIONS if quarantine_to]
+    quarantines = [partial(book.quarantine, table, quarantine_to) for table in POSITIONS] if quarantine_to else []
     try:
-        side_by_side(book.spark, lambda: book.samples.persist().count(), lambda: book.store(small), *quarantines)
+        side_by_side(book.spark, from_samples, from_sheets, *quarantines)
         yield
     finally:
         book.samples.unpersist()
 
 
 def write_marts(book: Logbook, release: Release | None = None) -> None:
-    """Write the eight marts, to a release or to scratch. Models that several of them read are stored first."""
+    """Write the eight marts, to a release or to scratch, each as soon as what it reads is stored."""
 
-    def from_runs() -> None:
-        book.store(["sensor_metrics", "reps"])
+    def from_reps() -> None:
+        book.store(["reps"])
         book.store(["run_facts", "workout_rep_facts"], release)
 
     def from_days() -> None:
         book.store(["athlete_calendar", "daily_nutrition_facts", "training_load_daily"], release)
         book.store(["weekly_summary"], release)
 
-    side_by_side(book.spark, from_runs, from_days, lambda: book.store(["route_profile", "run_split_facts"], release))
+    side_by_side(book.spark, from_reps, from_days, lambda: book.store(["route_profile", "run_split_facts"], release))
 
 
 def build_marts(book: Logbook, warehouse: Warehouse) -> SuiteReport:
@@ -70,7 +78,7 @@ def build_marts(book: Logbook, warehouse: Warehouse) -> SuiteReport:
 
     Failed checks are recorded and returned but withhold nothing. Afterwards `book` reads the stored marts.
     """
-    with warehouse.release() as release, staged_once(book, quarantine_to=release):
+    with warehouse.release() as release, shared_work(book, quarantine_to=release):
         write_marts(book, release)
         report = run_checks(book)
         report.write(book.spark, release)
@@ -79,7 +87,7 @@ def build_marts(book: Logbook, warehouse: Warehouse) -> SuiteReport:
 
 def trial_build(book: Logbook, warehouse: Warehouse, checks: Iterable[Check] = SUITE) -> SuiteReport:
     """Build the marts in scratch and check them. Only the build log is published."""
-    with warehouse.release() as release, staged_once(book):
+    with warehouse.release() as release, shared_work(book):
         write_marts(book)
         report = run_checks(book, checks)
         report.write(book.spark, release)

@@ -24,17 +24,17 @@ DASHBOARD_FILES = "dashboard"
 # An athlete's lines are written by one task for every this many runs.
 RUNS_PER_FILE = 500
 
-# For each section, the field that is summed to check an export, and whether it is a list.
+# For each section, the number or list of numbers that is summed to check an export.
 CONTROL_FIELDS = {
-    "meta": (None, False),
-    "health": ("total", False),
-    "load": ("run_km", False),
-    "nutrition": ("calories", False),
-    "runs": ("distance_m", False),
-    "splits": ("distance_m", True),
-    "reps": ("rep_distance_m", True),
-    "profile": ("distance_m", True),
-    "streams": ("speed_cm_s", True),
+    "meta": None,
+    "health": "total",
+    "load": "run_km",
+    "nutrition": "calories",
+    "runs": "distance_m",
+    "splits": "distance_m",
+    "reps": "rep_distance_m",
+    "profile": "distance_m",
+    "streams": "speed_cm_s",
 }
 
 
@@ -94,26 +94,23 @@ def export_dashboard(
 
 def audit_export(spark: SparkSession, folder: str) -> DataFrame:
     """Read an export back: the entries and control total of each athlete's sections, empty ones included."""
-
-    def amounts(field: str | None, is_list: bool) -> str:
-        if field is None:
-            return "array(0D)"
-        parsed = f"from_json(value, 'entry struct<{field}: {'array<double>' if is_list else 'double'}>').entry.{field}"
-        return parsed if is_list else f"array({parsed})"
-
-    cases = " ".join(f"WHEN {literal(name)} THEN {amounts(*control)}" for name, control in CONTROL_FIELDS.items())
+    fields = {literal(section): field for section, field in CONTROL_FIELDS.items() if field}
+    # A field is a number in one section and a list in another, so it is read as JSON text first.
+    entry = ", ".join(f"{field}: string" for field in sorted(set(fields.values())))
+    control = f"CASE section {' '.join(f'WHEN {section} THEN entry.{field}' for section, field in fields.items())} END"
+    amounts = "IF(startswith(control, '['), from_json(control, 'array<double>'), array(double(control)))"
     totals = ", ".join(
         f"""struct(
-            {literal(name)} AS section_name,
-            sum(IF(section = {literal(name)}, entries, 0)) AS entries,
-            sum(IF(section = {literal(name)}, amount, 0)) AS control_total)"""
-        for name in CONTROL_FIELDS
+            {section} AS section_name,
+            sum(IF(section = {section}, entries, 0)) AS entries,
+            sum(IF(section = {section}, amount, 0)) AS control_total)"""
+        for section in map(literal, CONTROL_FIELDS)
     )
     return (
-        spark.read.schema("value string, athlete_id bigint")
-        .text(folder)
-        .select("*", *named(section="""regexp_extract(value, r'^\\{"section":"(\\w+)"', 1)"""))
-        .select("athlete_id", "section", *named(amounts=f"CASE section {cases} END"))
+        spark.read.schema(f"section string, entry struct<{entry}>, athlete_id bigint")
+        .json(folder)
+        .select("athlete_id", "section", *named(control=control))
+        .select("*", *named(amounts=amounts))
         .selectExpr("*", "size(amounts) AS entries", "aggregate(array_compact(amounts), 0D, (a, b) -> a + b) AS amount")
         .groupBy("athlete_id")
         .agg(*named(totals=f"array({totals})"))

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 
 from stridelake.functions.sql import literal, literals, named
 from stridelake.operators.frames import stack
-from stridelake.plans.build import staged_once
+from stridelake.plans.build import shared_work
 from stridelake.plans.logbook import Logbook
 from stridelake.quality.catalog import SOURCE_CHECKS
-from stridelake.session import concurrently, side_by_side
+from stridelake.session import concurrently
 from stridelake.sources.scratch import materialize
 from stridelake.sources.warehouse import Warehouse
 
@@ -48,10 +48,8 @@ def publish_gated(book: Logbook, warehouse: Warehouse) -> DataFrame:
             rows = rows.unionByName(warehouse.table(mart).join(blocked, "athlete_id", "left_semi"))
         return release.write(mart, rows).select("athlete_id", *named(mart=literal(mart)))
 
-    with warehouse.release() as release, staged_once(book):
-        failing, _ = side_by_side(
-            book.spark, lambda: materialize(failing_sources(book)), lambda: book.store(["sensor_metrics", "reps"])
-        )
+    with warehouse.release() as release, shared_work(book):
+        failing = materialize(failing_sources(book))
         written = stack(concurrently(book.spark, publish, MART_SOURCES)).groupBy("athlete_id", "mart").count()
 
     marts = ", ".join(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from stridelake.config import Settings
 from stridelake.functions.sql import named
-from stridelake.plans.build import staged_once, write_marts
+from stridelake.plans.build import shared_work, write_marts
 from stridelake.plans.logbook import Logbook
 from stridelake.session import side_by_side
 from stridelake.sources.scratch import materialize
@@ -50,6 +50,6 @@ def onboard_workbooks(workbook_rows: DataFrame, warehouse: Warehouse, settings:
     with warehouse.release() as release:
         landing = _land(workbook_rows, release)
         book = Logbook(spark, read_tab_files(spark, release.path(LANDED_FILES), landing.width), settings)
-        with staged_once(book):
+        with shared_work(book):
             write_marts(book, release)
     return book

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stridelake.config import Settings
 from stridelake.models.staging import POSITIONS
 from stridelake.plans import onboarding
-from stridelake.plans.build import build_marts, control_totals, staged_once, write_marts
+from stridelake.plans.build import build_marts, control_totals, shared_work, write_marts
 from stridelake.plans.export import audit_export, export_dashboard
 from stridelake.plans.gate import publish_gated
 from stridelake.plans.logbook import Logbook
@@ -52,7 +52,7 @@ def export_dashboard_payload(
 ) -> DataFrame:
     """Build the marts, export the dashboard's JSON from them and return the control totals that read back."""
     book = Logbook.open(spark, data_dir)
-    with staged_once(book):
+    with shared_work(book):
         write_marts(book)
         folder = export_dashboard(book, Warehouse(spark, out_dir), label)
     return audit_export(spark, folder)
