@@ -1,28 +1,46 @@
-"""Backfilling a store from whole tables, one calendar quarter of arrivals at a time."""
+"""Feeding a store from whole tables, in batches of at most one calendar quarter of arrivals."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from datetime import datetime, timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
+from stridelake.functions.sql import named
+from stridelake.incremental.tables import Store
 from stridelake.operators.frames import stack
+from stridelake.sources.versions import Versions
 
+_TICK = timedelta(microseconds=1)
 
-def quarterly_batches(tables: Sequence[DataFrame], arrived: str = "synced_at") -> Iterator[tuple[int, list[DataFrame]]]:
-    """Each quarter in which any table got rows, in order: its batch number and every table's rows.
 
-    A store takes a batch number only once, so leave out a quarter that is still receiving rows.
-    Tables without rows give one empty batch, after which a store can be read.
+def merge_by_quarter(store: Store, root: str, tables: Sequence[DataFrame], arrived: str = "synced_at") -> DataFrame:
+    """Apply the rows that have arrived since the last call for this `root`, and return the store's rows.
+
+    A batch is numbered by its latest arrival, in microseconds, and holds the rows since the batch before.
+    It is recorded as planned before it is applied and as done afterwards, so a stop is followed by the
+    very same batch, even if more rows have come in meanwhile.
     """
-    day = f"date({arrived})"
-    arrivals = stack(table.selectExpr(f"year({day}) * 4 + quarter({day}) - 1 AS batch") for table in tables)
-    batches = sorted(row.batch for row in arrivals.distinct().collect())
-    if not batches:
-        yield 0, list(tables)
-    for batch in batches:
-        in_quarter = f"{arrived} >= {_start(batch)} AND {arrived} < {_start(batch + 1)}"
-        yield batch, [table.where(in_quarter) for table in tables]
-
-
-def _start(batch: int) -> str:
-    year, quarter = divmod(batch, 4)
-    return f"make_timestamp_ntz({year}, {3 * quarter + 1}, 1, 0, 0, 0)"
+    planned, done = (Versions(tables[0].sparkSession, f"{root}/progress/{step}") for step in ("planned", "done"))
+
+    def arrived_after(batch: int) -> str:
+        return f"{arrived} > TIMESTAMP_NTZ '{(datetime.min + batch * _TICK).isoformat()}'"
+
+    last_done, last_planned = (max(step.committed(), default=0) for step in (done, planned))
+    quarters = (
+        stack(table.select(arrived) for table in tables)
+        .where(arrived_after(last_planned))
+        .groupBy(*named(quarter=f"trunc(date({arrived}), 'quarter')"))
+        .agg(*named(latest=f"max({arrived})"))
+    )
+    batches = {last_done, last_planned, *((row.latest - datetime.min) // _TICK for row in quarters.collect())}
+    if batches == {0}:
+        # An empty first batch, so that the store has a schema to be read with.
+        batches.add(1)
+
+    for before, batch in pairwise(sorted(batches)):
+        planned.record(batch)
+        in_batch = f"{arrived_after(before)} AND NOT {arrived_after(batch)}"
+        store.apply(batch, *(table.where(in_batch) for table in tables))
+        done.record(batch)
+    return store.read()

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.config import Settings
 from stridelake.functions.sql import named
+from stridelake.incremental.samples import PerRunStore
 from stridelake.incremental.tables import BatchLog, KeyedTable, KeySet
 from stridelake.models import staging
 from stridelake.models.efforts import find_efforts
@@ -39,9 +40,8 @@ class RunFactsStore:
         self._settings = settings
         self._laps = BatchLog(spark, f"{root}/laps", RUN, staging.latest_laps)
         self._splits = BatchLog(spark, f"{root}/km_splits", RUN, staging.latest_splits)
-        self._samples = BatchLog(spark, f"{root}/samples", RUN, staging.latest_samples)
         self._syncs = BatchLog(spark, f"{root}/syncs", RUN, _last_sync)
-        self._recordings = KeyedTable(spark, f"{root}/recordings", [RUN])
+        self._recordings = PerRunStore(spark, f"{root}/recordings", self._summarise_recordings)
         self._facts = KeyedTable(spark, f"{root}/run_facts", [RUN])
 
     def apply(self, batch: int, laps: DataFrame, km_splits: DataFrame, samples: DataFrame) -> None:
@@ -52,7 +52,7 @@ class RunFactsStore:
         nearby, *_ = side_by_side(
             self._spark,
             lambda: self._take_laps(batch, laps, arrivals.where(f"{RUN} IS NOT NULL")),
-            lambda: self._take_samples(batch, samples),
+            lambda: self._recordings.apply(batch, samples),
             lambda: self._splits.append(batch, staging.readable_splits(km_splits, "km")),
         )
         self._rebuild_affected(batch, nearby)
@@ -61,12 +61,9 @@ class RunFactsStore:
         """The stored mart."""
         return self._facts.read()
 
-    def _take_samples(self, batch: int, raw: DataFrame) -> None:
-        resampled = KeySet.of(self._samples.append(batch, staging.typed_samples(raw)), RUN)
-        samples = self._samples.read(resampled)
+    def _summarise_recordings(self, samples: DataFrame) -> DataFrame:
         efforts = find_efforts(samples, self._settings.reps).groupBy(RUN).agg(*named(efforts="collect_list(struct(*))"))
-        metrics = sensor_metrics(samples, self._settings.hr_max)
-        self._recordings.replace(batch, resampled, metrics.join(efforts, RUN, "left"))
+        return sensor_metrics(samples, self._settings.hr_max).join(efforts, RUN, "left")
 
     def _take_laps(self, batch: int, raw: DataFrame, arrivals: DataFrame) -> DataFrame:
         """The runs that the batch may change (`is_affected`), and the earlier ones that their usual speed needs.

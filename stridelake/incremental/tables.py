@@ -5,6 +5,7 @@ A batch therefore writes only its own rows, however large the table has grown.
 
 from collections.abc import Callable, Sequence
 from functools import cached_property
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -20,6 +21,14 @@ BATCHES_PER_SNAPSHOT = 32
 PRUNE_ABOVE_FILES = 64
 
 
+class Store(Protocol):
+    """Stored tables that take each numbered batch of raw rows once."""
+
+    def apply(self, batch: int, /, *rows: DataFrame) -> None: ...
+
+    def read(self) -> DataFrame: ...
+
+
 class KeySet:
     """The keys that a batch affects, one per row of `frame`. Its first column is an integer id."""
 

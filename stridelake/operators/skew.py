@@ -22,10 +22,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-def join_summary(df: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Give each row its key's row of an aggregate, without a hot key's rows meeting in one task.
+def splittable(aggregate: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join on its own keys, so that a hot key on the other side can be split.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle. An aggregate
-    by the join keys would be joined where it lies and switch that off, so it is rebalanced first.
+    would be joined where it lies and switch that off, unless it is rebalanced first.
     """
-    return df.join(summary.hint("rebalance"), list(keys), how)
+    return aggregate.hint("rebalance")
+
+
+def join_summary(df: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Give each row its key's row of an aggregate, without a hot key's rows meeting in one task."""
+    return df.join(splittable(summary), list(keys), how)

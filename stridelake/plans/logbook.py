@@ -99,8 +99,8 @@ class Logbook:
         return staging.unreadable_rows(self.raw[table], table)
 
     def quarantine(self, table: str, release: Release) -> DataFrame:
-        """Write a raw table's unreadable rows whole, as `quarantine/{table}`, and return them."""
-        self._quarantined[table] = release.write(f"quarantine/{table}", self.unreadable(table))
+        """Write a raw table's unreadable rows whole, as `quarantine_{table}`, and return them."""
+        self._quarantined[table] = release.write(f"quarantine_{table}", self.unreadable(table))
         return self._quarantined[table]
 
     def store(self, names: Iterable[str], release: Release | None = None) -> None:

@@ -75,7 +75,7 @@ def run_checks(book: Logbook, checks: Iterable[Check] = SUITE) -> SuiteReport:
     report = SuiteReport(tuple(concurrently(book.spark, lambda check: _run(book, check), checks)))
     flagged = [result for result in report.results if result.status != "pass"]
     for result in flagged:
-        log.info("%s: %s on %s found %s rows", result.status, result.check_name, result.subject, result.failures)
+        log.warning("%s: %s on %s found %s rows", result.status, result.check_name, result.subject, result.failures)
     level = logging.ERROR if report.failed else logging.WARNING if flagged else logging.INFO
     log.log(level, "%d of %d data checks passed", len(report.results) - len(flagged), len(report.results))
     return report

@@ -1,6 +1,7 @@
-"""Backfilling the incremental stores, one quarter of arrivals per batch.
+"""The incremental jobs over a folder of raw tables, with one batch per calendar quarter of arrivals.
 
-Run again with the same `out_dir`, a job resumes after the last batch that it finished.
+Run again with the same `out_dir`, a job finishes any batch that was cut off and then merges only the
+rows that have arrived since.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from stridelake.config import Settings
 from stridelake.incremental.nutrition import GoalHistoryStore, NutritionLogStore
 from stridelake.incremental.overrides import OverrideStore, detected_types
-from stridelake.incremental.quarters import quarterly_batches
+from stridelake.incremental.quarters import merge_by_quarter
 from stridelake.incremental.runs import RunFactsStore
-from stridelake.models.reps import detect_reps
+from stridelake.incremental.tables import KeySet
+from stridelake.models.efforts import find_efforts
+from stridelake.models.reps import reps_of_efforts
 from stridelake.plans.logbook import Logbook
 from stridelake.sources.parquet import ParquetTables
 from stridelake.sources.scratch import materialize, scratch_folder
@@ -20,39 +23,31 @@ def incremental_run_facts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
     """Keep the run mart current by merging in new, late and corrected laps, splits and samples."""
-    raw = ParquetTables(spark, data_dir)
-    store = RunFactsStore(spark, out_dir or scratch_folder(spark, "run_facts"), settings)
-    for batch, rows in quarterly_batches([raw["run_laps"], raw["km_splits"], raw["sensor_samples"]]):
-        store.apply(batch, *rows)
-    return store.read()
+    raw, root = ParquetTables(spark, data_dir), out_dir or scratch_folder(spark, "store")
+    tables = [raw["run_laps"], raw["km_splits"], raw["sensor_samples"]]
+    return merge_by_quarter(RunFactsStore(spark, root, settings), root, tables)
 
 
 def upsert_nutrition_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert late and edited food-log days, and repair the rolling means that they touch."""
-    store = NutritionLogStore(spark, out_dir or scratch_folder(spark, "nutrition_log"))
-    for batch, rows in quarterly_batches([ParquetTables(spark, data_dir)["nutrition_dailies"]]):
-        store.apply(batch, *rows)
-    return store.read()
+    raw, root = ParquetTables(spark, data_dir), out_dir or scratch_folder(spark, "store")
+    return merge_by_quarter(NutritionLogStore(spark, root), root, [raw["nutrition_dailies"]])
 
 
 def merge_goal_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Maintain the targets history as new versions of the sheet close old windows and open new ones."""
-    store = GoalHistoryStore(spark, out_dir or scratch_folder(spark, "goal_history"))
-    for batch, rows in quarterly_batches([ParquetTables(spark, data_dir)["nutrition_goals"]]):
-        store.apply(batch, *rows)
-    return store.read()
+    raw, root = ParquetTables(spark, data_dir), out_dir or scratch_folder(spark, "store")
+    return merge_by_quarter(GoalHistoryStore(spark, root), root, [raw["nutrition_goals"]])
 
 
 def merge_override_store(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
     """Apply the athletes' saved choices to the override store, clearing those that agree with detection."""
-    book = Logbook.open(spark, data_dir)
+    book, root = Logbook.open(spark, data_dir), out_dir or scratch_folder(spark, "store")
     saves = book.raw["run_overrides"]
-    saved_runs = saves.select("activity_id").distinct()
-    reps = detect_reps(book.samples.join(saved_runs, "activity_id", "left_semi"), book.activities, settings.reps)
-    detected = materialize(detected_types(book.activities.join(saved_runs, "activity_id", "left_semi"), reps))
-    store = OverrideStore(spark, out_dir or scratch_folder(spark, "overrides"), detected)
-    for batch, rows in quarterly_batches([saves], arrived="saved_at"):
-        store.apply(batch, *rows)
-    return store.read()
+    saved_runs = KeySet(saves.select("activity_id"))
+    efforts = find_efforts(saved_runs.restrict(book.samples), settings.reps)
+    reps = reps_of_efforts(efforts, book.usual_speed, settings.reps)
+    detected = materialize(detected_types(saved_runs.restrict(book.activities), reps))
+    return merge_by_quarter(OverrideStore(spark, root, detected), root, [saves], arrived="saved_at")

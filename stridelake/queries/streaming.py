@@ -10,13 +10,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.config import Settings
+from stridelake.incremental.tables import Store
 from stridelake.models.staging import with_int_seconds
 from stridelake.plans.logbook import Logbook
 from stridelake.session import concurrently
 from stridelake.sources.parquet import ParquetTables
 from stridelake.sources.scratch import materialize, scratch_folder
 from stridelake.streaming.days import AdherenceStore, TrainingLoadStore
-from stridelake.streaming.runner import Store, feed, replay_table
+from stridelake.streaming.runner import feed, replay_table
 from stridelake.streaming.samples import SampleStore, high_hr_store, sensor_metrics_store, workout_label_store
 from stridelake.streaming.sync_monitor import SyncStatusStore, sync_status
 

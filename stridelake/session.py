@@ -1,5 +1,6 @@
 """Starting a Spark session, and keeping it busy."""
 
+import re
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
@@ -32,7 +33,15 @@ SESSION_DEFAULTS = {
 def start_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults. Leave `master` unset under spark-submit."""
     builder = SparkSession.builder.appName("stridelake").config(map={**SESSION_DEFAULTS, **(config or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on this machine alone."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
 def concurrently(

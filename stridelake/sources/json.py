@@ -9,7 +9,7 @@ FLOAT_PLACES = 4
 
 
 def _rounded(value: str, kind: DataType, depth: int = 0) -> str:
-    """SQL that rounds every float inside a value. It is `value` itself where there is none."""
+    """SQL for a value with every float in it rounded. It is `value` itself where there is none."""
     item = f"item_{depth}"
     if isinstance(kind, DoubleType | FloatType | DecimalType):
         return f"round(double({value}), {FLOAT_PLACES})"

@@ -1,11 +1,11 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
-import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stridelake.session import is_local
 from stridelake.sources.parquet import write_parquet
 
 
@@ -19,7 +19,7 @@ def _scratch_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="stridelake-"))
     return context.getCheckpointDir()

@@ -36,3 +36,8 @@ class Versions:
         name = f"{number:08d}-{uuid.uuid4().hex[:12]}"
         yield f"{self.root}/{name}"
         files.create_marker(self.spark, f"{self.root}/_committed/{name}")
+
+    def record(self, number: int) -> None:
+        """Commit a number that has no files, as a note of progress. Recording it again changes nothing."""
+        if number not in self.committed():
+            files.create_marker(self.spark, f"{self.root}/_committed/{number:08d}")

@@ -55,3 +55,14 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         """The current rows of a published table."""
         return self.spark.read.parquet(self.path(name))
+
+    def superseded(self) -> list[str]:
+        """The releases whose every table has been replaced since, and that may therefore be expired."""
+        current: set[str] = set()
+        folders = []
+        for folder in reversed(self._versions.committed().values()):
+            tables = set(files.list_names(self.spark, folder))
+            if tables <= current:
+                folders.append(folder)
+            current |= tables
+        return folders

@@ -1,11 +1,11 @@
 """Feeding a store from a folder that receives Parquet files."""
 
 import math
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from stridelake.incremental.tables import Store
 from stridelake.sources import files
 from stridelake.sources.parquet import ParquetTables
 from stridelake.sources.schemas import raw_schema
@@ -14,17 +14,10 @@ from stridelake.sources.versions import Versions
 REPLAY_BATCHES = 3
 
 
-class Store(Protocol):
-    """Stored tables that take each numbered batch once."""
-
-    def apply(self, batch: int, rows: DataFrame, /) -> None: ...
-
-    def read(self) -> DataFrame: ...
-
-
 def read_inbox(spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The files that arrive in a folder, as a stream with the raw table's declared schema."""
-    reader = spark.readStream.schema(raw_schema(table))
+    # By default Spark ignores a file that is a week older than the newest, as a delayed delivery may be.
+    reader = spark.readStream.schema(raw_schema(table)).option("maxFileAge", "36500d")
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(inbox)
 
 

@@ -1,28 +1,23 @@
 """Stores fed by the stream of sensor samples."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.config import Settings
-from stridelake.incremental.tables import BatchLog, KeyedTable, KeySet
+from stridelake.incremental.samples import PerRunStore, sample_log
+from stridelake.incremental.tables import BatchLog
 from stridelake.models.efforts import find_efforts
 from stridelake.models.reps import reps_of_efforts, workout_labels
 from stridelake.models.sensors import high_hr_episodes, sensor_metrics
-from stridelake.models.staging import latest_samples, readable_samples, typed_samples, unreadable_rows
+from stridelake.models.staging import readable_samples, unreadable_rows
 from stridelake.session import side_by_side
 
 
-def _sample_log(spark: SparkSession, root: str) -> BatchLog:
-    return BatchLog(spark, f"{root}/samples", "activity_id", latest_samples)
-
-
 class SampleStore:
     """The staged samples, with a quarantine for the rows that cannot be placed."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._spark = spark
-        self._samples = _sample_log(spark, root)
+        self._samples = sample_log(spark, root)
         self.quarantine = BatchLog(spark, f"{root}/quarantine", "athlete_id", lambda rows: rows)
 
     def apply(self, batch: int, raw: DataFrame) -> None:
@@ -38,28 +33,6 @@ class SampleStore:
         return self._samples.read().drop("is_repeated")
 
 
-class PerRunStore:
-    """Whatever `derive` makes of a run's samples, made again whenever the run gets more.
-
-    A run's earlier rows are replaced as a whole, so one that is no longer true does not linger.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, derive: Callable[[DataFrame], DataFrame]) -> None:
-        self._samples = _sample_log(spark, root)
-        self._results = KeyedTable(spark, f"{root}/results", ["activity_id"])
-        self._derive = derive
-
-    def apply(self, batch: int, raw: DataFrame) -> None:
-        """Take a batch of raw samples and revise the runs that it touches."""
-        if not self._results.has(batch):
-            runs = KeySet.of(self._samples.append(batch, typed_samples(raw)), "activity_id")
-            self._results.replace(batch, runs, self._derive(self._samples.read(runs)))
-
-    def read(self) -> DataFrame:
-        """The stored results."""
-        return self._results.read()
-
-
 def sensor_metrics_store(spark: SparkSession, root: str, settings: Settings = Settings()) -> PerRunStore:
     """Duration, heart rate and zone times per run. Decoupling needs the finished run and is left out."""
 

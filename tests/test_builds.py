@@ -41,7 +41,7 @@ def built(spark, tmp_path_factory):
 
 def test_a_build_publishes_every_mart_with_its_parameters(built):
     _, warehouse = built
-    assert all(warehouse.find(name) for name in (*MARTS, "quarantine/run_laps"))
+    assert all(warehouse.find(name) for name in (*MARTS, "quarantine_run_laps"))
     assert rows(warehouse.table("run_facts"), "workout_label", "hr_zone_4_s", "hr_zone_5_s") == [("3 x 800 m", 1499, 0)]
 
 
@@ -89,7 +89,7 @@ def test_models_can_be_queried_by_name(spark, built):
 
 def test_a_broken_check_stops_no_other_and_warnings_never_fail(spark):
     book = logbook(spark, run_laps=[lap(1)])
-    broken = Check("broken", "all", "run_laps", lambda book: book.activities.where("raise_error(activity_name) IS NULL"))
+    broken = Check("broken", "all", "run_laps", lambda book: book.runs.where("raise_error(activity_name) IS NULL"))
     warning = Check("warning", "all", "run_laps", lambda book: book.activities, WARN)
     report = run_checks(book, [broken, warning])
     assert [(result.status, result.failures) for result in report.results] == [("error", None), ("warn", 1)]
@@ -126,7 +126,7 @@ def test_onboarding_equals_reading_the_workbooks_row_by_row(spark, odd_tables, t
     for line in lines:
         if line["line_no"] == 0:
             continue
-        cells = [(heading, cell or None) for heading, cell in zip(headings[line["athlete_id"], line["tab"]], line["cells"])]
+        cells = list(zip(headings[line["athlete_id"], line["tab"]], (cell or None for cell in line["cells"])))
         record = {"athlete_id": line["athlete_id"], "synced_at": SYNCED}
         record["targets"] = [{"heading": heading, "cell": cell} for heading, cell in cells]
         for heading, cell in cells:

@@ -97,7 +97,7 @@ def test_a_held_out_heart_rate_cannot_reach_the_model(spark):
         heart_rates = {1: 150, 2: held_out_hr, 3: 255, 4: 130}
         book = logbook(
             spark,
-            run_laps=[lap(run, day(run), athlete_id=1 + run // 4, session_avg_hr=hr) for run, hr in heart_rates.items()],
+            run_laps=[lap(n, day(n), athlete_id=1 + n // 4, session_avg_hr=hr) for n, hr in heart_rates.items()],
             sensor_samples=[row for run, hr in heart_rates.items() for row in recording(run, three_by_800, 400, hr=hr)],
         )
         examples = heart_rate.prepare_examples(book.samples, book.runs)
@@ -129,7 +129,8 @@ def test_forecasts_beat_repeating_last_week(spark, large):
     assert set(zip(found.athlete_id, found.week_start)) == {key for key, row in weeks.items() if row["seq"] >= 28}
     for column, days in (("last_week_km", 0), ("actual_km", 7)):
         keys = zip(found.athlete_id, found.week_start + timedelta(days))
-        assert np.allclose(found[column], [weeks.get(key, {}).get("acute_7d_km", np.nan) for key in keys], equal_nan=True)
+        stated = [weeks.get(key, {}).get("acute_7d_km", np.nan) for key in keys]
+        assert np.allclose(found[column], stated, equal_nan=True)
     assert (found.predicted_km >= 0).all() and found.actual_km.count() >= 500
     baseline = (found.last_week_km - found.actual_km).abs().mean()
     assert (found.predicted_km - found.actual_km).abs().mean() <= 0.97 * baseline
@@ -153,7 +154,8 @@ def test_later_runs_of_any_athlete_leave_a_forecast_unchanged(spark):
 
 def test_the_models_cope_with_nothing_to_learn_from(spark, tmp_path):
     samples = [sample(1, 0, speed=3), sample(2, 0)]
-    raw = write_tables(tmp_path, run_laps=[lap(1), lap(2)], sensor_samples=samples, km_splits=[split(1, 1), split(1, 2)])
+    splits = [split(1, 1), split(1, 2)]
+    raw = write_tables(tmp_path, run_laps=[lap(1), lap(2)], sensor_samples=samples, km_splits=splits)
     assert rows(learning.cluster_run_types(spark, raw)) == [(1, 0, 0, 0, 0)]
     assert rows(learning.impute_heart_rate(spark, raw), "predicted_hr") == [(heart_rate.STEADY_HR,)]
     assert rows(learning.classify_workouts(spark, raw), "is_holdout", "predicted") == [(False, "normal")] * 2

@@ -26,7 +26,8 @@ def test_a_run_comes_from_its_lowest_numbered_lap_in_its_latest_version(spark):
 
 
 def test_validity_pace_and_rounding_of_runs(spark):
-    runs = logbook(spark, run_laps=[lap(n, metres=m, seconds=60) for n, m in enumerate([0, 199.9, 200, 1005, None])]).runs
+    laps = [lap(run, metres=metres, seconds=60) for run, metres in enumerate([0, 199.9, 200, 1005, None])]
+    runs = logbook(spark, run_laps=laps).runs
     assert rows(runs, "distance_m", "distance_km", "is_valid_run", "avg_pace_s_per_km") == [
         (0, 0, False, None),
         (199.9, 0.2, False, pytest.approx(300.15, abs=0.01)),
@@ -88,7 +89,8 @@ def test_decoupling_needs_enough_heart_rate(spark):
 
 
 def test_an_odd_middle_split_is_in_the_second_half(spark):
-    splits = [split(1, 1, seconds=300), split(1, 2, seconds=310), split(1, 3, seconds=280), split(1, 4, 989), split(2, 1)]
+    splits = [split(1, number, seconds=pace) for number, pace in enumerate([300, 310, 280], 1)]
+    splits += [split(1, 4, 989), split(2, 1)]
     halves = ("first_half_pace_s_per_km", "second_half_pace_s_per_km", "is_negative_split")
     assert rows(logbook(spark, km_splits=splits).split_metrics, *halves) == [(300, 295, True), (None, 300, None)]
 

@@ -85,12 +85,14 @@ def test_group_by_ratio_equals_linking_all_pairs(spark):
 
 def test_versions_of_a_step(spark):
     df = frame(spark, [(1, 0, 5), (1, 0, 4), (1, 1, 9), (1, None, 1), (2, 1, 7)], "series int, step int, version int")
-    assert rows(first_per_step(df, "series", "step", ["version"])) == [(1, 0, 4, True), (1, 1, 9, False), (2, 1, 7, False)]
+    firsts = first_per_step(df, "series", "step", ["version"])
+    assert rows(firsts) == [(1, 0, 4, True), (1, 1, 9, False), (2, 1, 7, False)]
     assert rows(repeated_steps(df, "series", "step")) == [(1, 0, 4), (1, 0, 5)]
 
 
 def test_islands_break_only_beyond_the_gap(spark):
-    df = frame(spark, [(1, 0, True), (1, 8, True), (1, 12, False), (1, 17, True), (2, 18, True)], "k int, t int, m boolean")
+    marks = [(1, 0, True), (1, 8, True), (1, 12, False), (1, 17, True), (2, 18, True)]
+    df = frame(spark, marks, "k int, t int, m boolean")
     islands = gap_islands(df, ["k"], "t", 8, "island", member="m")
     assert rows(islands, "t", "island") == [(0, 1), (8, 1), (12, None), (17, 2), (18, 1)]
 

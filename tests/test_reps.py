@@ -90,13 +90,15 @@ def test_hint_spellings(spark):
         "hill reps?": [],
     }
     saves = [save(number, number, "workout", hint) for number, hint in enumerate([*expected, " ", None])]
-    assert dict(parse_hints(raw_table(spark, "run_overrides", saves)).select("rep_hint", "lengths_m").collect()) == expected
+    parsed = parse_hints(raw_table(spark, "run_overrides", saves))
+    assert dict(parsed.select("rep_hint", "lengths_m").collect()) == expected
 
 
 def test_hints_find_the_true_reps_and_account_for_every_hinted_run(spark, book):
     hints = {INTERVALS: "3 x 800", GLITCHY: "1 x 400 + 1 x 800", STEADY: "ladder", PROGRESSION: "9 x 1k"}
     hints |= {UNRECORDED: "2 x 200", 77: "2 x 200"}
-    saves = [save(0, INTERVALS, "workout", "1 x 200"), *(save(run, run, "workout", hint) for run, hint in hints.items())]
+    saves = [save(run, run, "workout", hint) for run, hint in hints.items()]
+    saves.append(save(0, INTERVALS, "workout", "1 x 200"))
     found = reps_from_hint(book.samples, book.runs, raw_table(spark, "run_overrides", saves))
     assert rows(found, "activity_id", "status", "start_elapsed_s", "rep_time_s", "recovery_time_s") == [
         (INTERVALS, "placed", 300, 160, None),

@@ -103,18 +103,20 @@ def test_long_tabs_are_cut_into_files_that_each_have_the_headings(spark, tmp_pat
 
 
 def test_one_persons_export_builds_without_samples(spark, tmp_path):
-    put(tmp_path / "my_laps.csv", "activity_id,run_date,session_distance_m,lap,name", "30000000000,2026-03-03,5004,1,Lap 1")
-    put(tmp_path / "my_dailies.csv", "Date,Day Type,Calories", "2026-03-04,Rest,1600", "DATE,#VALUE!,#VALUE!", ",,#REF!")
+    put(tmp_path / "my_laps.csv", "activity_id,run_date,session_distance_m,name", "41000000000,2026-03-03,5004,Lap 1")
+    put(tmp_path / "my_dailies.csv", "Date,Day Type,Calories", "2026-03-04,Rest,1600", "DATE,#VALUE!,", ",,#REF!")
     put(tmp_path / "my_goals.csv", "Day Type,Calories,Calories (1/1/26 - 2/28/26)", "Rest,1550,2500")
     book = Logbook(spark, read_sheet_export(spark, str(tmp_path), athlete_id=9))
-    assert rows(book.weekly_summary, "athlete_id", "week_start", "run_km", "calorie_goal_hit_rate") == [(9, day(0), 5, 1)]
+    weeks = rows(book.weekly_summary, "athlete_id", "week_start", "run_km", "calorie_goal_hit_rate")
+    assert weeks == [(9, day(0), 5, 1)]
 
 
 def test_json_is_rounded_at_any_depth_and_safe_to_embed(spark, tmp_path):
     df = frame(
         spark,
         [(date(2026, 5, 1), None, Decimal("1.50"), [{"x": [1 / 3]}, None], [("km", 2 / 3)], "</script>")],
-        "day date, gap double, exact decimal(5, 2), deep array<struct<x: array<double>>>, by map<string, double>, s string",
+        "day date, gap double, exact decimal(5, 2), deep array<struct<x: array<double>>>, "
+        "by map<string, double>, s string",
     )
     export_json(df.coalesce(1), f"{tmp_path}/out")
     (text,) = (file.read_text() for file in tmp_path.glob("out/part-*"))
@@ -143,6 +145,12 @@ def test_a_release_replaces_its_own_tables_and_only_if_it_finishes(spark, tmp_pa
         release.write("a", spark.range(3))
     assert (warehouse.table("a").count(), warehouse.table("b").count()) == (3, 2)
 
+    assert warehouse.superseded() == []
+    first_release = warehouse.path("b").removesuffix("/b")
+    with warehouse.release() as release:
+        release.write("b", spark.range(4))
+    assert warehouse.superseded() == [first_release]
+
 
 def test_scratch_lies_in_the_shared_folder_and_a_cluster_must_name_one(spark):
     assert scratch_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir"))

@@ -12,6 +12,7 @@ from stridelake.incremental.overrides import OverrideStore
 from stridelake.incremental.runs import RunFactsStore
 from stridelake.incremental.tables import KeyedTable, KeySet
 from stridelake.queries import streaming
+from stridelake.queries.incremental import upsert_nutrition_log
 from stridelake.sources import files
 from stridelake.streaming.days import TrainingLoadStore
 from stridelake.streaming.samples import SampleStore, workout_label_store
@@ -119,6 +120,21 @@ def test_a_late_day_repairs_the_means_after_it_and_an_old_version_does_not_win(s
     ]
 
 
+def test_a_rerun_finishes_the_broken_batch_and_takes_only_new_arrivals(spark, tmp_path):
+    def deliver(name, *days):
+        write_file(tmp_path / "nutrition_dailies.parquet" / name, "nutrition_dailies", days)
+
+    def upsert():
+        return rows(upsert_nutrition_log(spark, str(tmp_path), f"{tmp_path}/store"), "log_date", "calories", "versions")
+
+    deliver("a", logged(day(0), 1000), logged(day(1), 1000))
+    with stopping_before_commit("days"):
+        upsert()
+    deliver("same quarter", logged(day(1), 2000, synced_at=SYNCED + timedelta(microseconds=1)))
+    assert upsert() == upsert() == [(day(0), 1000, 1), (day(1), 2000, 2)]
+    assert spark.read.parquet(f"{tmp_path}/store/versions/batches/[0-9]*").count() == 3
+
+
 def test_a_new_sheet_row_closes_and_deletes_windows(spark, tmp_path, caplog):
     store = GoalHistoryStore(spark, str(tmp_path))
     old = {"Calories (1/1/26 - 3/5/26)": 1, "Calories (3/2/26 - present)": 2}
@@ -155,7 +171,8 @@ def test_an_edited_run_leaves_its_old_day_and_athlete(spark, tmp_path):
 
 
 def test_a_label_is_revised_and_then_removed(spark, tmp_path):
-    store = workout_label_store(spark, str(tmp_path), frame(spark, [(1, 3.0)], "activity_id bigint, usual_speed double"))
+    usual = frame(spark, [(1, 3.0)], "activity_id bigint, usual_speed double")
+    store = workout_label_store(spark, str(tmp_path), usual)
     session = recording(1, three_by_800)
     corrected = recording(1, lambda second: 3.0, synced_at=LATER)
     steps = [(session[:390], [("2 x 800 m",)]), (session[390:], [("3 x 800 m",)]), (corrected, [])]
