@@ -1,14 +1,17 @@
 """Cutting the sensor samples by distance: the route mart, and splits for runs that were exported without."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import pairwise
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from stridelake.functions.numbers import TOLERANCE
-from stridelake.functions.sql import ROWS_SO_FAR, literal, literals, named, over
+from stridelake.functions.sql import named, over
 from stridelake.functions.units import METRES, pace, pace_text, unit_metres
 from stridelake.models.runs import valid_runs_only
-from stridelake.models.sensors import along_run
+from stridelake.operators.arrays import Series, search_each_series
 
 
 def distance_buckets(samples: DataFrame, segment_m: float = 100) -> DataFrame:
@@ -51,33 +54,51 @@ def route_profile(buckets: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def split_ends(units_done: np.ndarray) -> list[int]:
+    """The positions of the samples that end a split, given the whole units behind each sample of a run.
+
+    Where a split ends depends on where the last one did, which no window can express. The walk goes by
+    stretches of equal `units_done`: each ends as many splits as are overdue, one per sample.
+    """
+    last = len(units_done) - 1
+    if last < 1:
+        return []
+    ends: list[int] = []
+    for start, stop in pairwise([1, *(np.flatnonzero(np.diff(units_done[1:])) + 2), last + 1]):
+        overdue = int(units_done[start]) - len(ends)
+        ends.extend(range(start, stop)[: max(overdue, 0)])
+    return ends if ends[-1:] == [last] else [*ends, last]
+
+
+def _cut_splits(run: Series, units: Sequence[str]) -> Iterator[tuple]:
+    seconds, metres, heart_rates = run["elapsed_s"], run["distance_m"], run["heart_rate_bpm"]
+    for unit in units:
+        ends = split_ends(np.floor((metres + TOLERANCE) / METRES[unit]))
+        for number, (start, end) in enumerate(pairwise([0, *ends]), 1):
+            readings = heart_rates[start : end + 1]
+            readings = readings[~np.isnan(readings)]
+            mean_hr = readings.mean() if len(readings) else None
+            yield unit, number, metres[end] - metres[start], int(seconds[end]) - int(seconds[start]), mean_hr
+
+
 def splits_from_samples(samples: DataFrame, units: Sequence[str] = tuple(METRES)) -> DataFrame:
     """Splits cut from the samples: split n ends at the first sample after its start at or past n units.
 
     A sample ends one split at most, so after a jump in distance the next samples end one each until
     the count has caught up. Splits without a positive length are left out but keep their number.
     """
+    splits = search_each_series(
+        samples.where("distance_m IS NOT NULL").select("activity_id", "elapsed_s", "distance_m", "heart_rate_bpm"),
+        "activity_id",
+        "elapsed_s",
+        partial(_cut_splits, units=units),
+        "split_unit string, split_number int, length_m double, elapsed_time_s bigint, mean_hr double",
+    )
     metres = unit_metres("split_unit")
-    heart_beats = "finish.hr_sum - start.hr_sum + coalesce(start.heart_rate_bpm, 0)"
-    heart_readings = "finish.hr_count - start.hr_count + int(start.heart_rate_bpm IS NOT NULL)"
     # In whole millimetres both sides are exact, so a pace of whole seconds is never cut to the one below.
     whole_pace = f"floor(elapsed_time_s * rint({metres} * 1000) / rint(distance_m * 1000))"
     return (
-        _split_boundaries(samples, units)
-        .selectExpr(
-            "activity_id",
-            "split_unit",
-            """inline(transform(
-                slice(boundaries, 2, size(boundaries)),
-                (finish, i) -> struct(i + 1 AS split_number, boundaries[i] AS start, finish)))""",
-        )
-        .select(
-            "*",
-            *named(
-                distance_m="round(finish.distance_m - start.distance_m, 1)",
-                elapsed_time_s="bigint(finish.elapsed_s) - start.elapsed_s",
-            ),
-        )
+        splits.select("*", *named(distance_m="round(length_m, 1)"))
         .where("distance_m > 0")
         .select(
             "activity_id",
@@ -88,39 +109,7 @@ def splits_from_samples(samples: DataFrame, units: Sequence[str] = tuple(METRES)
             *named(
                 pace_s_per_unit=f"elapsed_time_s / distance_m * {metres}",
                 pace_text=pace_text(whole_pace),
-                avg_hr=f"round(try_divide({heart_beats}, {heart_readings}), 1)",
+                avg_hr="round(mean_hr, 1)",
             ),
         )
     )
-
-
-def _split_boundaries(samples: DataFrame, units: Sequence[str]) -> DataFrame:
-    """Per run and unit, the first sample and those that end a split, with running heart-rate totals.
-
-    Where a split ends depends on where the last one did, which takes a fold. Few samples enter it: of
-    those with n whole units behind them, only the first n + 1 can still find a split to end.
-    """
-    so_far = along_run(ROWS_SO_FAR)
-    positioned = samples.where("distance_m IS NOT NULL").select(
-        "*",
-        *named(
-            hr_sum=f"sum(coalesce(heart_rate_bpm, 0)) {so_far}",
-            hr_count=f"count(heart_rate_bpm) {so_far}",
-            is_first=f"lag(elapsed_s) {along_run()} IS NULL",
-            is_last=f"lead(elapsed_s) {along_run()} IS NULL",
-        ),
-    )
-    point = "struct(elapsed_s, distance_m, heart_rate_bpm, hr_sum, hr_count, units_done, is_last)"
-    boundaries = """aggregate(
-        slice(points, 2, size(points)),
-        slice(points, 1, 1),
-        (found, point) -> IF(point.is_last OR point.units_done >= size(found), concat(found, array(point)), found))"""
-    return (
-        positioned.select("*", *named(split_unit=f"explode(array({literals(units)}))"))
-        .select("*", *named(units_done=f"floor((distance_m + {literal(TOLERANCE)}) / {unit_metres('split_unit')})"))
-        .select("*", *named(visit=f"row_number() {over(['activity_id', 'split_unit', 'units_done'], ['elapsed_s'])}"))
-        .where("is_first OR is_last OR visit - 1 <= units_done")
-        .groupBy("activity_id", "split_unit")
-        .agg(*named(points=f"sort_array(collect_list({point}))"))
-        .select("activity_id", "split_unit", *named(boundaries=boundaries))
-    )

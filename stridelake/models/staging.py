@@ -155,7 +155,7 @@ def latest_splits(splits: DataFrame) -> DataFrame:
     """The latest version of each split of one unit."""
     order = _latest_first(*SPLIT_COLUMNS)
     thinned = first_per_group(splits, ["activity_id", "split_number"], order, rows=2)
-    return first_per_step(thinned, "activity_id", "split_number", order)
+    return first_per_step(thinned, ["activity_id"], "split_number", order)
 
 
 def stage_splits(raw: DataFrame, unit: str) -> DataFrame:
@@ -181,14 +181,16 @@ def has_flooded_run(samples: DataFrame, max_run_rows: int = MAX_RUN_ROWS) -> boo
 
 
 def latest_samples(samples: DataFrame, max_run_rows: int = MAX_RUN_ROWS) -> DataFrame:
-    """The latest version of each run's sample for each second, after one shuffle that serves every per-run model.
+    """The latest version of each run's sample for each second.
 
-    This is by far the largest table, so a second shuffle to thin out copies is spent only when it is needed.
+    This is by far the largest table, so it is shuffled by run, which then serves every per-run model too.
+    Only if some run is too large for that is it thinned and shuffled second by second instead.
     """
     order = _latest_first("athlete_id", *SAMPLE_MEASURES)
-    if has_flooded_run(samples, max_run_rows):
-        samples = first_per_group(samples, ["activity_id", "elapsed_s"], order, rows=2)
-    return first_per_step(samples, "activity_id", "elapsed_s", order)
+    if not has_flooded_run(samples, max_run_rows):
+        return first_per_step(samples, ["activity_id"], "elapsed_s", order)
+    second = ["activity_id", "elapsed_s"]
+    return first_per_step(first_per_group(samples, second, order, rows=2), second, "elapsed_s", order)
 
 
 def stage_samples(raw: DataFrame, max_run_rows: int = MAX_RUN_ROWS) -> DataFrame:

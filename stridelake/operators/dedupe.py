@@ -17,14 +17,14 @@ def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[str], ro
     return ranked.where(f"_rank <= {rows}").drop("_rank")
 
 
-def first_per_step(df: DataFrame, series: str, step: str, order: Sequence[str]) -> DataFrame:
+def first_per_step(df: DataFrame, series: Sequence[str], step: str, order: Sequence[str]) -> DataFrame:
     """The first row for each step of a series, with `is_repeated` telling whether there were others.
 
     Rows without a step are dropped. The result is partitioned by `series` and sorted by `step`, so
     windows and aggregates over the series need no further shuffle or sort. A series meets in one task:
     if it may be flooded with copies, cut them down to two per step with `first_per_group` beforehand.
     """
-    in_order = over([series], [step, *order])
+    in_order = over(series, [step, *order])
     flagged = df.select(
         "*",
         *named(
@@ -35,8 +35,8 @@ def first_per_step(df: DataFrame, series: str, step: str, order: Sequence[str])
     return flagged.where("NOT _is_copy").drop("_is_copy")
 
 
-def repeated_steps(df: DataFrame, series: str, step: str) -> DataFrame:
+def repeated_steps(df: DataFrame, series: Sequence[str], step: str) -> DataFrame:
     """The rows that share their step with another row of the series, which again meets in one task."""
-    in_order = over([series], [step])
+    in_order = over(series, [step])
     is_shared = f"{step} IN (lag({step}) {in_order}, lead({step}) {in_order})"
     return df.select("*", *named(_is_shared=is_shared)).where("_is_shared").drop("_is_shared")

@@ -44,7 +44,7 @@ def _exported_once(table: str) -> Check:
         rows = book.readable(table)
         # Nearly every sample is alone on its key, and one sort sheds those faster than counting them would.
         if table == "sensor_samples" and not has_flooded_run(book.raw[table]):
-            rows = repeated_steps(rows, *keys)
+            rows = repeated_steps(rows, ["activity_id"], "elapsed_s")
         return violations.repeated_keys(rows, keys)
 
     return Check("check_repeated_keys", table, table, find)

@@ -85,9 +85,9 @@ def test_group_by_ratio_equals_linking_all_pairs(spark):
 
 def test_versions_of_a_step(spark):
     df = frame(spark, [(1, 0, 5), (1, 0, 4), (1, 1, 9), (1, None, 1), (2, 1, 7)], "series int, step int, version int")
-    firsts = first_per_step(df, "series", "step", ["version"])
+    firsts = first_per_step(df, ["series"], "step", ["version"])
     assert rows(firsts) == [(1, 0, 4, True), (1, 1, 9, False), (2, 1, 7, False)]
-    assert rows(repeated_steps(df, "series", "step")) == [(1, 0, 4), (1, 0, 5)]
+    assert rows(repeated_steps(df, ["series"], "step")) == [(1, 0, 4), (1, 0, 5)]
 
 
 def test_islands_break_only_beyond_the_gap(spark):

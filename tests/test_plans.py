@@ -6,6 +6,7 @@ from contextlib import contextmanager
 import pytest
 
 from stridelake import Logbook
+from stridelake.models.staging import stage_samples
 from stridelake.operators.skew import broadcast_if_small, join_summary
 from stridelake.plans.logbook import MARTS
 from stridelake.serving.feeds import run_feed
@@ -61,6 +62,12 @@ def test_copies_of_a_lap_are_thinned_before_the_shuffle(book, plan):
     assert re.search(r"Exchange[^\n]*\n[^\n]*WindowGroupLimit[^\n]*Partial", plan(book.activities))
 
 
+def test_a_flooded_run_is_thinned_and_spread_by_second(book, plan):
+    physical = plan(stage_samples(book.raw["sensor_samples"], max_run_rows=10))
+    assert physical.count("Exchange") == 1
+    assert re.search(r"hashpartitioning\(activity_id#\d+L, elapsed_s[^\n]*\n[^\n]*WindowGroupLimit", physical)
+
+
 def test_an_athletes_runs_are_numbered_without_one_window_over_them(book, plan):
     physical = plan(run_feed(book.run_facts, book.activities))
     assert not re.search(r"windowspecdefinition\(athlete_id#\d+L, run_date#\d+ ASC NULLS FIRST, activity_id", physical)
