@@ -73,7 +73,8 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> int:
     outcomes = publish_gated(_open_logbook(spark, args), Warehouse(spark, args.warehouse))
-    outcomes.groupBy("mart", "is_published").count().withColumnRenamed("count", "athletes").sort("mart").show()
+    athletes = outcomes.groupBy("mart", "is_published").count().withColumnRenamed("count", "athletes")
+    athletes.sort("mart", "is_published").show(truncate=False)
     return 0
 
 

@@ -55,15 +55,17 @@ def read_raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
     The first file's header gives the order of the columns and must hold them all. A later file with
     another header, or a line with the wrong number of cells, fails the read instead of shifting cells.
-    In the targets sheet, every undeclared column is one of the `targets`.
+    In the targets sheet, whose header all athletes share, a row's `targets` are its filled undeclared cells.
     """
     path = f"{folder}/{table}"
     options = {**READ_OPTIONS, "header": True, "enforceSchema": False, "mode": "FAILFAST"}
     header = spark.read.options(**options).csv(path).columns
     rows = spark.read.options(**options).schema(raw_schema(table, header)).csv(path)
     if "targets" in RAW_COLUMNS[table]:
-        cells = (f"struct({literal(name)}, {quoted(name)})" for name in header if name not in RAW_COLUMNS[table])
-        rows = rows.selectExpr("*", f"CAST(array({', '.join(cells)}) AS {RAW_COLUMNS[table]['targets']}) AS targets")
+        headings = [name for name in header if name not in RAW_COLUMNS[table]]
+        cells = ", ".join(f"struct({literal(name)} AS heading, {quoted(name)} AS cell)" for name in headings)
+        targets = f"CAST(array({cells}) AS {RAW_COLUMNS[table]['targets']})"
+        rows = rows.selectExpr("*", f"filter({targets}, target -> target.cell IS NOT NULL) AS targets")
     require_columns(table, rows.columns, path)
     return rows.selectExpr(*RAW_COLUMNS[table])
 

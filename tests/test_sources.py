@@ -44,9 +44,10 @@ def test_csv_round_trip_keeps_every_cell(spark, tmp_path, line_end):
 
 
 def test_csv_columns_may_come_in_any_order_and_targets_are_the_undeclared_ones(spark, tmp_path):
-    put(tmp_path / "nutrition_goals/a.csv", "Fat (g),synced_at,day_type,athlete_id", "#N/A,2026-06-01T12:00:00,Rest,4")
+    header = "Fat (g),synced_at,day_type,athlete_id,Calories (1/6/26 - present),Calories (2/1/26 - present)"
+    put(tmp_path / "nutrition_goals/a.csv", header, "#N/A,2026-06-01T12:00:00,Rest,4,1900,")
     assert rows(read_raw(spark, str(tmp_path), "nutrition_goals")) == [
-        (4, "Rest", [("Fat (g)", "#N/A")], datetime(2026, 6, 1, 12))
+        (4, "Rest", [("Fat (g)", "#N/A"), ("Calories (1/6/26 - present)", "1900")], datetime(2026, 6, 1, 12))
     ]
 
 
