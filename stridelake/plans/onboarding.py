@@ -21,11 +21,11 @@ LANDED_FILES = "landed"
 
 @dataclass(frozen=True)
 class Landing:
-    """What was landed: the lines, the data rows per tab, and the columns of the widest sheet."""
+    """What was landed: the lines, and for each tab its data rows and the columns of its widest sheet."""
 
     lines: DataFrame
     rows_per_tab: dict[str, int]
-    width: int
+    widths: dict[str, int]
 
 
 def _land(workbook_rows: DataFrame, release: Release) -> Landing:
@@ -35,7 +35,7 @@ def _land(workbook_rows: DataFrame, release: Release) -> Landing:
     _, tabs = side_by_side(lines.sparkSession, lambda: write_tab_files(lines, folder), per_tab.collect)
     rows_per_tab = {tab.tab: tab.rows for tab in sorted(tabs)}
     log.info("Rows landed per tab: %s", rows_per_tab)
-    return Landing(lines, rows_per_tab, max((tab.width for tab in tabs), default=1))
+    return Landing(lines, rows_per_tab, {tab.tab: tab.width for tab in tabs})
 
 
 def land_workbooks(workbook_rows: DataFrame, warehouse: Warehouse) -> Landing:
@@ -49,7 +49,7 @@ def onboard_workbooks(workbook_rows: DataFrame, warehouse: Warehouse, settings:
     spark = workbook_rows.sparkSession
     with warehouse.release() as release:
         landing = _land(workbook_rows, release)
-        book = Logbook(spark, read_tab_files(spark, release.path(LANDED_FILES), landing.width), settings)
+        book = Logbook(spark, read_tab_files(spark, release.path(LANDED_FILES), landing.widths), settings)
         with shared_work(book):
             write_marts(book, release)
     return book

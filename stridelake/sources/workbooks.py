@@ -4,11 +4,14 @@ Every sheet has its own headings in its own order, so lines are handled as array
 to their headings in Spark, however many layouts there are.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.functions.cells import identifier, moment_text, number_text
 from stridelake.functions.sql import literal, literals, named
 from stridelake.operators.ordered import BlockOrder, number_rows
+from stridelake.session import concurrently
 from stridelake.sources import files
 from stridelake.sources.csv import READ_OPTIONS, ROWS_PER_FILE, csv_line
 from stridelake.sources.parquet import empty_table
@@ -111,10 +114,16 @@ def read_sheet_lines(spark: SparkSession, path: str, width: int, folder_columns:
     return lines.join(headings, "file").where("line_id != heading_id").drop("file", "line_id", "heading_id")
 
 
-def read_tab_files(spark: SparkSession, folder: str, width: int) -> dict[str, DataFrame]:
-    """The six raw tables from landed files, of which the widest has `width` columns."""
-    lines = materialize(read_sheet_lines(spark, folder, width, "tab string, athlete_id bigint"))
-    return {table: as_raw_table(lines.where(f"tab = {literal(tab)}"), table) for tab, table in TAB_TABLES.items()}
+def read_tab_files(spark: SparkSession, folder: str, widths: Mapping[str, int]) -> dict[str, DataFrame]:
+    """The six raw tables from landed files, given the most columns that any file of each landed tab has."""
+
+    def read(tab: str) -> DataFrame:
+        if tab not in widths:
+            return empty_table(spark, TAB_TABLES[tab])
+        lines = read_sheet_lines(spark, f"{folder}/tab={tab}", widths[tab], "athlete_id bigint")
+        return as_raw_table(lines, TAB_TABLES[tab])
+
+    return dict(zip(TAB_TABLES.values(), concurrently(spark, read, TAB_TABLES)))
 
 
 def read_sheet_export(spark: SparkSession, folder: str, athlete_id: int = 1) -> dict[str, DataFrame]:

@@ -98,7 +98,7 @@ def test_long_tabs_are_cut_into_files_that_each_have_the_headings(spark, tmp_pat
     assert len(files) == 10 and all(file[0] == headings for file in files)
     assert sorted(line for file in files for line in file[1:]) == sorted([a, str(b), c] for a, b, c in lines)
 
-    laps = read_tab_files(spark, f"{tmp_path}/out", width=3)["run_laps"]
+    laps = read_tab_files(spark, f"{tmp_path}/out", {"Laps": 3})["run_laps"]
     expected = [*((1, number, text, None) for text, number, _ in lines), (2, None, None, "Lap 1")]
     assert rows(laps, "athlete_id", "activity_id", "activity_name", "lap_name") == expected
 
