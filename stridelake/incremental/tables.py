@@ -1,6 +1,7 @@
 """Upserts on plain Parquet: each batch adds a folder, and reading resolves the versions.
 
-A batch therefore writes only its own rows, however large the table has grown.
+A batch therefore writes only its own rows, however large the table has grown. To keep reads short,
+folders are merged with others of their own level, so no step ever rewrites the whole history.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,10 +13,11 @@ from pyspark.sql.types import StructType
 
 from stridelake.functions.sql import named, over
 from stridelake.operators.frames import stack
+from stridelake.sources import files
 from stridelake.sources.versions import Versions
 
-# After this many batches the table is resolved into a snapshot, which keeps reads short.
-BATCHES_PER_SNAPSHOT = 32
+# This many folders of one level are resolved into one folder of the next. Batches are level 0.
+FOLDERS_PER_MERGE = 16
 
 # From this size on, it pays to find the id range of the wanted keys and skip the files and pages outside it.
 PRUNE_ABOVE_FILES = 64
@@ -65,14 +67,14 @@ class BatchLog:
         root: str,
         sort_key: str,
         resolve: Callable[[DataFrame], DataFrame],
-        batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
+        folders_per_merge: int = FOLDERS_PER_MERGE,
     ) -> None:
         self._spark = spark
-        self._batches = Versions(spark, f"{root}/batches")
-        self._snapshots = Versions(spark, f"{root}/snapshots")
+        self._root = root
+        self._batches = self._level(0)
         self._sort_key = sort_key
         self._resolve = resolve
-        self._batches_per_snapshot = batches_per_snapshot
+        self._folders_per_merge = folders_per_merge
         self._schema: StructType | None = None
 
     def has(self, batch: int) -> bool:
@@ -86,16 +88,16 @@ class BatchLog:
         if batch in taken:
             return self._scan([taken[batch]])
         if taken and batch < max(taken):
-            raise ValueError(f"batch {batch} comes after batch {max(taken)} under {self._batches.root}")
-        if len(self._live_folders()) >= self._batches_per_snapshot:
-            self._write(self._snapshots, max(taken), self._resolve(self.versions()).selectExpr(*rows.columns))
+            raise ValueError(f"batch {batch} comes after batch {max(taken)} under {self._root}")
+        if len(taken) >= self._folders_per_merge:
+            self._merge_full_levels()
         return self._scan([self._write(self._batches, batch, rows)])
 
     def versions(self, keys: KeySet | None = None) -> DataFrame:
         """The stored rows, unresolved. They include whatever was current before the latest batch."""
-        folders = self._live_folders()
+        folders = [folder for level in self._unmerged().values() for folder in level.values()]
         if not folders:
-            raise FileNotFoundError(f"no batch has been stored under {self._batches.root}")
+            raise FileNotFoundError(f"no batch has been stored under {self._root}")
         rows = self._scan(folders)
         if keys is None:
             return rows
@@ -105,11 +107,22 @@ class BatchLog:
         """The current rows, of all keys or of some."""
         return self._resolve(self.versions(keys))
 
-    def _live_folders(self) -> list[str]:
-        snapshot = list(self._snapshots.committed().items())[-1:]
-        since = snapshot[0][0] if snapshot else -1
-        later = [(batch, folder) for batch, folder in self._batches.committed().items() if batch > since]
-        return [folder for _, folder in snapshot + later]
+    def _level(self, level: int) -> Versions:
+        return Versions(self._spark, f"{self._root}/level-{level}")
+
+    def _unmerged(self) -> dict[int, dict[int, str]]:
+        """Per level, the folders that no higher level covers. A folder is numbered by its last batch."""
+        levels, covered = {}, -1
+        for level in reversed(range(len(files.list_names(self._spark, self._root)))):
+            levels[level] = {last: folder for last, folder in self._level(level).committed().items() if last > covered}
+            covered = max(levels[level], default=covered)
+        return levels
+
+    def _merge_full_levels(self) -> None:
+        for level, folders in self._unmerged().items():
+            if len(folders) >= self._folders_per_merge:
+                rows = self._scan(list(folders.values()))
+                self._write(self._level(level + 1), max(folders), self._resolve(rows).selectExpr(*rows.columns))
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         self._schema = self._schema or self._spark.read.parquet(folders[-1]).schema
@@ -125,10 +138,10 @@ class KeyedTable:
     """A table in which a batch replaces all rows of some keys. A key that is given no rows is deleted."""
 
     def __init__(
-        self, spark: SparkSession, root: str, keys: Sequence[str], batches_per_snapshot: int = BATCHES_PER_SNAPSHOT
+        self, spark: SparkSession, root: str, keys: Sequence[str], folders_per_merge: int = FOLDERS_PER_MERGE
     ) -> None:
         self._keys = list(keys)
-        self._log = BatchLog(spark, root, keys[0], self._latest, batches_per_snapshot)
+        self._log = BatchLog(spark, root, keys[0], self._latest, folders_per_merge)
 
     def has(self, batch: int) -> bool:
         """Whether a batch has been taken."""
@@ -138,12 +151,17 @@ class KeyedTable:
         """Make `rows` the only rows of `keys`, unless the batch has been taken before. Returns them as stored."""
         markers = keys.frame.select(*self._keys, *named(_is_marker="true"))
         stored = self._log.append(batch, stack([rows, markers]).select("*", *named(_batch=f"bigint({batch})")))
-        return stored.where("_is_marker IS NULL").drop("_batch", "_is_marker")
+        return self._without_markers(stored)
 
     def read(self, keys: KeySet | None = None) -> DataFrame:
         """The current rows, of all keys or of some."""
-        return self._log.read(keys).drop("_batch", "_is_marker")
+        return self._without_markers(self._log.read(keys))
 
     def _latest(self, rows: DataFrame) -> DataFrame:
+        """Each key's rows from its last batch. Its marker stays, to hide older rows in other folders."""
         ranked = rows.select("*", *named(_rank=f"rank() {over(self._keys, ['_batch DESC'])}"))
-        return ranked.where("_rank = 1 AND _is_marker IS NULL").drop("_rank")
+        return ranked.where("_rank = 1").drop("_rank")
+
+    @staticmethod
+    def _without_markers(rows: DataFrame) -> DataFrame:
+        return rows.where("_is_marker IS NULL").drop("_batch", "_is_marker")

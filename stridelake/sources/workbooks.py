@@ -95,9 +95,10 @@ def write_tab_files(lines: DataFrame, folder: str, rows_per_file: int = ROWS_PER
 
 
 def read_sheet_lines(spark: SparkSession, path: str, width: int, folder_columns: str = "") -> DataFrame:
-    """The data lines of CSV files with up to `width` columns, as `cells` beside their file's `headings`.
+    """The data lines of CSV files with up to `width` columns, as `cells`.
 
-    `folder_columns` declares the columns that the folder names hold, if any.
+    Each comes with its file's `headings` and the raw `columns` that those name. `folder_columns` declares
+    the columns that the folder names hold, if any.
     """
     cells = [f"_{position}" for position in range(width)]
     schema = ", ".join(filter(None, [*(f"{cell} string" for cell in cells), folder_columns]))
@@ -111,7 +112,14 @@ def read_sheet_lines(spark: SparkSession, path: str, width: int, folder_columns:
     # A file is read whole by one task, so its lowest id is its first line. Ids are stored to keep them fixed.
     lines = materialize(lines.select("*", *named(line_id="monotonically_increasing_id()")))
     headings = lines.groupBy("file").agg(*named(heading_id="min(line_id)", headings="min_by(cells, line_id)"))
-    return lines.join(headings, "file").where("line_id != heading_id").drop("file", "line_id", "heading_id")
+    layouts = headings.select("*", *named(columns=_column_names("headings")))
+    return lines.join(layouts, "file").where("line_id != heading_id").drop("file", "line_id", "heading_id")
+
+
+def _column_names(headings: str) -> str:
+    aliases = literals(name for pair in HEADING_ALIASES.items() for name in pair)
+    names = f"transform({headings}, heading -> replace(lower(heading), ' ', '_'))"
+    return f"transform({names}, name -> coalesce(try_element_at(map({aliases}), name), name))"
 
 
 def read_tab_files(spark: SparkSession, folder: str, widths: Mapping[str, int]) -> dict[str, DataFrame]:
@@ -146,9 +154,6 @@ def read_sheet_export(spark: SparkSession, folder: str, athlete_id: int = 1) ->
 
 def as_raw_table(lines: DataFrame, table: str) -> DataFrame:
     """Lines with their headings as a raw table. Of repeated headings the first counts; missing ones are null."""
-    aliases = literals(name for pair in HEADING_ALIASES.items() for name in pair)
-    names = "transform(headings, heading -> replace(lower(heading), ' ', '_'))"
-    columns = f"transform({names}, name -> coalesce(try_element_at(map({aliases}), name), name))"
 
     def cell(column: str) -> str:
         return f"get(cells, int(array_position(columns, {literal(column)})) - 1)"
@@ -162,4 +167,4 @@ def as_raw_table(lines: DataFrame, table: str) -> DataFrame:
         "synced_at": SYNCED_AT_ONCE,
     }
     fields = {column: special.get(column) or cell(column) for column in RAW_COLUMNS[table]}
-    return lines.select("*", *named(columns=columns)).select(*named(**fields))
+    return lines.select(*named(**fields))

@@ -10,7 +10,8 @@ from stridelake.incremental import tables
 from stridelake.incremental.nutrition import GoalHistoryStore, NutritionLogStore
 from stridelake.incremental.overrides import OverrideStore
 from stridelake.incremental.runs import RunFactsStore
-from stridelake.incremental.tables import KeyedTable, KeySet
+from stridelake.incremental.tables import BatchLog, KeyedTable, KeySet
+from stridelake.models.staging import latest_samples, typed_samples
 from stridelake.queries import streaming
 from stridelake.queries.incremental import upsert_nutrition_log
 from stridelake.sources import files
@@ -52,7 +53,7 @@ def stopping_before_commit(table: str, raises: type[Exception] = InterruptedErro
         yield
 
 
-def test_keyed_table_through_replays_deletes_and_snapshots(spark, tmp_path, monkeypatch):
+def test_keyed_table_through_replays_deletes_and_merges(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "PRUNE_ABOVE_FILES", 0)
 
     def keys(*ids):
@@ -61,20 +62,30 @@ def test_keyed_table_through_replays_deletes_and_snapshots(spark, tmp_path, monk
     def replace(batch, affected, *records):
         table.replace(batch, affected, frame(spark, records, "k int, v string"))
 
-    table = KeyedTable(spark, str(tmp_path), ["k"], batches_per_snapshot=2)
-    replace(0, keys(1, 2, 3), (1, "a"), (1, "b"), (2, "a"), (3, "a"))
+    table = KeyedTable(spark, str(tmp_path), ["k"], folders_per_merge=2)
+    replace(0, keys(1, 2, 3, 5), (1, "a"), (1, "b"), (2, "a"), (3, "a"), (5, "a"))
     replace(1, keys(1, 2), (1, "c"))
     replace(1, keys(3), (3, "replayed"))
-    replace(4, keys(4), (4, "a"))
-    replace(5, keys())
+    replace(4, keys(4, 5), (4, "a"))
     with pytest.raises(ValueError, match="batch 3"):
         replace(3, keys(1))
+    for batch in (5, 6, 7):
+        replace(batch, keys())
+        assert rows(table.read()) == [(1, "c"), (3, "a"), (4, "a")]
 
     reopened = KeyedTable(spark, str(tmp_path), ["k"])
-    assert rows(reopened.read()) == [(1, "c"), (3, "a"), (4, "a")]
     assert rows(reopened.read(keys(2, 4))) == [(4, "a")]
     assert rows(reopened.read(keys())) == []
-    assert not any("batches/00000004" in file for file in reopened.read().inputFiles())
+    assert {file.split("/")[-3] for file in reopened.read().inputFiles()} == {"level-2", "level-0"}
+
+
+def test_merging_folders_keeps_the_winning_samples(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), "activity_id", latest_samples, folders_per_merge=2)
+    batches = [[sample(1, 0, hr=150, synced_at=LATER)], [sample(1, 0, hr=99), sample(1, "x")], [sample(1, 0, hr=90)]]
+    for number, samples in enumerate(batches):
+        log.append(number, typed_samples(raw_table(spark, "sensor_samples", samples)))
+    assert rows(log.versions(), "heart_rate_bpm") == [(90,), (150,)]
+    assert rows(log.read(), "heart_rate_bpm") == [(150,)]
 
 
 def test_run_facts_equal_a_full_build_after_every_batch(spark, tmp_path):
@@ -132,7 +143,7 @@ def test_a_rerun_finishes_the_broken_batch_and_takes_only_new_arrivals(spark, tm
         upsert()
     deliver("same quarter", logged(day(1), 2000, synced_at=SYNCED + timedelta(microseconds=1)))
     assert upsert() == upsert() == [(day(0), 1000, 1), (day(1), 2000, 2)]
-    assert spark.read.parquet(f"{tmp_path}/store/versions/batches/[0-9]*").count() == 3
+    assert spark.read.parquet(f"{tmp_path}/store/versions/level-0/[0-9]*").count() == 3
 
 
 def test_a_new_sheet_row_closes_and_deletes_windows(spark, tmp_path, caplog):
