@@ -17,6 +17,7 @@ from stridelake.plans.logbook import Logbook
 from stridelake.quality.health import check_health, latest_usable_logs
 from stridelake.serving import feeds
 from stridelake.sources.json import page_json
+from stridelake.sources.scratch import materialize
 from stridelake.sources.warehouse import Warehouse
 
 DASHBOARD_FILES = "dashboard"
@@ -48,7 +49,8 @@ def dashboard_sections(book: Logbook, label: str, built_at: datetime) -> dict[st
 
     bounds = dataset_bounds(book.run_facts, book.daily_nutrition_facts).drop("first_run")
     details = feeds.run_details(book.run_split_facts, book.workout_rep_facts, book.route_profile)
-    streams = feeds.delta_encode_streams(book.samples, book.run_facts)
+    recent = materialize(feeds.recent_runs(book.run_facts))
+    streams = feeds.delta_encode_streams(book.samples_of(recent), recent)
     return {
         "meta": bounds.select("*", *named(dataset=literal(label), built_at=literal(f"{built_at:%Y-%m-%d %H:%M}"))),
         "health": check_health(latest_usable_logs(book.raw["build_logs"])).join(bounds, "athlete_id", "left_semi"),

@@ -103,6 +103,17 @@ class Logbook:
         self._quarantined[table] = release.write(f"quarantine_{table}", self.unreadable(table))
         return self._quarantined[table]
 
+    def samples_of(self, wanted: DataFrame) -> DataFrame:
+        """The staged samples of the runs that a stored table names, without parsing or sorting any others.
+
+        Spark cannot push a join on `samples` through the choice of versions, so this restricts the raw rows.
+        If all samples are cached already, those are used.
+        """
+        ids = wanted.select("activity_id")
+        if "samples" in vars(self) and self.samples.is_cached:
+            return self.samples.join(ids, "activity_id", "left_semi")
+        return staging.stage_samples(self.raw["sensor_samples"].join(ids, "activity_id", "left_semi"))
+
     def store(self, names: Iterable[str], release: Release | None = None) -> None:
         """Write models side by side, to a release or else to scratch, and read them from there from now on."""
         target = release or Release(scratch_folder(self.spark, "models"))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stridelake.config import Settings
 from stridelake.plans.logbook import Logbook
 from stridelake.serving import feeds, hints, overrides, periods
+from stridelake.sources.scratch import materialize
 
 
 def dataset_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +38,8 @@ def run_detail_feed(spark: SparkSession, data_dir: str, settings: Settings = Set
 def delta_encoded_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples of each athlete's recent runs, packed into integer arrays."""
     book = Logbook.open(spark, data_dir)
-    return feeds.delta_encode_streams(book.samples, book.runs)
+    recent = materialize(feeds.recent_runs(book.runs))
+    return feeds.delta_encode_streams(book.samples_of(recent), recent)
 
 
 def period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,4 +59,5 @@ def apply_run_overrides(spark: SparkSession, data_dir: str, settings: Settings =
 def reps_from_hint(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """The reps of every hinted run, placed where the typed hint (such as '4 x 800') fits best."""
     book = Logbook.open(spark, data_dir, settings)
-    return hints.reps_from_hint(book.samples, book.runs, book.raw["run_overrides"], settings.reps)
+    hinted = book.raw["run_overrides"].where("rep_hint IS NOT NULL")
+    return hints.reps_from_hint(book.samples_of(hinted), book.runs, hinted, settings.reps)

@@ -11,7 +11,6 @@ from stridelake.incremental.nutrition import GoalHistoryStore, NutritionLogStore
 from stridelake.incremental.overrides import OverrideStore, detected_types
 from stridelake.incremental.quarters import merge_by_quarter
 from stridelake.incremental.runs import RunFactsStore
-from stridelake.incremental.tables import KeySet
 from stridelake.models.efforts import find_efforts
 from stridelake.models.reps import reps_of_efforts
 from stridelake.plans.logbook import Logbook
@@ -46,8 +45,6 @@ def merge_override_store(
     """Apply the athletes' saved choices to the override store, clearing those that agree with detection."""
     book, root = Logbook.open(spark, data_dir), out_dir or scratch_folder(spark, "store")
     saves = book.raw["run_overrides"]
-    saved_runs = KeySet(saves.select("activity_id"))
-    efforts = find_efforts(saved_runs.restrict(book.samples), settings.reps)
-    reps = reps_of_efforts(efforts, book.usual_speed, settings.reps)
-    detected = materialize(detected_types(saved_runs.restrict(book.activities), reps))
+    reps = reps_of_efforts(find_efforts(book.samples_of(saves), settings.reps), book.usual_speed, settings.reps)
+    detected = materialize(detected_types(book.activities.join(saves, "activity_id", "left_semi"), reps))
     return merge_by_quarter(OverrideStore(spark, root, detected), root, [saves], arrived="saved_at")

@@ -125,17 +125,21 @@ def run_detail_feed(split_facts: DataFrame, rep_facts: DataFrame, route_profile:
     return joined.select(*RUN_KEYS, *named(**{name: f"coalesce({name}, array())" for name in details}))
 
 
-def delta_encode_streams(samples: DataFrame, runs: DataFrame, days: int = 45) -> DataFrame:
-    """The samples of each athlete's recent recorded runs as three arrays of small integers.
-
-    Distances are rounded before they are differenced, so running sums restore them without drift.
-    """
+def recent_runs(runs: DataFrame, days: int = 45) -> DataFrame:
+    """The valid, recorded runs at most `days` before their athlete's latest run of any kind."""
     latest = runs.groupBy("athlete_id").agg(*named(latest_run="max(run_date)"))
-    recent = (
+    return (
         join_summary(runs, latest, ["athlete_id"])
         .where(f"is_valid_run AND NOT is_manual_entry AND datediff(latest_run, run_date) <= {days}")
         .select(*RUN_KEYS)
     )
+
+
+def delta_encode_streams(samples: DataFrame, runs: DataFrame) -> DataFrame:
+    """The samples of each of the given runs as three arrays of small integers.
+
+    Distances are rounded before they are differenced, so running sums restore them without drift.
+    """
     return (
         samples.where("distance_m IS NOT NULL AND speed_m_s IS NOT NULL")
         .select("*", *named(decimetres=nearest_integer("distance_m * 10")))
@@ -148,8 +152,8 @@ def delta_encode_streams(samples: DataFrame, runs: DataFrame, days: int = 45) ->
                 speed_cm_s=nearest_integer("speed_m_s * 100"),
             ),
         )
-        .join(recent, "activity_id")
-        .groupBy(*RUN_KEYS)
+        .groupBy("activity_id")
         .agg(*named(steps="sort_array(collect_list(struct(elapsed_s, delta_s, delta_dm, speed_cm_s)))"))
+        .join(runs, "activity_id")
         .selectExpr(*RUN_KEYS, "steps.delta_s", "steps.delta_dm", "steps.speed_cm_s")
     )

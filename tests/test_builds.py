@@ -9,7 +9,8 @@ import pytest
 
 from stridelake import Logbook, Warehouse
 from stridelake.cli import available_jobs, main
-from stridelake.plans.export import DASHBOARD_FILES
+from stridelake.plans import build
+from stridelake.plans.export import DASHBOARD_FILES, audit_export, export_dashboard
 from stridelake.plans.logbook import MARTS
 from stridelake.quality.catalog import INVARIANTS, WARN, Check
 from stridelake.quality.health import check_health, latest_usable_logs
@@ -19,6 +20,7 @@ from stridelake.queries.quality import run_invariant_checks
 from stridelake.sources.schemas import RAW_COLUMNS
 from stridelake.sources.workbooks import HEADING_ALIASES, TAB_TABLES
 from tests.compare import assert_same_rows, stated_result
+from tests.sessions import session_settings
 from tests.sheets import SYNCED, day, goals, lap, logbook, logged, recording, rows, split, three_by_800, write_tables
 
 
@@ -66,6 +68,31 @@ def test_the_export_is_plain_json_per_athlete(spark, built, tmp_path):
     assert sum(entries["streams"]["delta_s"]) == 1498
 
 
+def test_a_large_account_is_exported_in_parts_without_losing_a_run(spark, tmp_path):
+    book = logbook(spark, run_laps=[lap(run, day(run % 3)) for run in range(60)])
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        folder = export_dashboard(book, Warehouse(spark, str(tmp_path)), "club", runs_per_file=10)
+    assert len(list(Path(folder).glob("athlete_id=1/part-*"))) > 1
+    sections = audit_export(spark, folder).where("entries > 0")
+    assert rows(sections) == [(1, "load", 3, 300), (1, "meta", 1, 0), (1, "runs", 60, 300_000)]
+
+
+def test_an_export_without_athletes_reads_back_empty(spark, tmp_path):
+    assert rows(audit_export(spark, export_dashboard(logbook(spark), Warehouse(spark, str(tmp_path)), "none"))) == []
+
+
+def test_a_build_that_stops_after_writing_its_marts_publishes_none_of_them(spark, built, monkeypatch):
+    def stop(book):
+        raise InterruptedError
+
+    _, warehouse = built
+    before = [warehouse.path(mart) for mart in MARTS]
+    monkeypatch.setattr(build, "run_checks", stop)
+    with pytest.raises(InterruptedError):
+        build.build_marts(logbook(spark), warehouse)
+    assert [warehouse.path(mart) for mart in MARTS] == before
+
+
 def test_the_exit_code_tells_of_a_failed_check(spark, tmp_path):
     (tmp_path / "laps.csv").write_text("activity_id,run_date,session_distance_m\n1,2026-03-02,#REF!\n")
     assert main(["check", "--raw", str(tmp_path), "--raw-format", "sheet", "--warehouse", f"{tmp_path}/out"]) == 1

@@ -1,7 +1,6 @@
 """The shape of the physical plans, which is what decides how the jobs behave on a large cluster."""
 
 import re
-from contextlib import contextmanager
 
 import pytest
 
@@ -10,18 +9,7 @@ from stridelake.models.staging import stage_samples
 from stridelake.operators.skew import broadcast_if_small, join_summary
 from stridelake.plans.logbook import MARTS
 from stridelake.serving.feeds import run_feed
-
-
-@contextmanager
-def settings(spark, values):
-    before = {name: spark.conf.get(name) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+from tests.sessions import session_settings
 
 
 @pytest.fixture
@@ -32,7 +20,7 @@ def plan(spark, capsys):
         df.explain(mode)
         return capsys.readouterr().out
 
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield explain
 
 
@@ -68,6 +56,11 @@ def test_a_flooded_run_is_thinned_and_spread_by_second(book, plan):
     assert re.search(r"hashpartitioning\(activity_id#\d+L, elapsed_s[^\n]*\n[^\n]*WindowGroupLimit", physical)
 
 
+def test_the_samples_of_a_few_runs_are_picked_before_staging(book, plan):
+    physical = plan(book.samples_of(book.raw["run_overrides"]))
+    assert physical.index("Window") < physical.index("try_cast") < physical.index("LeftSemi")
+
+
 def test_an_athletes_runs_are_numbered_without_one_window_over_them(book, plan):
     physical = plan(run_feed(book.run_facts, book.activities))
     assert not re.search(r"windowspecdefinition\(athlete_id#\d+L, run_date#\d+ ASC NULLS FIRST, activity_id", physical)
@@ -84,7 +77,7 @@ def test_a_hot_key_is_split_when_joined_to_its_summary(spark, plan):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
-    with settings(spark, tiny_partitions):
+    with session_settings(spark, tiny_partitions):
         df = spark.range(20_000, numPartitions=4).selectExpr("IF(id % 10 > 0, 0, id) AS key", "id")
         joined = join_summary(df, df.groupBy("key").count(), ["key"])
         assert len(joined.collect()) == 20_000
