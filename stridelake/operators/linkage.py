@@ -8,38 +8,47 @@ from pyspark.sql import DataFrame
 from stridelake.functions.sql import ROWS_SO_FAR, literal, named, over
 from stridelake.operators.frames import stack
 from stridelake.operators.skew import join_summary
-from stridelake.sources.scratch import materialize
+from stridelake.sources.scratch import Scratch, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` of the undirected edges (`a`, `b`) with a `component`, one of its nodes.
 
-    Each pass merges every node into the neighbour with the lowest hash, which shrinks the graph by
+    Passes take turns in merging every node into its smallest neighbour and into the one with the lowest
+    hash. The first kind collapses a star around its smallest node at once. The second shrinks the graph by
     a constant factor whatever its shape, so long chains need only logarithmically many passes
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    merges: list[DataFrame] = []
-    while True:
-        neighbours = edges.selectExpr("inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))")
-        own, theirs = (f"struct(xxhash64({end}, {len(merges)}) AS draw, {end} AS id)" for end in ("node", "other"))
-        merge = materialize(neighbours.groupBy("node").agg(*named(component=f"min(least({own}, {theirs})).id")))
-        merges.append(merge)
-        for end in ("a", "b"):
-            renamed = merge.selectExpr(f"node AS {end}", "component")
-            edges = edges.join(renamed, end).drop(end).withColumnRenamed("component", end)
-        edges = materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-        if edges.isEmpty():
-            break
-
-    labels = merges.pop()
-    for merge in reversed(merges):
-        later = labels.selectExpr("node AS _merged", "component AS _final")
-        labels = (
-            merge.withColumnRenamed("component", "_merged")
-            .join(later, "_merged", "left")
-            .selectExpr("node", "coalesce(_final, _merged) AS component")
-        )
-    return labels
+    with Scratch(edges.sparkSession) as scratch:
+        merges: list[DataFrame] = []
+        while True:
+            merges.append(scratch.materialize(_chosen_neighbours(edges, len(merges))))
+            for end in ("a", "b"):
+                renamed = merges[-1].selectExpr(f"node AS {end}", "component")
+                edges = edges.join(renamed, end).drop(end).withColumnRenamed("component", end)
+            remaining = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+            edges = scratch.materialize(remaining.distinct())
+            if edges.isEmpty():
+                break
+
+        labels = merges.pop()
+        for merge in reversed(merges):
+            later = labels.selectExpr("node AS _merged", "component AS _final")
+            labels = (
+                merge.withColumnRenamed("component", "_merged")
+                .join(later, "_merged", "left")
+                .selectExpr("node", "coalesce(_final, _merged) AS component")
+            )
+        return materialize(labels)
+
+
+def _chosen_neighbours(edges: DataFrame, passes_done: int) -> DataFrame:
+    neighbours = edges.selectExpr("inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))")
+    own, theirs = (
+        f"struct({f'xxhash64({end}, {passes_done})' if passes_done % 2 else end} AS draw, {end} AS id)"
+        for end in ("node", "other")
+    )
+    return neighbours.groupBy("node").agg(*named(component=f"min(least({own}, {theirs})).id"))
 
 
 def group_by_ratio(

@@ -37,3 +37,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
     """Whether an existing path is a single file and not a folder."""
     file_system, location = _locate(spark, path)
     return file_system.getFileStatus(location).isFile()
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder, if it exists. Only for paths that the running job has itself named and made."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as an absolute URI with its scheme, which means the same place on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()

@@ -2,10 +2,12 @@
 
 import tempfile
 import uuid
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.session import is_local
+from stridelake.sources import files
 from stridelake.sources.parquet import write_parquet
 
 
@@ -28,3 +30,25 @@ def _scratch_root(spark: SparkSession) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a frame once and cut its lineage."""
     return write_parquet(df, scratch_folder(df.sparkSession))
+
+
+class Scratch:
+    """Intermediate tables that last for one `with` block. What must outlast it goes through `materialize`."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder = scratch_folder(spark, "job")
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        files.remove(self._spark, self._folder)
+
+    def new_path(self) -> str:
+        """A path that is not in use, and is removed with the block."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
+    def materialize(self, df: DataFrame) -> DataFrame:
+        """Compute a frame once and cut its lineage."""
+        return write_parquet(df, self.new_path())
