@@ -9,7 +9,7 @@ and the content lines choose a region of the page, which is then taken whole.
 
 from collections import Counter
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -97,39 +97,53 @@ def _eligible(lines: Sequence[Line]) -> list[bool]:
         return block.tag in PROSE and block.tag != "li" or line.link_chars < MENU_LINK_SHARE * len(line.text)
 
     eligible = list(map(allowed, lines))
-    for is_declared in (lambda block: block.in_main, lambda block: block.container.tag == "article"):
-        declared = [keep and is_declared(line.block) for keep, line in zip(eligible, lines)]
-        if any(declared):
-            eligible = declared
-    return eligible
+    eligible = _narrowed(lines, eligible, [line.block.in_main for line in lines])
+    return _narrowed(lines, eligible, [line.block.container.tag == "article" for line in lines])
+
+
+def _narrowed(lines: Sequence[Line], eligible: list[bool], declared: Sequence[bool]) -> list[bool]:
+    """Keep to what the page declares as its content, unless both its headline and most of its text lie elsewhere."""
+    chars, headlines = Counter(), Counter()
+    for line, inside in compress(zip(lines, declared), eligible):
+        chars[inside] += len(line.text)
+        headlines[inside] += line.block.tag == "h1"
+    if not chars[True] or chars[False] > chars[True] and headlines[False] and not headlines[True]:
+        return eligible
+    return [keep and inside for keep, inside in zip(eligible, declared)]
 
 
 def _region(lines: Sequence[Line], eligible: Sequence[bool], dense: Sequence[bool]) -> list[int]:
-    """The lines from the first to the last of the container with the most dense text, and of its dense twins."""
+    """The lines from the first to the last of the container with the most dense text, after their headline."""
     homes = [_home(line.block) for line in lines]
-    places = [place for place, keep in enumerate(eligible) if keep]
+    places = list(compress(range(len(lines)), eligible))
     headlines = [place for place in places if lines[place].block.tag == "h1"]
+    after_headline = {homes[after] for before, after in pairwise(places) if lines[before].block.tag == "h1"}
 
     votes: Counter[Element] = Counter()
     for place in places:
-        if dense[place]:
-            votes[homes[place]] += len(lines[place].text) - lines[place].link_chars + 1
-    for home in {homes[after] for before, after in zip(places, places[1:]) if lines[before].block.tag == "h1"}:
-        votes[home] *= HEADLINE_WEIGHT
+        weight = HEADLINE_WEIGHT if homes[place] in after_headline else dense[place]
+        votes[homes[place]] += weight * (len(lines[place].text) - lines[place].link_chars + 1)
     best = max(votes, key=votes.get)
-    twins = {home for home in +votes if (home.parent, home.tag, home.names) == (best.parent, best.tag, best.names)}
 
-    own = [place for place in places if homes[place] in twins]
-    if best.tag != "article":
+    own = [place for place in places if homes[place] is best or _continues(homes[place], best)]
+    if best.tag != "article" and any(dense[place] and lines[place].block.tag == "p" for place in own):
         # Bare text before the first paragraph or after the last belongs to the page.
-        paragraphs = [place for place in own if lines[place].block.tag in PROSE]
-        own = paragraphs if any(dense[place] and lines[place].block.tag == "p" for place in paragraphs) else own
-    outer = best.parent or best
-    title = [place for place in headlines if outer.first_line <= place < own[0]][-1:]
+        own = [place for place in own if lines[place].block.tag in PROSE | {"td", "th"}]
+    title = [place for place in headlines if (best.parent or best).first_line <= place < own[0]][-1:]
     has_headline = any(own[0] <= place <= own[-1] for place in headlines)
     return [*([] if has_headline else title), *range(own[0], own[-1] + 1)]
 
 
 def _home(block: Element) -> Element:
-    """The container that a block is a paragraph of. A division with text of its own is such a paragraph."""
-    return block.parent.container if block.tag == "div" else block.container
+    """The container that a block is a paragraph of. A division or cell that is one line of text is such a paragraph."""
+    return block.parent.container if block.tag in ("div", "td") and _is_one_line(block) else block.container
+
+
+def _continues(container: Element, best: Element) -> bool:
+    """Whether two containers are sections of one text: siblings of one class, or wrappers of a paragraph each."""
+    alike = (container.parent, container.tag, container.names) == (best.parent, best.tag, best.names)
+    return alike and (bool(best.names) or _is_one_line(container) and _is_one_line(best))
+
+
+def _is_one_line(element: Element) -> bool:
+    return element.stop_line - element.first_line == 1

@@ -9,10 +9,10 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _UNSEEN = frozenset("script style title template noscript iframe object svg canvas select textarea button".split())
 
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figcaption caption address".split())
-_CONTAINERS = frozenset("html body main article div center".split())
+_CONTAINERS = frozenset("html body main article div center td".split())
 _FURNITURE = frozenset("nav menu header footer aside dialog".split())
 _BLOCKS = PROSE | _CONTAINERS | _FURNITURE
-_BLOCKS |= frozenset("section ul ol dl table tr td th figure details summary fieldset legend hgroup form hr".split())
+_BLOCKS |= frozenset("section ul ol dl table tr th figure details summary fieldset legend hgroup form hr".split())
 
 # An item whose end tag is left out ends where the next one starts, but never outside its list or table.
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
