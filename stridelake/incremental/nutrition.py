@@ -13,7 +13,8 @@ from stridelake.operators.history import overlapping_windows
 
 log = logging.getLogger(__name__)
 
-DAY = ["athlete_id", "log_date"]
+# A sync brings the latest days of most athletes, so it is the date that tells a batch from the history.
+DAY = ["log_date", "athlete_id"]
 
 
 def _one_per_sync(dailies: DataFrame) -> DataFrame:
@@ -29,7 +30,7 @@ class NutritionLogStore:
     """One row per athlete and logged day, with its rolling means and how often it was synced."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._versions = BatchLog(spark, f"{root}/versions", "athlete_id", _one_per_sync)
+        self._versions = BatchLog(spark, f"{root}/versions", DAY, _one_per_sync)
         self._days = KeyedTable(spark, f"{root}/days", DAY)
 
     def apply(self, batch: int, raw: DataFrame) -> None:
@@ -45,8 +46,9 @@ class NutritionLogStore:
                 versions="count(DISTINCT synced_at)", first_synced_at="min(synced_at)", last_synced_at="max(synced_at)"
             )
         )
-        days = rolling_intake(latest_dailies(versions).select(*DAY, "day_type", "protein_g", "calories"))
-        self._days.replace(batch, affected, affected.restrict(days.join(syncs, DAY)))
+        latest = latest_dailies(versions).select("athlete_id", "log_date", "day_type", "protein_g", "calories")
+        days = rolling_intake(latest)
+        self._days.replace(batch, affected, affected.restrict(days.join(syncs, ["athlete_id", "log_date"])))
 
     def read(self) -> DataFrame:
         """The stored log."""
@@ -57,7 +59,7 @@ class GoalHistoryStore:
     """The targets history with `is_current`. A newer sheet row replaces all windows of its day type."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._windows = BatchLog(spark, f"{root}/sheet_windows", "athlete_id", latest_sheet_windows)
+        self._windows = BatchLog(spark, f"{root}/sheet_windows", GOAL_KEYS, latest_sheet_windows)
         self._history = KeyedTable(spark, f"{root}/history", GOAL_KEYS)
 
     def apply(self, batch: int, raw: DataFrame) -> None:

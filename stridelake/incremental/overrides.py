@@ -20,7 +20,7 @@ class OverrideStore:
 
     def __init__(self, spark: SparkSession, root: str, detected: DataFrame) -> None:
         self._detected = detected
-        self._saves = BatchLog(spark, f"{root}/saves", "activity_id", latest_saves)
+        self._saves = BatchLog(spark, f"{root}/saves", ["activity_id"], latest_saves)
         self._entries = KeyedTable(spark, f"{root}/entries", ["activity_id"])
 
     def apply(self, batch: int, saves: DataFrame) -> None:

@@ -1,46 +1,58 @@
 """Feeding a store from whole tables, in batches of at most one calendar quarter of arrivals."""
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
-from itertools import pairwise
+from datetime import MAXYEAR
 
 from pyspark.sql import DataFrame
 
-from stridelake.functions.sql import named
+from stridelake.functions.sql import literal, named
 from stridelake.incremental.tables import Store
 from stridelake.operators.frames import stack
-from stridelake.sources.versions import Versions
+from stridelake.session import concurrently
+from stridelake.sources.inbox import inbox_of
+from stridelake.sources.parquet import ParquetTables, empty_table
+from stridelake.sources.schemas import raw_schema
 
-_TICK = timedelta(microseconds=1)
+_BATCHES_PER_DELIVERY = 4 * (MAXYEAR + 1)
+_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def merge_by_quarter(store: Store, root: str, tables: Sequence[DataFrame], arrived: str = "synced_at") -> DataFrame:
-    """Apply the rows that have arrived since the last call for this `root`, and return the store's rows.
+def merge_by_quarter(
+    store: Store, root: str, raw: ParquetTables, tables: Sequence[str], arrived: str = "synced_at"
+) -> DataFrame:
+    """Apply the files that have landed since the last call for this `root`, and return the store's rows.
 
-    A batch is numbered by its latest arrival, in microseconds, and holds the rows since the batch before.
-    It is recorded as planned before it is applied and as done afterwards, so a stop is followed by the
-    very same batch, even if more rows have come in meanwhile.
+    Those files are one delivery, whatever times their rows carry. Spark records which they are before they are
+    applied, so a stop is followed by the very same batches, even if more files have come in meanwhile.
     """
-    planned, done = (Versions(tables[0].sparkSession, f"{root}/progress/{step}") for step in ("planned", "done"))
+    spark = raw.spark
 
-    def arrived_after(batch: int) -> str:
-        return f"{arrived} > TIMESTAMP_NTZ '{(datetime.min + batch * _TICK).isoformat()}'"
+    def new_files(table: str) -> DataFrame:
+        listing = spark.readStream.format("binaryFile").schema(_FILE_COLUMNS).option("maxFileAge", "36500d")
+        return listing.load(inbox_of(raw, table, root)).select("path", *named(raw_table=literal(table)))
 
-    last_done, last_planned = (max(step.committed(), default=0) for step in (done, planned))
-    quarters = (
-        stack(table.select(arrived) for table in tables)
-        .where(arrived_after(last_planned))
+    def rows_of(table: str, paths: list[str]) -> DataFrame:
+        return spark.read.schema(raw_schema(table)).parquet(*paths) if paths else empty_table(spark, table)
+
+    def merge(listing: DataFrame, delivery: int) -> None:
+        delivered = listing.collect()
+        frames = [rows_of(table, [file.path for file in delivered if file.raw_table == table]) for table in tables]
+        for number, in_quarter in enumerate(_quarters(frames, arrived)):
+            store.apply(delivery * _BATCHES_PER_DELIVERY + number, *(frame.where(in_quarter) for frame in frames))
+
+    deliveries = stack(concurrently(spark, new_files, tables)).writeStream.foreachBatch(merge)
+    deliveries.option("checkpointLocation", f"{root}/progress").trigger(availableNow=True).start().awaitTermination()
+    return store.read()
+
+
+def _quarters(frames: Sequence[DataFrame], arrived: str) -> list[str]:
+    """A condition for each quarter's rows, in order. Without rows, one empty batch gives the store its schema."""
+    spans = (
+        stack(frame.select(arrived) for frame in frames)
         .groupBy(*named(quarter=f"trunc(date({arrived}), 'quarter')"))
-        .agg(*named(latest=f"max({arrived})"))
+        .agg(*named(first=f"string(min({arrived}))", last=f"string(max({arrived}))"))
     )
-    batches = {last_done, last_planned, *((row.latest - datetime.min) // _TICK for row in quarters.collect())}
-    if batches == {0}:
-        # An empty first batch, so that the store has a schema to be read with.
-        batches.add(1)
-
-    for before, batch in pairwise(sorted(batches)):
-        planned.record(batch)
-        in_batch = f"{arrived_after(before)} AND NOT {arrived_after(batch)}"
-        store.apply(batch, *(table.where(in_batch) for table in tables))
-        done.record(batch)
-    return store.read()
+    return [
+        f"{arrived} BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'"
+        for _, first, last in sorted(spans.collect())
+    ] or ["false"]

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.config import Settings
 from stridelake.functions.sql import named
+from stridelake.incremental.laps import RUN_DAY, LapLog
 from stridelake.incremental.samples import PerRunStore
 from stridelake.incremental.tables import BatchLog, KeyedTable, KeySet
 from stridelake.models import staging
@@ -13,9 +14,8 @@ from stridelake.models.runs import USUAL_SPEED_DAYS, run_facts, run_measures, us
 from stridelake.models.sensors import sensor_metrics
 from stridelake.models.splits import split_metrics
 from stridelake.operators.frames import stack
-from stridelake.operators.skew import join_summary
 from stridelake.session import side_by_side
-from stridelake.sources.scratch import materialize
+from stridelake.sources.scratch import Scratch
 
 RUN = "activity_id"
 
@@ -24,10 +24,6 @@ def _last_sync(rows: DataFrame) -> DataFrame:
     return rows.groupBy(RUN).agg(*named(synced_at="max(synced_at)"))
 
 
-def _follows_a_touched_day(by_at_least: int) -> str:
-    return f"exists(touched_days, day -> datediff(run_date, day) BETWEEN {by_at_least} AND {USUAL_SPEED_DAYS})"
-
-
 class RunFactsStore:
     """The run mart with `last_synced_at`, equal after every batch to a full build over the rows so far.
 
@@ -38,9 +34,9 @@ class RunFactsStore:
     def __init__(self, spark: SparkSession, root: str, settings: Settings = Settings()) -> None:
         self._spark = spark
         self._settings = settings
-        self._laps = BatchLog(spark, f"{root}/laps", RUN, staging.latest_laps)
-        self._splits = BatchLog(spark, f"{root}/km_splits", RUN, staging.latest_splits)
-        self._syncs = BatchLog(spark, f"{root}/syncs", RUN, _last_sync)
+        self._laps = LapLog(spark, root)
+        self._splits = BatchLog(spark, f"{root}/km_splits", [RUN], staging.latest_splits)
+        self._syncs = BatchLog(spark, f"{root}/syncs", [RUN], _last_sync)
         self._recordings = PerRunStore(spark, f"{root}/recordings", self._summarise_recordings)
         self._facts = KeyedTable(spark, f"{root}/run_facts", [RUN])
 
@@ -49,13 +45,14 @@ class RunFactsStore:
         if self._facts.has(batch):
             return
         arrivals = stack(raw.select(RUN, "synced_at") for raw in (laps, km_splits, samples))
-        nearby, *_ = side_by_side(
-            self._spark,
-            lambda: self._take_laps(batch, laps, arrivals.where(f"{RUN} IS NOT NULL")),
-            lambda: self._recordings.apply(batch, samples),
-            lambda: self._splits.append(batch, staging.readable_splits(km_splits, "km")),
-        )
-        self._rebuild_affected(batch, nearby)
+        with Scratch(self._spark) as scratch:
+            nearby, *_ = side_by_side(
+                self._spark,
+                lambda: self._take_laps(batch, laps, arrivals.where(f"{RUN} IS NOT NULL"), scratch),
+                lambda: self._recordings.apply(batch, samples),
+                lambda: self._splits.append(batch, staging.readable_splits(km_splits, "km")),
+            )
+            self._rebuild_affected(batch, nearby)
 
     def read(self) -> DataFrame:
         """The stored mart."""
@@ -65,25 +62,30 @@ class RunFactsStore:
         efforts = find_efforts(samples, self._settings.reps).groupBy(RUN).agg(*named(efforts="collect_list(struct(*))"))
         return sensor_metrics(samples, self._settings.hr_max).join(efforts, RUN, "left")
 
-    def _take_laps(self, batch: int, raw: DataFrame, arrivals: DataFrame) -> DataFrame:
+    def _take_laps(self, batch: int, raw: DataFrame, arrivals: DataFrame, scratch: Scratch) -> DataFrame:
         """The runs that the batch may change (`is_affected`), and the earlier ones that their usual speed needs.
 
-        A touched run reaches forward from its new date and from any it had before, under any athlete.
+        A run with new laps reaches forward from its new date and from any it had before, under any athlete.
+        Splits and samples cannot change a usual speed, and so affect only their own run.
         """
-        _, synced = side_by_side(
+        edited, synced = side_by_side(
             self._spark,
-            lambda: self._laps.append(batch, staging.latest_laps(staging.readable_laps(raw))),
+            lambda: self._laps.append(batch, raw),
             lambda: self._syncs.append(batch, _last_sync(arrivals)),
         )
-        versions = self._laps.versions()
-        touched = KeySet(synced.select(RUN)).restrict(versions)
-        days = touched.groupBy("athlete_id").agg(*named(touched_days="collect_set(run_date)"))
-        candidates = join_summary(versions, days, ["athlete_id"]).where(_follows_a_touched_day(-USUAL_SPEED_DAYS))
-        current = staging.latest_laps(versions.join(candidates.select(RUN), RUN, "left_semi"))
-        return materialize(
-            join_summary(current, days, ["athlete_id"]).selectExpr(
-                *staging.ACTIVITY_COLUMNS, f"{_follows_a_touched_day(0)} AS is_affected"
-            )
+        offsets = f"explode(sequence(-{USUAL_SPEED_DAYS}, IF(is_edited, {USUAL_SPEED_DAYS}, 0)))"
+        days = scratch.materialize(
+            self._laps.versions(KeySet(synced.select(RUN)))
+            .join(edited.frame.select(RUN, *named(is_edited="true")), RUN, "left")
+            .select(*RUN_DAY, "is_edited", *named(days_later=offsets))
+            .groupBy(*named(run_date="date_add(run_date, days_later)"), "athlete_id")
+            .agg(*named(is_reached="bool_or(is_edited IS TRUE AND days_later >= 0)"))
+        )
+        nearby = self._laps.on_days(KeySet(days.select(*RUN_DAY)), scratch)
+        return scratch.materialize(
+            nearby.join(synced.select(RUN, *named(is_touched="true")), RUN, "left")
+            .join(days, RUN_DAY)
+            .selectExpr(*staging.ACTIVITY_COLUMNS, "is_reached OR is_touched IS TRUE AS is_affected")
         )
 
     def _rebuild_affected(self, batch: int, nearby: DataFrame) -> None:

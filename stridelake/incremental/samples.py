@@ -1,17 +1,29 @@
 """Results per run, kept current as the run's samples arrive."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.incremental.tables import BatchLog, KeyedTable, KeySet
-from stridelake.models.staging import latest_samples, typed_samples
+from stridelake.models.staging import has_flooded_run, latest_samples, typed_samples
 from stridelake.operators.skew import splittable
 
 
-def sample_log(spark: SparkSession, root: str) -> BatchLog:
-    """Typed samples as they came. Reading gives one per run and second."""
-    return BatchLog(spark, f"{root}/samples", "activity_id", latest_samples)
+class SampleLog(BatchLog):
+    """Typed samples as they came. Reading gives one per run and second.
+
+    A flood of copies is thinned when it arrives, so reading never has to look for one in the history.
+    """
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        super().__init__(spark, f"{root}/samples", ["activity_id"], partial(latest_samples, flooded=False))
+
+    def append(self, batch: int, rows: DataFrame) -> DataFrame:
+        """Store a batch of typed samples unless it has been taken before. Returns its stored rows either way."""
+        if has_flooded_run(rows):
+            rows = latest_samples(rows, flooded=True).select(*rows.columns)
+        return super().append(batch, rows)
 
 
 class PerRunStore:
@@ -21,7 +33,7 @@ class PerRunStore:
     """
 
     def __init__(self, spark: SparkSession, root: str, derive: Callable[[DataFrame], DataFrame]) -> None:
-        self._samples = sample_log(spark, root)
+        self._samples = SampleLog(spark, root)
         self._results = KeyedTable(spark, f"{root}/results", ["activity_id"])
         self._derive = derive
 

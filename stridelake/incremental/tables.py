@@ -6,6 +6,8 @@ folders are merged with others of their own level, so no step ever rewrites the
 
 from collections.abc import Callable, Sequence
 from functools import cached_property
+from heapq import nlargest
+from itertools import batched, chain, pairwise
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +21,14 @@ from stridelake.sources.versions import Versions
 # This many folders of one level are resolved into one folder of the next. Batches are level 0.
 FOLDERS_PER_MERGE = 16
 
-# From this size on, it pays to find the id range of the wanted keys and skip the files and pages outside it.
-PRUNE_ABOVE_FILES = 64
+# A read skips whole pages, so this is about how many rows it costs to fetch one key from one file.
+PAGE_ROWS = 2000
+
+# The wanted values of a key column are described to the scan by at most this many ranges.
+MAX_RANGES = 32
+
+# The most blocks of values that are fetched to find those ranges. Beyond it, blocks are made wider.
+MAX_BLOCKS = 20_000
 
 
 class Store(Protocol):
@@ -32,7 +40,7 @@ class Store(Protocol):
 
 
 class KeySet:
-    """The keys that a batch affects, one per row of `frame`. Its first column is an integer id."""
+    """The keys that a batch affects, one per row of `frame`, which should be cheap to compute again."""
 
     def __init__(self, frame: DataFrame) -> None:
         self.frame = frame
@@ -43,19 +51,41 @@ class KeySet:
         return cls(rows.select(*columns).distinct())
 
     @cached_property
-    def id_range(self) -> str:
-        """A condition on the first column that all the keys meet, and that Parquet statistics can answer."""
-        first = self.frame.columns[0]
-        low, high = self.frame.selectExpr(f"min({first})", f"max({first})").first()
-        return "false" if low is None else f"{first} BETWEEN {low} AND {high}"
+    def ranges(self) -> str:
+        """A condition on the id and date columns that all the keys meet, and that Parquet statistics can answer.
+
+        Each column's values are cut at their widest gaps, so an old correction does not draw in all that came since.
+        """
+        kinds = {name: kind for name, kind in self.frame.dtypes if kind in ("int", "bigint", "date")}
+        numbers = ", ".join(f"unix_date({name})" if kinds[name] == "date" else f"bigint({name})" for name in kinds)
+        values = self.frame.selectExpr(f"posexplode(array({numbers})) AS (place, value)")
+        for bits in range(0, 64, 6):
+            blocks = values.selectExpr("place", f"shiftright(bigint(value), {bits})").distinct().take(MAX_BLOCKS + 1)
+            if len(blocks) <= MAX_BLOCKS:
+                break
+
+        def covers(place: int, name: str) -> str:
+            typed = "date_from_unix_date({})".format if kinds[name] == "date" else "{}L".format
+            spans = _spans(sorted(block for column, block in blocks if column == place))
+            ranges = (f"{name} BETWEEN {typed(low << bits)} AND {typed((high + 1 << bits) - 1)}" for low, high in spans)
+            return f"({' OR '.join(ranges)})"
+
+        return " AND ".join(covers(place, name) for place, name in enumerate(kinds)) if blocks else "false"
 
     def restrict(self, df: DataFrame) -> DataFrame:
         """The rows with these keys."""
         return df.join(self.frame, self.frame.columns, "left_semi").selectExpr(*df.columns)
 
 
+def _spans(ascending: Sequence[int]) -> list[tuple[int, int]]:
+    """The first and last value of each of at most `MAX_RANGES` stretches that leave out the widest gaps."""
+    gaps = (gap for gap in pairwise(ascending) if gap[1] - gap[0] > 1)
+    widest = sorted(nlargest(MAX_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    return list(batched([ascending[0], *chain(*widest), ascending[-1]], 2))
+
+
 class BatchLog:
-    """Rows appended batch by batch and sorted by `sort_key` within each file.
+    """Rows appended batch by batch and sorted by `sort_keys` within each file, so that reads can skip to their keys.
 
     `resolve` reduces them to the current ones. It must give the same result when some of its input
     has been resolved before.
@@ -65,32 +95,31 @@ class BatchLog:
         self,
         spark: SparkSession,
         root: str,
-        sort_key: str,
+        sort_keys: Sequence[str],
         resolve: Callable[[DataFrame], DataFrame],
         folders_per_merge: int = FOLDERS_PER_MERGE,
     ) -> None:
         self._spark = spark
         self._root = root
         self._batches = self._level(0)
-        self._sort_key = sort_key
+        self._sort_keys = sort_keys
         self._resolve = resolve
         self._folders_per_merge = folders_per_merge
         self._schema: StructType | None = None
 
     def has(self, batch: int) -> bool:
         """Whether a batch has been taken."""
-        return batch in self._batches.committed()
+        return batch in self._batches.after(batch - 1)
 
     def append(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store a batch unless it has been taken before. Returns its stored rows either way."""
         self._schema = rows.schema
-        taken = self._batches.committed()
+        taken = self._batches.after(batch - 1)
         if batch in taken:
             return self._scan([taken[batch]])
-        if taken and batch < max(taken):
+        if taken:
             raise ValueError(f"batch {batch} comes after batch {max(taken)} under {self._root}")
-        if len(taken) >= self._folders_per_merge:
-            self._merge_full_levels()
+        self._merge_full_levels()
         return self._scan([self._write(self._batches, batch, rows)])
 
     def versions(self, keys: KeySet | None = None) -> DataFrame:
@@ -101,7 +130,8 @@ class BatchLog:
         rows = self._scan(folders)
         if keys is None:
             return rows
-        return keys.restrict(rows.where(keys.id_range) if len(rows.inputFiles()) > PRUNE_ABOVE_FILES else rows)
+        # A lone folder is the first batch itself, of which nothing could be skipped.
+        return keys.restrict(rows.where(keys.ranges) if len(folders) > 1 else rows)
 
     def read(self, keys: KeySet | None = None) -> DataFrame:
         """The current rows, of all keys or of some."""
@@ -114,7 +144,7 @@ class BatchLog:
         """Per level, the folders that no higher level covers. A folder is numbered by its last batch."""
         levels, covered = {}, -1
         for level in reversed(range(len(files.list_names(self._spark, self._root)))):
-            levels[level] = {last: folder for last, folder in self._level(level).committed().items() if last > covered}
+            levels[level] = self._level(level).after(covered)
             covered = max(levels[level], default=covered)
         return levels
 
@@ -122,7 +152,8 @@ class BatchLog:
         for level, folders in self._unmerged().items():
             if len(folders) >= self._folders_per_merge:
                 rows = self._scan(list(folders.values()))
-                self._write(self._level(level + 1), max(folders), self._resolve(rows).selectExpr(*rows.columns))
+                merged = self._resolve(rows).selectExpr(*rows.columns).repartitionByRange(*self._sort_keys)
+                self._write(self._level(level + 1), max(folders), merged)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         self._schema = self._schema or self._spark.read.parquet(folders[-1]).schema
@@ -130,7 +161,8 @@ class BatchLog:
 
     def _write(self, versions: Versions, number: int, rows: DataFrame) -> str:
         with versions.commit(number) as folder:
-            rows.sortWithinPartitions(self._sort_key).write.parquet(folder)
+            writer = rows.sortWithinPartitions(*self._sort_keys).write
+            writer.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(folder)
         return folder
 
 
@@ -141,7 +173,7 @@ class KeyedTable:
         self, spark: SparkSession, root: str, keys: Sequence[str], folders_per_merge: int = FOLDERS_PER_MERGE
     ) -> None:
         self._keys = list(keys)
-        self._log = BatchLog(spark, root, keys[0], self._latest, folders_per_merge)
+        self._log = BatchLog(spark, root, keys, self._latest, folders_per_merge)
 
     def has(self, batch: int) -> bool:
         """Whether a batch has been taken."""

@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from stridelake.functions.cells import number, pace_seconds, sheet_date, whole_number
-from stridelake.functions.sql import literal, named, smallest_first
+from stridelake.functions.sql import literal, named, over, smallest_first
 from stridelake.functions.units import pace
 from stridelake.operators.dedupe import first_per_group, first_per_step
 from stridelake.operators.skew import hottest_key_rows
@@ -180,22 +180,30 @@ def has_flooded_run(samples: DataFrame, max_run_rows: int = MAX_RUN_ROWS) -> boo
     return hottest_key_rows(samples.where("activity_id IS NOT NULL"), ["activity_id"], max_run_rows) > 0
 
 
-def latest_samples(samples: DataFrame, max_run_rows: int = MAX_RUN_ROWS) -> DataFrame:
+def latest_samples(samples: DataFrame, flooded: bool) -> DataFrame:
     """The latest version of each run's sample for each second.
 
     This is by far the largest table, so it is shuffled by run, which then serves every per-run model too.
-    Only if some run is too large for that is it thinned and shuffled second by second instead.
+    Only if some run is too `flooded` for that is it thinned and shuffled second by second instead.
     """
     order = _latest_first("athlete_id", *SAMPLE_MEASURES)
-    if not has_flooded_run(samples, max_run_rows):
+    if not flooded:
         return first_per_step(samples, ["activity_id"], "elapsed_s", order)
     second = ["activity_id", "elapsed_s"]
     return first_per_step(first_per_group(samples, second, order, rows=2), second, "elapsed_s", order)
 
 
-def stage_samples(raw: DataFrame, max_run_rows: int = MAX_RUN_ROWS) -> DataFrame:
-    """One typed row per run and second, with its `synced_at` and `is_repeated`."""
-    return latest_samples(typed_samples(raw), max_run_rows)
+def stage_samples(raw: DataFrame, flooded: bool | None = None) -> DataFrame:
+    """One typed row per run and second, with its `synced_at` and `is_repeated`.
+
+    Whether any run is `flooded` is looked up unless it is given. If none is, the same pass also tells the
+    `least_athlete_id` among a second's versions, who answers for the repeat.
+    """
+    typed = typed_samples(raw)
+    if has_flooded_run(raw) if flooded is None else flooded:
+        return latest_samples(typed, flooded=True)
+    same_second = over(["activity_id"], ["elapsed_s"], "RANGE BETWEEN CURRENT ROW AND CURRENT ROW")
+    return latest_samples(typed.select("*", *named(least_athlete_id=f"min(athlete_id) {same_second}")), flooded=False)
 
 
 def with_int_seconds(samples: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """The incremental jobs over a folder of raw tables, with one batch per calendar quarter of arrivals.
 
 Run again with the same `out_dir`, a job finishes any batch that was cut off and then merges only the
-rows that have arrived since.
+files that have landed since, whatever times their rows carry.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,20 +23,20 @@ def incremental_run_facts(
 ) -> DataFrame:
     """Keep the run mart current by merging in new, late and corrected laps, splits and samples."""
     raw, root = ParquetTables(spark, data_dir), out_dir or scratch_folder(spark, "store")
-    tables = [raw["run_laps"], raw["km_splits"], raw["sensor_samples"]]
-    return merge_by_quarter(RunFactsStore(spark, root, settings), root, tables)
+    tables = ["run_laps", "km_splits", "sensor_samples"]
+    return merge_by_quarter(RunFactsStore(spark, root, settings), root, raw, tables)
 
 
 def upsert_nutrition_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert late and edited food-log days, and repair the rolling means that they touch."""
     raw, root = ParquetTables(spark, data_dir), out_dir or scratch_folder(spark, "store")
-    return merge_by_quarter(NutritionLogStore(spark, root), root, [raw["nutrition_dailies"]])
+    return merge_by_quarter(NutritionLogStore(spark, root), root, raw, ["nutrition_dailies"])
 
 
 def merge_goal_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Maintain the targets history as new versions of the sheet close old windows and open new ones."""
     raw, root = ParquetTables(spark, data_dir), out_dir or scratch_folder(spark, "store")
-    return merge_by_quarter(GoalHistoryStore(spark, root), root, [raw["nutrition_goals"]])
+    return merge_by_quarter(GoalHistoryStore(spark, root), root, raw, ["nutrition_goals"])
 
 
 def merge_override_store(
@@ -47,4 +47,4 @@ def merge_override_store(
     saves = book.raw["run_overrides"]
     reps = reps_of_efforts(find_efforts(book.samples_of(saves), settings.reps), book.usual_speed, settings.reps)
     detected = materialize(detected_types(book.activities.join(saves, "activity_id", "left_semi"), reps))
-    return merge_by_quarter(OverrideStore(spark, root, detected), root, [saves], arrived="saved_at")
+    return merge_by_quarter(OverrideStore(spark, root, detected), root, book.raw, ["run_overrides"], "saved_at")

@@ -1,7 +1,8 @@
 """The streaming jobs over a folder of raw tables.
 
 A job takes in what is waiting and returns its table; run again with the same `out_dir`, it continues from
-its saved progress. Given an `interval`, it keeps watching the table's folder instead.
+its saved progress. Given an `interval`, it keeps watching the table's folder instead. A micro-batch holds at most
+`batch_bytes` of raw files.
 """
 
 from collections.abc import Callable
@@ -17,7 +18,7 @@ from stridelake.session import concurrently
 from stridelake.sources.parquet import ParquetTables
 from stridelake.sources.scratch import materialize, scratch_folder
 from stridelake.streaming.days import AdherenceStore, TrainingLoadStore
-from stridelake.streaming.runner import feed, replay_table
+from stridelake.streaming.runner import BATCH_BYTES, feed, stream_table
 from stridelake.streaming.samples import SampleStore, high_hr_store, sensor_metrics_store, workout_label_store
 from stridelake.streaming.sync_monitor import SyncStatusStore, sync_status
 
@@ -28,17 +29,23 @@ def _stream_into(
     table: str,
     out_dir: str | None,
     interval: str | None,
+    batch_bytes: int,
 ) -> DataFrame:
     root = out_dir or scratch_folder(raw.spark, "store")
-    return feed(replay_table(raw, table, root), open_store(raw.spark, root), root, interval)
+    stream = stream_table(raw, table, root, batch_bytes, keep_watching=bool(interval))
+    return feed(stream, open_store(raw.spark, root), root, interval)
 
 
 def stream_sample_ingest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    interval: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Ingest sensor samples into a typed table in which corrections replace and repeats add nothing."""
     raw = ParquetTables(spark, data_dir)
-    return with_int_seconds(_stream_into(SampleStore, raw, "sensor_samples", out_dir, interval))
+    return with_int_seconds(_stream_into(SampleStore, raw, "sensor_samples", out_dir, interval, batch_bytes))
 
 
 def stream_sensor_metrics(
@@ -46,11 +53,12 @@ def stream_sensor_metrics(
     data_dir: str,
     out_dir: str | None = None,
     interval: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
     settings: Settings = Settings(),
 ) -> DataFrame:
     """Keep each run's duration, heart rate and zone times current while its samples arrive."""
     store = partial(sensor_metrics_store, settings=settings)
-    return _stream_into(store, ParquetTables(spark, data_dir), "sensor_samples", out_dir, interval)
+    return _stream_into(store, ParquetTables(spark, data_dir), "sensor_samples", out_dir, interval, batch_bytes)
 
 
 def stream_workout_detection(
@@ -58,12 +66,13 @@ def stream_workout_detection(
     data_dir: str,
     out_dir: str | None = None,
     interval: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
     settings: Settings = Settings(),
 ) -> DataFrame:
     """Label interval sessions as their samples come in, and revise or remove the label when more arrive."""
     usual = materialize(Logbook.open(spark, data_dir).usual_speed)
     store = partial(workout_label_store, usual=usual, settings=settings)
-    return _stream_into(store, ParquetTables(spark, data_dir), "sensor_samples", out_dir, interval)
+    return _stream_into(store, ParquetTables(spark, data_dir), "sensor_samples", out_dir, interval, batch_bytes)
 
 
 def stream_high_hr_episodes(
@@ -71,26 +80,35 @@ def stream_high_hr_episodes(
     data_dir: str,
     out_dir: str | None = None,
     interval: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
     settings: Settings = Settings(),
 ) -> DataFrame:
     """Flag sustained stretches in the top heart-rate zone as samples arrive."""
     store = partial(high_hr_store, settings=settings)
-    return _stream_into(store, ParquetTables(spark, data_dir), "sensor_samples", out_dir, interval)
+    return _stream_into(store, ParquetTables(spark, data_dir), "sensor_samples", out_dir, interval, batch_bytes)
 
 
 def stream_training_load(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    interval: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep daily training load current as runs are synced, however late."""
-    return _stream_into(TrainingLoadStore, ParquetTables(spark, data_dir), "run_laps", out_dir, interval)
+    return _stream_into(TrainingLoadStore, ParquetTables(spark, data_dir), "run_laps", out_dir, interval, batch_bytes)
 
 
 def stream_goal_adherence(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    interval: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Judge food-log days against the targets of their date as they are synced."""
     store = partial(AdherenceStore, history=materialize(Logbook.open(spark, data_dir).goal_history))
-    return _stream_into(store, ParquetTables(spark, data_dir), "nutrition_dailies", out_dir, interval)
+    return _stream_into(store, ParquetTables(spark, data_dir), "nutrition_dailies", out_dir, interval, batch_bytes)
 
 
 def stream_sync_monitor(
@@ -98,10 +116,11 @@ def stream_sync_monitor(
     data_dir: str,
     out_dir: str | None = None,
     interval: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
     settings: Settings = Settings(),
 ) -> DataFrame:
     """Watch runs and food logs together, and flag the athletes whose run import has stalled."""
-    root = out_dir or scratch_folder(spark, "store")
-    replay = partial(replay_table, ParquetTables(spark, data_dir), root=root)
-    laps, dailies = concurrently(spark, replay, ["run_laps", "nutrition_dailies"])
+    raw, root = ParquetTables(spark, data_dir), out_dir or scratch_folder(spark, "store")
+    stream = partial(stream_table, raw, root=root, batch_bytes=batch_bytes, keep_watching=bool(interval))
+    laps, dailies = concurrently(spark, stream, ["run_laps", "nutrition_dailies"])
     return feed(sync_status(laps, dailies, settings.freshness_warn_days), SyncStatusStore(spark, root), root, interval)

@@ -1,8 +1,18 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import re
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
 
+class FileStatus(NamedTuple):
+    """What tells one state of a file from another."""
+
+    n_bytes: int
+    modified_ms: int
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -33,10 +43,11 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether an existing path is a single file and not a folder."""
+def file_status(spark: SparkSession, path: str) -> FileStatus | None:
+    """The size and time of an existing path, or None if it is a folder."""
     file_system, location = _locate(spark, path)
-    return file_system.getFileStatus(location).isFile()
+    status = file_system.getFileStatus(location)
+    return FileStatus(status.getLen(), status.getModificationTime()) if status.isFile() else None
 
 
 def remove(spark: SparkSession, path: str) -> None:
@@ -45,7 +56,7 @@ def remove(spark: SparkSession, path: str) -> None:
     file_system.delete(location, True)
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """A path as an absolute URI with its scheme, which means the same place on every machine."""
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """A path as the absolute URI under which Arrow's file systems find the same place, on any machine."""
     file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toUri().toASCIIString()
+    return re.sub("^s3[an]:", "s3:", file_system.makeQualified(location).toUri().toASCIIString())

@@ -3,11 +3,15 @@
 Output goes to a new numbered folder, and an empty marker file written afterwards makes it count.
 Readers go by the markers, so a job that stops midway leaves nothing visible, and a rerun neither
 overwrites nor deletes anything. One job at a time may write under a root.
+
+Markers are filed under the leading digits of their number, so finding the latest ones lists at most
+a thousand names per folder however many were ever written.
 """
 
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import takewhile
 
 from pyspark.sql import SparkSession
 
@@ -21,23 +25,33 @@ class Versions:
         self.spark = spark
         self.root = str(root).rstrip("/")
 
-    def committed(self) -> dict[int, str]:
-        """The path of every committed folder, in ascending order of number."""
-        names = files.list_names(self.spark, f"{self.root}/_committed")
-        return dict(sorted((int(name.split("-")[0]), f"{self.root}/{name}") for name in names))
+    def newest_first(self) -> Iterator[tuple[int, str]]:
+        """The number and path of each committed folder. Older ones are listed only when they are asked for."""
+        return self._walk(f"{self.root}/_committed")
+
+    def latest(self) -> int | None:
+        """The highest committed number, if there is any."""
+        return next((number for number, _ in self.newest_first()), None)
+
+    def after(self, number: int) -> dict[int, str]:
+        """The paths of the committed folders with a higher number, in ascending order."""
+        return dict(sorted(takewhile(lambda version: version[0] > number, self.newest_first())))
 
     @contextmanager
     def commit(self, number: int | None = None) -> Iterator[str]:
         """Yield a new folder and commit it if the block ends without error. Numbers count up by default."""
         if number is None:
-            number = max(self.committed(), default=0) + 1
+            number = (self.latest() or 0) + 1
         if number < 0:
             raise ValueError(f"a version number must not be negative, got {number}")
         name = f"{number:08d}-{uuid.uuid4().hex[:12]}"
         yield f"{self.root}/{name}"
-        files.create_marker(self.spark, f"{self.root}/_committed/{name}")
-
-    def record(self, number: int) -> None:
-        """Commit a number that has no files, as a note of progress. Recording it again changes nothing."""
-        if number not in self.committed():
-            files.create_marker(self.spark, f"{self.root}/_committed/{number:08d}")
+        shelf = f"{number // 10**9}/{number // 10**6 % 1000}/{number // 1000 % 1000}"
+        files.create_marker(self.spark, f"{self.root}/_committed/{shelf}/{name}")
+
+    def _walk(self, folder: str) -> Iterator[tuple[int, str]]:
+        names = files.list_names(self.spark, folder)
+        for shelf in sorted(filter(str.isdigit, names), key=int, reverse=True):
+            yield from self._walk(f"{folder}/{shelf}")
+        markers = ((int(name.split("-")[0]), f"{self.root}/{name}") for name in names if "-" in name)
+        yield from sorted(markers, reverse=True)

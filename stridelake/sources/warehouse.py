@@ -1,12 +1,15 @@
 """Where jobs publish their tables. A release replaces the tables that it holds, all at once."""
 
+import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.sources import files
+from stridelake.sources.named_files import write_whole
 from stridelake.sources.parquet import write_parquet
 from stridelake.sources.scratch import scratch_folder
 from stridelake.sources.versions import Versions
@@ -42,7 +45,7 @@ class Warehouse:
 
     def find(self, name: str) -> str | None:
         """The path of a table in the latest release that holds it, if any does."""
-        paths = (Release(folder).path(name) for folder in reversed(self._versions.committed().values()))
+        paths = (Release(folder).path(name) for _, folder in self._versions.newest_first())
         return next((path for path in paths if files.exists(self.spark, path)), None)
 
     def path(self, name: str) -> str:
@@ -52,6 +55,12 @@ class Warehouse:
             raise FileNotFoundError(f"{name} has not been published under {self._versions.root}")
         return path
 
+    def point_to(self, name: str) -> None:
+        """Keep `{name}.json` in the root saying where the current files of that name are, relative to the root."""
+        pointer = {"folder": self.path(name).removeprefix(f"{self._versions.root}/")}
+        file_system, root = FileSystem.from_uri(files.arrow_uri(self.spark, self._versions.root))
+        write_whole(file_system, f"{root}/{name}.json", [json.dumps(pointer).encode()])
+
     def table(self, name: str) -> DataFrame:
         """The current rows of a published table."""
         return self.spark.read.parquet(self.path(name))
@@ -60,7 +69,7 @@ class Warehouse:
         """The releases whose every table has been replaced since, and that may therefore be expired."""
         current: set[str] = set()
         folders = []
-        for folder in reversed(self._versions.committed().values()):
+        for _, folder in self._versions.newest_first():
             tables = set(files.list_names(self.spark, folder))
             if tables <= current:
                 folders.append(folder)

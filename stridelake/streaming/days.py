@@ -2,20 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stridelake.incremental.laps import RUN_DAY, LapLog
 from stridelake.incremental.tables import BatchLog, KeyedTable, KeySet
 from stridelake.models.goals import daily_with_goals
 from stridelake.models.load import daily_volume, training_load
 from stridelake.models.nutrition import goal_adherence
 from stridelake.models.runs import daily_runs, run_measures
-from stridelake.models.staging import latest_dailies, latest_laps, readable_dailies, readable_laps
-from stridelake.sources.scratch import materialize
+from stridelake.models.staging import latest_dailies, readable_dailies
+from stridelake.sources.scratch import Scratch
 
 
 class TrainingLoadStore:
     """The load mart. Run totals are kept per day, so a batch adds up again only the days that it touches."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._laps = BatchLog(spark, f"{root}/laps", "activity_id", latest_laps)
+        self._spark = spark
+        self._laps = LapLog(spark, root)
         self._totals = KeyedTable(spark, f"{root}/daily_runs", ["athlete_id", "date_day"])
         self._load = KeyedTable(spark, f"{root}/load", ["athlete_id"])
 
@@ -23,14 +25,13 @@ class TrainingLoadStore:
         """Take a batch of raw laps. An edit may move a run, so the day that it leaves is touched too."""
         if self._load.has(batch):
             return
-        arrived = KeySet(self._laps.append(batch, latest_laps(readable_laps(raw))).select("activity_id"))
-        versions = self._laps.versions().selectExpr("*", "run_date AS date_day")
-        days = KeySet(materialize(arrived.restrict(versions).select("athlete_id", "date_day").distinct()))
-        athletes = KeySet.of(days.frame, "athlete_id")
-
-        runs = latest_laps(KeySet(days.restrict(versions).select("activity_id")).restrict(versions))
-        self._totals.replace(batch, days, days.restrict(daily_runs(run_measures(runs))))
-        self._load.replace(batch, athletes, training_load(daily_volume(self._totals.read(athletes))))
+        arrived = self._laps.append(batch, raw)
+        with Scratch(self._spark) as scratch:
+            touched = scratch.materialize(self._laps.versions(arrived).select(*RUN_DAY).distinct())
+            totals = daily_runs(run_measures(self._laps.on_days(KeySet(touched), scratch)))
+            self._totals.replace(batch, KeySet(touched.withColumnRenamed("run_date", "date_day")), totals)
+            athletes = KeySet.of(touched, "athlete_id")
+            self._load.replace(batch, athletes, training_load(daily_volume(self._totals.read(athletes))))
 
     def read(self) -> DataFrame:
         """The stored load."""
@@ -45,7 +46,7 @@ class AdherenceStore:
 
     def __init__(self, spark: SparkSession, root: str, history: DataFrame) -> None:
         self._history = history
-        self._verdicts = BatchLog(spark, f"{root}/verdicts", "athlete_id", latest_dailies)
+        self._verdicts = BatchLog(spark, f"{root}/verdicts", ["athlete_id"], latest_dailies)
 
     def apply(self, batch: int, raw: DataFrame) -> None:
         """Upsert the verdicts on a batch of raw days."""

@@ -2,42 +2,40 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from stridelake.incremental.tables import Store
 from stridelake.sources import files
+from stridelake.sources.inbox import inbox_of
 from stridelake.sources.parquet import ParquetTables
 from stridelake.sources.schemas import raw_schema
-from stridelake.sources.versions import Versions
 
-REPLAY_BATCHES = 3
+# The most bytes of raw files in one micro-batch. A larger file is a batch of its own.
+BATCH_BYTES = 1 << 30
 
-
-def read_inbox(spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files that arrive in a folder, as a stream with the raw table's declared schema."""
-    # By default Spark ignores a file that is a week older than the newest, as a delayed delivery may be.
-    reader = spark.readStream.schema(raw_schema(table)).option("maxFileAge", "36500d")
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(inbox)
+# The new rows of a single-file table are streamed in at least this many batches, of so many files each.
+MIN_BATCHES = 3
+FILES_PER_BATCH = 3
 
 
-def replay_table(tables: ParquetTables, table: str, root: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored table as a stream that starts with about `batches` batches, for the store under `root`.
+def stream_table(
+    tables: ParquetTables, table: str, root: str, batch_bytes: int = BATCH_BYTES, keep_watching: bool = False
+) -> DataFrame:
+    """The rows of a raw table that the store under `root` has not seen, as a stream with the declared schema.
 
-    A folder is read in place, and files added to it later are picked up. A stream takes whole files, so a
-    table that is a single file is first spread over several, once, with each sync's rows kept together.
+    A folder is read in place, and files added to it later are picked up. A single file is looked at only now,
+    so it cannot be watched. A stream takes whole files, and so its new rows are first spread over several.
     """
-    spark, inbox = tables.spark, tables.path(table)
-    if files.is_file(spark, inbox):
-        copies = Versions(spark, f"{root}/inbox/{table}")
-        files_per_batch = math.ceil(spark.sparkContext.defaultParallelism / batches)
-        if not copies.committed():
-            with copies.commit() as folder:
-                tables[table].repartition(batches * files_per_batch, "synced_at").write.parquet(folder)
-        (inbox,) = copies.committed().values()
-    else:
-        files_per_batch = math.ceil(len(tables[table].inputFiles()) / batches)
-    return read_inbox(spark, inbox, table, files_per_batch)
+    # By default Spark ignores a file that is a week older than the newest, as a delayed delivery may be.
+    reader = tables.spark.readStream.schema(raw_schema(table)).option("maxFileAge", "36500d")
+    single_file = files.file_status(tables.spark, tables.path(table))
+    if not single_file:
+        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(tables.path(table))
+    if keep_watching:
+        raise ValueError(f"{tables.path(table)} is a single file; only a folder can be watched for new rows")
+    n_files = FILES_PER_BATCH * max(MIN_BATCHES, math.ceil(single_file.n_bytes / batch_bytes))
+    return reader.option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(inbox_of(tables, table, root, n_files))
 
 
 def start(stream: DataFrame, store: Store, root: str, interval: str | None = None) -> StreamingQuery:

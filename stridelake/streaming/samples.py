@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.config import Settings
-from stridelake.incremental.samples import PerRunStore, sample_log
+from stridelake.incremental.samples import PerRunStore, SampleLog
 from stridelake.incremental.tables import BatchLog
 from stridelake.models.efforts import find_efforts
 from stridelake.models.reps import reps_of_efforts, workout_labels
@@ -17,8 +17,8 @@ class SampleStore:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._spark = spark
-        self._samples = sample_log(spark, root)
-        self.quarantine = BatchLog(spark, f"{root}/quarantine", "athlete_id", lambda rows: rows)
+        self._samples = SampleLog(spark, root)
+        self.quarantine = BatchLog(spark, f"{root}/quarantine", ["athlete_id"], lambda rows: rows)
 
     def apply(self, batch: int, raw: DataFrame) -> None:
         """Take a batch of raw samples."""

@@ -33,11 +33,15 @@ class SyncStatusStore:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._updates = BatchLog(
-            spark, f"{root}/status", "athlete_id", lambda rows: first_per_group(rows, ["athlete_id"], ["batch DESC"])
+            spark, f"{root}/status", ["athlete_id"], lambda rows: first_per_group(rows, ["athlete_id"], ["batch DESC"])
         )
 
     def apply(self, batch: int, changed: DataFrame) -> None:
         """Upsert the athletes that a batch concerned."""
+        if self._updates.has(batch):
+            # Spark saves its own state only as a batch's rows are read, so even a replayed one must be read.
+            changed.write.format("noop").mode("overwrite").save()
+            return
         self._updates.append(batch, changed.select("*", *named(batch=f"bigint({batch})")))
 
     def read(self) -> DataFrame:

@@ -1,5 +1,6 @@
-"""Changing the shared session for one test."""
+"""Changing and watching the shared session for one test."""
 
+import uuid
 from contextlib import contextmanager
 
 
@@ -13,3 +14,18 @@ def session_settings(spark, values: dict[str, str]):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+@contextmanager
+def recorded_stages(spark):
+    """Yield a list that afterwards holds Spark's metrics of each stage that ran within the block."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    stages += [store.lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage)]

@@ -2,6 +2,7 @@
 
 from contextlib import contextmanager
 from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -53,9 +54,7 @@ def stopping_before_commit(table: str, raises: type[Exception] = InterruptedErro
         yield
 
 
-def test_keyed_table_through_replays_deletes_and_merges(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "PRUNE_ABOVE_FILES", 0)
-
+def test_keyed_table_through_replays_deletes_and_merges(spark, tmp_path):
     def keys(*ids):
         return KeySet(frame(spark, [(n,) for n in ids], "k int"))
 
@@ -79,8 +78,17 @@ def test_keyed_table_through_replays_deletes_and_merges(spark, tmp_path, monkeyp
     assert {file.split("/")[-3] for file in reopened.read().inputFiles()} == {"level-2", "level-0"}
 
 
+@pytest.mark.parametrize("max_blocks", [1000, 8], ids=["exact", "coarse"])
+def test_key_ranges_cover_every_key_and_leave_out_the_widest_gaps(spark, monkeypatch, max_blocks):
+    monkeypatch.setattr(tables, "MAX_RANGES", 3)
+    monkeypatch.setattr(tables, "MAX_BLOCKS", max_blocks)
+    wanted = [(-(2**63), day(-40_000)), *((n * 3, day(n)) for n in range(20)), (2**63 - 1, day(0))]
+    stored = frame(spark, [*wanted, (10**9, day(0)), (0, day(-20_000))], "id bigint, day date")
+    assert rows(stored.where(KeySet(frame(spark, wanted, "id bigint, day date")).ranges)) == wanted
+
+
 def test_merging_folders_keeps_the_winning_samples(spark, tmp_path):
-    log = BatchLog(spark, str(tmp_path), "activity_id", latest_samples, folders_per_merge=2)
+    log = BatchLog(spark, str(tmp_path), ["activity_id"], partial(latest_samples, flooded=False), folders_per_merge=2)
     batches = [[sample(1, 0, hr=150, synced_at=LATER)], [sample(1, 0, hr=99), sample(1, "x")], [sample(1, 0, hr=90)]]
     for number, samples in enumerate(batches):
         log.append(number, typed_samples(raw_table(spark, "sensor_samples", samples)))
@@ -139,11 +147,11 @@ def test_a_rerun_finishes_the_broken_batch_and_takes_only_new_arrivals(spark, tm
         return rows(upsert_nutrition_log(spark, str(tmp_path), f"{tmp_path}/store"), "log_date", "calories", "versions")
 
     deliver("a", logged(day(0), 1000), logged(day(1), 1000))
-    with stopping_before_commit("days"):
+    with stopping_before_commit("days", StreamingQueryException):
         upsert()
-    deliver("same quarter", logged(day(1), 2000, synced_at=SYNCED + timedelta(microseconds=1)))
-    assert upsert() == upsert() == [(day(0), 1000, 1), (day(1), 2000, 2)]
-    assert spark.read.parquet(f"{tmp_path}/store/versions/level-0/[0-9]*").count() == 3
+    deliver("same sync", logged(day(2), 3000), logged(day(1), 2000, synced_at=SYNCED - timedelta(200)))
+    assert upsert() == upsert() == [(day(0), 1000, 1), (day(1), 1000, 2), (day(2), 3000, 1)]
+    assert spark.read.parquet(f"{tmp_path}/store/versions/level-0/[0-9]*").count() == 4
 
 
 def test_a_new_sheet_row_closes_and_deletes_windows(spark, tmp_path, caplog):
