@@ -61,7 +61,7 @@ def write_token_files(docs: DataFrame, vocabulary: Vocabulary, folder: str) -> N
     spark = docs.sparkSession
     if files.exists(spark, folder):
         raise FileExistsError(f"{folder} exists already")
-    location = files.qualified(spark, folder)
+    location = files.arrow_uri(spark, folder)
     ordered = docs.select(*named(doc_id=DOC_ID, text=TEXT, text_hash=f"xxhash64({TEXT})"))
     ordered = ordered.orderBy(ordered.doc_id.asc_nulls_last(), "text_hash")
 
@@ -84,7 +84,7 @@ def write_token_files(docs: DataFrame, vocabulary: Vocabulary, folder: str) -> N
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per document of a dataset: doc_id, start (the tokens before it), n_tokens and packed uint32 `ids`."""
     shards = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
-    read = partial(_read_shards, location=files.qualified(spark, folder))
+    read = partial(_read_shards, location=files.arrow_uri(spark, folder))
     columns = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
     return map_partitions(shards.repartitionByRange(max(shards.count(), 1), "start"), read, columns)
 
