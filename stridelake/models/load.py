@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from stridelake.functions.sql import named, over
+from stridelake.functions.sql import ROWS_SO_FAR, named, over
 from stridelake.operators.timeseries import fading_average, fill_days
 
 ACUTE_DAYS = 7
@@ -53,5 +53,7 @@ def weighted_training_load(volume: DataFrame, acute: int = ACUTE_DAYS, chronic:
     """Load as exponentially fading daily averages, so that a long run fades out instead of dropping off."""
     for name, span in (("acute_km", acute), ("chronic_km", chronic)):
         volume = fading_average(volume, ["athlete_id"], "date_day", "run_km", 2 / (span + 1), name)
-    ratio = f"IF(row_number() {by_day()} >= {chronic}, try_divide(acute_km, chronic_km), NULL)"
+    # After decades of rest both averages are too small for a double, but the acute one has faded far more.
+    is_defined = f"row_number() {by_day()} >= {chronic} AND max(run_km) {by_day(ROWS_SO_FAR)} > 0"
+    ratio = f"IF({is_defined}, coalesce(try_divide(acute_km, chronic_km), 0), NULL)"
     return volume.select("athlete_id", "date_day", "run_km", "acute_km", "chronic_km", *named(weighted_ratio=ratio))

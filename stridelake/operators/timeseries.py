@@ -11,8 +11,8 @@ from stridelake.functions.numbers import interpolate, weighted_mean
 from stridelake.functions.sql import EARLIER_ROWS, ROWS_SO_FAR, literal, named, over
 from stridelake.operators.frames import stack
 
-# Rows over which a fading average is summed in closed form. Short enough for the weights to stay finite.
-_FADE_BLOCK_ROWS = 64
+# Each pass of a fading average sums this many results of the pass before.
+_FADE_RADIX = 4
 
 
 def sample_weights(df: DataFrame, keys: Sequence[str], time: str, name: str = "sample_s") -> DataFrame:
@@ -53,22 +53,21 @@ def fading_average(
 ) -> DataFrame:
     """Each row's average is `weight` times its value plus the rest of the previous average, from 0.
 
-    The whole history counts. Inside a block of rows the recurrence is a running sum of scaled
-    values; each earlier block then contributes its closing value, faded by the rows since.
+    The whole history counts, at a fixed cost per row. After each pass a row holds the faded sum of
+    `_FADE_RADIX` times as many rows as before, and the passes end where a double can no longer tell the
+    fading factor from zero.
     """
-    if not 0 < weight <= 0.999:
-        raise ValueError(f"weight must lie above 0 and not above 0.999, got {weight}")
-    keep, size = literal(1.0 - weight), _FADE_BLOCK_ROWS
-    scaled_sum = f"sum({value} / pow({keep}, _row % {size})) {over([*keys, '_block'], [time], ROWS_SO_FAR)}"
-    closing = f"IF(_row % {size} = {size - 1}, struct(_row, _own), NULL)"
-    closings = f"collect_list({closing}) {over(keys, [time], EARLIER_ROWS)}"
-    average = f"aggregate({closings}, _own, (total, c) -> total + c._own * pow({keep}, _row - c._row))"
-    return (
-        df.select("*", *named(_row=f"row_number() {over(keys, [time])} - 1"))
-        .select("*", *named(_block=f"_row DIV {size}"))
-        .select("*", *named(_own=f"{literal(weight)} * pow({keep}, _row % {size}) * {scaled_sum}"))
-        .select(*df.columns, *named(**{name: average}))
-    )
+    if not 1e-6 <= weight <= 1:
+        raise ValueError(f"weight must lie between 0.000001 and 1, got {weight}")
+    averaged, stride = df.select("*", *named(_sum=f"{literal(float(weight))} * {value}")), 1
+    while (1.0 - weight) ** stride:
+        earlier = (
+            f"{literal((1.0 - weight) ** back)} * lag(_sum, {back}, 0) {over(keys, [time])}"
+            for back in range(stride, _FADE_RADIX * stride, stride)
+        )
+        averaged = averaged.select(*df.columns, *named(_sum=" + ".join(["_sum", *earlier])))
+        stride *= _FADE_RADIX
+    return averaged.withColumnRenamed("_sum", name)
 
 
 def asof_interpolate(
