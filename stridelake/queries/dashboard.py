@@ -59,5 +59,5 @@ def apply_run_overrides(spark: SparkSession, data_dir: str, settings: Settings =
 def reps_from_hint(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """The reps of every hinted run, placed where the typed hint (such as '4 x 800') fits best."""
     book = Logbook.open(spark, data_dir, settings)
-    hinted = book.raw["run_overrides"].where("rep_hint IS NOT NULL")
+    hinted = materialize(hints.current_hints(book.raw["run_overrides"], book.raw["rep_hints"]))
     return hints.reps_from_hint(book.samples_of(hinted), book.runs, hinted, settings.reps)

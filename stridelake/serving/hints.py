@@ -11,50 +11,67 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from stridelake.config import RepRules
-from stridelake.functions.numbers import clamp
-from stridelake.functions.sql import ROWS_SO_FAR, literal, named, over
+from stridelake.functions.sql import literal, named, over
 from stridelake.functions.units import METRES, pace
-from stridelake.models.sensors import along_run
+from stridelake.models.sensors import steady_track
 from stridelake.operators.arrays import Series, search_each_series
-from stridelake.serving.overrides import latest_saves
+from stridelake.operators.dedupe import first_per_group
+from stridelake.operators.frames import stack
+from stridelake.serving.overrides import run_choices
 
-# One set of a hint: a count, a times sign, a length and an optional unit. '5 x 3 min' is not one.
+# One set of a hint in lower case: an optional count and times sign, a length and an optional unit.
 HINT_SET = (
-    r"(?i)(?<![\d.,])([1-9]\d{0,2})\s*[x×*]\s*(\d{1,5}+(?:\.\d++)?+)\s*+"
-    r"(kms?|k|miles?|mi|metres?|meters?|m|(?![\d:'\"]|,\d|s\b|sec|min|h\b))(?!\B\w)"
+    r"^ ?(?:([1-9]\d{0,2}) ?[x×*] ?)?(\d{1,2},\d{3}|\d{1,5}(?:\.\d+)?) ?"
+    r"(kms?|k|miles?|mi|yards?|yds?|metres?|meters?|m)?(?: (?:reps?|easy|steady|hard|fast))* ?$"
 )
+# Sets in brackets that are run several times over, as in '2 x (4 x 400)'.
+HINT_ROUNDS = r"^ ?([1-9]\d?) ?[x×*] ?\(([^()]*)\) ?$"
 
-# A length without a unit is in metres, unless it is below this and so can only be kilometres.
-BARE_KM_BELOW = 50
+METRES_PER_YARD = 0.9144
 
-# Nobody runs faster, so a larger step in distance is a GPS glitch.
-TOP_SPEED_M_S = 12.0
+# A length without a unit is in metres. Below this it might as well be kilometres, miles or minutes, and is not read.
+MIN_BARE_M = 30
 
 
-def parse_hints(overrides: DataFrame) -> DataFrame:
-    """Each run's latest hint, with `lengths_m`: one length per rep, empty if the hint names none."""
-    count, length, unit = (f"regexp_extract(found, {literal(HINT_SET)}, {group})" for group in (1, 2, 3))
-    metres = f"""double({length}) * CASE
-        WHEN {unit} ILIKE 'mi%' THEN {literal(METRES['mi'])}
-        WHEN {unit} ILIKE 'k%' OR {unit} = '' AND double({length}) < {BARE_KM_BELOW} THEN {literal(METRES['km'])}
-        ELSE 1 END"""
-    lengths = f"""flatten(transform(
-        regexp_extract_all(rep_hint, {literal(HINT_SET)}, 0), found -> array_repeat({metres}, int({count}))))"""
-    return latest_saves(overrides.where("trim(rep_hint) != ''")).select(
-        "athlete_id", "activity_id", "rep_hint", *named(lengths_m=f"filter({lengths}, metres -> metres > 0)")
+def current_hints(overrides: DataFrame, typed_hints: DataFrame) -> DataFrame:
+    """The `rep_hint` in force for each run, whether it was saved with a choice or typed into the run explorer.
+
+    The latest save counts. An empty typed hint withdraws the hint, and so does any choice but 'workout' that is
+    saved without one. `is_normal` tells that the run is at present chosen to be a normal one.
+    """
+    has_hint = "trim(rep_hint) != ''"
+    with_choice = overrides.where(f"{has_hint} OR run_type IS DISTINCT FROM 'workout'")
+    order = ["saved_at DESC", "hint_id DESC", "override_id DESC"]
+    return (
+        first_per_group(stack([with_choice, typed_hints]), ["activity_id"], order)
+        .where(has_hint)
+        .join(run_choices(overrides), "activity_id", "left")
+        .select("athlete_id", "activity_id", "rep_hint", *named(is_normal="chosen_type <=> 'normal'"))
     )
 
 
-def steady_track(samples: DataFrame) -> DataFrame:
-    """Add `track_m`, a distance that never falls. Where the recorded one glitches, speed stands in."""
-    step_s = f"elapsed_s - lag(elapsed_s) {along_run()}"
-    step_m = f"distance_m - lag(distance_m) {along_run()}"
-    is_plausible = f"step_m BETWEEN 0 AND {literal(TOP_SPEED_M_S)} * step_s"
-    advance = f"coalesce(IF({is_plausible}, step_m, {clamp('speed_m_s', 0.0, TOP_SPEED_M_S)} * step_s), 0)"
-    return (
-        samples.where("distance_m IS NOT NULL")
-        .select("*", *named(step_s=step_s, step_m=step_m))
-        .select("activity_id", "elapsed_s", *named(track_m=f"sum({advance}) {along_run(ROWS_SO_FAR)}"))
+def parse_hints(hints: DataFrame) -> DataFrame:
+    """Add `lengths_m`, one per rep of the sets of `rep_hint` that can be read, and the number of `unread_sets`."""
+
+    def part(text: str, pattern: str, group: int) -> str:
+        return f"regexp_extract({text}, {literal(pattern)}, {group})"
+
+    plain = r"lower(regexp_replace(rep_hint, r'\s+', ' '))"
+    rounds = f"flatten(array_repeat(split({part('term', HINT_ROUNDS, 2)}, '[+]'), int({part('term', HINT_ROUNDS, 1)})))"
+    sets = f"""flatten(transform(
+        split({plain}, '[+](?![^(]*[)])'), term -> IF(term RLIKE {literal(HINT_ROUNDS)}, {rounds}, array(term))))"""
+
+    count, length, unit = (part("spelled", HINT_SET, group) for group in (1, 2, 3))
+    number = f"try_cast(replace({length}, ',') AS DOUBLE)"
+    metres = f"""{number} * CASE
+        WHEN {unit} LIKE 'mi%' THEN {literal(METRES['mi'])}
+        WHEN {unit} LIKE 'k%' THEN {literal(METRES['km'])}
+        WHEN {unit} LIKE 'y%' THEN {literal(METRES_PER_YARD)}
+        WHEN {unit} != '' OR {number} >= {MIN_BARE_M} THEN 1 END"""
+    reps = f"IF({metres} > 0, array_repeat({metres}, coalesce(try_cast({count} AS INT), 1)), NULL)"
+    return hints.select("*", *named(sets=f"transform({sets}, spelled -> {reps})")).select(
+        *hints.columns,
+        *named(lengths_m="flatten(array_compact(sets))", unread_sets="size(sets) - size(array_compact(sets))"),
     )
 
 
@@ -66,6 +83,8 @@ def fastest_placement(
     Reps start on a sample and end between two. Working back from the last rep, `rest[i]` is the least
     time in which the remaining reps can be run starting at sample i or later.
     """
+    if sum(lengths) > metres[-1] - metres[0]:
+        return []
     rest = np.zeros(len(seconds) + 1)
     options = []
     for length in reversed(lengths):
@@ -94,16 +113,15 @@ def _place_reps(run: Series, pause_s: float) -> Iterator[tuple[int, float, float
         yield number, length, start, end
 
 
-def reps_from_hint(
-    samples: DataFrame, runs: DataFrame, overrides: DataFrame, rules: RepRules = RepRules()
-) -> DataFrame:
-    """One row per rep of each hinted run, or a single row whose `status` says why it has none.
+def reps_from_hint(samples: DataFrame, runs: DataFrame, hints: DataFrame, rules: RepRules = RepRules()) -> DataFrame:
+    """One row per rep of each of the `current_hints`, or a single row whose `status` says why it has none.
 
+    Reps are placed only for a hint that was read in full.
     `speed_vs_run` is a rep's speed over the run's average. Near 1, the hint probably does not describe the run.
     """
     known = runs.selectExpr("activity_id", "athlete_id AS owner", "is_valid_run", "avg_pace_s_per_km")
-    hints = parse_hints(overrides).join(known, "activity_id", "left")
-    usable = hints.where("is_valid_run AND size(lengths_m) > 0").select("activity_id", "lengths_m")
+    hints = parse_hints(hints).join(known, "activity_id", "left")
+    usable = hints.where("is_valid_run AND NOT is_normal AND unread_sets = 0").select("activity_id", "lengths_m")
     tracks = steady_track(samples.join(usable, "activity_id", "left_semi"))
     placed = search_each_series(
         tracks.unionByName(usable, allowMissingColumns=True),
@@ -120,7 +138,9 @@ def reps_from_hint(
     )
     status = """CASE
         WHEN rep_number IS NOT NULL THEN 'placed'
+        WHEN is_normal THEN 'chosen_normal'
         WHEN size(lengths_m) = 0 THEN 'unreadable_hint'
+        WHEN unread_sets > 0 THEN 'partly_read_hint'
         WHEN is_valid_run THEN 'too_few_samples'
         ELSE 'no_valid_run' END"""
     return hints.join(placed, "activity_id", "left").selectExpr(

@@ -8,7 +8,7 @@ from stridelake.sources import files
 from stridelake.sources.schemas import RAW_COLUMNS, SourceLayoutError, raw_schema, require_columns
 
 # Tables that a deployment may not have. They read as empty.
-OPTIONAL_TABLES = ("athlete_settings", "run_overrides", "build_logs")
+OPTIONAL_TABLES = ("athlete_settings", "run_overrides", "rep_hints", "build_logs")
 
 
 def empty_table(spark: SparkSession, table: str) -> DataFrame:

@@ -73,6 +73,13 @@ RAW_COLUMNS: dict[str, dict[str, str]] = {
         **_text("run_type rep_hint"),
         "saved_at": "timestamp_ntz",
     },
+    "rep_hints": {
+        "hint_id": "bigint",
+        **_OWNER,
+        "activity_id": "bigint",
+        "rep_hint": "string",
+        "saved_at": "timestamp_ntz",
+    },
     "athlete_settings": {
         **_OWNER,
         "hr_max": "int",

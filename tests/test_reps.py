@@ -1,6 +1,7 @@
 """Rep detection, overrides, hints and best efforts on runs whose true shape is known."""
 
 import math
+from datetime import timedelta
 from itertools import product
 
 import numpy as np
@@ -10,9 +11,9 @@ from hypothesis import strategies as st
 
 from stridelake.analysis.progress import first_to_gain
 from stridelake.models.reps import compare_reps, detect_reps, snap_distance, workout_labels
-from stridelake.serving.hints import fastest_placement, parse_hints, reps_from_hint
+from stridelake.serving.hints import current_hints, fastest_placement, parse_hints, reps_from_hint
 from stridelake.serving.overrides import apply_run_overrides
-from tests.sheets import LATER, frame, lap, logbook, raw_table, recording, rows, save, three_by_800
+from tests.sheets import LATER, SYNCED, frame, lap, logbook, raw_table, recording, rows, save, three_by_800
 
 INTERVALS, STEADY, PROGRESSION, WALK_BREAKS, GLITCHY, UNRECORDED = range(1, 7)
 
@@ -74,24 +75,42 @@ def test_sets_need_not_be_consecutive(spark):
 
 
 def test_hint_spellings(spark):
+    # Each hint with the lengths that are read and the number of its sets that are not.
     expected = {
-        "2 x 400": [400, 400],
-        "2X600m hard": [600, 600],
-        "2 × 1k": [1000, 1000],
-        "1 x 1.5": [1500],
-        "2 x 1 mile": [1609.344, 1609.344],
-        "1 x 400 m + 2 x 200 m": [400, 200, 200],
-        "1 x 800 steady": [800],
-        "5 x 3 min": [],
-        "8 x 30s": [],
-        "4 x 2:30": [],
-        "0 x 400": [],
-        "3 x 0": [],
-        "hill reps?": [],
+        "2 x 400": ([400, 400], 0),
+        " 2X600m hard  ": ([600, 600], 0),
+        "2 × 1k": ([1000, 1000], 0),
+        "1.5K + 1,200+500": ([1500, 1200, 500], 0),
+        "4 x 400 + 1 mile": ([400] * 4 + [1609.344], 0),
+        "2 x (4 x 400)": ([400] * 8, 0),
+        "1k + 2 x (400 m + 2 x 200 m)": ([1000, *[400, 200, 200] * 2], 0),
+        "8 x 440 yd": ([440 * 0.9144] * 8, 0),
+        "10 x 40": ([40] * 10, 0),
+        "3 x 400 + 2 x 3 min": ([400] * 3, 1),
+        "5 x 600 +": ([600] * 5, 1),
+        **dict.fromkeys(["5 x 1.5", "5 x 3 min", "8 x 30s", "4 x 2:30", "400-800", "hill reps?"], ([], 1)),
+        **dict.fromkeys(["0 x 400", "3 x 0", "3 x 0m", "1000 x 400"], ([], 1)),
     }
-    saves = [save(number, number, "workout", hint) for number, hint in enumerate([*expected, " ", None])]
-    parsed = parse_hints(raw_table(spark, "run_overrides", saves))
-    assert dict(parsed.select("rep_hint", "lengths_m").collect()) == expected
+    parsed = parse_hints(frame(spark, [(hint,) for hint in expected], "rep_hint string"))
+    assert {hint: (lengths, unread) for hint, lengths, unread in parsed.collect()} == expected
+
+
+def test_later_saves_replace_or_withdraw_a_hint(spark):
+    def typed(run, hint, at=LATER):
+        return {"hint_id": run, "athlete_id": 1, "activity_id": run, "rep_hint": hint, "saved_at": at}
+
+    saves = [save(run, run, "workout", "2 x 400") for run in range(1, 7)]
+    saves += [save(11, 1, "normal", at=LATER), save(12, 2, None, at=LATER), save(13, 3, "workout", at=LATER)]
+    hints = [typed(4, None), typed(5, "3 x 400"), typed(6, "older", at=SYNCED - timedelta(1)), typed(7, "1k")]
+    found = current_hints(raw_table(spark, "run_overrides", saves), raw_table(spark, "rep_hints", hints))
+    assert rows(found, "activity_id", "rep_hint") == [(3, "2 x 400"), (5, "3 x 400"), (6, "2 x 400"), (7, "1k")]
+
+
+def test_no_reps_are_placed_for_part_of_a_hint_or_on_a_normal_run(spark, book):
+    saves = [save(1, INTERVALS, "workout", "3 x 800 + 2 x 3 min"), save(2, STEADY, "normal", "2 x 400")]
+    hints = current_hints(raw_table(spark, "run_overrides", saves), raw_table(spark, "rep_hints"))
+    found = reps_from_hint(book.samples, book.runs, hints)
+    assert rows(found, "activity_id", "status") == [(INTERVALS, "partly_read_hint"), (STEADY, "chosen_normal")]
 
 
 def test_hints_find_the_true_reps_and_account_for_every_hinted_run(spark, book):
@@ -99,7 +118,8 @@ def test_hints_find_the_true_reps_and_account_for_every_hinted_run(spark, book):
     hints |= {UNRECORDED: "2 x 200", 77: "2 x 200"}
     saves = [save(run, run, "workout", hint) for run, hint in hints.items()]
     saves.append(save(0, INTERVALS, "workout", "1 x 200"))
-    found = reps_from_hint(book.samples, book.runs, raw_table(spark, "run_overrides", saves))
+    in_force = current_hints(raw_table(spark, "run_overrides", saves), raw_table(spark, "rep_hints"))
+    found = reps_from_hint(book.samples, book.runs, in_force)
     assert rows(found, "activity_id", "status", "start_elapsed_s", "rep_time_s", "recovery_time_s") == [
         (INTERVALS, "placed", 300, 160, None),
         (INTERVALS, "placed", 550, 160, 90),
