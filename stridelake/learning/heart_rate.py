@@ -4,6 +4,8 @@ One regression over all athletes tells how heart rate follows effort, hills, war
 athlete then gets their own offset from it, which is zero for those who never wore a monitor.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
@@ -58,10 +60,12 @@ class HeartRateModel:
     mean_hr: float
 
 
-def prepare_examples(samples: DataFrame, runs: DataFrame) -> Examples:
+@contextmanager
+def prepare_examples(samples: DataFrame, runs: DataFrame) -> Iterator[Examples]:
     """The samples of valid runs that have a speed, with `observed_hr` where it is plausible.
 
-    An athlete's latest run with a heart rate `is_holdout` if they have another.
+    An athlete's latest run with a heart rate `is_holdout` if they have another. Within the block the samples
+    are cached, which keeps their partitioning by run, so no join with the runs shuffles them again.
     """
     low, high = PLAUSIBLE_HR
     speed = clamp("speed_m_s", 0.0, 10.0)
@@ -72,8 +76,14 @@ def prepare_examples(samples: DataFrame, runs: DataFrame) -> Examples:
         recent_speed=f"(sum({speed}) {now} - coalesce(sum({speed}) {then}, 0)) / (count(*) {now} - count(*) {then})",
         recent_grade=f"(altitude_m - last(altitude_m) {then}) / greatest(distance_m - last(distance_m) {then}, 20)",
     )
-    moves = materialize(samples.where("speed_m_s IS NOT NULL").select("activity_id", "elapsed_s", *measures))
+    moves = samples.where("speed_m_s IS NOT NULL").select("activity_id", "elapsed_s", *measures).persist()
+    try:
+        yield Examples(moves, materialize(_describe_runs(moves, runs)))
+    finally:
+        moves.unpersist()
 
+
+def _describe_runs(moves: DataFrame, runs: DataFrame) -> DataFrame:
     per_run = valid_runs_only(
         moves.groupBy("activity_id").agg(*named(run_speed="avg(recent_speed)", has_hr="count(observed_hr) > 0")),
         runs,
@@ -83,10 +93,9 @@ def prepare_examples(samples: DataFrame, runs: DataFrame) -> Examples:
     per_athlete = per_run.groupBy("athlete_id").agg(
         *named(typical_speed="avg(run_speed)", holdout_id=f"IF(count_if(has_hr) >= 2, {latest_with_hr}, NULL)")
     )
-    described = join_summary(per_run, per_athlete, ["athlete_id"]).selectExpr(
+    return join_summary(per_run, per_athlete, ["athlete_id"]).selectExpr(
         "activity_id", "athlete_id", "typical_speed", "activity_id <=> holdout_id AS is_holdout"
     )
-    return Examples(moves, materialize(described))
 
 
 def fit_heart_rate(examples: Examples) -> HeartRateModel:

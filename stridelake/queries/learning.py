@@ -29,18 +29,17 @@ def cluster_run_types(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def impute_heart_rate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Estimate every sample's heart rate, and store the model as `heart_rate_model` and `heart_rate_offsets`."""
-    book = Logbook.open(spark, data_dir)
-    examples = heart_rate.prepare_examples(book.samples, book.runs)
-    model = heart_rate.fit_heart_rate(examples)
-    predictions = heart_rate.predict_heart_rate(examples, model)
-    with Warehouse(spark, out_dir).release() as release:
-        error, *_ = side_by_side(
+    """Estimate every sample's heart rate, and store the estimates with the model that gave them."""
+    book, warehouse = Logbook.open(spark, data_dir), Warehouse(spark, out_dir)
+    with heart_rate.prepare_examples(book.samples, book.runs) as examples, warehouse.release() as release:
+        model = heart_rate.fit_heart_rate(examples)
+        predictions, *_ = side_by_side(
             spark,
-            lambda: heart_rate.holdout_error(predictions, model),
+            lambda: release.write("heart_rate_estimates", heart_rate.predict_heart_rate(examples, model)),
             lambda: release.write("heart_rate_model", model.shared.to_frame(spark)),
             lambda: release.write("heart_rate_offsets", model.offsets),
         )
+    error = heart_rate.holdout_error(predictions, model)
     log.info("Heart-rate estimates on held-out runs, in beats per minute: %s", error.asDict())
     return predictions
 

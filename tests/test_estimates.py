@@ -100,8 +100,8 @@ def test_a_held_out_heart_rate_cannot_reach_the_model(spark):
             run_laps=[lap(n, day(n), athlete_id=1 + n // 4, session_avg_hr=hr) for n, hr in heart_rates.items()],
             sensor_samples=[row for run, hr in heart_rates.items() for row in recording(run, three_by_800, 400, hr=hr)],
         )
-        examples = heart_rate.prepare_examples(book.samples, book.runs)
-        found = heart_rate.predict_heart_rate(examples, heart_rate.fit_heart_rate(examples))
+        with heart_rate.prepare_examples(book.samples, book.runs) as examples:
+            found = heart_rate.predict_heart_rate(examples, heart_rate.fit_heart_rate(examples))
         return rows(found.selectExpr("activity_id", "is_holdout", "elapsed_s", "round(predicted_hr, 6)"))
 
     first = predictions(90)
