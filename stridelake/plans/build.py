@@ -1,7 +1,7 @@
 """Building the marts, all together or one at a time."""
 
 import logging
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from functools import partial
 
@@ -12,7 +12,7 @@ from stridelake.models.staging import POSITIONS
 from stridelake.operators.frames import stack
 from stridelake.plans.logbook import MARTS, STAGED_AS, STAGING_KEYS, Logbook
 from stridelake.quality.catalog import SUITE, Check, checks_of_mart
-from stridelake.quality.suite import SuiteReport, run_checks
+from stridelake.quality.suite import ATHLETE_HEALTH, SuiteReport, athlete_health, run_checks
 from stridelake.session import concurrently, side_by_side
 from stridelake.sources.parquet import ParquetTables
 from stridelake.sources.schemas import SHEET_TABLES
@@ -59,29 +59,36 @@ def shared_work(book: Logbook, quarantine_to: Release | None = None) -> Iterator
         book.samples.unpersist()
 
 
-def write_marts(book: Logbook, release: Release | None = None) -> None:
-    """Write the eight marts, to a release or to scratch, each as soon as what it reads is stored."""
+def write_marts(book: Logbook, release: Release | None = None, marts: Collection[str] = MARTS) -> None:
+    """Write the marts, to a release or to scratch, each as soon as what it reads is stored."""
+
+    def write(*names: str) -> None:
+        book.store((name for name in names if name in marts), release)
 
     def from_reps() -> None:
         book.store(["reps"])
-        book.store(["run_facts", "workout_rep_facts"], release)
+        write("run_facts", "workout_rep_facts")
 
     def from_days() -> None:
-        book.store(["athlete_calendar", "daily_nutrition_facts", "training_load_daily"], release)
-        book.store(["weekly_summary"], release)
+        write("athlete_calendar", "daily_nutrition_facts", "training_load_daily")
+        write("weekly_summary")
 
-    side_by_side(book.spark, from_reps, from_days, lambda: book.store(["route_profile", "run_split_facts"], release))
+    side_by_side(book.spark, from_reps, from_days, lambda: write("route_profile", "run_split_facts"))
 
 
 def build_marts(book: Logbook, warehouse: Warehouse) -> SuiteReport:
-    """The full build: quarantine, the eight marts and the check results, published as one release.
+    """The full build: quarantine, the eight marts, the check results and each athlete's health, as one release.
 
     Failed checks are recorded and returned but withhold nothing. Afterwards `book` reads the stored marts.
     """
     with warehouse.release() as release, shared_work(book, quarantine_to=release):
         write_marts(book, release)
         report = run_checks(book)
-        report.write(book.spark, release)
+        side_by_side(
+            book.spark,
+            lambda: report.write(book.spark, release),
+            lambda: release.write(ATHLETE_HEALTH, athlete_health(book, report)),
+        )
     return report
 
 
@@ -106,6 +113,7 @@ def stage_tables(book: Logbook, tables: list[str], warehouse: Warehouse) -> None
 
     def stage(table: str) -> None:
         name = STAGED_AS[table]
+        setattr(book, name, book.model(name).drop("least_athlete_id"))
         book.store([name], release)
         if "is_repeated" in book.model(name).columns:
             log.info("%s: %d keys came more than once", table, book.model(name).where("is_repeated").count())

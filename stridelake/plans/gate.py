@@ -33,7 +33,7 @@ MART_SOURCES = {
 def failing_sources(book: Logbook) -> DataFrame:
     """One row per athlete with any violation of a source check: the sorted names of the `failing` tables."""
     offences = stack(
-        check.find(book).select("athlete_id", *named(source=literal(check.table))) for check in SOURCE_CHECKS
+        check.offences(book).select("athlete_id", *named(source=literal(check.table))) for check in SOURCE_CHECKS
     )
     return offences.groupBy("athlete_id").agg(*named(failing="sort_array(collect_set(source))"))
 

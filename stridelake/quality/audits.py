@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 
 from stridelake.functions.cells import is_blank, is_error
 from stridelake.functions.numbers import within_share
-from stridelake.functions.sql import ROWS_SO_FAR, literal, named, over
-from stridelake.models.staging import DAILY_MEASURES, RUN_MEASURES, SAMPLE_MEASURES, SPLIT_MEASURES
+from stridelake.functions.sql import literal, named, over
+from stridelake.functions.units import METRES
+from stridelake.models.sensors import steady_track
+from stridelake.models.staging import DAILY_MEASURES, RUN_MEASURES, SAMPLE_MEASURES, SPLIT_MEASURES, latest_splits
 from stridelake.operators.frames import clean_numeric, stack
 from stridelake.operators.timeseries import asof_interpolate
 from stridelake.sources.schemas import text_columns
@@ -109,23 +111,65 @@ def reconcile_sensor_totals(activities: DataFrame, session_totals: DataFrame, to
     )
 
 
-def split_drift(km_splits: DataFrame, samples: DataFrame) -> DataFrame:
-    """Where along a recorded run its splits and its samples part ways.
+def split_drift(
+    readable_km_splits: DataFrame, activities: DataFrame, samples: DataFrame, tolerance_m: float = 100
+) -> DataFrame:
+    """One row per kilometre split and per stretch of missing ones, with its `fault` if it has any.
 
-    At the moment each split ends, the distance that the splits add up to is set against the sensor's.
-    A dropped or doubled split shows as a step in `drift_m`, a broken upload as a steady climb.
+    'missing' covers `split_number` through `last_split_number`, before a later split or within the run's reported
+    distance. 'repeated' is a split that was exported more than once. 'mismeasured' is one whose `drift_m` exceeds
+    the tolerance: its distance, less what its time gives at the sensor's speed over the same stretch. Splits are
+    placed on the track by their numbers, so one fault does not shift the splits after it.
     """
-    so_far = over(["activity_id"], ["split_number"], ROWS_SO_FAR)
-    ends = km_splits.select(
-        "activity_id",
-        "split_number",
-        *named(elapsed_s=f"sum(elapsed_time_s) {so_far}", split_distance_m=f"sum(distance_m) {so_far}"),
-    ).where("elapsed_s IS NOT NULL")
-    track = samples.where("distance_m IS NOT NULL").selectExpr(
-        "activity_id", "double(elapsed_s) AS elapsed_s", "distance_m AS sampled_distance_m"
+    km = literal(METRES["km"])
+    keys = ["activity_id", "split_number"]
+    copies = readable_km_splits.groupBy(*keys).agg(*named(copies="count(*)"))
+    splits = latest_splits(readable_km_splits).select(*keys, "distance_m", "elapsed_time_s").join(copies, keys)
+
+    ends = splits.where("distance_m > 0").select(*keys, *named(into_m="explode(array(0D, distance_m))"))
+    sensor_times = (
+        asof_interpolate(
+            ends.select(*keys, *named(track_m=f"(split_number - 1L) * {km} + into_m")),
+            _times_along_track(samples),
+            ["activity_id"],
+            "track_m",
+            "reached_s",
+        )
+        .groupBy(*keys)
+        .agg(*named(sampled_time_s="IF(count(reached_s) = 2, nanvl(max(reached_s) - min(reached_s), NULL), NULL)"))
+    )
+    fault = f"CASE WHEN copies > 1 THEN 'repeated' WHEN abs(drift_m) > {tolerance_m} THEN 'mismeasured' END"
+    present = (
+        splits.join(sensor_times, keys, "left")
+        .select(*keys, *named(last_split_number="split_number"), "copies", *splits.columns[2:4], "sampled_time_s")
+        .select("*", *named(drift_m="distance_m * (1 - try_divide(elapsed_time_s, sampled_time_s))"))
+        .select("*", *named(fault=fault))
+    )
+    return stack([present, _missing_splits(copies, activities)])
+
+
+def _times_along_track(samples: DataFrame) -> DataFrame:
+    """When each run first `reached_s` each point of its track. Past its end the time is NaN, and so unknown."""
+    points = steady_track(samples).groupBy("activity_id", "track_m").agg(*named(reached_s="double(min(elapsed_s))"))
+    is_last = f"lead(track_m) {over(['activity_id'], ['track_m'])} IS NULL"
+    here, beyond = "struct(track_m, reached_s)", "struct(track_m + 1 AS track_m, double('NaN') AS reached_s)"
+    just_after = "struct(track_m + 0.5 AS track_m, reached_s)"
+    return points.select("*", *named(is_last=is_last)).selectExpr(
+        "activity_id", f"inline(IF(is_last, array({here}, {just_after}, {beyond}), array({here})))"
+    )
+
+
+def _missing_splits(splits: DataFrame, activities: DataFrame) -> DataFrame:
+    """The gaps in the numbers of runs that have any split. Each whole kilometre of the run should have one."""
+    expected = f"try_cast(distance_m / {literal(METRES['km'])} AS INT) + 1L"
+    past_the_end = (
+        activities.join(splits.groupBy("activity_id").agg(*named(highest="max(split_number)")), "activity_id")
+        .select("activity_id", *named(number=f"greatest({expected}, highest)"))
     )
+    numbers = stack([splits.select("activity_id", *named(number="bigint(split_number)")), past_the_end])
     return (
-        asof_interpolate(ends, track, ["activity_id"], "elapsed_s", "sampled_distance_m")
-        .where("sampled_distance_m IS NOT NULL")
-        .select("*", *named(drift_m="split_distance_m - sampled_distance_m"))
+        numbers.select("*", *named(before=f"greatest(lag(number) {over(['activity_id'], ['number'])}, 0)"))
+        .where("number > before + 1")
+        .select("activity_id", *named(split_number="int(before + 1)", last_split_number="int(number - 1)"))
+        .select("*", *named(copies="0L", fault="'missing'"))
     )

@@ -10,7 +10,7 @@ from stridelake.functions.sql import literal, named
 from stridelake.functions.units import METRES
 from stridelake.models.goals import GOAL_KEYS
 from stridelake.models.staging import has_flooded_run
-from stridelake.operators.checks import check_accepted_values, check_grain, check_relationships
+from stridelake.operators.checks import check_accepted_values, check_grain, check_relationships, check_value_in_range
 from stridelake.operators.dedupe import repeated_steps
 from stridelake.operators.frames import stack
 from stridelake.operators.history import overlapping_windows
@@ -24,13 +24,25 @@ _RUN_DETAIL_MARTS = ("run_split_facts", "route_profile", "workout_rep_facts")
 
 @dataclass(frozen=True)
 class Check:
-    """One rule applied to one subject. `table` is the raw table or model that a failure counts against."""
+    """One rule applied to one subject. `table` is the raw table or model that a failure counts against.
+
+    `find` lists the violations. Where that is costly or names nobody, `blame` gives one row for each of them
+    with just its `athlete_id` or `activity_id`.
+    """
 
     name: str
     subject: str
     table: str
     find: Callable[[Logbook], DataFrame]
     severity: str = ERROR
+    blame: Callable[[Logbook], DataFrame] | None = None
+
+    def offences(self, book: Logbook) -> DataFrame:
+        """One row per violation, with the `athlete_id` that it names or else with its run's `activity_id`."""
+        rows = (self.blame or self.find)(book)
+        if "athlete_id" in rows.columns:
+            return rows.select("athlete_id", *named(activity_id="bigint(NULL)"))
+        return rows.select(*named(athlete_id="bigint(NULL)"), "activity_id")
 
 
 def _readable(table: str) -> Check:
@@ -47,7 +59,13 @@ def _exported_once(table: str) -> Check:
             rows = repeated_steps(rows, ["activity_id"], "elapsed_s")
         return violations.repeated_keys(rows, keys)
 
-    return Check("check_repeated_keys", table, table, find)
+    def blame(book: Logbook) -> DataFrame:
+        # Staging has seen the repeats already, which spares a build a second shuffle of its largest table.
+        if table == "sensor_samples" and "least_athlete_id" in book.samples.columns:
+            return book.samples.where("is_repeated").select(*named(athlete_id="least_athlete_id"))
+        return find(book)
+
+    return Check("check_repeated_keys", table, table, find, blame=blame)
 
 
 def _required(table: str, column: str, row_key: str, accepted: tuple[str, ...] = ()) -> Check:
@@ -77,7 +95,10 @@ def _plausible_result(model: str, column: str, low: int, high: int, known_as: st
     def find(book: Logbook) -> DataFrame:
         return violations.model_range(book.model(model), MODEL_KEYS[model], column, low, high)
 
-    return Check("check_mart_ranges", f"{known_as or model}.{column}", model, find)
+    def blame(book: Logbook) -> DataFrame:
+        return check_value_in_range(book.model(model), column, low, high).select(*MODEL_KEYS[model])
+
+    return Check("check_mart_ranges", f"{known_as or model}.{column}", model, find, blame=blame)
 
 
 def _grain(name: str, model: str) -> Check:

@@ -48,15 +48,11 @@ def check_health(logs: DataFrame) -> DataFrame:
         result -> struct(
             get(split(result.unique_id, r'\.'), 2) AS test,
             coalesce(try_cast(result.failures AS BIGINT), 0) AS failures))"""
-    cases = " ".join(
-        f"WHEN contains(warning.test, {literal(word)}) THEN {literal(message)}"
-        for word, message in WARNING_MESSAGES.items()
-    )
 
     def count(condition: str) -> str:
         return f"bigint(size(filter(checks, result -> {condition})))"
 
-    return (
+    return explain_warnings(
         logs.where("results IS NOT NULL")
         .select("athlete_id", "build_id", *named(checks=checks))
         .select(
@@ -70,5 +66,14 @@ def check_health(logs: DataFrame) -> DataFrame:
                 warnings=warnings,
             ),
         )
-        .select("*", *named(messages=f"transform(warnings, warning -> CASE {cases} ELSE {literal(OTHER_WARNING)} END)"))
     )
+
+
+def explain_warnings(health: DataFrame) -> DataFrame:
+    """Add `messages`, a plain sentence for each of the `warnings`."""
+    cases = " ".join(
+        f"WHEN contains(warning.test, {literal(word)}) THEN {literal(message)}"
+        for word, message in WARNING_MESSAGES.items()
+    )
+    messages = f"transform(warnings, warning -> CASE {cases} ELSE {literal(OTHER_WARNING)} END)"
+    return health.select("*", *named(messages=messages))

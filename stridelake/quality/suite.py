@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass
 
 import pyarrow as pa
@@ -10,15 +10,18 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from stridelake.functions.sql import named
+from stridelake.functions.sql import literal, named
+from stridelake.operators.frames import stack
 from stridelake.plans.logbook import Logbook
 from stridelake.quality.catalog import ERROR, SUITE, Check
+from stridelake.quality.health import explain_warnings
 from stridelake.session import concurrently
 from stridelake.sources.warehouse import Release
 
 log = logging.getLogger(__name__)
 
 BUILD_LOG = "build_log"
+ATHLETE_HEALTH = "athlete_health"
 
 _RESULT_SCHEMA = pa.schema(
     {
@@ -70,6 +73,13 @@ class SuiteReport:
         document.write.json(release.path(BUILD_LOG), ignoreNullFields=False)
 
 
+ReportListener = Callable[[SuiteReport], None]
+
+
+def ignore_report(report: SuiteReport) -> None:
+    """The listener of a caller for whom the log is enough."""
+
+
 def run_checks(book: Logbook, checks: Iterable[Check] = SUITE) -> SuiteReport:
     """Count each check's violations. Every check is its own job, so one that breaks stops no other."""
     report = SuiteReport(tuple(concurrently(book.spark, lambda check: _run(book, check), checks)))
@@ -81,10 +91,52 @@ def run_checks(book: Logbook, checks: Iterable[Check] = SUITE) -> SuiteReport:
     return report
 
 
+def athlete_health(book: Logbook, report: SuiteReport, checks: Iterable[Check] = SUITE) -> DataFrame:
+    """The outcome of a report's `checks` for each athlete of the calendar, as the dashboard's health strip.
+
+    A check counts against an athlete if one of its violations names them or their run, and one that could not
+    run counts as failed for everyone. Only the checks that found something are looked at again.
+    """
+    # Every athlete has a row without a check, so that the healthy ones appear too.
+    athletes = book.athlete_calendar.select("athlete_id").distinct()
+    blank = named(check_name="string(NULL)", subject="string(NULL)", status="string(NULL)", count="0L")
+    offences = [
+        check.offences(book).select(
+            "*", *named(check_name=literal(check.name), subject=literal(check.subject), status=literal(result.status))
+        )
+        for check, result in zip(checks, report.results)
+        if result.failures
+    ]
+    rows = [athletes.select("*", *blank)]
+    if offences:
+        owners = book.activities.select("activity_id", *named(owner="athlete_id"))
+        counted = stack(offences).groupBy(*offences[0].columns).count().join(owners, "activity_id", "left")
+        rows.append(counted.select(*named(athlete_id="coalesce(athlete_id, owner)"), *rows[0].columns[1:]))
+
+    n_checks, n_broken = len(report.results), sum(result.status == "error" for result in report.results)
+    return explain_warnings(
+        stack(rows)
+        .groupBy("athlete_id", "check_name", "subject", "status")
+        .agg(*named(failures="sum(count)"))
+        .groupBy("athlete_id")
+        .agg(
+            *named(
+                is_known="count_if(check_name IS NULL) > 0",
+                warned="count_if(status = 'warn')",
+                failed=f"count_if(status = 'fail') + {n_broken}",
+                warnings="sort_array(collect_list(IF(status = 'warn', struct(check_name AS test, failures), NULL)))",
+            )
+        )
+        .where("is_known")
+        .select("*", *named(passed=f"{n_checks} - warned - failed", total=f"{n_checks}L"))
+        .select("athlete_id", "passed", "warned", "failed", "total", "warnings")
+    )
+
+
 def _run(book: Logbook, check: Check) -> CheckResult:
     started = time.monotonic()
     try:
-        failures = check.find(book).count()
+        failures = check.offences(book).count()
         status = "pass" if not failures else "fail" if check.severity == ERROR else "warn"
     except (PySparkException, Py4JJavaError):
         log.exception("%s on %s could not run", check.name, check.subject)

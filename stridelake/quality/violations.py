@@ -18,7 +18,8 @@ from stridelake.operators.checks import (
 )
 
 
-def _row_key(keys: Sequence[str]) -> str:
+def key_text(keys: Sequence[str]) -> str:
+    """SQL for a row's key as one text, such as '7|2026-03-09'."""
     return f"concat_ws('|', {', '.join(f'string({key})' for key in keys)})"
 
 
@@ -31,7 +32,7 @@ def rejections(unreadable: DataFrame, table: str) -> DataFrame:
 def repeated_keys(readable: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys that the export holds `n` > 1 times, and in how many `syncs` they came."""
     repeats = check_unique_combination(readable, keys, owner="min(athlete_id)", syncs="count(DISTINCT synced_at)")
-    return repeats.select(*named(row_key=_row_key(keys), athlete_id="owner"), "n", "syncs")
+    return repeats.select(*named(row_key=key_text(keys), athlete_id="owner"), "n", "syncs")
 
 
 def required_values(staged: DataFrame, row_key: str, column: str, accepted: Sequence[str] = ()) -> DataFrame:
@@ -42,7 +43,7 @@ def required_values(staged: DataFrame, row_key: str, column: str, accepted: Sequ
     return offenders.select(
         "athlete_id",
         *named(
-            row_key=_row_key([row_key]),
+            row_key=key_text([row_key]),
             problem=f"IF({column} IS NULL, 'missing', 'not_accepted')",
             found_value=f"string({column})",
         ),
@@ -64,7 +65,7 @@ def source_range(staged: DataFrame, item_number: str, column: str, low: float, h
 
 def model_range(model: DataFrame, keys: Sequence[str], column: str, low: float, high: float) -> DataFrame:
     """Implausible derived values, each with the key of its row."""
-    return check_value_in_range(model, column, low, high).select(*named(row_key=_row_key(keys), found_value=column))
+    return check_value_in_range(model, column, low, high).select(*named(row_key=key_text(keys), found_value=column))
 
 
 def check_split_totals(activities: DataFrame, readable_km_splits: DataFrame, tolerance: float = 0.02) -> DataFrame:

@@ -1,57 +1,81 @@
-"""One mart at a time. Each job writes its mart in place of the earlier one, checks it and returns it."""
+"""One mart at a time. Each job writes its mart in place of the earlier one, checks it and returns it.
+
+A failed check withholds nothing. It is logged, and `on_report` is told of it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.config import Settings
 from stridelake.plans.build import rebuild_mart
 from stridelake.plans.logbook import Logbook
+from stridelake.quality.suite import ReportListener, ignore_report
 from stridelake.sources.warehouse import Warehouse
 
 
-def _rebuilt(book: Logbook, mart: str, out_dir: str | None) -> DataFrame:
-    rebuild_mart(book, mart, Warehouse(book.spark, out_dir))
+def _rebuilt(book: Logbook, mart: str, out_dir: str | None, on_report: ReportListener) -> DataFrame:
+    on_report(rebuild_mart(book, mart, Warehouse(book.spark, out_dir)))
     return book.model(mart)
 
 
 def run_facts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = Settings()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = Settings(),
+    on_report: ReportListener = ignore_report,
 ) -> DataFrame:
     """Totals, pace, heart-rate zones, pacing and workout label for every run."""
-    return _rebuilt(Logbook.open(spark, data_dir, settings), "run_facts", out_dir)
+    return _rebuilt(Logbook.open(spark, data_dir, settings), "run_facts", out_dir, on_report)
 
 
-def run_split_facts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def run_split_facts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, on_report: ReportListener = ignore_report
+) -> DataFrame:
     """Kilometre and mile splits of valid runs, with partial last splits flagged."""
-    return _rebuilt(Logbook.open(spark, data_dir), "run_split_facts", out_dir)
+    return _rebuilt(Logbook.open(spark, data_dir), "run_split_facts", out_dir, on_report)
 
 
-def route_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def route_profile(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, on_report: ReportListener = ignore_report
+) -> DataFrame:
     """Pace, altitude and heart rate for every 100 m of each valid recorded run."""
-    return _rebuilt(Logbook.open(spark, data_dir), "route_profile", out_dir)
+    return _rebuilt(Logbook.open(spark, data_dir), "route_profile", out_dir, on_report)
 
 
 def workout_rep_facts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = Settings()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = Settings(),
+    on_report: ReportListener = ignore_report,
 ) -> DataFrame:
     """Every detected rep, set against the session's other reps of that distance."""
-    return _rebuilt(Logbook.open(spark, data_dir, settings), "workout_rep_facts", out_dir)
+    return _rebuilt(Logbook.open(spark, data_dir, settings), "workout_rep_facts", out_dir, on_report)
 
 
-def daily_nutrition_facts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def daily_nutrition_facts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, on_report: ReportListener = ignore_report
+) -> DataFrame:
     """Each day's intake against its targets, with rolling means and that day's running."""
-    return _rebuilt(Logbook.open(spark, data_dir), "daily_nutrition_facts", out_dir)
+    return _rebuilt(Logbook.open(spark, data_dir), "daily_nutrition_facts", out_dir, on_report)
 
 
-def training_load_daily(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def training_load_daily(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, on_report: ReportListener = ignore_report
+) -> DataFrame:
     """Daily distance with its 7-day and 28-day load and their ratio, which shows mileage rising too fast."""
-    return _rebuilt(Logbook.open(spark, data_dir), "training_load_daily", out_dir)
+    return _rebuilt(Logbook.open(spark, data_dir), "training_load_daily", out_dir, on_report)
 
 
-def weekly_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def weekly_summary(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, on_report: ReportListener = ignore_report
+) -> DataFrame:
     """Running volume beside nutrition adherence for every athlete and week."""
-    return _rebuilt(Logbook.open(spark, data_dir), "weekly_summary", out_dir)
+    return _rebuilt(Logbook.open(spark, data_dir), "weekly_summary", out_dir, on_report)
 
 
-def athlete_calendar(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def athlete_calendar(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, on_report: ReportListener = ignore_report
+) -> DataFrame:
     """A gapless run of days per athlete that tells missing run data from rest."""
-    return _rebuilt(Logbook.open(spark, data_dir), "athlete_calendar", out_dir)
+    return _rebuilt(Logbook.open(spark, data_dir), "athlete_calendar", out_dir, on_report)

@@ -12,6 +12,7 @@ from stridelake.plans.logbook import Logbook
 from stridelake.quality import audits
 from stridelake.quality.catalog import INVARIANTS, find_violations
 from stridelake.quality.health import check_health, latest_usable_logs
+from stridelake.quality.suite import ReportListener, ignore_report
 from stridelake.sources.parquet import ParquetTables
 from stridelake.sources.scratch import materialize
 from stridelake.sources.warehouse import Warehouse
@@ -65,16 +66,24 @@ def check_sync_freshness(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def run_check_suite(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = Settings()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = Settings(),
+    on_report: ReportListener = ignore_report,
 ) -> DataFrame:
     """Run every check over the sources and over marts built in scratch, and publish only the build log."""
     report = trial_build(Logbook.open(spark, data_dir, settings), Warehouse(spark, out_dir))
+    on_report(report)
     return report.to_frame(spark).drop("execution_time")
 
 
-def run_invariant_checks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def run_invariant_checks(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, on_report: ReportListener = ignore_report
+) -> DataFrame:
     """Confirm the keys of the staged and intermediate models and the links between the marts."""
     report = trial_build(Logbook.open(spark, data_dir), Warehouse(spark, out_dir), INVARIANTS)
+    on_report(report)
     return report.to_frame(spark).drop("execution_time")
 
 
@@ -104,6 +113,6 @@ def reconcile_sensor_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gap between summed splits and sensor distance at each split's end, to locate a faulty split."""
+    """Each kilometre split against its neighbours and the sensor, to locate missing, repeated and mis-measured ones."""
     book = Logbook.open(spark, data_dir)
-    return audits.split_drift(book.km_splits, book.samples)
+    return audits.split_drift(book.readable("km_splits"), book.activities, book.samples)
