@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.config import DEFAULT_FRESHNESS_DAYS, DEFAULT_HR_MAX, Settings
 from stridelake.plans.build import build_marts, trial_build
-from stridelake.plans.export import export_dashboard
+from stridelake.plans.diff import diff_builds
+from stridelake.plans.export import EXPORTED_MARTS, export_dashboard
 from stridelake.plans.gate import publish_gated
 from stridelake.plans.logbook import Logbook
+from stridelake.quality.suite import ATHLETE_HEALTH, SuiteReport
 from stridelake.session import start_session
 from stridelake.sources.csv import land_raw, read_raw_folders
 from stridelake.sources.json import export_json
@@ -79,26 +81,40 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> int:
-    book = _open_logbook(spark, args)
-    book.use_published(Warehouse(spark, args.warehouse))
-    print(export_dashboard(book, Warehouse(spark, args.out), args.label))
+    book, marts = _open_logbook(spark, args), Warehouse(spark, args.warehouse)
+    book.use_published(marts, EXPORTED_MARTS)
+    health = marts.table(ATHLETE_HEALTH) if marts.find(ATHLETE_HEALTH) else None
+    overrides = ParquetTables(spark, args.raw)["run_overrides"] if args.apply_overrides else None
+    print(export_dashboard(book, Warehouse(spark, args.out), args.label, health, overrides))
+    return 0
+
+
+def _diff(spark: SparkSession, args: argparse.Namespace) -> int:
+    _deliver(diff_builds(Warehouse(spark, args.earlier), Warehouse(spark, args.later)), args)
     return 0
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> int:
     job = available_jobs()[args.job]
     accepted = inspect.signature(job).parameters
-    options = {name: value for name, value in (("out_dir", args.out), ("interval", args.interval)) if value}
+    given = {"out_dir": args.out, "interval": args.interval, "batch_bytes": args.batch_bytes, "label": args.label}
+    options = {name: value for name, value in given.items() if value}
     if _settings(args) != Settings():
         options["settings"] = _settings(args)
     if unused := options.keys() - accepted.keys():
         raise SystemExit(f"{args.job} takes no {' or '.join(sorted(unused))}")
-    result = job(spark, args.raw, **options)
+    reports: list[SuiteReport] = []
+    if "on_report" in accepted:
+        options["on_report"] = reports.append
+    _deliver(job(spark, args.raw, **options), args)
+    return int(any(report.failed for report in reports))
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.save:
         WRITERS[args.save_format](result, args.save)
     else:
         result.show()
-    return 0
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -114,6 +130,10 @@ def _parser() -> argparse.ArgumentParser:
     marts.add_argument("--raw-format", choices=["parquet", "csv", "sheet"], default="parquet")
     marts.add_argument("--athlete-id", type=int, default=1, help="owner of a 'sheet' export")
 
+    result = argparse.ArgumentParser(add_help=False)
+    result.add_argument("--save", help="new folder for the result; otherwise its first rows are shown")
+    result.add_argument("--save-format", choices=list(WRITERS), default="parquet")
+
     parser = argparse.ArgumentParser("stridelake", description="Running and nutrition analytics on Spark.")
     commands = parser.add_subparsers(required=True)
 
@@ -130,13 +150,18 @@ def _parser() -> argparse.ArgumentParser:
     export = command("export", _export, "Export the dashboard's JSON from published marts.", marts)
     export.add_argument("--out", required=True, help="folder for the export")
     export.add_argument("--label", default="personal", help="dataset name shown on the page")
+    export.add_argument("--apply-overrides", action="store_true", help="show reps as the athletes have chosen")
+
+    diff = command("diff", _diff, "List the mart rows that differ between two builds.", result)
+    diff.add_argument("--earlier", required=True, help="folder that holds the earlier marts")
+    diff.add_argument("--later", required=True, help="folder that holds the later marts")
 
-    run = command("run", _run, "Run one job over raw Parquet tables.", common)
+    run = command("run", _run, "Run one job on raw Parquet. Exits 1 if an error-level check fails.", common, result)
     run.add_argument("job", choices=list(available_jobs()), metavar="JOB")
     run.add_argument("--out", help="folder for what the job stores; a new scratch folder by default")
+    run.add_argument("--label", help="dataset name shown on the page, for a job that exports")
     run.add_argument("--interval", help="keep a streaming job running, for example '1 minute'")
-    run.add_argument("--save", help="new folder for the job's result; otherwise its first rows are shown")
-    run.add_argument("--save-format", choices=list(WRITERS), default="parquet")
+    run.add_argument("--batch-bytes", type=int, help="most bytes of raw files in a streaming job's micro-batch")
     return parser
 
 

@@ -1,8 +1,12 @@
 """Exporting everything that the dashboard shows as JSON, in a folder per athlete.
 
-A folder holds JSON lines of the form `{"section": ..., "entry": {...}}`, one per day or run, so no line
+A page starts from `dashboard.json` in the output folder, whose `folder` names the current export. In that, an
+athlete's files are `athlete_id=N/part-0.json` and so on; the first line is the meta section and tells how many
+`parts` there are. Only a very large account has more than one.
+
+A file holds JSON lines of the form `{"section": ..., "entry": {...}}`, one per day or run, so no line
 grows with the athlete's history. Lists inside a run are laid out as one array per field, which spares
-repeating the field names. A very large account's lines are spread over several files.
+repeating the field names.
 """
 
 from datetime import UTC, datetime
@@ -11,18 +15,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.functions.sql import literal, named
 from stridelake.models.calendar import dataset_bounds
+from stridelake.models.runs import RUN_ORDER
 from stridelake.operators.frames import stack
-from stridelake.operators.skew import broadcast_if_small, join_summary
-from stridelake.plans.logbook import Logbook
+from stridelake.operators.ordered import number_rows
+from stridelake.operators.skew import broadcast_if_small
+from stridelake.plans.logbook import MARTS, Logbook
 from stridelake.quality.health import check_health, latest_usable_logs
 from stridelake.serving import feeds
+from stridelake.serving.overrides import relabel_runs, shown_rep_facts
 from stridelake.sources.json import page_json
+from stridelake.sources.named_files import read_named_files, write_named_files
 from stridelake.sources.scratch import materialize
 from stridelake.sources.warehouse import Warehouse
 
 DASHBOARD_FILES = "dashboard"
 
-# An athlete's lines are written by one task for every this many runs.
+EXPORTED_MARTS = tuple(mart for mart in MARTS if mart not in ("weekly_summary", "athlete_calendar"))
+
+# An athlete gets a file for every this many runs.
 RUNS_PER_FILE = 500
 
 # For each section, the number or list of numbers that is summed to check an export.
@@ -39,8 +49,8 @@ CONTROL_FIELDS = {
 }
 
 
-def dashboard_sections(book: Logbook, label: str, built_at: datetime) -> dict[str, DataFrame]:
-    """The entries of each section. All come from the marts, but for the build log and the recent samples."""
+def dashboard_sections(book: Logbook, health: DataFrame, overrides: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The entries of each section, from the marts and the recent samples. `overrides` decide which reps show."""
     text_id = "string(activity_id) AS activity_id"
 
     def by_field(name: str, nested: DataFrame) -> DataFrame:
@@ -48,15 +58,19 @@ def dashboard_sections(book: Logbook, label: str, built_at: datetime) -> dict[st
         return nested.selectExpr("athlete_id", text_id, *(f"{name}.{field}" for field in fields))
 
     bounds = dataset_bounds(book.run_facts, book.daily_nutrition_facts).drop("first_run")
-    details = feeds.run_details(book.run_split_facts, book.workout_rep_facts, book.route_profile)
+    runs, reps = book.run_facts, book.workout_rep_facts
+    if overrides is not None:
+        reps = materialize(shown_rep_facts(reps, runs, overrides, book.samples_of, book.settings.reps))
+        runs = relabel_runs(runs, reps)
+    details = feeds.run_details(book.run_split_facts, reps, book.route_profile)
     recent = materialize(feeds.recent_runs(book.run_facts))
     streams = feeds.delta_encode_streams(book.samples_of(recent), recent)
     return {
-        "meta": bounds.select("*", *named(dataset=literal(label), built_at=literal(f"{built_at:%Y-%m-%d %H:%M}"))),
-        "health": check_health(latest_usable_logs(book.raw["build_logs"])).join(bounds, "athlete_id", "left_semi"),
+        "meta": bounds,
+        "health": health.join(bounds, "athlete_id", "left_semi"),
         "load": feeds.load_feed(book.training_load_daily),
         "nutrition": feeds.nutrition_feed(book.daily_nutrition_facts),
-        "runs": feeds.run_feed(book.run_facts),
+        "runs": feeds.run_feed(runs, book.run_facts),
         **{name: by_field(name, nested) for name, nested in details.items()},
         "streams": streams.selectExpr("athlete_id", text_id, "delta_s", "delta_dm", "speed_cm_s"),
     }
@@ -64,36 +78,87 @@ def dashboard_sections(book: Logbook, label: str, built_at: datetime) -> dict[st
 
 def _json_lines(section: str, entries: DataFrame) -> DataFrame:
     fields = [column for column in entries.columns if column != "athlete_id"]
-    place = next((f"bigint({column})" for column in ("seq", "activity_id") if column in fields), "0L")
+    run, seq = (f"bigint({column if column in fields else 'NULL'})" for column in ("activity_id", "seq"))
     line = f"struct({literal(section)} AS section, struct({', '.join(fields)}) AS entry)"
-    lines = entries.select("athlete_id", *named(section=literal(section), place=place, line=line))
-    text = page_json("line", lines.schema["line"].dataType)
-    return lines.select("athlete_id", "section", "place", *named(value=text))
+    place = named(section_no=str(list(CONTROL_FIELDS).index(section)), seq=seq, activity_id=run)
+    lines = entries.select("athlete_id", *place, *named(line=line))
+    return lines.select(*lines.columns[:-1], *named(line=page_json("line", lines.schema["line"].dataType)))
 
 
 def export_dashboard(
     book: Logbook,
     warehouse: Warehouse,
     label: str,
-    built_at: datetime | None = None,
+    health: DataFrame | None = None,
+    overrides: DataFrame | None = None,
     runs_per_file: int = RUNS_PER_FILE,
 ) -> str:
-    """Publish the export in place of the last one, and return the folder that holds the `athlete_id=...` folders."""
-    sections = dashboard_sections(book, label, built_at or datetime.now(UTC))
-    parts = book.run_facts.groupBy("athlete_id").agg(*named(parts=f"ceil(count(*) / {runs_per_file})"))
-    large_accounts = broadcast_if_small(parts.where("parts > 1"), max_rows=1_000_000)
-    unsorted = stack(_json_lines(section, entries) for section, entries in sections.items())
-    lines = (
-        join_summary(unsorted, large_accounts, ["athlete_id"], "left")
-        .select("*", *named(part="pmod(xxhash64(place), coalesce(parts, 1))"))
-        .repartition("athlete_id", "part")
-        .sortWithinPartitions("athlete_id", "section", "place")
+    """Publish the export in place of the last one, and return the folder that holds the `athlete_id=...` folders.
+
+    `health` is that of the build behind the marts. Without it, each athlete's latest raw build log is shown.
+    """
+    if health is None:
+        health = check_health(latest_usable_logs(book.raw["build_logs"]))
+    sections = dashboard_sections(book, health, overrides)
+
+    numbered = number_rows(book.run_facts.select(*feeds.RUN_KEYS, "run_date"), ["athlete_id"], RUN_ORDER, "n", start=0)
+    later = materialize(numbered.select(*feeds.RUN_KEYS, *named(part=f"n DIV {runs_per_file}")).where("part > 0"))
+    about = named(dataset=literal(label), built_at=literal(f"{datetime.now(UTC):%Y-%m-%d %H:%M}"))
+    parts = later.groupBy("athlete_id").agg(*named(parts="max(part) + 1"))
+    sections["meta"] = sections["meta"].select("*", *about).join(parts, "athlete_id", "left").fillna({"parts": 1})
+
+    unplaced = [(_json_lines(name, entries), "activity_id" in entries.columns) for name, entries in sections.items()]
+    of_runs = stack(lines for lines, is_of_run in unplaced if is_of_run).join(
+        broadcast_if_small(later.drop("athlete_id"), max_rows=1_000_000), "activity_id", "left"
     )
+    file = "format_string('athlete_id=%d/part-%d.json', athlete_id, coalesce(part, 0L))"
+    lines = stack([of_runs, *(lines for lines, is_of_run in unplaced if not is_of_run)]).select("*", *named(file=file))
     with warehouse.release() as release:
-        lines.select("athlete_id", "value").write.partitionBy("athlete_id").text(release.path(DASHBOARD_FILES))
+        write_named_files(lines, release.path(DASHBOARD_FILES), ["section_no", "seq", "activity_id"])
+    warehouse.point_to(DASHBOARD_FILES)
     return release.path(DASHBOARD_FILES)
 
 
+def read_export(spark: SparkSession, folder: str, entry_fields: str) -> DataFrame:
+    """An export's lines as `athlete_id`, `section` and an `entry` with the declared fields."""
+    return (
+        read_named_files(spark, folder)
+        .select(
+            *named(
+                athlete_id="bigint(regexp_extract(file, 'athlete_id=([^/]+)'))",
+                line=f"from_json(line, 'section string, entry struct<{entry_fields}>')",
+            )
+        )
+        .select("athlete_id", "line.*")
+    )
+
+
+def summarise_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Read an export back: each athlete's health, number of runs and workouts as the page will show them."""
+    fields = (
+        "passed: bigint, warned: bigint, failed: bigint, warnings: array<struct<test: string, failures: bigint>>, "
+        "activity_id: string, seq: int, workout_label: string, rep_time_s: array<double>"
+    )
+    kept = ("passed", "warned", "failed", "warnings", "seq", "workout_label", "rep_time_s")
+    workout = "struct(seq, struct(activity_id, workout_label, bigint(size(rep_time_s)) AS reps) AS workout)"
+    return (
+        read_export(spark, folder, fields)
+        .where("section IN ('health', 'runs', 'reps')")
+        .groupBy("athlete_id", "entry.activity_id")
+        .agg(*named(**{field: f"max(entry.{field})" for field in kept}))
+        .groupBy("athlete_id")
+        .agg(
+            *named(
+                **{count: f"max({count})" for count in ("passed", "warned", "failed")},
+                warnings="CAST(max(warnings) AS array<struct<check_name: string, failures: bigint>>)",
+                runs="count(activity_id)",
+                workouts=f"sort_array(collect_list(IF(rep_time_s IS NULL, NULL, {workout}))).workout",
+                rep_time_s="coalesce(round(sum(aggregate(rep_time_s, 0D, (a, b) -> a + b)), 1), 0)",
+            )
+        )
+    )
+
+
 def audit_export(spark: SparkSession, folder: str) -> DataFrame:
     """Read an export back: the entries and control total of each athlete's sections, empty ones included."""
     fields = {literal(section): field for section, field in CONTROL_FIELDS.items() if field}
@@ -109,8 +174,7 @@ def audit_export(spark: SparkSession, folder: str) -> DataFrame:
         for section in map(literal, CONTROL_FIELDS)
     )
     return (
-        spark.read.schema(f"section string, entry struct<{entry}>, athlete_id bigint")
-        .json(folder)
+        read_export(spark, folder, entry)
         .select("athlete_id", "section", *named(control=control))
         .select("*", *named(amounts=amounts))
         .selectExpr("*", "size(amounts) AS entries", "aggregate(array_compact(amounts), 0D, (a, b) -> a + b) AS amount")

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from stridelake.config import Settings
 from stridelake.functions.sql import named
 from stridelake.plans.build import shared_work, write_marts
-from stridelake.plans.logbook import Logbook
-from stridelake.session import side_by_side
+from stridelake.plans.logbook import MARTS, Logbook
+from stridelake.session import concurrently, side_by_side
 from stridelake.sources.scratch import materialize
 from stridelake.sources.warehouse import Release, Warehouse
 from stridelake.sources.workbooks import landed_lines, read_tab_files, write_tab_files
@@ -39,17 +39,32 @@ def _land(workbook_rows: DataFrame, release: Release) -> Landing:
 
 
 def land_workbooks(workbook_rows: DataFrame, warehouse: Warehouse) -> Landing:
-    """Publish the workbooks as CSV files, which `warehouse.path(LANDED_FILES)` then leads to."""
+    """Publish the workbooks as CSV files in place of the earlier ones. `landed.json` in the root leads to them."""
     with warehouse.release() as release:
-        return _land(workbook_rows, release)
+        landing = _land(workbook_rows, release)
+    warehouse.point_to(LANDED_FILES)
+    return landing
 
 
 def onboard_workbooks(workbook_rows: DataFrame, warehouse: Warehouse, settings: Settings = Settings()) -> Logbook:
-    """Land the workbooks and build the marts from those files alone. Both appear in one release."""
+    """Land the workbooks and build the newcomers' marts from those files alone. Both appear in one release.
+
+    Athletes whom the warehouse already holds keep their rows, unless they are among the newcomers. The returned
+    models are those of the newcomers only.
+    """
     spark = workbook_rows.sparkSession
+    published = [mart for mart in MARTS if warehouse.find(mart)]
+
+    def add_to_published(mart: str) -> None:
+        others = warehouse.table(mart).join(landing.lines.where("line_no = 0"), "athlete_id", "left_anti")
+        release.write(mart, book.model(mart).unionByName(others))
+
     with warehouse.release() as release:
         landing = _land(workbook_rows, release)
         book = Logbook(spark, read_tab_files(spark, release.path(LANDED_FILES), landing.widths), settings)
         with shared_work(book):
-            write_marts(book, release)
+            write_marts(book, release, set(MARTS) - set(published))
+            book.store(published)
+        concurrently(spark, add_to_published, published)
+    warehouse.point_to(LANDED_FILES)
     return book

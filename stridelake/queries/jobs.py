@@ -1,18 +1,24 @@
 """The jobs with several steps: landing, loading, building, publishing and exporting."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.config import Settings
 from stridelake.models.staging import POSITIONS
 from stridelake.plans import onboarding
 from stridelake.plans.build import build_marts, control_totals, shared_work, write_marts
-from stridelake.plans.export import audit_export, export_dashboard
+from stridelake.plans.diff import diff_builds
+from stridelake.plans.export import EXPORTED_MARTS, audit_export, export_dashboard, summarise_export
 from stridelake.plans.gate import publish_gated
 from stridelake.plans.logbook import Logbook
 from stridelake.quality.audits import text_cell_profile
+from stridelake.quality.suite import ATHLETE_HEALTH, ReportListener, ignore_report
 from stridelake.session import concurrently
 from stridelake.sources.csv import read_raw_folders, write_csv
 from stridelake.sources.parquet import ParquetTables
+from stridelake.sources.schemas import SHEET_TABLES
+from stridelake.sources.scratch import scratch_folder
 from stridelake.sources.warehouse import Warehouse
 
 
@@ -31,11 +37,15 @@ def read_raw_csv_folders(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def build_all_marts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = Settings()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = Settings(),
+    on_report: ReportListener = ignore_report,
 ) -> DataFrame:
     """Build, check and publish the eight marts, and return each athlete's control totals from them."""
     book = Logbook.open(spark, data_dir, settings)
-    build_marts(book, Warehouse(spark, out_dir))
+    on_report(build_marts(book, Warehouse(spark, out_dir)))
     book.create_views()
     return control_totals(book)
 
@@ -53,11 +63,43 @@ def export_dashboard_payload(
     """Build the marts, export the dashboard's JSON from them and return the control totals that read back."""
     book = Logbook.open(spark, data_dir)
     with shared_work(book):
-        write_marts(book)
+        write_marts(book, marts=EXPORTED_MARTS)
         folder = export_dashboard(book, Warehouse(spark, out_dir), label)
     return audit_export(spark, folder)
 
 
+def refresh_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    label: str = "personal",
+    settings: Settings = Settings(),
+    on_report: ReportListener = ignore_report,
+) -> DataFrame:
+    """Build and check the marts, then export the dashboard with this build's health and the athletes' choices."""
+    book, warehouse = Logbook.open(spark, data_dir, settings), Warehouse(spark, out_dir)
+    on_report(build_marts(book, warehouse))
+    folder = export_dashboard(book, warehouse, label, warehouse.table(ATHLETE_HEALTH), book.raw["run_overrides"])
+    return summarise_export(spark, folder)
+
+
+def diff_mart_builds(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, since: datetime = datetime(2026, 7, 1)
+) -> DataFrame:
+    """What the rows synced `since` a moment have added, removed or restated in the marts."""
+    raw, root = ParquetTables(spark, data_dir), out_dir or scratch_folder(spark, "builds")
+    before = {table: raw[table].where(f"synced_at < TIMESTAMP_NTZ '{since}'") for table in SHEET_TABLES}
+    books = {"earlier": Logbook(spark, before), "later": Logbook(spark, raw)}
+
+    def build(name: str) -> Warehouse:
+        warehouse = Warehouse(spark, f"{root}/{name}")
+        with warehouse.release() as release, shared_work(books[name]):
+            write_marts(books[name], release)
+        return warehouse
+
+    return diff_builds(*concurrently(spark, build, books))
+
+
 def onboard_workbooks(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:

@@ -1,13 +1,16 @@
 """Athletes overruling rep detection, run by run."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from stridelake.config import RepRules
 from stridelake.functions.sql import literals, named
-from stridelake.models.efforts import edge_crossings, effort_context, flag_fast_samples
-from stridelake.models.reps import number_reps, qualify_reps
+from stridelake.models.efforts import edge_crossings, effort_context, find_efforts, flag_fast_samples
+from stridelake.models.reps import number_reps, qualify_reps, workout_labels, workout_rep_facts
 from stridelake.models.runs import valid_runs_only
 from stridelake.operators.dedupe import first_per_group
+from stridelake.sources.scratch import materialize
 
 RUN_TYPES = ("normal", "workout")
 
@@ -55,3 +58,28 @@ def apply_run_overrides(
         "pace_s_per_km",
         "recovery_time_s",
     )
+
+
+def shown_rep_facts(
+    rep_facts: DataFrame,
+    runs: DataFrame,
+    overrides: DataFrame,
+    samples_of: Callable[[DataFrame], DataFrame],
+    rules: RepRules = RepRules(),
+) -> DataFrame:
+    """The same reps as `apply_run_overrides` shows, from a built rep mart and with all of its columns.
+
+    `samples_of` is asked only for the runs that are chosen as workouts and have no detected reps.
+    """
+    choices = run_choices(overrides)
+    undetected = materialize(choices.where("chosen_type = 'workout'").join(rep_facts, "activity_id", "left_anti"))
+    efforts = find_efforts(samples_of(undetected), rules, needs_contrast=False)
+    no_usual_speed = undetected.limit(0).select("activity_id", *named(usual_speed="0D"))
+    forced = workout_rep_facts(number_reps(qualify_reps(efforts, no_usual_speed, rules)), runs)
+    return forced.unionByName(rep_facts.join(choices.where("chosen_type = 'normal'"), "activity_id", "left_anti"))
+
+
+def relabel_runs(run_facts: DataFrame, reps: DataFrame) -> DataFrame:
+    """The run mart with each `workout_label` describing the given reps."""
+    labels = workout_labels(reps).select("activity_id", "workout_label")
+    return run_facts.drop("workout_label").join(labels, "activity_id", "left")

@@ -14,6 +14,7 @@ from stridelake.operators.ordered import BlockOrder, number_rows
 from stridelake.session import concurrently
 from stridelake.sources import files
 from stridelake.sources.csv import READ_OPTIONS, ROWS_PER_FILE, csv_line
+from stridelake.sources.named_files import write_named_files
 from stridelake.sources.parquet import empty_table
 from stridelake.sources.schemas import RAW_COLUMNS, SourceLayoutError
 from stridelake.sources.scratch import materialize
@@ -74,24 +75,15 @@ def landed_lines(workbook_rows: DataFrame) -> DataFrame:
 
 
 def write_tab_files(lines: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Write `tab=.../athlete_id=.../` folders of CSV files, each file under its sheet's own heading line.
+    """Write `tab=.../athlete_id=.../part-N.csv` files, each under its sheet's own heading line.
 
-    A long tab is cut into parts that separate tasks write. Full parts have exactly as many records as
-    a file may hold, so two parts never share a file.
+    A long tab is cut into parts, numbered from 0, that separate tasks write.
     """
-    texts = lines.select(*SHEET_KEYS, "line_no", *named(line=csv_line("cells")))
-    headings = texts.where("line_no = 0").selectExpr(*SHEET_KEYS, "line AS heading")
-    opens_later_part = f"line_no > 0 AND line_no % {rows_per_file} = 0"
-    (
-        texts.join(headings, SHEET_KEYS)
-        .select("*", *named(part=f"line_no DIV {rows_per_file}"))
-        .repartition(lines.sparkSession.sparkContext.defaultParallelism, *SHEET_KEYS, "part")
-        .sortWithinPartitions("tab", "athlete_id", "line_no")
-        .select("tab", "athlete_id", *named(value=rf"IF({opens_later_part}, heading || '\n' || line, line)"))
-        .write.option("maxRecordsPerFile", rows_per_file)
-        .partitionBy("tab", "athlete_id")
-        .text(folder)
-    )
+    texts = lines.select(*SHEET_KEYS, "line_no", *named(line=csv_line("cells"), part=f"line_no DIV {rows_per_file}"))
+    later_parts = texts.where(f"part > 0 AND line_no % {rows_per_file} = 0").select(*SHEET_KEYS, "part")
+    later_headings = texts.where("line_no = 0").drop("part").join(later_parts, SHEET_KEYS)
+    file = "format_string('tab=%s/athlete_id=%d/part-%d.csv', tab, athlete_id, part)"
+    write_named_files(texts.unionByName(later_headings).select("*", *named(file=file)), folder, ["line_no"])
 
 
 def read_sheet_lines(spark: SparkSession, path: str, width: int, folder_columns: str = "") -> DataFrame:

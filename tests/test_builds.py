@@ -1,6 +1,7 @@
 """The jobs with several steps, end to end and through the command line."""
 
 import json
+import logging
 from datetime import datetime
 from pathlib import Path
 
@@ -10,18 +11,46 @@ import pytest
 from stridelake import Logbook, Warehouse
 from stridelake.cli import available_jobs, main
 from stridelake.plans import build
+from stridelake.plans.diff import diff_mart
 from stridelake.plans.export import DASHBOARD_FILES, audit_export, export_dashboard
 from stridelake.plans.logbook import MARTS
+from stridelake.plans.onboarding import LANDED_FILES
 from stridelake.quality.catalog import INVARIANTS, WARN, Check
 from stridelake.quality.health import check_health, latest_usable_logs
 from stridelake.quality.suite import BUILD_LOG, run_checks
-from stridelake.queries.jobs import gated_mart_publish, onboard_workbooks
+from stridelake.queries import marts, staging
+from stridelake.queries.jobs import diff_mart_builds, gated_mart_publish, land_workbook_tabs, onboard_workbooks
 from stridelake.queries.quality import run_invariant_checks
 from stridelake.sources.schemas import RAW_COLUMNS
 from stridelake.sources.workbooks import HEADING_ALIASES, TAB_TABLES
 from tests.compare import assert_same_rows, stated_result
-from tests.sessions import session_settings
-from tests.sheets import SYNCED, day, goals, lap, logbook, logged, recording, rows, split, three_by_800, write_tables
+from tests.sheets import (
+    LATER,
+    SYNCED,
+    day,
+    frame,
+    goals,
+    lap,
+    logbook,
+    logged,
+    recording,
+    rows,
+    sample,
+    save,
+    split,
+    tab,
+    three_by_800,
+    write_tables,
+)
+
+
+def current_folder(root: Path, name: str) -> Path:
+    """Follow the pointer, as a reader without the library would."""
+    return root / json.loads((root / f"{name}.json").read_text())["folder"]
+
+
+def sections_of(file: Path) -> dict:
+    return {line["section"]: line["entry"] for line in map(json.loads, file.read_text().splitlines())}
 
 
 @pytest.fixture(scope="module")
@@ -57,8 +86,8 @@ def test_the_build_log_reads_back_as_a_health_strip(spark, built):
 
 def test_the_export_is_plain_json_per_athlete(spark, built, tmp_path):
     assert main(["export", *built[0], "--out", str(tmp_path), "--label", "demo"]) == 0
-    (file,) = Path(Warehouse(spark, str(tmp_path)).path(DASHBOARD_FILES)).glob("athlete_id=1/part-*")
-    entries = {line["section"]: line["entry"] for line in map(json.loads, file.read_text().splitlines())}
+    file = current_folder(tmp_path, DASHBOARD_FILES) / "athlete_id=1/part-0.json"
+    entries = sections_of(file)
 
     assert "</" not in file.read_text()
     assert entries["meta"]["dataset"] == "demo" and entries["meta"]["latest_log"] == "2026-03-05"
@@ -66,13 +95,102 @@ def test_the_export_is_plain_json_per_athlete(spark, built, tmp_path):
     assert entries["runs"]["activity_id"] == "9007199254740993" and entries["runs"]["activity_name"] == "</script>"
     assert entries["reps"]["recovery_time_s"] == [None, 90, 90]
     assert sum(entries["streams"]["delta_s"]) == 1498
+    assert (entries["health"]["passed"], entries["health"]["warned"]) == (40, 1)
+    assert "stalled" in entries["health"]["messages"][0]
+
+
+def test_a_second_export_takes_over_the_fixed_path_and_can_apply_overrides(built, tmp_path):
+    raw = write_tables(tmp_path / "raw", run_overrides=[save(1, 2**53 + 1, "normal")])
+    for options, label in (([], "3 x 800 m"), (["--apply-overrides"], None)):
+        assert main(["export", *built[0], "--raw", raw, "--out", f"{tmp_path}/site", *options]) == 0
+        entries = sections_of(current_folder(tmp_path / "site", DASHBOARD_FILES) / "athlete_id=1/part-0.json")
+        assert entries["runs"]["workout_label"] == label and ("reps" in entries) == bool(label)
+
+
+def test_the_current_landing_is_found_from_a_fixed_path(spark, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "stridelake")
+    for name in ("first", "second"):
+        raw = write_tables(tmp_path / name, workbook_rows=tab(5, "KM Splits", ["activity_name"], [name], ["x"]))
+        land_workbook_tabs(spark, raw, f"{tmp_path}/out")
+    file = current_folder(tmp_path / "out", LANDED_FILES) / "tab=KM Splits/athlete_id=5/part-0.csv"
+    assert file.read_text() == "activity_name\nsecond\nx\n"
+    assert "Rows landed per tab: {'KM Splits': 2}" in caplog.text
+
+
+def test_onboarding_adds_to_the_athletes_of_a_warehouse(spark, tmp_path):
+    laps = [lap(athlete, metres=1000, athlete_id=athlete) for athlete in (1, 2)]
+    workbook = tab(2, "Laps", ["activity_id", "run_date", "session_distance_m"], [9, str(day(0)), 7000])
+    raw, out = write_tables(tmp_path / "raw", run_laps=laps, workbook_rows=workbook), f"{tmp_path}/out"
+    marts.weekly_summary(spark, raw, out)
+    assert rows(onboard_workbooks(spark, raw, out), "athlete_id", "run_km") == [(2, 7)]
+    assert rows(Warehouse(spark, out).table("weekly_summary"), "athlete_id", "run_km") == [(1, 1), (2, 7)]
+
+
+def test_a_single_marts_failed_check_reaches_the_caller(spark, built, tmp_path):
+    raw = write_tables(tmp_path, run_laps=[lap(1)], sensor_samples=[sample(1, 9000, metres=100)])
+    reports = []
+    assert marts.route_profile(spark, raw, on_report=reports.append).count() == 1
+    outcomes = {result.check_name: result.status for result in reports[0].results}
+    assert outcomes == {"check_mart_ranges": "fail", "mart_grain": "pass", "mart_parent": "pass"}
+    assert main(["run", "route_profile", "--raw", raw]) == 1
+    assert main(["run", "route_profile", *built[0][:2]]) == 0
+
+
+def test_staging_reports_repeats_quarantine_and_ambiguous_days(spark, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "stridelake")
+    raw = write_tables(
+        tmp_path,
+        sensor_samples=[sample(1, 0), sample(1, "0.0"), sample(1, 0), sample(1, 1), sample(1, "?"), sample(None, 2)],
+        mile_splits=[split(1, number, unit="mile") for number in (1, 1, 2, 2, "?")],
+        nutrition_dailies=[logged(day(0)), logged(day(9))],
+        nutrition_goals=[goals({"Calories (1/1/26 - 3/5/26)": 1, "Calories (3/2/26 - present)": 2})],
+    )
+    for job in (staging.stage_samples, staging.stage_splits, staging.daily_with_goals):
+        job(spark, raw)
+    assert set(caplog.messages) >= {
+        "sensor_samples: 1 keys came more than once",
+        "sensor_samples: 2 rows quarantined",
+        "km_splits: 0 keys came more than once",
+        "mile_splits: 2 keys came more than once",
+        "mile_splits: 1 rows quarantined",
+        "1 logged days fall in more than one target window; the latest start was used",
+    }
+
+
+def test_two_builds_differ_by_what_was_synced_between_them(spark, tmp_path):
+    laps = [lap(1), lap(2, day(1), 100), lap(1, seconds=1400, synced_at=LATER)]
+    raw = write_tables(tmp_path / "raw", run_laps=[*laps, lap(2, day(1), 100, athlete_id=2, synced_at=LATER)])
+    pace = ["avg_pace_s_per_km", "avg_pace_s_per_mi"]
+    assert rows(diff_mart_builds(spark, raw, f"{tmp_path}/out")) == [
+        ("athlete_calendar", 1, "1|2026-03-03", "removed", []),
+        ("athlete_calendar", 2, "2|2026-03-03", "added", []),
+        ("run_facts", 1, "1", "changed", ["moving_time_s", *pace]),
+        ("run_facts", 1, "2", "removed", []),
+        ("run_facts", 2, "2", "added", []),
+        ("training_load_daily", 1, "1|2026-03-03", "removed", []),
+        ("training_load_daily", 2, "2|2026-03-03", "added", []),
+        ("weekly_summary", 1, "1|2026-03-02", "changed", pace[:1]),
+        ("weekly_summary", 2, "2|2026-03-02", "added", []),
+    ]
+    same_build = ["--earlier", f"{tmp_path}/out/later", "--later", f"{tmp_path}/out/later"]
+    assert main(["diff", *same_build, "--save", f"{tmp_path}/none"]) == 0
+    assert pq.read_table(tmp_path / "none").num_rows == 0
+
+
+def test_doubles_are_compared_with_a_relative_tolerance_and_null_only_equals_null(spark):
+    pairs = [(0, 9e-10), (0, 2e-9), (1e12, 1e12 + 900), (1e12, 1e12 + 2000), (None, None), (None, 0), (1, float("inf"))]
+    earlier, later = (
+        frame(spark, [(1, run, value) for run, value in enumerate(side)], "athlete_id int, activity_id int, x double")
+        for side in zip(*pairs)
+    )
+    assert rows(diff_mart(earlier, later, "run_facts"), "row_key") == [("1",), ("3",), ("5",), ("6",)]
 
 
 def test_a_large_account_is_exported_in_parts_without_losing_a_run(spark, tmp_path):
     book = logbook(spark, run_laps=[lap(run, day(run % 3)) for run in range(60)])
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        folder = export_dashboard(book, Warehouse(spark, str(tmp_path)), "club", runs_per_file=10)
-    assert len(list(Path(folder).glob("athlete_id=1/part-*"))) > 1
+    folder = export_dashboard(book, Warehouse(spark, str(tmp_path)), "club", runs_per_file=10)
+    assert sections_of(Path(folder, "athlete_id=1/part-0.json"))["meta"]["parts"] == 6
+    assert sorted(file.name for file in Path(folder).glob("athlete_id=1/*")) == [f"part-{n}.json" for n in range(6)]
     sections = audit_export(spark, folder).where("entries > 0")
     assert rows(sections) == [(1, "load", 3, 300), (1, "meta", 1, 0), (1, "runs", 60, 300_000)]
 

@@ -11,11 +11,13 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from stridelake import Logbook, Warehouse
+from stridelake.sources import files
 from stridelake.sources.csv import land_raw, read_raw, write_csv
 from stridelake.sources.json import export_json
 from stridelake.sources.parquet import ParquetTables
 from stridelake.sources.schemas import RAW_COLUMNS, SourceLayoutError
-from stridelake.sources.scratch import scratch_folder
+from stridelake.sources.scratch import Scratch, scratch_folder
+from stridelake.sources.versions import Versions
 from stridelake.sources.workbooks import landed_lines, read_sheet_export, read_tab_files, write_tab_files
 from tests.sheets import day, frame, raw_table, rows, sample, tab
 
@@ -94,7 +96,7 @@ def test_long_tabs_are_cut_into_files_that_each_have_the_headings(spark, tmp_pat
     workbook = raw_table(spark, "workbook_rows", tab(1, "Laps", headings, *lines) + other)
     write_tab_files(landed_lines(workbook), f"{tmp_path}/out", rows_per_file=4)
 
-    files = [parsed(file) for file in tmp_path.glob("out/tab=Laps/athlete_id=1/part-*")]
+    files = [parsed(file) for file in tmp_path.glob("out/tab=Laps/athlete_id=1/part-*.csv")]
     assert len(files) == 10 and all(file[0] == headings for file in files)
     assert sorted(line for file in files for line in file[1:]) == sorted([a, str(b), c] for a, b, c in lines)
 
@@ -153,6 +155,26 @@ def test_a_release_replaces_its_own_tables_and_only_if_it_finishes(spark, tmp_pa
     assert warehouse.superseded() == [first_release]
 
 
+def test_the_latest_versions_are_found_without_listing_the_older_ones(spark, tmp_path, monkeypatch):
+    versions = Versions(spark, str(tmp_path))
+    for number in (*range(50), 999, 1000, 10**6, 10**6 + 1):
+        with versions.commit(number):
+            pass
+    # A job that died between making a marker's folder and the marker.
+    (tmp_path / "_committed/0/2/0").mkdir(parents=True)
+    listed, list_names = [], files.list_names
+    monkeypatch.setattr(files, "list_names", lambda *folder: listed.append(folder[1]) or list_names(*folder))
+    assert versions.latest() == 10**6 + 1 and list(versions.after(1000)) == [10**6, 10**6 + 1]
+    assert f"{tmp_path}/_committed/0/0/0" not in listed
+
+
+def test_scratch_is_freed_with_its_block(spark):
+    with Scratch(spark) as scratch:
+        (file, *_) = scratch.materialize(spark.range(3)).inputFiles()
+        assert files.exists(spark, file)
+    assert not files.exists(spark, file)
+
+
 def test_scratch_lies_in_the_shared_folder_and_a_cluster_must_name_one(spark):
     assert scratch_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
