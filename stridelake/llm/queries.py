@@ -34,6 +34,14 @@ MIX_VOLUME = 1.5
 # The third of all documents whose labels the classifier never sees.
 HELD_OUT = "crc32(string(doc_id)) % 3 <=> 1"
 
+# What `exact_copies` returns, as DuckDB SQL.
+EXACT_COPIES_SQL = r"""
+SELECT doc_id, min(doc_id) OVER alike AS keep_id, count(*) OVER alike AS group_size,
+    doc_id = min(doc_id) OVER alike AS kept, sha256(normalised) AS text_sha256
+FROM (SELECT doc_id, regexp_replace(coalesce(text, ''), '[ \t-\r]+', ' ', 'g') AS normalised FROM documents)
+WINDOW alike AS (PARTITION BY normalised)
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the folder, a single file or a folder of files."""
