@@ -25,13 +25,16 @@ Columns = Mapping[str, Any]
 
 
 def map_partitions(
-    df: DataFrame, transform: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
+    df: DataFrame,
+    transform: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
+    schema: str,
+    slice_bytes: int | None = None,
 ) -> DataFrame:
-    """Pass each partition to `transform` as non-empty slices of at most `SLICE_BYTES` and one more row."""
+    """Pass each partition to `transform` as non-empty slices of at most `slice_bytes` and one more row."""
     struct, arrow_schema = _schemas(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in transform(_slices(batches)):
+        for columns in transform(_slices(batches, slice_bytes or SLICE_BYTES)):
             yield _record_batch(columns, arrow_schema)
 
     return df.mapInArrow(run, struct)
@@ -120,12 +123,12 @@ def _byte_offsets(column: pa.Array) -> np.ndarray:
     return offsets[column.offset :].astype(np.int64)
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _slices(batches: Iterator[pa.RecordBatch], slice_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         bytes_before = np.zeros(len(batch), np.int64)
         for column in batch.columns:
             if column.type in (pa.binary(), pa.string(), pa.large_binary(), pa.large_string()):
                 bytes_before += _byte_offsets(column)[:-1]
-        starts = np.flatnonzero(opens_run(bytes_before // SLICE_BYTES))
+        starts = np.flatnonzero(opens_run(bytes_before // slice_bytes))
         for start, stop in pairwise([*starts, len(batch)]):
             yield batch.slice(start, stop - start)

@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.functions.sql import named, quoted
-from stridelake.llm.batches import Columns, map_batches, map_partitions, offsets_of, pack, ranges, unpack
+from stridelake.llm.batches import Columns, map_batches, offsets_of, pack, ranges, unpack
 from stridelake.llm.documents import DOC_ID, TEXT
 from stridelake.llm.steps import store
-from stridelake.llm.tokenization import TOKEN_ID, Vocabulary, encode_batches
+from stridelake.llm.tokenization import TOKEN_ID, Encoded, Vocabulary, map_encoded
 from stridelake.operators.ordered import BlockOrder, number_rows
 
 CAPACITY = 4096
@@ -42,8 +42,8 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = CAPACITY
     if capacity < 1:
         raise ValueError(f"capacity must be at least 1, got {capacity}")
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch, ids, offsets in encode_batches(batches, vocabulary):
+    def cut(encoded: Iterator[Encoded]) -> Iterator[Columns]:
+        for batch, ids, offsets in encoded:
             doc_tokens = np.diff(offsets)
             n_pieces = -(-doc_tokens // capacity)
             rows = np.repeat(np.arange(len(batch)), n_pieces)
@@ -58,7 +58,7 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = CAPACITY
             }
 
     columns = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
-    return map_partitions(docs.select(*named(doc_id=DOC_ID, text=TEXT)), cut, columns)
+    return map_encoded(docs.select(*named(doc_id=DOC_ID, text=TEXT)), vocabulary, cut, columns)
 
 
 def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:

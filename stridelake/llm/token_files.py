@@ -32,7 +32,7 @@ from stridelake.functions.sql import named
 from stridelake.llm.batches import Columns, map_partitions, offsets_of, pack, unpack
 from stridelake.llm.documents import DOC_ID, TEXT
 from stridelake.llm.steps import store
-from stridelake.llm.tokenization import TOKEN_ID, Vocabulary, encode_batches
+from stridelake.llm.tokenization import TOKEN_ID, Encoded, Vocabulary, map_encoded
 from stridelake.sources import files
 from stridelake.sources.scratch import Scratch
 
@@ -67,7 +67,7 @@ def write_token_files(docs: DataFrame, vocabulary: Vocabulary, folder: str) -> N
 
     with Scratch(spark) as scratch:
         columns = "part int, place bigint, doc_id bigint, n_tokens bigint, ids binary"
-        tokens = store(map_partitions(ordered, partial(_tokenize_part, vocabulary=vocabulary), columns), scratch)
+        tokens = store(map_encoded(ordered, vocabulary, _place_in_part, columns), scratch)
         ranking = _ids_by_frequency(tokens)
         # One row per partition of the sort.
         sizes = sorted(tokens.groupBy("part").sum("n_tokens").collect())
@@ -104,10 +104,10 @@ def decode_ranks(control: np.ndarray, data: np.ndarray, count: int) -> np.ndarra
     return widened.view(TOKEN_ID)[:count]
 
 
-def _tokenize_part(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[Columns]:
-    """Encode one partition of the sort, noting each document's `place` among that partition's tokens."""
+def _place_in_part(encoded: Iterator[Encoded]) -> Iterator[Columns]:
+    """Note each document's `place` among the tokens of its partition of the sort."""
     part, place = TaskContext.get().partitionId(), 0
-    for batch, ids, offsets in encode_batches(batches, vocabulary):
+    for batch, ids, offsets in encoded:
         yield {
             "part": np.full(len(batch), part),
             "place": place + offsets[:-1],

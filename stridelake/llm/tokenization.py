@@ -2,8 +2,9 @@
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import batched, chain
 from pathlib import Path
 from typing import Self
 
@@ -11,16 +12,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from stridelake.functions.sql import named
-from stridelake.llm.batches import Columns, map_partitions, pack, unpack
+from stridelake.llm.batches import Columns, map_partitions, offsets_of, pack, ranges, unpack
 from stridelake.llm.documents import DOC_ID, TEXT, split_words
 
 TOKEN_ID = np.dtype("<u4")
 
-# Words whose ids a task remembers. A full memory is emptied, which costs time and changes no result.
-REMEMBERED_WORDS = 400_000
+Encoded = tuple[pa.RecordBatch, np.ndarray, np.ndarray]
+
+# Text that is encoded at once. The more there is, the smaller the share of its words that are distinct.
+ENCODE_BYTES = 6 << 20
+
+# Words whose ids a worker remembers, at about 40 bytes each. Those that come first are mostly the common ones.
+REMEMBERED_WORDS = 1_000_000
 
 # The front end of a word-level tokenizer. It drops white space, ignores case and ends a word at punctuation.
 _WORD_LEVEL_NORMALIZERS = [
@@ -37,7 +43,10 @@ _WORD_LEVEL_SPLITTERS = [
     },
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
-_PLAIN_WORD = r'^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<tail>[!"#$%&)*,.:;?]*)$'
+# A plain word is letters that need no normalising beyond their case, and then punctuation.
+_PLAIN_STEM = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+_PLAIN_PUNCTUATION = '!"#$%&)*,.:;?'
+_STEMS_PER_CALL = 256
 
 
 @dataclass(frozen=True)
@@ -54,10 +63,10 @@ class Vocabulary:
 
 
 class Encoder:
-    """Encodes batches of texts within one task.
+    """Encodes batches of texts.
 
-    A word-level tokenizer gives a word the same ids wherever it stands. Each distinct word is then encoded
-    once, which is about ten times faster. Any other tokenizer sees the whole texts.
+    A word-level tokenizer gives a word the same ids wherever it stands. Each distinct word is then
+    encoded once, which is about ten times faster. Any other tokenizer sees the whole texts.
     """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
@@ -66,51 +75,78 @@ class Encoder:
         self._tokenizer.no_padding()
         self._end_id = vocabulary.end_id
         self._by_word = _is_word_level(self._tokenizer)
-        self._forget()
+        if self._by_word:
+            # The same model without the costly front end, for words that this would leave as they are.
+            self._bare = Tokenizer(self._tokenizer.model)
+            as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+            self._bare.pre_tokenizer = pre_tokenizers.Sequence([as_bytes, pre_tokenizers.CharDelimiterSplit("Ġ")])
+            suffix = self._tokenizer.model.end_of_word_suffix
+            self._word_ends = np.array([id_ for token, id_ in self._bare.get_vocab().items() if token.endswith(suffix)])
+            self._known_stems, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of each text followed by the end id, as a ragged array."""
-        ids, offsets = self._encode_by_word(texts) if self._by_word else self._encode_whole(texts.to_pylist())
+        if self._by_word:
+            words = split_words(texts)
+            ids, word_offsets = unpack(self._encode_words(words.vocabulary).take(words.indices), TOKEN_ID)
+            offsets = word_offsets[words.offsets]
+        else:
+            ids, offsets = unpack(self._encode_whole(texts), TOKEN_ID)
         return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
-    def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        model = self._tokenizer.model
-        ids, offsets = [], [0]
-        for text in texts:
-            if self._by_word and text.isascii() and text.isalpha() and text.islower():
-                # The front end would hand such a word to the model as it is.
-                ids += [token.id for token in model.tokenize(text)]
-            else:
-                ids += self._tokenizer.encode(text, add_special_tokens=False).ids
-            offsets.append(len(ids))
-        return np.array(ids, TOKEN_ID), np.array(offsets)
-
-    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = split_words(texts)
-        stems, tails = pc.extract_regex(words.vocabulary, _PLAIN_WORD).flatten()
-        word_ids = pc.binary_join_element_wise(
-            self._recall(pc.coalesce(pc.utf8_lower(stems), words.vocabulary)),
-            self._recall(tails.fill_null("")),
+    def _encode_whole(self, texts: pa.Array) -> pa.Array:
+        ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
+        return pack(np.fromiter(chain(*ids), TOKEN_ID), offsets_of(list(map(len, ids))))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word: those of a plain word's stem and punctuation, or else of the word as a whole."""
+        stems = pc.ascii_rtrim(words, _PLAIN_PUNCTUATION)
+        stems = pc.if_else(pc.match_substring_regex(stems, _PLAIN_STEM), stems, None)
+        data, offsets = unpack(words)
+        rest_starts = offsets[:-1] + pc.binary_length(stems).fill_null(0).to_numpy()
+        rest_lengths = offsets[1:] - rest_starts
+        rests = pack(data[ranges(rest_starts, rest_lengths)], offsets_of(rest_lengths)).cast(pa.large_string())
+
+        stems, rests = pc.utf8_lower(stems).dictionary_encode(), rests.dictionary_encode()
+        return pc.binary_join_element_wise(
+            self._recall(stems.dictionary.cast(pa.large_string())).take(stems.indices).fill_null(b""),
+            self._encode_whole(rests.dictionary).take(rests.indices),
             pa.scalar(b"", pa.large_binary()),
         )
-        ids, word_offsets = unpack(word_ids.take(words.indices), TOKEN_ID)
-        return ids, word_offsets[words.offsets]
-
-    def _recall(self, words: pa.Array) -> pa.Array:
-        """The packed ids of each word. Only words that are new to this task are encoded."""
-        if len(self._places) > REMEMBERED_WORDS:
-            self._forget()
-        encoded = words.dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        known, n_known = self._places, len(self._places)
-        places = np.array([known.setdefault(word, len(known)) for word in distinct], np.int64)
-        new_ids = pack(*self._encode_whole(distinct[places >= n_known].tolist()))
-        self._ids = pa.concat_arrays([self._ids, new_ids])
-        return self._ids.take(places[encoded.indices.to_numpy()])
-
-    def _forget(self) -> None:
-        self._places: dict[str, int] = {}
-        self._ids = pa.array([], pa.large_binary())
+
+    def _recall(self, stems: pa.Array) -> pa.Array:
+        """The packed ids of distinct stems, of which only those are encoded that are not remembered."""
+        wanted_at = pc.index_in(self._known_stems, stems).fill_null(-1).to_numpy()
+        places = np.full(len(stems), -1)
+        places[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
+        new = stems.filter(places < 0)
+        places[places < 0] = len(self._known_stems) + np.arange(len(new))
+        ids = pa.concat_arrays([self._known_ids, self._encode_stems(new)])
+        if len(ids) <= REMEMBERED_WORDS:
+            self._known_stems, self._known_ids = pa.concat_arrays([self._known_stems, new]), ids
+        return ids.take(places)
+
+    def _encode_stems(self, stems: pa.Array) -> pa.Array:
+        """Many stems are encoded in one call, and told apart again by the ids that end a word."""
+        phrases = map(" ".join, batched(stems.to_numpy(zero_copy_only=False), _STEMS_PER_CALL))
+        ids = np.fromiter(chain.from_iterable(self._bare.encode_batch_fast([p])[0].ids for p in phrases), TOKEN_ID)
+        ends = np.flatnonzero(np.isin(ids, self._word_ends)) + 1
+        return pack(ids, np.append(0, ends)) if len(ends) == len(stems) else self._encode_whole(stems)
+
+
+class _WorkerEncoder:
+    """Broadcast once per job, so that a worker builds one encoder and keeps it for all of the job's tasks."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._vocabulary = vocabulary
+        self._encoder: Encoder | None = None
+
+    def __call__(self, batch: pa.RecordBatch) -> Encoded:
+        if self._encoder is None:
+            # Spark already runs a task per core.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            self._encoder = Encoder(self._vocabulary)
+        return batch, *self._encoder.encode(batch["text"])
 
 
 def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -120,21 +156,18 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     id alone.
     """
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch, ids, offsets in encode_batches(batches, vocabulary):
-            yield {"doc_id": batch["doc_id"], "ids": pack(ids, offsets)}
+    def as_rows(encoded: Iterator[Encoded]) -> Iterator[Columns]:
+        return ({"doc_id": batch["doc_id"], "ids": pack(ids, offsets)} for batch, ids, offsets in encoded)
 
-    return map_partitions(docs.select(*named(doc_id=DOC_ID, text=TEXT)), encode, "doc_id bigint, ids binary")
+    return map_encoded(docs.select(*named(doc_id=DOC_ID, text=TEXT)), vocabulary, as_rows, "doc_id bigint, ids binary")
 
 
-def encode_batches(
-    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary
-) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Each batch with the ragged ids of its `text`. A task without rows loads no tokenizer."""
-    encoder = None
-    for batch in batches:
-        encoder = encoder or Encoder(vocabulary)
-        yield batch, *encoder.encode(batch["text"])
+def map_encoded(
+    texts: DataFrame, vocabulary: Vocabulary, transform: Callable[[Iterator[Encoded]], Iterable[Columns]], schema: str
+) -> DataFrame:
+    """Pass each partition to `transform` as batches with the ragged ids of their `text`."""
+    shared = texts.sparkSession.sparkContext.broadcast(_WorkerEncoder(vocabulary))
+    return map_partitions(texts, lambda batches: transform(map(shared.value, batches)), schema, ENCODE_BYTES)
 
 
 def _is_word_level(tokenizer: Tokenizer) -> bool:
@@ -145,6 +178,7 @@ def _is_word_level(tokenizer: Tokenizer) -> bool:
     return (
         steps(tokenizer.normalizer, "normalizers") == _WORD_LEVEL_NORMALIZERS
         and steps(tokenizer.pre_tokenizer, "pretokenizers") == _WORD_LEVEL_SPLITTERS
+        and bool(getattr(tokenizer.model, "end_of_word_suffix", None))
         # An added token must neither span words nor fit inside a plain one.
         and all("<" in token and len(token.split()) == 1 for token in added)
     )
