@@ -190,14 +190,15 @@ def _blocks(sets: DataFrame, scratch: Scratch) -> DataFrame:
     """Gather the sets of each leader as the `members` of as many blocks as keep the blocks small."""
     n_blocks = f"ceil(greatest(count(*) / {BLOCK_SETS}, sum(size) / {BLOCK_TOKENS}))"
     salted = join_summary(sets, sets.groupBy("leader").agg(*named(n_blocks=n_blocks)), ["leader"])
-    blocks = salted.groupBy("leader", *named(salt="pmod(xxhash64(node), n_blocks)")).agg(
+    # Grouping by leader and salt as two columns would be content with the join's partitioning by leader alone.
+    blocks = salted.groupBy(*named(salted_leader="xxhash64(leader, pmod(xxhash64(node), n_blocks))")).agg(
         *named(
             block="min(node)",
             n_tokens="sum(size)",
             members="collect_list(struct(node, copies, size, prefixes, tokens))",
         )
     )
-    return store(blocks.drop("leader", "salt"), scratch)
+    return store(blocks.drop("salted_leader"), scratch)
 
 
 def _meetings(blocks: DataFrame) -> DataFrame:
