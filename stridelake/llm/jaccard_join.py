@@ -8,14 +8,9 @@ holds for every order at once, so a pair is verified only if it shares a prefix
    that has no partner while moving a third of its shingles.
 2. Equal sets become one, and the tokens of the remaining sets are counted.
 3. Three further orders put rare tokens first, so that boilerplate stays out of the prefixes.
-4. Sets with the same leading token form bounded blocks, and blocks meet if they share a prefix token
-   under every order. A group of n near copies is thus n / `BLOCK_SETS` rows in the join, and no row is a pair.
-5. Where blocks meet, the filters are intersected set by set and the survivors verified. Only each set's number
-   of links and a spanning forest leave the task.
+4. `set_blocks` intersects the filters of those orders, first for blocks of sets and then for the sets, and verifies.
 """
 
-from dataclasses import dataclass
-from fractions import Fraction
 from functools import partial
 
 import numpy as np
@@ -24,31 +19,16 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from stridelake.functions.sql import named
-from stridelake.llm.batches import (
-    Columns,
-    chain_hash,
-    columns_of,
-    map_batches,
-    offsets_of,
-    pack,
-    ranges,
-    row_numbers,
-    unpack,
-)
+from stridelake.llm.batches import Columns, chain_hash, columns_of, offsets_of, pack, ranges, unpack
 from stridelake.llm.census import hash_rows, map_with_counts
 from stridelake.llm.documents import ROW_KEY, ROW_KEY_TYPE, TEXT, keep_rows
-from stridelake.llm.shingles import shingle_sets
+from stridelake.llm.set_blocks import components_of, link_sets
+from stridelake.llm.shingles import Similarity, shingle_sets
 from stridelake.llm.steps import store
 from stridelake.operators.dedupe import first_per_group
-from stridelake.operators.frames import stack
-from stridelake.operators.linkage import connected_components
 from stridelake.operators.skew import join_summary
 from stridelake.sources.scratch import Scratch
 
-# The mean size of a block is held below both of these.
-BLOCK_SETS = 512
-BLOCK_TOKENS = 250_000
-
 # Each rarest-first order takes frequencies within this factor as equal, and breaks ties by a hash of its own.
 FREQUENCY_STEPS = (2.0, 1.25, 3.0)
 
@@ -58,74 +38,58 @@ FREQUENCY_STEPS = (2.0, 1.25, 3.0)
 SCREEN_EXTENSION = 10
 
 
-@dataclass(frozen=True)
-class Similarity:
-    """Documents link if the Jaccard similarity of their `width`-word shingles is at least `threshold`."""
-
-    width: int = 5
-    threshold: float = 0.8
-
-    def __post_init__(self) -> None:
-        if self.width < 1 or not 0 < self.threshold <= 1:
-            raise ValueError(f"width must be at least 1 and threshold within (0, 1], got {self}")
-
-    def least_overlap(self, sizes: np.ndarray) -> np.ndarray:
-        """The threshold times each size, rounded up in exact arithmetic."""
-        numerator, denominator = Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
-        return -(-sizes * numerator // denominator)
+def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = False) -> DataFrame:
+    """One row per row of `docs` (doc_id, text): doc_id, n_shingles and component_id.
 
-    def screened_overlap(self, sizes: np.ndarray) -> np.ndarray:
-        """How many tokens shared with any partner the extended prefix of a set of each size is sure to hold."""
-        return np.minimum(1 + sizes // SCREEN_EXTENSION, self.least_overlap(sizes))
+    `component_id` is the smallest id that links lead to, the row's own included. A text without words has no
+    shingles and links to nothing, not even its like. Rows with a repeated or null id are documents like any other;
+    null counts as the largest id. An empty table gives no rows. Shingles are compared by their 64-bit hashes.
 
-
-def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row per row of `docs` (doc_id, text): doc_id, n_shingles, component_id and n_links.
-
-    `component_id` is the smallest id that links lead to, the row's own included, and `n_links` the number of
-    other rows that it links to. A text without words has no shingles and links to nothing, not even its like.
-    Rows with a repeated or null id are documents like any other; null counts as the largest id. An empty table
-    gives no rows. Shingles are compared by their 64-bit hashes.
+    `count_links` adds `n_links`, the number of other rows that a row links to. Every link must then be verified,
+    and a group of n different near copies may have n * n / 2 of them.
     """
-    return _link(docs, similarity).select("key.doc_id", "n_shingles", *named(component_id="senior.doc_id"), "n_links")
+    found = _link(docs, similarity, count_links).select("key.doc_id", "*", *named(component_id="senior.doc_id"))
+    return found.select("doc_id", "n_shingles", "component_id", *(["n_links"] if count_links else []))
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of `docs` for each component of `find_near_copies`, that with the smallest id, unchanged."""
-    return keep_rows(docs, _link(docs, similarity).where("key = senior"), once=True)
+    return keep_rows(docs, _link(docs, similarity, count_links=False).where("key = senior"), once=True)
 
 
-def _link(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's `key`, n_shingles, n_links and the smallest key of its component, `senior`."""
+def _link(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+    """Each row's `key`, n_shingles and the smallest key of its component, `senior`, and any n_links."""
     texts = docs.select(*named(key=ROW_KEY, text=TEXT))
     with Scratch(docs.sparkSession) as scratch:
         rows = _screen(texts, similarity, scratch)
         alike = named(node="min(row)", key="min(key)", copies="count(*)", passes="bool_and(passes)")
         sets = store(rows.where("n_shingles > 0").groupBy("digest").agg(*alike), scratch)
+        ordered = _ordered_sets(texts, sets.where("passes"), similarity, scratch)
+        links = link_sets(ordered, similarity, len(FREQUENCY_STEPS), count_links, scratch)
 
-        blocks = _blocks(_ordered_sets(texts, sets.where("passes"), similarity, scratch), scratch)
-        verify = partial(_verify_meetings, similarity=similarity)
-        links = store(map_batches(_meetings(blocks), verify, "node bigint, root bigint, n_links bigint"), scratch)
-
-        components = connected_components(links.where("node != root").selectExpr("node AS a", "root AS b"))
-        members = sets.join(components, "node").select("node", "component", "key")
+        members = sets.join(components_of(links), "node").select("node", "component", "key")
         seniors = join_summary(members, members.groupBy("component").agg(*named(senior="min(key)")), ["component"])
         verdicts = (
             sets.join(seniors.select("node", "senior"), "node", "left")
             .join(links.groupBy("node").agg(*named(n_links="sum(n_links)")), "node", "left")
             .select("digest", *named(senior="coalesce(senior, key)", n_links="coalesce(n_links, 0) + copies - 1"))
         )
-        verdict = named(n_links="coalesce(n_links, 0)", senior="coalesce(senior, key)")
+        verdict = named(senior="coalesce(senior, key)", **({"n_links": "coalesce(n_links, 0)"} if count_links else {}))
         return store(rows.join(verdicts, "digest", "left").select("key", "n_shingles", *verdict))
 
 
+def _screened_overlap(sizes: np.ndarray, similarity: Similarity) -> np.ndarray:
+    """How many tokens shared with any partner the extended prefix of a set of each size is sure to hold."""
+    return np.minimum(1 + sizes // SCREEN_EXTENSION, similarity.least_overlap(sizes))
+
+
 def _screen(texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """Each row's set size and digest, and whether enough of its prefix in hash order is in other prefixes."""
 
     def hash_prefixes(batch: pa.RecordBatch) -> Columns:
         tokens, offsets = shingle_sets(batch["text"], similarity.width)
         sizes = np.diff(offsets)
-        lengths = sizes - similarity.least_overlap(sizes) + similarity.screened_overlap(sizes)
+        lengths = sizes - similarity.least_overlap(sizes) + _screened_overlap(sizes, similarity)
         return {
             "key": batch["key"],
             "n_shingles": sizes,
@@ -136,7 +100,7 @@ def _screen(texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataF
     def judge(rows: pa.RecordBatch, counts: np.ndarray) -> Columns:
         n_shared = np.diff(offsets_of(counts > 1)[offsets_of(rows["n_hashes"])])
         smallest_partner = similarity.least_overlap(rows["n_shingles"].to_numpy())
-        return columns_of(rows) | {"passes": n_shared >= similarity.screened_overlap(smallest_partner)}
+        return columns_of(rows) | {"passes": n_shared >= _screened_overlap(smallest_partner, similarity)}
 
     columns = f"key {ROW_KEY_TYPE}, n_shingles bigint, digest binary"
     with Scratch(texts.sparkSession) as brief:
@@ -184,104 +148,3 @@ def _take_prefixes(sets: pa.RecordBatch, counts: np.ndarray, similarity: Similar
         prefixes.append([signed[own] for own in places])
     found = {"size": sizes[viable], "leader": leaders, "prefixes": prefixes, "tokens": pack(tokens, offsets)}
     return columns_of(sets.select(["node", "copies"]).filter(viable)) | found
-
-
-def _blocks(sets: DataFrame, scratch: Scratch) -> DataFrame:
-    """Gather the sets of each leader as the `members` of as many blocks as keep the blocks small."""
-    n_blocks = f"ceil(greatest(count(*) / {BLOCK_SETS}, sum(size) / {BLOCK_TOKENS}))"
-    salted = join_summary(sets, sets.groupBy("leader").agg(*named(n_blocks=n_blocks)), ["leader"])
-    # Grouping by leader and salt as two columns would be content with the join's partitioning by leader alone.
-    blocks = salted.groupBy(*named(salted_leader="xxhash64(leader, pmod(xxhash64(node), n_blocks))")).agg(
-        *named(
-            block="min(node)",
-            n_tokens="sum(size)",
-            members="collect_list(struct(node, copies, size, prefixes, tokens))",
-        )
-    )
-    return store(blocks.drop("salted_leader"), scratch)
-
-
-def _meetings(blocks: DataFrame) -> DataFrame:
-    """The `hosts` and `guests` of blocks that share a prefix token under every order, and each block without guests.
-
-    The smaller block travels to the larger, so a large block is shuffled once however many it meets.
-    """
-    orders = range(len(FREQUENCY_STEPS))
-    prefixes = ", ".join(f"array_distinct(flatten(transform(members, m -> m.prefixes[{k}])))" for k in orders)
-    postings = blocks.selectExpr(
-        "struct(n_tokens, block) AS holder", f"posexplode(array({prefixes})) AS (ordering, prefix)"
-    ).selectExpr("holder", "ordering", "explode(prefix) AS token")
-    pairs = (
-        postings.withColumnRenamed("holder", "guest")
-        .join(postings.withColumnRenamed("holder", "host"), ["ordering", "token"])
-        .where("guest < host")
-        .groupBy(*named(guest="guest.block", host="host.block"))
-        .agg(*named(orders_shared="bit_count(bit_or(shiftleft(1, ordering)))"))
-        .where(f"orders_shared = {len(orders)}")
-    )
-    between = (
-        pairs.join(blocks.select(*named(guest="block", guests="members")), "guest")
-        .join(blocks.select(*named(host="block", hosts="members")), "host")
-        .select("hosts", "guests")
-    )
-    return stack([between, blocks.where("size(members) > 1").select(*named(hosts="members"))])
-
-
-def _verify_meetings(meetings: pa.RecordBatch, similarity: Similarity) -> Columns:
-    found = [_verify(hosts.values, guests.values, similarity) for hosts, guests in zip(*meetings.columns)]
-    return dict(zip(["node", "root", "n_links"], map(np.concatenate, zip(*found))))
-
-
-def _verify(hosts: pa.StructArray, guests: pa.StructArray | None, similarity: Similarity) -> tuple[np.ndarray, ...]:
-    """For each set with a link in this meeting: its node, the smallest node it reaches here, and its links to rows."""
-    if guests is None:
-        members, pairs = hosts, np.array(np.triu_indices(len(hosts), 1))
-    else:
-        members = pa.concat_arrays([hosts, guests])
-        pairs = np.mgrid[: len(hosts), len(hosts) : len(members)].reshape(2, -1)
-    nodes, copies, sizes = (members.field(name).to_numpy() for name in ("node", "copies", "size"))
-    pairs = pairs[:, sizes[pairs].min(axis=0) >= similarity.least_overlap(sizes)[pairs].max(axis=0)]
-
-    prefixes = members.field("prefixes").flatten()
-    owners, orders = np.divmod(row_numbers(prefixes.offsets.to_numpy()), len(FREQUENCY_STEPS))
-    prefix_tokens = prefixes.flatten().to_numpy()
-    for order in range(len(FREQUENCY_STEPS)):
-        pairs = pairs[:, _overlaps(prefix_tokens[orders == order], owners[orders == order], pairs) > 0]
-
-    tokens, offsets = unpack(members.field("tokens"), np.uint64)
-    overlaps = _overlaps(tokens, row_numbers(offsets), pairs)
-    pairs = pairs[:, overlaps >= similarity.least_overlap(sizes[pairs].sum(axis=0) - overlaps)]
-
-    n_links = np.bincount(pairs.ravel(), copies[pairs[::-1]].ravel(), len(nodes)).astype(np.int64)
-    linked = n_links > 0
-    return nodes[linked], _smallest_reachable(nodes, pairs)[linked], n_links[linked]
-
-
-def _overlaps(tokens: np.ndarray, owners: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """How many tokens each pair of owners shares, from bit sets over the tokens that have two owners or more."""
-    overlaps = np.zeros(pairs.shape[1], np.int64)
-    if not len(overlaps):
-        return overlaps
-    _, distinct, counts = np.unique(tokens, return_inverse=True, return_counts=True)
-    is_shared = counts[distinct] > 1
-    columns = offsets_of(counts > 1)[distinct[is_shared]]
-    bits = np.zeros((owners[-1] + 1, columns.max(initial=0) // 64 + 1), np.uint64)
-    np.bitwise_or.at(bits, (owners[is_shared], columns >> 6), np.uint64(1) << (columns & 63).astype(np.uint64))
-    step = 2**17 // bits.shape[1] + 1
-    for start in range(0, len(overlaps), step):
-        left, right = pairs[:, start : start + step]
-        overlaps[start : start + step] = np.bitwise_count(bits[left] & bits[right]).sum(axis=1)
-    return overlaps
-
-
-def _smallest_reachable(nodes: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """Hook the larger root of every open pair onto the smaller and flatten the trees, until no pair is open."""
-    ascending, ranks = np.unique(nodes, return_inverse=True)
-    parents, ends = np.arange(len(nodes)), ranks[pairs]
-    while ends.size:
-        np.minimum.at(parents, ends.max(axis=0), ends.min(axis=0))
-        while (parents[parents] != parents).any():
-            parents = parents[parents]
-        ends = parents[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    return ascending[parents[ranks]]

@@ -94,7 +94,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near copies and its number of links."""
+    """Each document with the smallest id of its group of near copies."""
     return find_near_copies(read_table(spark, data_dir, "documents"))
 
 

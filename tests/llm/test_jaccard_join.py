@@ -4,14 +4,17 @@ from itertools import accumulate
 
 import pytest
 
-from stridelake.llm import jaccard_join, queries
-from stridelake.llm.jaccard_join import Similarity, drop_near_copies, find_near_copies
+from stridelake.llm import queries, set_blocks
+from stridelake.llm.jaccard_join import drop_near_copies, find_near_copies
+from stridelake.llm.shingles import Similarity
 from tests.llm.brute_force import near_copies
 from tests.llm.corpora import ODD_ROWS, bag, documents, edited, prose
+from tests.sessions import recorded_stages
 
 
 def test_chains_crowds_and_boilerplate_equal_a_comparison_of_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 16)
+    monkeypatch.setattr(set_blocks, "BLOCK_SETS", 16)
+    monkeypatch.setattr(set_blocks, "CROWD_BLOCKS", 2)
     chain = accumulate(range(40), edited, initial=prose("chain", 80))
     crowd = [edited(prose("crowd", 150), number % 130, number % 4) for number in range(200)]
     boilerplate = [f"{prose(number, 2 + number % 30)} {prose('licence', 70)}" for number in range(120)]
@@ -20,14 +23,25 @@ def test_chains_crowds_and_boilerplate_equal_a_comparison_of_all_pairs(spark, mo
     texts = [*chain, *crowd, *boilerplate, *nested, edited(prose("very long", 60_000), 0, 900)]
     random.Random(0).shuffle(texts)
     rows = [*ODD_ROWS, *enumerate(texts, 100)]
-    assert bag(find_near_copies(documents(spark, rows, partitions=5))) == Counter(near_copies(rows))
+    docs, expected = documents(spark, rows, partitions=5), near_copies(rows)
+    assert bag(find_near_copies(docs, count_links=True)) == Counter(expected)
+    assert bag(find_near_copies(docs)) == Counter(row[:3] for row in expected)
+
+
+def test_the_blocks_of_a_crowd_do_not_meet_in_pairs(spark, monkeypatch):
+    monkeypatch.setattr(set_blocks, "BLOCK_SETS", 8)
+    docs = documents(spark, [(number, f"{prose('form', 40)} {number}") for number in range(4000)])
+    with recorded_stages(spark) as stages:
+        assert bag(find_near_copies(docs), "component_id") == {(0,): 4000}
+    # The 500 blocks have 124,750 pairs.
+    assert max(stage.shuffleWriteRecords() for stage in stages) < 20_000
 
 
 @pytest.mark.parametrize(("width", "threshold"), [(1, "0.5"), (2, "0.7"), (3, "1")])
 def test_other_widths_and_thresholds_on_a_tiny_vocabulary(spark, width, threshold):
     draw = random.Random(width)
     rows = [(n, " ".join(draw.choices("abcdefghijkl"[: 12 // width**2 + 1], k=draw.randrange(14)))) for n in range(250)]
-    found = find_near_copies(documents(spark, rows), Similarity(width, float(threshold)))
+    found = find_near_copies(documents(spark, rows), Similarity(width, float(threshold)), count_links=True)
     assert bag(found) == Counter(near_copies(rows, width, threshold))
 
 
@@ -43,9 +57,10 @@ def test_dropping_leaves_one_whole_row_of_each_group(spark):
 def test_the_query_on_generated_documents(spark, data_root, generated):
     expected = near_copies(generated)
     assert any(n_links for *_, n_links in expected)
-    assert bag(queries.near_copies(spark, str(data_root / "sf0.001"))) == Counter(expected)
+    assert bag(queries.near_copies(spark, str(data_root / "sf0.001"))) == Counter(row[:3] for row in expected)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])
 def test_a_table_without_words(spark, rows):
-    assert bag(find_near_copies(documents(spark, rows))) == Counter((doc_id, 0, doc_id, 0) for doc_id, _ in rows)
+    found = find_near_copies(documents(spark, rows), count_links=True)
+    assert bag(found) == Counter((doc_id, 0, doc_id, 0) for doc_id, _ in rows)
