@@ -7,6 +7,7 @@ two-word paragraph from a button. So lines that the markup sets beside the artic
 and the content lines choose a region of the page, which is then taken whole.
 """
 
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Sequence
 from itertools import accumulate, compress, pairwise
@@ -17,11 +18,11 @@ from pyspark.sql import DataFrame
 
 from stridelake.functions.sql import named
 from stridelake.llm.batches import Columns, columns_of, map_batches
-from stridelake.llm.html_lines import PROSE, Element, Line, read_lines
+from stridelake.llm.html_lines import HEADINGS, PROSE, Element, Line, read_lines
 
 # A line that is not a paragraph or heading is a menu entry if this share of it is link text.
 MENU_LINK_SHARE = 0.8
-# How many times more the text counts that follows the headline directly.
+# Text counts this many times more if it follows the headline directly, and again if its container holds the headline.
 HEADLINE_WEIGHT = 4
 
 
@@ -79,7 +80,7 @@ def cluster_threshold(values: np.ndarray) -> float:
 def _eligible(lines: Sequence[Line]) -> list[bool]:
     """Which lines the markup allows to be part of the article."""
     chars_before = list(accumulate((len(line.text) for line in lines), initial=0))
-    leads_before = list(accumulate((line.block.tag == "h1" or line.block.in_main for line in lines), initial=0))
+    leads_before = list(accumulate((line.is_headline or line.block.in_main for line in lines), initial=0))
 
     def wraps_page(element: Element) -> bool:
         first, stop = element.first_line, element.stop_line
@@ -88,11 +89,10 @@ def _eligible(lines: Sequence[Line]) -> list[bool]:
 
     def allowed(line: Line) -> bool:
         block = line.block
-        if block.tag == "h1" and block.container.tag == "article" and block.furniture in (None, "heading"):
+        is_in_content = block.in_main or block.container.tag == "article"
+        if line.is_headline and (line.in_title or is_in_content) and block.furniture in (None, "header"):
             return True
-        if block.furniture and (block.furniture, block.tag) != ("heading", "h1"):
-            return False
-        if block.suspect and not wraps_page(block.suspect):
+        if block.furniture or block.suspect and not wraps_page(block.suspect):
             return False
         return block.tag in PROSE and block.tag != "li" or line.link_chars < MENU_LINK_SHARE * len(line.text)
 
@@ -106,7 +106,7 @@ def _narrowed(lines: Sequence[Line], eligible: list[bool], declared: Sequence[bo
     chars, headlines = Counter(), Counter()
     for line, inside in compress(zip(lines, declared), eligible):
         chars[inside] += len(line.text)
-        headlines[inside] += line.block.tag == "h1"
+        headlines[inside] += line.is_headline
     if not chars[True] or chars[False] > chars[True] and headlines[False] and not headlines[True]:
         return eligible
     return [keep and inside for keep, inside in zip(eligible, declared)]
@@ -114,29 +114,52 @@ def _narrowed(lines: Sequence[Line], eligible: list[bool], declared: Sequence[bo
 
 def _region(lines: Sequence[Line], eligible: Sequence[bool], dense: Sequence[bool]) -> list[int]:
     """The lines from the first to the last of the container with the most dense text, after their headline."""
-    homes = [_home(line.block) for line in lines]
     places = list(compress(range(len(lines)), eligible))
-    headlines = [place for place in places if lines[place].block.tag == "h1"]
-    after_headline = {homes[after] for before, after in pairwise(places) if lines[before].block.tag == "h1"}
+    headlines = [place for place in places if lines[place].is_headline]
+    homes = _homes(lines, headlines)
+    after_headline = {homes[after] for before, after in pairwise(places) if lines[before].is_headline}
 
     votes: Counter[Element] = Counter()
     for place in places:
-        weight = HEADLINE_WEIGHT if homes[place] in after_headline else dense[place]
-        votes[homes[place]] += weight * (len(lines[place].text) - lines[place].link_chars + 1)
+        home, line = homes[place], lines[place]
+        weight = HEADLINE_WEIGHT ** (1 + _holds(home, headlines)) if home in after_headline else dense[place]
+        votes[home] += (1 if line.is_headline else weight) * (len(line.text) - line.link_chars + 1)
     best = max(votes, key=votes.get)
 
     own = [place for place in places if homes[place] is best or _continues(homes[place], best)]
     if best.tag != "article" and any(dense[place] and lines[place].block.tag == "p" for place in own):
-        # Bare text before the first paragraph or after the last belongs to the page.
+        # Bare text around the paragraphs belongs to the page, and a heading after them to what follows.
         own = [place for place in own if lines[place].block.tag in PROSE | {"td", "th"}]
-    title = [place for place in headlines if (best.parent or best).first_line <= place < own[0]][-1:]
-    has_headline = any(own[0] <= place <= own[-1] for place in headlines)
-    return [*([] if has_headline else title), *range(own[0], own[-1] + 1)]
+        while lines[own[-1]].block.tag in HEADINGS and own[-1] + 1 < best.stop_line:
+            own.pop()
+    region = list(range(own[0], own[-1] + 1))
+    before = [place for place in headlines if (best.parent or best).first_line <= place <= own[-1]]
+    if not before or before[-1] >= own[0]:
+        return region
+    in_a_header = lines[before[-1]].block.furniture or lines[before[-1]].block.suspect
+    return region if in_a_header and lines[own[0]].block.tag in HEADINGS else [before[-1], *region]
+
 
+def _homes(lines: Sequence[Line], headlines: Sequence[int]) -> list[Element]:
+    """The container that each line is a paragraph of.
 
-def _home(block: Element) -> Element:
-    """The container that a block is a paragraph of. A division or cell that is one line of text is such a paragraph."""
-    return block.parent.container if block.tag in ("div", "td") and _is_one_line(block) else block.container
+    A division or cell with a single line of text is such a paragraph itself. A section without the headline is
+    only a part of the container around it.
+    """
+    homes, resolved = [], {}
+    for block in (line.block for line in lines):
+        home = block.parent.container if block.tag in ("div", "td") and _is_one_line(block) else block.container
+        parts = []
+        while home not in resolved and home.tag == "section" and not _holds(home, headlines):
+            parts.append(home)
+            home = home.parent.container
+        homes.append(resolved.get(home, home))
+        resolved |= dict.fromkeys(parts, homes[-1])
+    return homes
+
+
+def _holds(element: Element, ascending_places: Sequence[int]) -> bool:
+    return bisect_left(ascending_places, element.first_line) < bisect_left(ascending_places, element.stop_line)
 
 
 def _continues(container: Element, best: Element) -> bool:

@@ -8,11 +8,12 @@ from html.parser import HTMLParser
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset("script style title template noscript iframe object svg canvas select textarea button".split())
 
-PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figcaption caption address".split())
-_CONTAINERS = frozenset("html body main article div center td".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE = HEADINGS | frozenset("p li dt dd pre blockquote figcaption caption address".split())
+_CONTAINERS = frozenset("html body main article section div center td".split())
 _FURNITURE = frozenset("nav menu header footer aside dialog".split())
 _BLOCKS = PROSE | _CONTAINERS | _FURNITURE
-_BLOCKS |= frozenset("section ul ol dl table tr th figure details summary fieldset legend hgroup form hr".split())
+_BLOCKS |= frozenset("ul ol dl table tr th figure details summary fieldset legend hgroup form hr".split())
 
 # An item whose end tag is left out ends where the next one starts, but never outside its list or table.
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -40,7 +41,7 @@ class Element:
 
     `block` is the nearest element that makes a line, itself included. `container` is the outermost article
     around it or else the nearest element that groups blocks. `suspect` is the nearest one that is named like
-    furniture, and `furniture` says that the markup itself puts the element beside the article.
+    furniture, and `furniture` the outermost tag that itself puts the element beside the article.
     """
 
     tag: str
@@ -59,12 +60,17 @@ class Element:
 
 @dataclass
 class Line:
-    """The text of a block, how much of it is link text, and the tags read since the line before."""
+    """The text of a block, how much of it is link text, and the tags read since the line before.
+
+    The headline is the heading that the page's title repeats or, if there is none, any first-level heading.
+    """
 
     text: str
     link_chars: int
     n_tags: int
     block: Element
+    in_title: bool = False
+    is_headline: bool = False
 
 
 def read_lines(html: str) -> list[Line]:
@@ -72,13 +78,29 @@ def read_lines(html: str) -> list[Line]:
     reader = _LineReader()
     reader.feed(_ENDLESS_REFERENCE.sub("�", html))
     reader.close()
+    _mark_headlines(reader.lines, " ".join("".join(reader.title).split()))
     return reader.lines
 
 
+def _mark_headlines(lines: list[Line], title: str) -> None:
+    headings = [line for line in lines if line.block.tag in HEADINGS]
+    for line in headings:
+        line.in_title = line.text in title and (title.startswith(line.text) or 2 * len(line.text) > len(title))
+    # A title may be just the name of the site, which its header then repeats.
+    first_level = [line.block for line in headings if line.block.tag == "h1"]
+    in_furniture = {block for block in first_level if block.furniture or block.suspect}
+    site_names = in_furniture if in_furniture != set(first_level) else ()
+    contenders = [line for line in headings if line.block not in site_names]
+    repeated = max((line.text for line in contenders if line.in_title), key=len, default=None)
+    for line in headings:
+        line.is_headline = line.text == repeated if repeated else line.block.tag == "h1"
+
+
 class _LineReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.lines: list[Line] = []
+        self.title: list[str] = []
         self._open = Element("")
         self._open.block = self._open.container = self._open
         self._open_tags: Counter[str] = Counter()
@@ -104,7 +126,9 @@ class _LineReader(HTMLParser):
             self._end_line()
 
     def handle_data(self, data: str) -> None:
-        if not self._open.unseen:
+        if self._open.tag == "title" and not self._open.parent.unseen:
+            self.title.append(data)
+        elif not self._open.unseen:
             self._chunks.append(data)
             if self._open.in_link:
                 self._link_chars += len(data.strip())
@@ -129,9 +153,7 @@ class _LineReader(HTMLParser):
         element.block = element if tag in _BLOCKS else parent.block
         element.container = element if tag in _CONTAINERS and not in_article else parent.container
         element.suspect = element if is_suspect else parent.suspect
-        element.furniture = parent.furniture
-        if tag in _FURNITURE and not parent.furniture:
-            element.furniture = "heading" if tag == "header" and (in_article or parent.in_main) else tag
+        element.furniture = parent.furniture or (tag if tag in _FURNITURE else None)
         element.unseen = parent.unseen or tag in _UNSEEN or _is_hidden(attributes) or is_suspect and tag not in _BLOCKS
         element.in_link = parent.in_link or tag == "a" and "href" in attributes
         element.in_main = parent.in_main or tag == "main" or attributes.get("role") == "main"

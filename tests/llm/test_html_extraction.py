@@ -40,6 +40,10 @@ LAYOUTS = {
     "line breaks": f"<div>{MENU}</div><div>{HEADLINE}{'<br><br>'.join(BLOCKS[1:])}</div><div>&copy; Somebody</div>",
     "divisions as paragraphs": f"{MENU}<div>{HEADLINE}{BODY.replace('p>', 'div>')}</div><div>&copy; Somebody</div>",
     "wrapped paragraphs": f"{MENU}<div>{HEADLINE}{re.sub('<p>.*?</p>', r'<div class=b>\g<0></div>', BODY)}</div>",
+    "sections of the page": f"<section>{HEADLINE}{BODY}</section><section>{f'<p>{NOISE}</p>' * 9}</section>",
+    "sections of the text": f"<div>{HEADLINE}{BODY.replace('<p>Yes', '<section><p>Yes')}</section></div>{COMMENTS}",
+    "comments in the same division": f"{MENU}<div>{HEADLINE}{BODY}<h3>What readers say</h3>{COMMENTS}</div>",
+    "site name as first heading": f"<div><h1>Site</h1><p>Our motto.</p></div>{MENU}<div>{HEADLINE}{BODY}</div>",
     "teasers as articles": f"<div>{HEADLINE}{BODY}</div><div>{'<article><p>Read this too.</p></article>' * 3}</div>",
 }
 
@@ -50,6 +54,18 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert main_text(f"<!DOCTYPE html><html>{head}{LAYOUTS[layout]}").split("\n") == BLOCKS
 
 
+def test_the_title_tells_the_headline_from_the_name_of_the_site():
+    page = f"""<title>{BLOCKS[0]} | Site</title><div><h1>Site</h1><p>{NOISE}</p></div>
+        <div><header><h2>{BLOCKS[0]}</h2></header>{BODY}</div><div>{f"<p>{NOISE}</p>" * 9}</div>"""
+    assert main_text(page).split("\n") == BLOCKS
+
+
+@pytest.mark.parametrize("level", ["h1", "h2"])
+def test_a_title_that_only_names_the_site_does_not_bring_the_header_in(level):
+    page = f"<title>Site</title><header><h1>Site</h1></header><div>{HEADLINE.replace('h1', level)}{BODY}</div>"
+    assert main_text(page).split("\n") == BLOCKS
+
+
 def test_references_white_space_and_inline_markup():
     page = "<article><p> a &amp;lt; b&#33;\n\t<b>bo</b>ld <a href=/>link</a><br>next<p hidden>no</p><li>&eacute;"
     assert main_text(page) == "a &lt; b! bold link\nnext\né"
