@@ -38,15 +38,15 @@ FREQUENCY_STEPS = (2.0, 1.25, 3.0)
 SCREEN_EXTENSION = 10
 
 
-def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = False) -> DataFrame:
-    """One row per row of `docs` (doc_id, text): doc_id, n_shingles and component_id.
+def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = True) -> DataFrame:
+    """One row per row of `docs` (doc_id, text): doc_id, n_shingles, component_id and n_links.
 
     `component_id` is the smallest id that links lead to, the row's own included. A text without words has no
     shingles and links to nothing, not even its like. Rows with a repeated or null id are documents like any other;
     null counts as the largest id. An empty table gives no rows. Shingles are compared by their 64-bit hashes.
 
-    `count_links` adds `n_links`, the number of other rows that a row links to. Every link must then be verified,
-    and a group of n different near copies may have n * n / 2 of them.
+    `n_links` is the number of other rows that a row links to. For it every link must be verified, and a group of
+    n different near copies may have n * n / 2. Without `count_links` the column is left out and that work spared.
     """
     found = _link(docs, similarity, count_links).select("key.doc_id", "*", *named(component_id="senior.doc_id"))
     return found.select("doc_id", "n_shingles", "component_id", *(["n_links"] if count_links else []))

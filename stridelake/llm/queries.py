@@ -95,7 +95,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the smallest id of its group of near copies."""
-    return find_near_copies(read_table(spark, data_dir, "documents"))
+    return find_near_copies(read_table(spark, data_dir, "documents"), count_links=False)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,15 +24,15 @@ def test_chains_crowds_and_boilerplate_equal_a_comparison_of_all_pairs(spark, mo
     random.Random(0).shuffle(texts)
     rows = [*ODD_ROWS, *enumerate(texts, 100)]
     docs, expected = documents(spark, rows, partitions=5), near_copies(rows)
-    assert bag(find_near_copies(docs, count_links=True)) == Counter(expected)
-    assert bag(find_near_copies(docs)) == Counter(row[:3] for row in expected)
+    assert bag(find_near_copies(docs)) == Counter(expected)
+    assert bag(find_near_copies(docs, count_links=False)) == Counter(row[:3] for row in expected)
 
 
 def test_the_blocks_of_a_crowd_do_not_meet_in_pairs(spark, monkeypatch):
     monkeypatch.setattr(set_blocks, "BLOCK_SETS", 8)
     docs = documents(spark, [(number, f"{prose('form', 40)} {number}") for number in range(4000)])
     with recorded_stages(spark) as stages:
-        assert bag(find_near_copies(docs), "component_id") == {(0,): 4000}
+        assert bag(find_near_copies(docs, count_links=False), "component_id") == {(0,): 4000}
     # The 500 blocks have 124,750 pairs.
     assert max(stage.shuffleWriteRecords() for stage in stages) < 20_000
 
@@ -41,7 +41,7 @@ def test_the_blocks_of_a_crowd_do_not_meet_in_pairs(spark, monkeypatch):
 def test_other_widths_and_thresholds_on_a_tiny_vocabulary(spark, width, threshold):
     draw = random.Random(width)
     rows = [(n, " ".join(draw.choices("abcdefghijkl"[: 12 // width**2 + 1], k=draw.randrange(14)))) for n in range(250)]
-    found = find_near_copies(documents(spark, rows), Similarity(width, float(threshold)), count_links=True)
+    found = find_near_copies(documents(spark, rows), Similarity(width, float(threshold)))
     assert bag(found) == Counter(near_copies(rows, width, threshold))
 
 
@@ -62,5 +62,5 @@ def test_the_query_on_generated_documents(spark, data_root, generated):
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])
 def test_a_table_without_words(spark, rows):
-    found = find_near_copies(documents(spark, rows), count_links=True)
+    found = find_near_copies(documents(spark, rows))
     assert bag(found) == Counter((doc_id, 0, doc_id, 0) for doc_id, _ in rows)
