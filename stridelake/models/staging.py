@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from stridelake.functions.cells import number, pace_seconds, sheet_date, whole_number
-from stridelake.functions.sql import literal, named, over, smallest_first
+from stridelake.functions.sql import literal, named, smallest_first
 from stridelake.functions.units import pace
 from stridelake.operators.dedupe import first_per_group, first_per_step
 from stridelake.operators.skew import hottest_key_rows
@@ -103,6 +103,9 @@ def _latest_first(*tie_breakers: str) -> list[str]:
     return ["synced_at DESC", *smallest_first(*tie_breakers)]
 
 
+_SAMPLE_ORDER = _latest_first("athlete_id", *SAMPLE_MEASURES)
+
+
 def unreadable_rows(raw: DataFrame, table: str) -> DataFrame:
     """The whole raw rows that staging leaves out, with the `reason`. A bad measure is never one."""
     position = POSITIONS[table]
@@ -186,24 +189,22 @@ def latest_samples(samples: DataFrame, flooded: bool) -> DataFrame:
     This is by far the largest table, so it is shuffled by run, which then serves every per-run model too.
     Only if some run is too `flooded` for that is it thinned and shuffled second by second instead.
     """
-    order = _latest_first("athlete_id", *SAMPLE_MEASURES)
     if not flooded:
-        return first_per_step(samples, ["activity_id"], "elapsed_s", order)
+        return first_per_step(samples, ["activity_id"], "elapsed_s", _SAMPLE_ORDER)
     second = ["activity_id", "elapsed_s"]
-    return first_per_step(first_per_group(samples, second, order, rows=2), second, "elapsed_s", order)
+    return first_per_step(first_per_group(samples, second, _SAMPLE_ORDER, rows=2), second, "elapsed_s", _SAMPLE_ORDER)
 
 
-def stage_samples(raw: DataFrame, flooded: bool | None = None) -> DataFrame:
+def stage_samples(raw: DataFrame, max_run_rows: int = MAX_RUN_ROWS) -> DataFrame:
     """One typed row per run and second, with its `synced_at` and `is_repeated`.
 
-    Whether any run is `flooded` is looked up unless it is given. If none is, the same pass also tells the
-    `least_athlete_id` among a second's versions, who answers for the repeat.
+    Unless copies had to be thinned, the same pass also tells the `least_athlete_id` among a second's versions,
+    who answers for the repeat.
     """
     typed = typed_samples(raw)
-    if has_flooded_run(raw) if flooded is None else flooded:
+    if has_flooded_run(raw, max_run_rows):
         return latest_samples(typed, flooded=True)
-    same_second = over(["activity_id"], ["elapsed_s"], "RANGE BETWEEN CURRENT ROW AND CURRENT ROW")
-    return latest_samples(typed.select("*", *named(least_athlete_id=f"min(athlete_id) {same_second}")), flooded=False)
+    return first_per_step(typed, ["activity_id"], "elapsed_s", _SAMPLE_ORDER, least_athlete_id="min(athlete_id)")
 
 
 def with_int_seconds(samples: DataFrame) -> DataFrame:

@@ -17,9 +17,10 @@ def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[str], ro
     return ranked.where(f"_rank <= {rows}").drop("_rank")
 
 
-def first_per_step(df: DataFrame, series: Sequence[str], step: str, order: Sequence[str]) -> DataFrame:
+def first_per_step(df: DataFrame, series: Sequence[str], step: str, order: Sequence[str], **of_all: str) -> DataFrame:
     """The first row for each step of a series, with `is_repeated` telling whether there were others.
 
+    `of_all` names further aggregates over all rows of the step.
     Rows without a step are dropped. The result is partitioned by `series` and sorted by `step`, so
     windows and aggregates over the series need no further shuffle or sort. A series meets in one task:
     if it may be flooded with copies, cut them down to two per step with `first_per_group` beforehand.
@@ -32,7 +33,9 @@ def first_per_step(df: DataFrame, series: Sequence[str], step: str, order: Seque
             is_repeated=f"{step} <=> lead({step}) {in_order}",
         ),
     )
-    return flagged.where("NOT _is_copy").drop("_is_copy")
+    same_step = over(series, [step], "RANGE BETWEEN CURRENT ROW AND CURRENT ROW")
+    summaries = named(**{name: f"{aggregate} {same_step}" for name, aggregate in of_all.items()})
+    return flagged.select("*", *summaries).where("NOT _is_copy").drop("_is_copy")
 
 
 def repeated_steps(df: DataFrame, series: Sequence[str], step: str) -> DataFrame:

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from stridelake import Logbook
-from stridelake.models.staging import has_flooded_run, stage_samples
+from stridelake.models.staging import stage_samples
 from stridelake.operators.skew import broadcast_if_small, join_summary
 from stridelake.plans.logbook import MARTS
 from stridelake.serving.feeds import run_feed
@@ -40,6 +40,10 @@ def test_per_run_models_scan_and_shuffle_the_samples_once(book, plan, model):
     assert (physical.count("FileScan"), physical.count("Exchange"), physical.count("Join")) == (1, 1, 0)
 
 
+def test_staging_sorts_the_samples_once(book, plan):
+    assert plan(book.samples).count("Sort ") == 1
+
+
 def test_scans_read_only_what_staging_needs(book, plan):
     physical = plan(book.sensor_metrics, "formatted")
     assert "PushedFilters: [IsNotNull(activity_id)]" in physical
@@ -51,7 +55,7 @@ def test_copies_of_a_lap_are_thinned_before_the_shuffle(book, plan):
 
 
 def test_a_flooded_run_is_thinned_and_spread_by_second(book, plan):
-    physical = plan(stage_samples(book.raw["sensor_samples"], flooded=has_flooded_run(book.raw["sensor_samples"], 10)))
+    physical = plan(stage_samples(book.raw["sensor_samples"], max_run_rows=10))
     assert physical.count("Exchange") == 1
     assert re.search(r"hashpartitioning\(activity_id#\d+L, elapsed_s[^\n]*\n[^\n]*WindowGroupLimit", physical)
 
