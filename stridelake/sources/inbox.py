@@ -3,6 +3,8 @@
 Spark's file source keeps that set. No timestamp decides what is new, and so a row is taken in whenever it lands.
 """
 
+import uuid
+
 from stridelake.sources import files
 from stridelake.sources.parquet import ParquetTables
 from stridelake.sources.schemas import raw_schema
@@ -13,7 +15,7 @@ class RowsRemovedError(RuntimeError):
 
 
 def inbox_of(tables: ParquetTables, table: str, root: str, n_files: int | None = None) -> str:
-    """The folder from which the store under `root` takes a table. A table that is a folder is its own inbox.
+    """The path from which the store under `root` takes a table. A table that is a folder is its own inbox.
 
     A single file can only grow by being rewritten. Whenever its size or time has changed, the rows that the
     store's own inbox still lacks are added to that, as `n_files` files. Repeated rows are counted, so none is
@@ -23,18 +25,19 @@ def inbox_of(tables: ParquetTables, table: str, root: str, n_files: int | None =
     status = files.file_status(spark, source)
     if status is None:
         return source
-    inbox = f"{root}/inbox/{table}/rows"
+    copies = f"{root}/inbox/{table}/rows"
+    inbox = f"{copies}/*"
     copied = f"{root}/inbox/{table}/copied/{status.n_bytes}-{status.modified_ms}"
     if files.exists(spark, copied):
         return inbox
 
     reader = spark.read.schema(raw_schema(table))
     new_rows = current = reader.parquet(source)
-    if files.exists(spark, inbox):
+    if files.list_names(spark, copies):
         taken = reader.parquet(inbox)
         if removed := taken.exceptAll(current).count():
             raise RowsRemovedError(f"{source} has lost {removed} rows that {root} holds; build a new store")
         new_rows = current.exceptAll(taken)
-    (new_rows.repartition(n_files) if n_files else new_rows).write.mode("append").parquet(inbox)
+    (new_rows.repartition(n_files) if n_files else new_rows).write.parquet(f"{copies}/{uuid.uuid4().hex}")
     files.create_marker(spark, copied)
     return inbox
