@@ -6,8 +6,9 @@ softmax are trained together by stochastic gradient descent (Joulin et al., "Bag
 classification", 2017).
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +18,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.functions.sql import named
-from stridelake.llm.batches import GOLDEN, Columns, chain_hash, map_batches, offsets_of, ranges, row_numbers
+from stridelake.llm.batches import (
+    GOLDEN,
+    Columns,
+    chain_hash,
+    map_batches,
+    map_partitions,
+    offsets_of,
+    ranges,
+    row_numbers,
+    unpack,
+)
 from stridelake.llm.documents import DOC_ID, TEXT, Words, split_words
 from stridelake.operators.dedupe import first_per_group
 
@@ -31,15 +42,18 @@ FEATURE = np.dtype([("bucket", "i4"), ("share", "f4")])
 class Training:
     """The size of the model and of its training run.
 
-    `max_documents` bounds the sample of labelled documents that is fitted in one process. Each is read whole,
-    and arrives there as at most 2 ** `bucket_bits` features.
+    One task fits the model, on a sample of whole labelled documents. The sample ends at `max_documents`, or
+    with the document that takes its text beyond `max_text_bytes`.
     """
 
     max_documents: int = 4000
+    max_text_bytes: int = 16 << 20
     bucket_bits: int = 19
     dimensions: int = 8
-    epochs: int = 8
-    learning_rate: float = 0.2
+    epochs: int = 6
+    # A vector's gradient is scaled down by its share of some thousand features, which its rate makes up for.
+    vector_rate: float = 600.0
+    softmax_rate: float = 0.02
     seed: int = 0
 
 
@@ -85,18 +99,17 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, training: Training =
         .agg(*named(label="int(min(quality))", is_disputed="min(quality) != max(quality)"))
         .where("NOT is_disputed")
         .join(texts.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id", F.lit(training.seed)), "doc_id")
+        .select("doc_id", "label", *named(draw=f"xxhash64(doc_id, {training.seed})"))
+        .orderBy("draw", "doc_id")
         .limit(training.max_documents)
     )
-
-    def to_bags(batch: pa.RecordBatch) -> Columns:
-        features = hash_features(batch["text"], training.bucket_bits)
-        bags = [features.bag(row).tobytes() for row in range(len(batch))]
-        return {"doc_id": batch["doc_id"], "label": batch["label"], "bag": bags}
-
-    chosen = first_per_group(texts.join(F.broadcast(sample), "doc_id"), ["doc_id"], ["text"])
-    examples = sorted(map_batches(chosen, to_bags, "doc_id bigint, label int, bag binary").toLocalIterator(True))
-    return fit([np.frombuffer(row.bag, FEATURE) for row in examples], [row.label for row in examples], training)
+    examples = first_per_group(texts.join(F.broadcast(sample), "doc_id"), ["doc_id"], ["text"])
+    in_order = examples.repartition(1).sortWithinPartitions("draw", "doc_id")
+    parameters = "vectors binary, weights binary, biases binary"
+    for fitted in map_partitions(in_order, partial(_fit_sample, training=training), parameters).collect():
+        vectors, weights, biases = (np.frombuffer(values, np.float32) for values in fitted)
+        return QualityModel(vectors.reshape(-1, training.dimensions), weights.reshape(-1, len(biases)), biases)
+    return fit([], [], training)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -152,10 +165,9 @@ def hash_features(texts: pa.Array, bucket_bits: int) -> Features:
 
 
 def fit(bags: Sequence[np.ndarray], labels: Sequence[int], training: Training) -> QualityModel:
-    """Minimise cross-entropy one document at a time, with a learning rate that falls linearly to zero.
+    """Minimise cross-entropy one document at a time, with learning rates that fall linearly to zero.
 
-    Vectors start at zero, so a bucket that training never meets says nothing. Their steps are scaled to move the
-    document's mean vector equally far however many features it has.
+    Vectors start at zero, so a bucket that training never meets says nothing.
     """
     random = np.random.default_rng(training.seed)
     vectors = np.zeros((1 << training.bucket_bits, training.dimensions), np.float32)
@@ -169,14 +181,26 @@ def fit(bags: Sequence[np.ndarray], labels: Sequence[int], training: Training) -
         mean = shares @ own
         error = _softmax(mean @ weights + biases)
         error[labels[row]] -= 1
-        error *= training.learning_rate * (1 - step / len(order))
-        if len(buckets):
-            vectors[buckets] = own - np.outer(shares / (shares @ shares), weights @ error)
-        weights -= np.outer(mean / (1 + mean @ mean), error)
-        biases -= error
+        error *= 1 - step / len(order)
+        vectors[buckets] = own - np.outer(training.vector_rate * shares, weights @ error)
+        # A text of a few words can have a very long mean vector, so this step is clipped.
+        weights -= training.softmax_rate * np.outer(mean / (1 + mean @ mean), error)
+        biases -= training.softmax_rate * error
     return QualityModel(vectors, weights, biases)
 
 
+def _fit_sample(batches: Iterator[pa.RecordBatch], training: Training) -> Iterator[Columns]:
+    bags, labels, n_bytes = [], [], 0
+    for batch in batches:
+        offsets = n_bytes + unpack(batch["text"])[1]
+        n_bytes = offsets[-1]
+        if n_taken := np.searchsorted(offsets[:-1], training.max_text_bytes):
+            features = hash_features(batch["text"][:n_taken], training.bucket_bits)
+            bags += map(features.bag, range(n_taken))
+            labels += batch["label"][:n_taken].to_pylist()
+    yield {name: [values.tobytes()] for name, values in vars(fit(bags, labels, training)).items()}
+
+
 def _softmax(logits: np.ndarray) -> np.ndarray:
     odds = np.exp(logits - logits.max(axis=-1, keepdims=True))
     return odds / odds.sum(axis=-1, keepdims=True)
