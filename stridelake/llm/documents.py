@@ -15,9 +15,10 @@ from stridelake.operators.dedupe import first_per_group
 DOC_ID = "bigint(doc_id)"
 TEXT = "coalesce(string(text), '')"
 
-# Tells rows apart even if their ids repeat or are null, and orders them by id with nulls last.
-ROW_KEY = f"named_struct('unnamed', doc_id IS NULL, 'doc_id', {DOC_ID}, 'text_hash', xxhash64({TEXT}))"
+# Tells rows apart even if their ids repeat or are null, and orders them by id with nulls last. The cast gives it the
+# type of a stored key. A join would otherwise add one, and what follows the join would have to shuffle again.
 ROW_KEY_TYPE = "struct<unnamed: boolean, doc_id: bigint, text_hash: bigint>"
+ROW_KEY = f"CAST(struct(doc_id IS NULL, {DOC_ID}, xxhash64({TEXT})) AS {ROW_KEY_TYPE})"
 
 
 def words_sql(text: str) -> str:

@@ -9,7 +9,7 @@ import pytest
 from stridelake.llm import queries
 from stridelake.llm.exact_dedup import ENTRY, drop_exact_copies, find_exact_copies, merge_runs
 from tests.llm.corpora import ODD_ROWS, bag, documents
-from tests.sessions import session_settings
+from tests.sessions import recorded_stages, session_settings
 
 
 def groups_of(rows) -> dict[str, list]:
@@ -57,3 +57,11 @@ def test_the_query_matches_its_sql(spark, tables):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert find_exact_copies(documents(spark, [])).collect() == []
+
+
+def test_dropping_shuffles_the_texts_once(spark, tables):
+    docs = queries.read_table(spark, tables, "documents")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), recorded_stages(spark) as stages:
+        drop_exact_copies(docs).write.format("noop").mode("overwrite").save()
+    (n_chars,) = docs.selectExpr("sum(length(text))").first()
+    assert sum(stage.shuffleWriteBytes() > n_chars / 4 for stage in stages) == 1
