@@ -196,13 +196,17 @@ def latest_samples(samples: DataFrame, flooded: bool) -> DataFrame:
 
 
 def stage_samples(raw: DataFrame, max_run_rows: int = MAX_RUN_ROWS) -> DataFrame:
-    """One typed row per run and second, with its `synced_at` and `is_repeated`.
+    """One typed row per run and second, with its `synced_at` and `is_repeated`."""
+    return latest_samples(typed_samples(raw), has_flooded_run(raw, max_run_rows))
 
-    Unless copies had to be thinned, the same pass also tells the `least_athlete_id` among a second's versions,
-    who answers for the repeat.
+
+def stage_samples_for_checks(raw: DataFrame) -> DataFrame:
+    """The staged samples with the `least_athlete_id` among each second's versions, who answers for a repeat.
+
+    Thinning a flooded run would lose that id, so the column is then left out.
     """
     typed = typed_samples(raw)
-    if has_flooded_run(raw, max_run_rows):
+    if has_flooded_run(raw):
         return latest_samples(typed, flooded=True)
     return first_per_step(typed, ["activity_id"], "elapsed_s", _SAMPLE_ORDER, least_athlete_id="min(athlete_id)")
 

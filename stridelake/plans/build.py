@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from stridelake.functions.sql import literal, literals, named
-from stridelake.models.staging import POSITIONS
+from stridelake.models.staging import POSITIONS, stage_samples_for_checks
 from stridelake.operators.frames import stack
 from stridelake.plans.logbook import MARTS, STAGED_AS, STAGING_KEYS, Logbook
 from stridelake.quality.catalog import SUITE, Check, checks_of_mart
@@ -42,7 +42,7 @@ def shared_work(book: Logbook, quarantine_to: Release | None = None) -> Iterator
     """
 
     def from_samples() -> None:
-        book.samples.persist()
+        book.samples = stage_samples_for_checks(book.raw["sensor_samples"]).persist()
         book.store(["sensor_metrics", "efforts"])
 
     def from_sheets() -> None:
@@ -56,7 +56,7 @@ def shared_work(book: Logbook, quarantine_to: Release | None = None) -> Iterator
         side_by_side(book.spark, from_samples, from_sheets, *quarantines)
         yield
     finally:
-        book.samples.unpersist()
+        book.samples = book.samples.unpersist().drop("least_athlete_id")
 
 
 def write_marts(book: Logbook, release: Release | None = None, marts: Collection[str] = MARTS) -> None:
@@ -113,7 +113,6 @@ def stage_tables(book: Logbook, tables: list[str], warehouse: Warehouse) -> None
 
     def stage(table: str) -> None:
         name = STAGED_AS[table]
-        setattr(book, name, book.model(name).drop("least_athlete_id"))
         book.store([name], release)
         if "is_repeated" in book.model(name).columns:
             log.info("%s: %d keys came more than once", table, book.model(name).where("is_repeated").count())

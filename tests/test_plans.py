@@ -5,7 +5,7 @@ import re
 import pytest
 
 from stridelake import Logbook
-from stridelake.models.staging import stage_samples
+from stridelake.models.staging import stage_samples, stage_samples_for_checks
 from stridelake.operators.skew import broadcast_if_small, join_summary
 from stridelake.plans.logbook import MARTS
 from stridelake.serving.feeds import run_feed
@@ -41,7 +41,7 @@ def test_per_run_models_scan_and_shuffle_the_samples_once(book, plan, model):
 
 
 def test_staging_sorts_the_samples_once(book, plan):
-    assert plan(book.samples).count("Sort ") == 1
+    assert plan(stage_samples_for_checks(book.raw["sensor_samples"])).count("Sort ") == 1
 
 
 def test_scans_read_only_what_staging_needs(book, plan):
