@@ -25,7 +25,6 @@ from stridelake.llm.census import hash_rows, map_with_counts
 from stridelake.llm.documents import ROW_KEY, TEXT
 from stridelake.llm.steps import store
 from stridelake.operators.frames import stack
-from stridelake.operators.skew import join_summary
 from stridelake.sources.scratch import Scratch
 
 # Two bucket pointers and a position make up one 64-bit sort key, which bounds the suffixes sorted together.
@@ -38,6 +37,9 @@ SORT_BYTES = 1 << 16
 # An anchor whose segments may have more bytes than this is crowded.
 CROWD_BYTES = MAX_SUFFIXES - 2 * SORT_BYTES
 
+# The copies of one segment are spread over up to this many tasks.
+SALTS = 4096
+
 MAX_LENGTH = 100_000
 
 
@@ -99,23 +101,27 @@ def _repeated_windows(texts: DataFrame, length: int, anchor_lengths: Sequence[in
 
     by_anchor = segments.where("NOT crowded").repartition("anchor").sortWithinPartitions("anchor")
     found = map_partitions(by_anchor, partial(_sort_segments, length=length), f"{key}, first int, stop int")
-    crowded = segments.where("crowded").select("key", "first", "data", *named(digest="unhex(sha2(data, 256))"))
-    if crowded.isEmpty():
-        return found
-
-    distinct = store(crowded.groupBy("digest", "data").count().withColumnRenamed("digest", "key"), scratch)
-    within = [distinct.where("count > 1").select("key", *named(first="0", stop=f"length(data) - {length - 1}"))]
-    if longer:
-        within.append(_repeated_windows(distinct.select("key", "data"), length, longer, scratch))
-    runs = stack(within).groupBy(*named(digest="key")).agg(*named(runs="collect_set(struct(first, stop))"))
-    # A segment that occurs twice is repeated as a whole, which makes its other runs redundant.
-    whole = f"named_struct('first', 0, 'stop', n_bytes - {length - 1})"
-    placed = (
-        join_summary(crowded.select("key", "first", "digest", *named(n_bytes="length(data)")), runs, ["digest"])
-        .select("key", "first", *named(run=f"explode(IF(array_contains(runs, {whole}), array({whole}), runs))"))
+    crowded = segments.where("crowded")
+    return found if crowded.isEmpty() else stack([found, _repeats_in_crowds(crowded, length, longer, scratch)])
+
+
+def _repeats_in_crowds(crowded: DataFrame, length: int, anchor_lengths: Sequence[int], scratch: Scratch) -> DataFrame:
+    """Judge each distinct segment once, and hand the verdict to its copies, which are salted to share the work."""
+    copies = crowded.select("*", *named(digest="unhex(sha2(data, 256))", salt=f"pmod(hash(key, first), {SALTS})"))
+    distinct = copies.groupBy("digest", "data").agg(*named(n_copies="count(*)", salts="collect_set(salt)"))
+    distinct = store(distinct.withColumnRenamed("digest", "key"), scratch)
+
+    whole = f"array(named_struct('first', 0, 'stop', length(data) - {length - 1}))"
+    verdicts = [distinct.where("n_copies > 1").select("key", "salts", *named(runs=whole))]
+    if anchor_lengths:
+        within = _repeated_windows(distinct.select("key", "data"), length, anchor_lengths, scratch)
+        runs = within.groupBy("key").agg(*named(runs="collect_set(struct(first, stop))"))
+        verdicts.append(distinct.where("n_copies = 1").select("key", "salts").join(runs, "key"))
+    return (
+        copies.join(stack(verdicts).select(*named(digest="key", salt="explode(salts)"), "runs"), ["digest", "salt"])
+        .select("key", "first", *named(run="explode(runs)"))
         .select("key", *named(first="first + run.first", stop="first + run.stop"))
     )
-    return stack([found, placed])
 
 
 def _suspect_segments(texts: DataFrame, key: str, length: int, anchor_length: int, scratch: Scratch) -> DataFrame:
