@@ -3,7 +3,7 @@
 import json
 import os
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import batched, chain
 from pathlib import Path
 from typing import Self
@@ -134,21 +134,6 @@ class Encoder:
         return pack(ids, np.append(0, ends)) if len(ends) == len(stems) else self._encode_whole(stems)
 
 
-class _WorkerEncoder:
-    """Broadcast once per job, so that a worker builds one encoder and keeps it for all of the job's tasks."""
-
-    def __init__(self, vocabulary: Vocabulary) -> None:
-        self._vocabulary = vocabulary
-        self._encoder: Encoder | None = None
-
-    def __call__(self, batch: pa.RecordBatch) -> Encoded:
-        if self._encoder is None:
-            # Spark already runs a task per core.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self._encoder = Encoder(self._vocabulary)
-        return batch, *self._encoder.encode(batch["text"])
-
-
 def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """One row per row of `docs` (doc_id, text): doc_id and `ids`, packed as little-endian unsigned 32-bit integers.
 
@@ -166,8 +151,19 @@ def map_encoded(
     texts: DataFrame, vocabulary: Vocabulary, transform: Callable[[Iterator[Encoded]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Pass each partition to `transform` as batches with the ragged ids of their `text`."""
-    shared = texts.sparkSession.sparkContext.broadcast(_WorkerEncoder(vocabulary))
-    return map_partitions(texts, lambda batches: transform(map(shared.value, batches)), schema, ENCODE_BYTES)
+    # A worker keeps a broadcast value for all of a job's tasks, and with it the encoder. The value is a plain
+    # dictionary, since one of this package's classes would have to be installed there.
+    shared = texts.sparkSession.sparkContext.broadcast(asdict(vocabulary))
+
+    def encode(batch: pa.RecordBatch) -> Encoded:
+        kept = shared.value
+        if "encoder" not in kept:
+            # Spark already runs a task per core.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            kept["encoder"] = Encoder(Vocabulary(**kept))
+        return batch, *kept["encoder"].encode(batch["text"])
+
+    return map_partitions(texts, lambda batches: transform(map(encode, batches)), schema, ENCODE_BYTES)
 
 
 def _is_word_level(tokenizer: Tokenizer) -> bool:
