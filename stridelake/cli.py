@@ -83,7 +83,8 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> int:
 def _export(spark: SparkSession, args: argparse.Namespace) -> int:
     book, marts = _open_logbook(spark, args), Warehouse(spark, args.warehouse)
     book.use_published(marts, EXPORTED_MARTS)
-    health = marts.table(ATHLETE_HEALTH) if marts.find(ATHLETE_HEALTH) else None
+    is_of_this_build = marts.find(ATHLETE_HEALTH) == marts.path("run_facts").removesuffix("run_facts") + ATHLETE_HEALTH
+    health = marts.table(ATHLETE_HEALTH) if is_of_this_build else None
     overrides = ParquetTables(spark, args.raw)["run_overrides"] if args.apply_overrides else None
     print(export_dashboard(book, Warehouse(spark, args.out), args.label, health, overrides))
     return 0

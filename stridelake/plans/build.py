@@ -76,19 +76,18 @@ def write_marts(book: Logbook, release: Release | None = None, marts: Collection
     side_by_side(book.spark, from_reps, from_days, lambda: write("route_profile", "run_split_facts"))
 
 
-def build_marts(book: Logbook, warehouse: Warehouse) -> SuiteReport:
-    """The full build: quarantine, the eight marts, the check results and each athlete's health, as one release.
+def build_marts(book: Logbook, warehouse: Warehouse, with_health: bool = True) -> SuiteReport:
+    """The full build: quarantine, the eight marts and the check results, published as one release.
 
     Failed checks are recorded and returned but withhold nothing. Afterwards `book` reads the stored marts.
+    `with_health` also judges the checks athlete by athlete, for the dashboard.
     """
     with warehouse.release() as release, shared_work(book, quarantine_to=release):
         write_marts(book, release)
         report = run_checks(book)
-        side_by_side(
-            book.spark,
-            lambda: report.write(book.spark, release),
-            lambda: release.write(ATHLETE_HEALTH, athlete_health(book, report)),
-        )
+        report.write(book.spark, release)
+        if with_health:
+            release.write(ATHLETE_HEALTH, athlete_health(book, report))
     return report
 
 

@@ -45,7 +45,7 @@ def build_all_marts(
 ) -> DataFrame:
     """Build, check and publish the eight marts, and return each athlete's control totals from them."""
     book = Logbook.open(spark, data_dir, settings)
-    on_report(build_marts(book, Warehouse(spark, out_dir)))
+    on_report(build_marts(book, Warehouse(spark, out_dir), with_health=False))
     book.create_views()
     return control_totals(book)
 

@@ -38,6 +38,9 @@ def inbox_of(tables: ParquetTables, table: str, root: str, n_files: int | None =
         if removed := taken.exceptAll(current).count():
             raise RowsRemovedError(f"{source} has lost {removed} rows that {root} holds; build a new store")
         new_rows = current.exceptAll(taken)
-    (new_rows.repartition(n_files) if n_files else new_rows).write.parquet(f"{copies}/{uuid.uuid4().hex}")
+    if n_files:
+        # What one sync brought of a run stays together, so that a batch touches few runs.
+        new_rows = new_rows.repartition(n_files, "synced_at", *(name for name in current.columns if "_id" in name))
+    new_rows.write.parquet(f"{copies}/{uuid.uuid4().hex}")
     files.create_marker(spark, copied)
     return inbox
