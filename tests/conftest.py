@@ -1,4 +1,5 @@
 import os
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -11,16 +12,16 @@ pytest.register_assert_rewrite("tests.compare")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = start_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-            # A zone with daylight saving, so that any dependence on the session's zone shows.
-            "spark.sql.session.timeZone": "America/New_York",
-        },
-    )
+    config = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        # A zone with daylight saving, so that any dependence on the session's zone shows.
+        "spark.sql.session.timeZone": "America/New_York",
+    }
+    # Started elsewhere, the Python workers cannot import the library, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("workers")):
+        session = start_session("local[*]", config)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
