@@ -3,12 +3,15 @@
 Each window is opened with the longest piece left and filled with the multiset of remaining lengths that comes
 closest to its capacity (Fleszar and Hindi, "New heuristics for one-dimensional bin-packing", 2002). The plan
 is made from the histogram of lengths, which has at most `capacity` entries however large the corpus is. A
-piece then finds its place from its rank among the pieces of its length.
+piece then finds its place from its rank among the pieces of its length. Documents stay whole where they fit, unless
+their lengths cannot fill the windows in any combination that the plan finds.
 """
 
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -22,8 +25,13 @@ from stridelake.llm.documents import DOC_ID, TEXT
 from stridelake.llm.steps import store
 from stridelake.llm.tokenization import TOKEN_ID, Encoded, Vocabulary, map_encoded
 from stridelake.operators.ordered import BlockOrder, number_rows
+from stridelake.sources.scratch import Scratch
 
 CAPACITY = 4096
+MAX_PADDING = 0.005
+
+# For some lengths, the lengths of the parts that such a piece is cut into.
+Cuts = Mapping[int, Sequence[int]]
 
 
 class Pattern(NamedTuple):
@@ -33,28 +41,63 @@ class Pattern(NamedTuple):
     windows: int
 
 
-def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = CAPACITY) -> DataFrame:
+def pack_documents(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    capacity: int = CAPACITY,
+    max_padding: float = MAX_PADDING,
+    payload: str = "ids",
+) -> DataFrame:
+    """The pieces of `cut_pieces` as `place_pieces` places them, with the same results for odd rows and no rows.
+
+    The windows' unused room stays below `max_padding` times all tokens plus one window. Where whole documents would
+    leave more, as when most are just over half a window long, the corpus is tokenized again with those lengths cut.
+    `payload` is the SQL select item that a piece carries for its ids, such as `crc32(ids) AS checksum`.
+    """
+
+    def pieces_of(cuts: Cuts | None) -> DataFrame:
+        pieces = cut_pieces(docs, vocabulary, capacity, cuts)
+        return pieces.selectExpr("doc_id", "start", "length", payload, "doc_tokens")
+
+    if max_padding < 0:
+        raise ValueError(f"max_padding must not be negative, got {max_padding}")
+    with ExitStack() as cleanup:
+        whole = store(pieces_of(None), cleanup.enter_context(Scratch(docs.sparkSession)))
+        cuts, patterns = plan_cuts(_histogram(whole, capacity), capacity, max_padding)
+        if not cuts:
+            cleanup.pop_all()
+            return _place(whole, patterns)
+    return _place(store(pieces_of(cuts)), patterns)
+
+
+def cut_pieces(
+    docs: DataFrame, vocabulary: Vocabulary, capacity: int = CAPACITY, cuts: Cuts | None = None
+) -> DataFrame:
     """Tokenize `docs` (doc_id, text) into pieces: doc_id, start, length, doc_tokens and packed uint32 `ids`.
 
-    A document that fits a window stays whole. A longer one is cut into full windows and a rest. A null or
+    A document gives full windows and a rest, which stays whole unless `cuts` names its length. A null or
     empty text is the end id alone. Every row is a document of its own, also if its id is null or repeated.
     """
     if capacity < 1:
         raise ValueError(f"capacity must be at least 1, got {capacity}")
 
+    def piece_lengths(n_tokens: int) -> list[int]:
+        n_full, rest = divmod(n_tokens, capacity)
+        return [capacity] * n_full + list((cuts or {}).get(rest, [rest] if rest else []))
+
     def cut(encoded: Iterator[Encoded]) -> Iterator[Columns]:
         for batch, ids, offsets in encoded:
             doc_tokens = np.diff(offsets)
-            n_pieces = -(-doc_tokens // capacity)
-            rows = np.repeat(np.arange(len(batch)), n_pieces)
-            starts = ranges(0, n_pieces) * capacity
-            lengths = np.minimum(doc_tokens[rows] - starts, capacity)
+            per_document = list(map(piece_lengths, doc_tokens.tolist()))
+            rows = np.repeat(np.arange(len(batch)), list(map(len, per_document)))
+            lengths = np.fromiter(chain.from_iterable(per_document), np.int64)
+            piece_offsets = offsets_of(lengths)
             yield {
                 "doc_id": batch["doc_id"].take(rows),
-                "start": starts,
+                "start": piece_offsets[:-1] - offsets[rows],
                 "length": lengths,
                 "doc_tokens": doc_tokens[rows],
-                "ids": pack(ids, offsets_of(lengths)),
+                "ids": pack(ids, piece_offsets),
             }
 
     columns = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
@@ -68,30 +111,7 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     layout depends only on the rows, not on how they are partitioned. No pieces give no rows.
     """
     pieces = store(pieces.drop("sequence_id", "offset"))
-    valid_length = f"IF(length BETWEEN 1 AND {capacity}, length, NULL)"
-    histogram = dict(pieces.groupBy(F.expr(valid_length)).count().collect())
-    if None in histogram:
-        raise ValueError(f"{histogram[None]} pieces do not have a length between 1 and {capacity}")
-
-    # The pieces of a length are ranked in the order of a hash, in as many blocks as a block has pieces.
-    block_bits = 63 - max(histogram.values(), default=0).bit_length() // 2
-    draw = f"xxhash64({', '.join(map(quoted, pieces.columns))})"
-    drawn = pieces.select("length", *named(piece="struct(*)", draw=draw))
-    ranked = number_rows(drawn, ["length"], BlockOrder(("draw",), block_bits), "rank", start=0)
-
-    # Every pattern halves what is left of some length, so there are at most capacity * log2(pieces) of them.
-    slots = F.broadcast(pieces.sparkSession.createDataFrame(_slots(plan_windows(histogram, capacity))))
-    return (
-        ranked.join(slots, "length")
-        .where("rank >= first_rank AND rank < first_rank + per_window * windows")
-        .select(
-            "piece.*",
-            *named(
-                sequence_id="first_sequence + (rank - first_rank) % windows",
-                offset="first_offset + (rank - first_rank) DIV windows * length",
-            ),
-        )
-    )
+    return _place(pieces, plan_windows(_histogram(pieces, capacity), capacity))
 
 
 def assemble_sequences(placed: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> DataFrame:
@@ -119,6 +139,33 @@ def assemble_sequences(placed: DataFrame, capacity: int = CAPACITY, pad_id: int
     return map_batches(gathered, assemble, f"sequence_id bigint, {columns}")
 
 
+def plan_cuts(histogram: Mapping[int, int], capacity: int, max_padding: float) -> tuple[Cuts, list[Pattern]]:
+    """Cuts that bring the padding below `max_padding` times all tokens plus one window, and the patterns after them.
+
+    Each round cuts the longest piece of the most wasteful patterns. It gives up the largest whole fraction of a
+    window that is shorter than itself: such parts fill windows together, and what remains plugs other gaps.
+    """
+
+    def padding(pattern: Pattern) -> int:
+        return (capacity - _n_tokens(pattern.pieces)) * pattern.windows
+
+    allowed = capacity + max_padding * _n_tokens(histogram)
+    parts = {length: [length] for length in histogram}
+    while True:
+        patterns = plan_windows(_total((Counter(parts[length]), n) for length, n in histogram.items()), capacity)
+        wasted, halves = sum(map(padding, patterns)), {}
+        for pattern in sorted(patterns, key=padding, reverse=True):
+            if wasted < allowed:
+                break
+            longest = max(pattern.pieces)
+            fraction = capacity // (capacity // longest + 1)
+            halves[longest] = [fraction, longest - fraction]
+            wasted -= padding(pattern)
+        if not halves:
+            return {length: own for length, own in parts.items() if len(own) > 1}, patterns
+        parts = {length: [new for part in own for new in halves.get(part, [part])] for length, own in parts.items()}
+
+
 def plan_windows(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
     """Patterns that use up a histogram of lengths exactly. Each is repeated as long as its pieces last."""
     left = dict(histogram)
@@ -167,6 +214,50 @@ def closest_fill(lengths: Sequence[int], available: Mapping[int, int], room: int
     return chosen
 
 
+def _histogram(pieces: DataFrame, capacity: int) -> dict[int, int]:
+    valid_length = f"IF(length BETWEEN 1 AND {capacity}, length, NULL)"
+    histogram = dict(pieces.groupBy(F.expr(valid_length)).count().collect())
+    if None in histogram:
+        raise ValueError(f"{histogram[None]} pieces do not have a length between 1 and {capacity}")
+    return histogram
+
+
+def _total(multisets: Iterable[tuple[Mapping[int, int], int]]) -> Counter[int]:
+    """The sum of multisets of lengths, each taken a number of times."""
+    total: Counter[int] = Counter()
+    for multiset, times in multisets:
+        total.update({length: count * times for length, count in multiset.items()})
+    return total
+
+
+def _n_tokens(multiset: Mapping[int, int]) -> int:
+    return sum(length * count for length, count in multiset.items())
+
+
+def _place(pieces: DataFrame, patterns: Sequence[Pattern]) -> DataFrame:
+    """Lay stored pieces out by patterns that use up exactly their lengths."""
+    # The pieces of a length are ranked in the order of a hash, in as many blocks as a block has pieces.
+    histogram = _total((pattern.pieces, pattern.windows) for pattern in patterns)
+    block_bits = 63 - max(histogram.values(), default=0).bit_length() // 2
+    draw = f"xxhash64({', '.join(map(quoted, pieces.columns))})"
+    drawn = pieces.select("length", *named(piece="struct(*)", draw=draw))
+    ranked = number_rows(drawn, ["length"], BlockOrder(("draw",), block_bits), "rank", start=0)
+
+    # Every pattern halves what is left of some length, so there are at most capacity * log2(pieces) of them.
+    slots = F.broadcast(pieces.sparkSession.createDataFrame(_slots(patterns)))
+    return (
+        ranked.join(slots, "length")
+        .where("rank >= first_rank AND rank < first_rank + per_window * windows")
+        .select(
+            "piece.*",
+            *named(
+                sequence_id="first_sequence + (rank - first_rank) % windows",
+                offset="first_offset + (rank - first_rank) DIV windows * length",
+            ),
+        )
+    )
+
+
 def _slots(patterns: Sequence[Pattern]) -> pa.Table:
     """One row per pattern and length: which ranks of that length go there, and where they begin."""
     rows, ranks_used, sequence = [], Counter(), 0

@@ -11,7 +11,7 @@ from stridelake.llm.exact_dedup import find_exact_copies
 from stridelake.llm.html_extraction import extract_main_text
 from stridelake.llm.jaccard_join import find_near_copies
 from stridelake.llm.mixing import cyclic_weights, plan_mix
-from stridelake.llm.packing import cut_pieces, place_pieces
+from stridelake.llm.packing import pack_documents
 from stridelake.llm.quality_classifier import score_quality, train_quality_model
 from stridelake.llm.quality_rules import judge_quality
 from stridelake.llm.suffix_dedup import remove_repeated_passages
@@ -55,8 +55,7 @@ def training_vocabulary() -> Vocabulary:
 
 def packing_layout(docs: DataFrame) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum in place of its ids."""
-    pieces = cut_pieces(docs, training_vocabulary())
-    return place_pieces(pieces.select("doc_id", "start", "length", *named(ids_crc32="crc32(ids)"), "doc_tokens"))
+    return pack_documents(docs, training_vocabulary(), payload="crc32(ids) AS ids_crc32")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,16 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from stridelake.llm import queries
-from stridelake.llm.packing import assemble_sequences, closest_fill, cut_pieces, place_pieces, plan_windows
-from tests.llm.corpora import ODD_ROWS, bag, documents
+from stridelake.llm.packing import (
+    assemble_sequences,
+    closest_fill,
+    cut_pieces,
+    pack_documents,
+    place_pieces,
+    plan_cuts,
+    plan_windows,
+)
+from tests.llm.corpora import ODD_ROWS, bag, documents, prose
 from tests.sheets import frame
 
 HISTOGRAMS = st.dictionaries(st.integers(1, 30), st.integers(1, 5), max_size=4)
@@ -48,6 +56,36 @@ def test_slack_is_found_where_a_greedy_fill_needs_another_window():
     assert sum(windows for _, windows in plan_windows({3: 2 * 10**12, 2: 4 * 10**12}, 7)) == 2 * 10**12
 
 
+@given(HISTOGRAMS, st.sampled_from([1, 1000]), st.sampled_from([0, 0.05]))
+def test_cuts_keep_every_token_and_bound_the_padding(shape, scale, max_padding):
+    histogram = {length: count * scale for length, count in shape.items()}
+    cuts, patterns = plan_cuts(histogram, 30, max_padding)
+    assert all(sum(parts) == length and min(parts) > 0 for length, parts in cuts.items())
+    n_tokens = sum(length * count for length, count in histogram.items())
+    assert sum(sum(Counter(pieces).elements()) * windows for pieces, windows in patterns) == n_tokens
+    assert 30 * sum(windows for _, windows in patterns) < (1 + max_padding) * n_tokens + 30
+
+
+def test_only_the_lengths_that_waste_room_are_cut():
+    fitting = {3000: 10**9, 1096: 10**9, 4096: 7}
+    assert plan_cuts(fitting, 4096, 0.005)[0] == {}
+    assert plan_cuts(fitting | {2100: 10**9}, 4096, 0.005)[0] == {2100: [2048, 52]}
+
+
+def test_copies_of_just_over_half_a_window_are_packed_tightly(spark, vocabulary, token_ids):
+    rows = [*((number, prose("copy", 40)) for number in range(200)), (None, None), (200, prose("long", 500))]
+    ids = {doc_id: token_ids(text) for doc_id, text in rows}
+    capacity, n_tokens = 2 * len(ids[0]) - 9, sum(map(len, ids.values()))
+    pieces = pack_documents(documents(spark, rows), vocabulary, capacity).collect()
+    assert assert_gapless(pieces, capacity) < 1.005 * n_tokens / capacity + 1
+
+    rejoined = defaultdict(list)
+    for piece in sorted(pieces, key=lambda piece: piece.start):
+        assert piece.start == len(rejoined[piece.doc_id]) and piece.doc_tokens == len(ids[piece.doc_id])
+        rejoined[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
+    assert rejoined == ids
+
+
 def test_sequences_hold_exactly_the_tokens_of_odd_rows(spark, vocabulary, token_ids):
     placed = place_pieces(cut_pieces(documents(spark, ODD_ROWS), vocabulary, 300), 300)
     pieces = placed.collect()
@@ -88,3 +126,4 @@ def test_the_query_wastes_at_most_one_sequence(spark, data_root, generated, toke
 
 def test_an_empty_table_gives_no_sequences(spark, vocabulary):
     assert assemble_sequences(place_pieces(cut_pieces(documents(spark, []), vocabulary))).collect() == []
+    assert pack_documents(documents(spark, []), vocabulary).collect() == []
