@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from stridelake.functions.sql import literal, literals, named
 from stridelake.llm.batches import Columns, columns_of, map_groups
 from stridelake.llm.documents import DOC_ID, TEXT, words_sql
-from stridelake.llm.steps import store
+from stridelake.llm.steps import shuffle_partitions, store
 from stridelake.operators.frames import stack
 from stridelake.operators.ordered import BlockOrder, number_rows
 from stridelake.sources.scratch import Scratch
@@ -33,6 +33,8 @@ _DUELLIST = (
     "unit struct<doc_id: bigint, source: string, text_hash: bigint>, source string, size bigint, n_rows bigint, "
     "source_size bigint, target double, certain bigint, chance double, draw bigint, node bigint"
 )
+# Rows alike in id, source and text are one unit. Its copies are dealt round its rows, which are numbered from 0.
+_ROW_COPIES = "(copies DIV n_rows + int(number < copies % n_rows))"
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -53,22 +55,29 @@ def plan_mix(
     A source's `taken` words are within half of one document of its target.
 
     Null is a source like any other, and a source without a weight gets nothing. A text without words has size
-    0 and is never taken. Rows alike in id, source and text count as one larger document and get equal copies.
+    0 and is never taken. Rows alike in id, source and text each count, and their copies differ by one at most.
     The result depends on the rows and `seed` alone, and an empty table gives no rows.
     """
-    units = _round_units(docs, weights, volume, max_copies, seed)
-    return units.select("*", *named(_row="explode(sequence(1, n_rows))")).select(
-        "unit.doc_id", "size", "source_size", "target", *named(taken="size * copies"), "copies", "unit.source"
-    )
+    rows = _unfold(_round_units(docs, weights, volume, max_copies, seed))
+    taken = named(taken=f"size * {_ROW_COPIES}", copies=_ROW_COPIES)
+    return rows.select("unit.doc_id", "size", "source_size", "target", *taken, "unit.source")
 
 
 def mix_sources(
     docs: DataFrame, weights: DataFrame, volume: float = 1.0, max_copies: int = 2, seed: int = 0
 ) -> DataFrame:
-    """Each row of `docs`, unchanged, as many times as `plan_mix` takes it."""
-    taken = _round_units(docs, weights, volume, max_copies, seed).where("copies > 0").select("unit", "copies")
-    rows = docs.select(*named(unit=_UNIT, document="struct(*)")).join(taken, "unit")
-    return rows.select("document", *named(_copy="explode(sequence(1, copies))")).select("document.*")
+    """Each row of `docs`, unchanged, as many times as `plan_mix` takes it.
+
+    Of rows alike in id, source and text, those read first get the odd copies.
+    """
+    taken = _round_units(docs, weights, volume, max_copies, seed).where("copies > 0").select("unit", "copies", "n_rows")
+    keyed, uneven = docs.select(*named(unit=_UNIT, document="struct(*)")), taken.where("copies % n_rows > 0")
+    rows = keyed.join(taken.where("copies % n_rows = 0"), "unit").select("*", *named(number="0L"))
+    if not uneven.isEmpty():
+        # Once they are stored, Spark sees whether these units are few enough to spare the texts another shuffle.
+        placed = store(keyed.join(store(uneven), "unit").select("*", *named(place="monotonically_increasing_id()")))
+        rows = stack([rows, number_rows(placed, ["unit"], BlockOrder(("place",)), "number", start=0)])
+    return rows.select("document", *named(_copy=f"explode(array_repeat(0, int({_ROW_COPIES})))")).select("document.*")
 
 
 def source_targets(sources: DataFrame, volume: float, max_copies: int) -> DataFrame:
@@ -118,10 +127,10 @@ def _round_units(docs: DataFrame, weights: DataFrame, volume: float, max_copies:
         sources = store(_weighed_sources(units, weights), scratch)
         (n_nodes,) = sources.selectExpr("coalesce(max(n_leaves), 1)").first()
 
-        rate = "IF(size = 0, 0, target / source_size)"
+        expected = "IF(size = 0, 0, target / source_size * n_rows)"
         duellists = units.join(source_targets(sources, volume, max_copies), "origin").select(
             *("unit", "origin.source", "size", "n_rows", "source_size", "target"),
-            *named(certain=f"floor({rate})", chance=f"{rate} % 1", draw=f"xxhash64(unit, {seed})"),
+            *named(certain=f"floor({expected})", chance=f"{expected} % 1", draw=f"xxhash64(unit, {seed})"),
             *named(node=f"pmod(xxhash64({seed}, unit), n_leaves)"),
         )
         settled = []
@@ -139,6 +148,18 @@ def _round_units(docs: DataFrame, weights: DataFrame, volume: float, max_copies:
         return store(rounded.select("unit", "size", "n_rows", "source_size", "target", "copies"))
 
 
+def _unfold(units: DataFrame) -> DataFrame:
+    """Each unit once for every `number` of its rows. One with very many is first spread over tasks, in stretches."""
+    few = units.where(f"n_rows <= {LEAF_DOCUMENTS}").select("*", *named(first="0L"))
+    many = (
+        units.where(f"n_rows > {LEAF_DOCUMENTS}")
+        .select("*", *named(first=f"explode(sequence(0, n_rows - 1, {LEAF_DOCUMENTS}))"))
+        .repartition(shuffle_partitions(units), "unit", "first")
+    )
+    numbers = f"sequence(first, least(first + {LEAF_DOCUMENTS}, n_rows) - 1)"
+    return stack([few, many]).select("*", *named(number=f"explode({numbers})"))
+
+
 def _weighed_sources(units: DataFrame, weights: DataFrame) -> DataFrame:
     totals = units.groupBy("origin").agg(
         *named(source_size="sum(size * n_rows)", n_leaves=f"ceil(count(*) / {LEAF_DOCUMENTS})")
@@ -151,8 +172,7 @@ def _duel_within_node(node: pa.RecordBatch, level: int) -> Columns:
     """Large documents duel first, so that the one left open tends to be small."""
     node = node.sort_by([("size", "descending"), ("draw", "ascending")])
     draws = np.random.default_rng([node["draw"][0].as_py() % 2**64, level]).random(len(node))
-    masses = node["size"].to_numpy() * node["n_rows"].to_numpy()
-    chances = duel(node["chance"].to_numpy().tolist(), masses.tolist(), draws.tolist())
+    chances = duel(node["chance"].to_numpy().tolist(), node["size"].to_numpy().tolist(), draws.tolist())
     return columns_of(node) | {"chance": chances, "node": node["node"].to_numpy() // FAN_IN}
 
 

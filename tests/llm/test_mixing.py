@@ -64,6 +64,18 @@ def test_odd_rows_are_planned_and_copied_alike(spark):
     assert Counter((row.doc_id, len(words(row.text))) for row in mixed.collect()) == copies
 
 
+@pytest.mark.parametrize("volume", [0.4, 1.5])
+def test_a_row_repeated_thousands_of_times_does_not_pull_its_source_off_target(spark, volume):
+    rows = [*[(None, "w " * 10, None)] * 2500, *((number, "w " * (number % 7), None) for number in range(300))]
+    docs = documents(spark, rows)
+    weights = frame(spark, [(None, 1.0)], "source string, weight double")
+    plan = plan_mix(docs, weights, volume)
+    assert bag(plan, "doc_id") == bag(docs, "doc_id")
+    assert_near_targets(plan)
+    planned = Counter((row.doc_id,) for row in plan.collect() for _ in range(row.copies))
+    assert bag(mix_sources(docs, weights, volume), "doc_id") == planned
+
+
 def test_the_query_shares_one_and_a_half_times_the_corpus(spark, tables):
     plan = queries.source_mix(spark, tables)
     sizes, targets = zip(*(row[1:] for row in bag(plan, "source", "source_size", "target")))
