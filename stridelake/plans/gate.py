@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from stridelake.functions.sql import literal, literals, named
 from stridelake.operators.frames import stack
 from stridelake.plans.build import shared_work
-from stridelake.plans.logbook import Logbook
+from stridelake.plans.logbook import Logbook, write_model
 from stridelake.quality.catalog import SOURCE_CHECKS
 from stridelake.session import concurrently
 from stridelake.sources.scratch import materialize
@@ -46,7 +46,7 @@ def publish_gated(book: Logbook, warehouse: Warehouse) -> DataFrame:
         rows = book.model(mart).join(blocked, "athlete_id", "left_anti")
         if warehouse.find(mart):
             rows = rows.unionByName(warehouse.table(mart).join(blocked, "athlete_id", "left_semi"))
-        return release.write(mart, rows).select("athlete_id", *named(mart=literal(mart)))
+        return write_model(release, mart, rows).select("athlete_id", *named(mart=literal(mart)))
 
     with warehouse.release() as release, shared_work(book):
         failing = materialize(failing_sources(book))

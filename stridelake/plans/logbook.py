@@ -53,6 +53,16 @@ MART_KEYS = {
 MODEL_KEYS = STAGING_KEYS | INTERMEDIATE_KEYS | MART_KEYS
 MARTS = tuple(MART_KEYS)
 
+# The date by which readers choose a period of each mart that has one.
+MART_DATES = {
+    "run_facts": "run_date",
+    "workout_rep_facts": "run_date",
+    "daily_nutrition_facts": "log_date",
+    "training_load_daily": "date_day",
+    "weekly_summary": "week_start",
+    "athlete_calendar": "date_day",
+}
+
 # The model that each raw table is staged as.
 STAGED_AS = {
     "run_laps": "activities",
@@ -64,6 +74,14 @@ STAGED_AS = {
 }
 
 
+def write_model(release: Release, name: str, rows: DataFrame) -> DataFrame:
+    """Store a model and return the stored rows. A mart's files are each in date order, so a period is a few pages.
+
+    That takes no shuffle, and unlike a folder per day it does not turn one mistyped year into thousands of files.
+    """
+    return release.write(name, rows.sortWithinPartitions(MART_DATES[name]) if name in MART_DATES else rows)
+
+
 class Logbook:
     """Every model over one set of raw tables, as DataFrames that are planned on first use.
 
@@ -117,7 +135,7 @@ class Logbook:
     def store(self, names: Iterable[str], release: Release | None = None) -> None:
         """Write models side by side, to a release or else to scratch, and read them from there from now on."""
         target = release or Release(scratch_folder(self.spark, "models"))
-        concurrently(self.spark, lambda name: setattr(self, name, target.write(name, self.model(name))), names)
+        concurrently(self.spark, lambda name: setattr(self, name, write_model(target, name, self.model(name))), names)
 
     def use_published(self, warehouse: Warehouse, names: Iterable[str] = MARTS) -> None:
         """Read models from a warehouse instead of computing them."""

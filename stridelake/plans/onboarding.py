@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from stridelake.config import Settings
 from stridelake.functions.sql import named
 from stridelake.plans.build import shared_work, write_marts
-from stridelake.plans.logbook import MARTS, Logbook
+from stridelake.plans.logbook import MARTS, Logbook, write_model
 from stridelake.session import concurrently, side_by_side
 from stridelake.sources.scratch import materialize
 from stridelake.sources.warehouse import Release, Warehouse
@@ -57,7 +57,7 @@ def onboard_workbooks(workbook_rows: DataFrame, warehouse: Warehouse, settings:
 
     def add_to_published(mart: str) -> None:
         others = warehouse.table(mart).join(landing.lines.where("line_no = 0"), "athlete_id", "left_anti")
-        release.write(mart, book.model(mart).unionByName(others))
+        write_model(release, mart, book.model(mart).unionByName(others))
 
     with warehouse.release() as release:
         landing = _land(workbook_rows, release)

@@ -4,9 +4,11 @@ from pathlib import Path
 
 import pytest
 
+from stridelake import Warehouse
 from stridelake.cli import available_jobs
 from stridelake.incremental.nutrition import NutritionLogStore
 from stridelake.incremental.runs import RunFactsStore
+from stridelake.queries.marts import training_load_daily
 from stridelake.sources.schemas import RAW_COLUMNS
 from stridelake.streaming.days import TrainingLoadStore
 from stridelake.streaming.samples import sensor_metrics_store
@@ -52,6 +54,17 @@ def test_a_new_row_and_an_old_correction_cost_the_same_after_ten_times_the_histo
     assert set(scratch.glob("*")) == before
 
 
+def test_a_week_of_a_mart_is_read_without_the_rest_of_the_year(spark, tmp_path):
+    dates = ("2026-01-01", "2026-12-31")
+    laps = [lap(run) | {"athlete_id": run // 2, "run_date": dates[run % 2]} for run in range(1200)]
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        training_load_daily(spark, write_tables(tmp_path, run_laps=laps), f"{tmp_path}/marts")
+    load = Warehouse(spark, f"{tmp_path}/marts").table("training_load_daily")
+    with recorded_stages(spark) as stages:
+        assert len(load.where("date_day BETWEEN DATE '2026-06-01' AND DATE '2026-06-07'").collect()) == 7 * 600
+    assert sum(stage.inputRecords() for stage in stages) < load.count() / 5
+
+
 @pytest.mark.parametrize("name", ["build_all_marts", "run_check_suite", "gated_mart_publish", "impute_heart_rate"])
 def test_the_samples_are_shuffled_once(spark, tmp_path, name):
     samples = [row for run in range(4) for row in recording(run, three_by_800, step_s=1, hr=150)]
