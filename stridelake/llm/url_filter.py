@@ -2,12 +2,17 @@
 
 FP-growth finds the combinations of URL tokens that are frequent among blocked URLs. Those that are nearly
 always blocked become rules (Liu, Hsu and Ma, "Integrating classification and association rule mining", 1998).
+A URL of n tokens has 2 ** n combinations, so those of long URLs are grown a token at a time instead, for as long
+as they can still lead to a rule (Agrawal and Srikant, "Fast algorithms for mining association rules", 1994).
 An inverted index files each rule under its rarest token, so a URL is tried only against rules that it may match.
 """
 
+import math
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import islice
 from typing import Literal
 
 from pyspark.ml.fpm import FPGrowth
@@ -19,11 +24,14 @@ from stridelake.operators.skew import broadcast_if_small, join_summary
 from stridelake.sources.scratch import Scratch
 
 MAX_BROADCAST_ROWS = 500_000
+# Baskets up to this size go to FP-growth, and longer ones are searched level by level. The rules do not depend on it.
+SHORT_BASKET = 10
 
 # Words that mark a host as gambling, adult, drug-selling or advertising.
 ABUSE_WORDS = ("casino", "bets", "betting", "poker", "adult", "porn", "xxx", "pills", "viagra", "spam", "ads")
 
 _MINED_RULES = "tokens array<string>, rarest string, support double, confidence double"
+_RAREST_FIRST = "sort_array(collect_list(rarity)).token"
 
 
 @dataclass(frozen=True)
@@ -40,16 +48,13 @@ class Mining:
     """Which combinations of tokens become rules.
 
     A rule must be seen blocked in a `min_support` share of the labelled URLs and `min_count` times, and a
-    `min_confidence` share of the labelled URLs that it matches must be blocked. A URL of n tokens has 2 ** n
-    combinations, so it proposes only those of its `tokens_per_url` most telling tokens. Support and confidence
-    are counted on all tokens of all labelled URLs.
+    `min_confidence` share of the labelled URLs that it matches must be blocked.
     """
 
     min_support: float = 0.001
     min_count: int = 2
     min_confidence: float = 0.9
     max_rule_tokens: int = 3
-    tokens_per_url: int = 10
 
 
 def parse_urls(pages: DataFrame, site_rules: Sequence[SiteRule] = ()) -> DataFrame:
@@ -100,33 +105,31 @@ def mine_block_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFram
         shapes = known.groupBy(*named(tokens="array_distinct(array_compact(tokens))")).agg(*counts)
         shapes = store(shapes.select("*", *named(shape="monotonically_increasing_id()")), scratch)
         n_urls, n_blocked = shapes.selectExpr("coalesce(sum(n_urls), 0)", "coalesce(sum(n_blocked), 0)").first()
-        min_count = max(mining.min_count, mining.min_support * n_urls, 1)
+        min_count = math.ceil(max(mining.min_count, mining.min_support * n_urls, 1))
         if n_blocked < min_count:
             return spark.createDataFrame([], _MINED_RULES)
 
-        totals = named(n_urls="sum(n_urls)", n_blocked="sum(n_blocked)")
+        is_confident = f"n_blocked / n_urls >= {literal(mining.min_confidence)}"
         postings = shapes.selectExpr("explode(tokens) AS token", "n_urls", "n_blocked")
-        frequent = store(postings.groupBy("token").agg(*totals).where(f"n_blocked >= {min_count}"), scratch)
-        frequent = broadcast_if_small(frequent, MAX_BROADCAST_ROWS)
-        baskets = store(_blocked_baskets(known, shapes, frequent, mining.tokens_per_url), scratch)
-
-        growth = FPGrowth(minSupport=(min_count - 0.5) / n_blocked, numPartitions=shuffle_partitions(baskets))
-        candidates = (
-            growth.fit(baskets)
-            .freqItemsets.where(f"size(items) <= {mining.max_rule_tokens}")
-            .selectExpr("sort_array(items) AS tokens", "explode(items) AS token")
-            .join(frequent, "token")
-            .groupBy("tokens")
-            .agg(*named(rarest="min(struct(n_urls, token)).token"))
-        )
-        confident = store(
-            _matches(shapes, store(candidates, scratch))
-            .groupBy("rule.tokens", "rule.rarest")
-            .agg(*totals)
-            .where(f"n_blocked >= {min_count} AND n_blocked / n_urls >= {literal(mining.min_confidence)}")
-            .select("tokens", "rarest", *named(support=f"n_blocked / {n_urls}", confidence="n_blocked / n_urls")),
-            scratch,
+        frequent = store(_totals(postings, "token").where(f"n_blocked >= {min_count}"), scratch)
+        singles = frequent.selectExpr("array(token) AS tokens", "n_urls", "n_blocked")
+        # A token that is a rule alone makes every combination with it redundant.
+        weak = frequent.where(f"NOT ({is_confident})").selectExpr("token", "struct(n_urls, token) AS rarity")
+        weak = broadcast_if_small(weak, MAX_BROADCAST_ROWS)
+        baskets = store(_baskets(shapes, weak), scratch)
+
+        counted = [
+            singles,
+            _short_combinations(baskets, weak, min_count, scratch).where(f"size(tokens) <= {mining.max_rule_tokens}"),
+            *islice(_long_combinations(baskets, singles, min_count, is_confident, scratch), mining.max_rule_tokens - 1),
+        ]
+        rule = named(
+            tokens="sort_array(tokens)",
+            rarest="tokens[0]",
+            support=f"n_blocked / {n_urls}",
+            confidence="n_blocked / n_urls",
         )
+        confident = store(reduce(DataFrame.unionByName, counted).where(is_confident).distinct().select(*rule), scratch)
         redundant = _matches(confident.select("tokens"), confident).where("size(rule.tokens) < size(tokens)")
         return store(confident.join(redundant.select("tokens"), "tokens", "left_anti"))
 
@@ -153,18 +156,94 @@ def judge_urls(urls: DataFrame, mined_rules: DataFrame) -> DataFrame:
     )
 
 
-def _blocked_baskets(labelled: DataFrame, shapes: DataFrame, frequent: DataFrame, size: int) -> DataFrame:
-    """For each blocked URL, as `items`, those of its frequent tokens that are most often blocked."""
-    telling = frequent.select("token", *named(share="n_blocked / n_urls"))
-    baskets = (
-        shapes.where("n_blocked > 0")
-        .selectExpr("shape", "explode(tokens) AS token")
-        .join(telling, "token")
-        .groupBy("shape")
-        .agg(*named(items=f"slice(sort_array(collect_list(struct(share, token)), false), 1, {size}).token"))
+def _baskets(shapes: DataFrame, weak: DataFrame) -> DataFrame:
+    """The URLs reduced to their weak `tokens`, rarest first: one numbered `basket` for each distinct set."""
+    reduced = (
+        shapes.selectExpr("shape", "n_urls", "n_blocked", "explode(tokens) AS token")
+        .join(weak, "token")
+        .groupBy("shape", "n_urls", "n_blocked")
+        .agg(*named(tokens=_RAREST_FIRST))
+    )
+    return _totals(reduced, "tokens").select("*", *named(basket="monotonically_increasing_id()"))
+
+
+def _short_combinations(baskets: DataFrame, weak: DataFrame, min_count: int, scratch: Scratch) -> DataFrame:
+    """The combinations that are frequent in the short blocked baskets alone, counted on all baskets."""
+    # After `min_count` copies of a basket all its combinations are frequent, so more copies would find no others.
+    copies = (
+        baskets.where(f"n_blocked > 0 AND size(tokens) <= {SHORT_BASKET}")
+        .selectExpr("tokens AS items", f"explode(sequence(1, least(n_blocked, {min_count})))")
+        .select("items")
+    )
+    n_copies = copies.count()
+    if n_copies < min_count:
+        return baskets.drop("basket").limit(0)
+    growth = FPGrowth(minSupport=(min_count - 0.5) / n_copies, numPartitions=shuffle_partitions(copies))
+    candidates = (
+        growth.fit(copies)
+        .freqItemsets.selectExpr("items", "explode(items) AS token")
+        .join(weak, "token")
+        .groupBy("items")
+        .agg(*named(tokens=_RAREST_FIRST))
+    )
+    matched = _matches(baskets, _filed(store(candidates.select("tokens"), scratch)))
+    return _totals(matched, "rule.tokens")
+
+
+def _long_combinations(
+    baskets: DataFrame, singles: DataFrame, min_count: int, is_confident: str, scratch: Scratch
+) -> Iterator[DataFrame]:
+    """The frequent pairs, triples and so on that occur in a long blocked basket, counted on all baskets.
+
+    Each token of a rule keeps out some allowed URL that the others let in, or the rule would be at least as confident
+    without it. So a combination is not grown once it has a token that keeps out none, nor once it is a rule.
+    """
+    long = baskets.where(f"n_blocked > 0 AND size(tokens) > {SHORT_BASKET}")
+    if long.isEmpty():
+        return
+    level = singles
+    while not (growing := level.where(f"NOT ({is_confident})")).isEmpty():
+        matched = _matches(baskets, _filed(store(_extensions(long, growing), scratch)))
+        level = store(
+            _totals(matched, "rule.tokens", "rule.allowed_before")
+            .where(f"n_blocked >= {min_count} AND n_urls - n_blocked < allowed_before")
+            .drop("allowed_before"),
+            scratch,
+        )
+        yield level
+
+
+def _extensions(baskets: DataFrame, growing: DataFrame) -> DataFrame:
+    """The combinations in `baskets` that give one of `growing` whichever token is left out.
+
+    `allowed_before` is the fewest allowed URLs that any of those parts matches.
+    """
+    last = "element_at(rule.tokens, -1)"
+    parts = growing.selectExpr("tokens AS part", "n_urls - n_blocked AS n_allowed")
+    return (
+        _matches(baskets, _filed(growing))
+        .groupBy("basket", *named(stem="slice(rule.tokens, 1, size(rule.tokens) - 1)"))
+        .agg(*named(ends=f"sort_array(collect_list(struct(array_position(tokens, {last}), {last} AS token))).token"))
+        .selectExpr("stem", "ends", "posexplode(ends) AS (place, token)")
+        .selectExpr("stem || array(token) AS stem", "explode(slice(ends, place + 2, size(ends))) AS token")
+        .selectExpr("stem || array(token) AS tokens")
+        .distinct()
+        .selectExpr("tokens", "explode(transform(tokens, token -> array_remove(tokens, token))) AS part")
+        .join(parts, "part")
+        .groupBy("tokens")
+        .agg(*named(n_parts="count(*)", allowed_before="min(n_allowed)"))
+        .where("n_parts = size(tokens)")
+        .drop("n_parts")
     )
-    blocked = labelled.where("blocked").select(*named(tokens="array_distinct(array_compact(tokens))"))
-    return blocked.join(shapes.join(baskets, "shape"), "tokens", "left").selectExpr("coalesce(items, array()) AS items")
+
+
+def _totals(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(*named(n_urls="sum(n_urls)", n_blocked="sum(n_blocked)"))
+
+
+def _filed(combinations: DataFrame) -> DataFrame:
+    """Combinations whose tokens stand rarest first, as rules for `_matches`."""
+    return combinations.select("*", *named(rarest="tokens[0]"))
 
 
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:

@@ -17,6 +17,30 @@ def parsed(spark, urls):
     return parse_urls(with_clashing_columns(pages), queries.SITE_RULES)
 
 
+def searched_rules(rows, mining):
+    """The rules by their definition, from every combination of every row."""
+    matched, blocked = Counter(), Counter()
+    for tokens, label in rows:
+        own = [found for size in range(len(tokens)) for found in combinations(sorted(tokens), size + 1)]
+        matched.update(own)
+        blocked.update(own if label else [])
+    min_count = max(mining.min_count, mining.min_support * len(rows))
+    rules = {}
+    for tokens in sorted(blocked, key=len):
+        confidence = blocked[tokens] / matched[tokens]
+        if blocked[tokens] >= min_count and confidence >= mining.min_confidence:
+            if not any(set(rule) < set(tokens) for rule in rules):
+                rules[tokens] = pytest.approx((blocked[tokens] / len(rows), confidence))
+    return rules
+
+
+def mined_rules(spark, rows, mining):
+    rules = mine_block_rules(frame(spark, rows, LABELLED), mining).collect()
+    found = {tuple(rule.tokens): (rule.support, rule.confidence) for rule in rules}
+    assert len(found) == len(rules)
+    return found
+
+
 def test_hosts_paths_and_site_rules(spark):
     expected = {
         "https://WWW.Example.COM/en/a?x=/1#y": ("www.example.com", "/en/a", "www.example.com/en/", "allow"),
@@ -63,6 +87,27 @@ def test_rules_carry_over_to_urls_without_an_abuse_word(spark):
     )
 
 
+def test_a_tracking_string_does_not_crowd_out_a_rule(spark):
+    tracking = "utm_source=feed&utm_medium=email&utm_campaign=bonus&ref=x"
+    # These URLs are made up for the test.
+    seen = [f"http://lucky-casino.example.org/spin/{n}?{tracking}" for n in range(5)]
+    seen += ["http://lucky.example.org/cats", "http://gym.example.org/spin", "http://news.example.org/"] * 5
+    rules = mine_block_rules(seed_labels(parsed(spark, seen)))
+    judged = judge_urls(parsed(spark, ["http://lucky-star.example.org/spin"]), rules)
+    assert bag(judged, "verdict", "mined_rule") == Counter([("block", "host:lucky path:spin")])
+
+
+def test_rules_of_long_and_short_urls_equal_a_search_of_all_combinations(spark):
+    draw, mining = random.Random(5), Mining(min_support=0.02)
+    baskets = [draw.sample("abcdefghijklmnop", draw.choice([3, 5, 8, 11, 12])) for _ in range(150)]
+    rows = [(own, {*"ab"} <= {*own} or {*"cde"} <= {*own} or draw.random() < 0.05) for own in baskets]
+    # The pair x, y is frequent only in long and short URLs together, and the pair y, z occurs only in short ones.
+    rows += [([*"xyfghijklmnop"], True), ([*"xy"], True), ([*"xz"], False), (["y"], False)] * 2 + [([*"yz"], True)] * 4
+    expected = {rule: found for rule, found in searched_rules(rows, mining).items() if len(rule) <= 3}
+    assert {("a", "b"), ("c", "d", "e"), ("x", "y"), ("y", "z")} <= expected.keys()
+    assert mined_rules(spark, rows, mining) == expected
+
+
 def test_a_frequent_url_of_many_tokens_does_not_blow_up_the_search(spark):
     tokens = [f"t{number}" for number in range(200)]
     mined = mine_block_rules(frame(spark, [(tokens, True)] * 30 + [(tokens[1:], False)] * 60, LABELLED))
