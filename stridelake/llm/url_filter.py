@@ -12,7 +12,6 @@ import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import islice
 from typing import Literal
 
 from pyspark.ml.fpm import FPGrowth
@@ -48,13 +47,12 @@ class Mining:
     """Which combinations of tokens become rules.
 
     A rule must be seen blocked in a `min_support` share of the labelled URLs and `min_count` times, and a
-    `min_confidence` share of the labelled URLs that it matches must be blocked.
+    `min_confidence` share of the labelled URLs that it matches must be blocked. It may have any number of tokens.
     """
 
     min_support: float = 0.001
     min_count: int = 2
     min_confidence: float = 0.9
-    max_rule_tokens: int = 3
 
 
 def parse_urls(pages: DataFrame, site_rules: Sequence[SiteRule] = ()) -> DataFrame:
@@ -120,8 +118,8 @@ def mine_block_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFram
 
         counted = [
             singles,
-            _short_combinations(baskets, weak, min_count, scratch).where(f"size(tokens) <= {mining.max_rule_tokens}"),
-            *islice(_long_combinations(baskets, singles, min_count, is_confident, scratch), mining.max_rule_tokens - 1),
+            _short_combinations(baskets, weak, min_count, scratch),
+            *_long_combinations(baskets, singles, min_count, is_confident, scratch),
         ]
         rule = named(
             tokens="sort_array(tokens)",

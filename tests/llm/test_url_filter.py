@@ -103,11 +103,18 @@ def test_rules_of_long_and_short_urls_equal_a_search_of_all_combinations(spark):
     rows = [(own, {*"ab"} <= {*own} or {*"cde"} <= {*own} or draw.random() < 0.05) for own in baskets]
     # The pair x, y is frequent only in long and short URLs together, and the pair y, z occurs only in short ones.
     rows += [([*"xyfghijklmnop"], True), ([*"xy"], True), ([*"xz"], False), (["y"], False)] * 2 + [([*"yz"], True)] * 4
-    expected = {rule: found for rule, found in searched_rules(rows, mining).items() if len(rule) <= 3}
+    expected = searched_rules(rows, mining)
     assert {("a", "b"), ("c", "d", "e"), ("x", "y"), ("y", "z")} <= expected.keys()
     assert mined_rules(spark, rows, mining) == expected
 
 
+@pytest.mark.parametrize("n_shared", [0, 30])
+def test_a_rule_has_as_many_tokens_as_it_needs(spark, n_shared):
+    shared = [f"t{number}" for number in range(n_shared)]
+    rows = [([*"abcde", *shared], True)] * 3 + [([*own, *shared], False) for own in combinations("abcde", 4)]
+    assert mined_rules(spark, rows, Mining()) == {tuple("abcde"): (3 / 8, 1.0)}
+
+
 def test_a_frequent_url_of_many_tokens_does_not_blow_up_the_search(spark):
     tokens = [f"t{number}" for number in range(200)]
     mined = mine_block_rules(frame(spark, [(tokens, True)] * 30 + [(tokens[1:], False)] * 60, LABELLED))
