@@ -4,13 +4,13 @@ Every line of a page gets the ratio of its text to its tags. The ratios are smoo
 clustered in two, and the lines above the threshold between the clusters are content (Weninger, Hsu and Han,
 "CETR: content extraction via tag ratios", 2010). Ratios alone cannot tell an article from a long comment, nor a
 two-word paragraph from a button. So lines that the markup sets beside the article count as having no text,
-and the content lines choose a region of the page, which is then taken whole.
+and the content lines choose a region of the page, which is then taken whole with the text that adjoins it.
 """
 
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Sequence
-from itertools import accumulate, compress, pairwise
+from itertools import accumulate, compress, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -53,9 +53,10 @@ def main_text(html: str, sigma: float = 1.0) -> str:
         return ""
     ratios = [(len(line.text) - line.link_chars + 1) / max(line.n_tags, 1) for line in lines]
     # On a logarithmic scale, one very long paragraph does not push the others into the lower cluster.
-    density = smooth(np.log1p(ratios) * eligible, sigma)
+    unsmoothed = np.log1p(ratios) * eligible
+    density = smooth(unsmoothed, sigma)
     threshold = min(cluster_threshold(density), density[eligible].max())
-    region = _region(lines, eligible, ((density >= threshold) & eligible).tolist())
+    region = _region(lines, eligible, ((density >= threshold) & eligible).tolist(), (unsmoothed >= threshold).tolist())
     return "\n".join(lines[place].text for place in region if eligible[place])
 
 
@@ -112,8 +113,11 @@ def _narrowed(lines: Sequence[Line], eligible: list[bool], declared: Sequence[bo
     return [keep and inside for keep, inside in zip(eligible, declared)]
 
 
-def _region(lines: Sequence[Line], eligible: Sequence[bool], dense: Sequence[bool]) -> list[int]:
-    """The lines from the first to the last of the container with the most dense text, after their headline."""
+def _region(lines: Sequence[Line], eligible: Sequence[bool], dense: Sequence[bool], long: Sequence[bool]) -> list[int]:
+    """The lines of the container with the most dense text and of the text that adjoins it, after their headline.
+
+    `dense` lines pass the cluster threshold after smoothing, and `long` ones without it.
+    """
     places = list(compress(range(len(lines)), eligible))
     headlines = [place for place in places if lines[place].is_headline]
     homes = _homes(lines, headlines)
@@ -132,14 +136,70 @@ def _region(lines: Sequence[Line], eligible: Sequence[bool], dense: Sequence[boo
         own = [place for place in own if lines[place].block.tag in PROSE | {"td", "th"}]
         while lines[own[-1]].block.tag in HEADINGS and own[-1] + 1 < best.stop_line:
             own.pop()
-    region = list(range(own[0], own[-1] + 1))
     before = [place for place in headlines if (best.parent or best).first_line <= place <= own[-1]]
+    above = [place for place in headlines if place <= own[-1] < _scope(lines[place]).stop_line]
+    if above and best.tag != "article":
+        is_text = [
+            line.block.tag not in HEADINGS and (is_long or is_dense and line.block.tag == "p")
+            for line, is_dense, is_long in zip(lines, dense, long)
+        ]
+        if adjoining := _adjoining(lines, eligible, homes, is_text, above[-1], own):
+            own, before = sorted(own + adjoining), before or above
+    region = list(range(own[0], own[-1] + 1))
     if not before or before[-1] >= own[0]:
         return region
     in_a_header = lines[before[-1]].block.furniture or lines[before[-1]].block.suspect
     return region if in_a_header and lines[own[0]].block.tag in HEADINGS else [before[-1], *region]
 
 
+def _adjoining(
+    lines: Sequence[Line],
+    eligible: Sequence[bool],
+    homes: Sequence[Element],
+    is_text: Sequence[bool],
+    headline: int,
+    own: Sequence[int],
+) -> list[int]:
+    """The lines of the other containers of text under a headline, such as a lead before `own` or a body after it."""
+    scope = _scope(lines[headline])
+
+    def runs(first: int, stop: int) -> list[list[int]]:
+        places = (place for place in range(first, stop) if eligible[place])
+        return [list(run) for _, run in groupby(places, homes.__getitem__)]
+
+    def stands_apart(run: Sequence[int]) -> bool:
+        """A comment opens with a bare name before its paragraphs, and a sidebar with a menu."""
+        home, first = homes[run[0]], run[0]
+        has_name = lines[first].block.tag not in PROSE | {"td", "th"} and not is_text[first]
+        skipped = (line.block for line in lines[home.first_line : first])
+        return has_name or any(block.tag == "li" and not (block.furniture or block.suspect) for block in skipped)
+
+    found = [place for run in runs(headline + 1, own[0]) if any(is_text[place] for place in run) for place in run]
+    begun = {scope, *(homes[place] for place in own)}
+    for run in runs(own[-1] + 1, scope.stop_line):
+        home = homes[run[0]]
+        if home is scope:
+            # Bare text beside the containers belongs to the page.
+            run = [place for place in run if lines[place].block.tag in PROSE | {"td", "th"}]
+        if not any(is_text[place] for place in run):
+            continue
+        if home.tag == "article" or home not in begun and stands_apart(run):
+            break
+        begun.add(home)
+        while lines[run[-1]].block.tag in HEADINGS:
+            run.pop()
+        found += run
+    return found
+
+
+def _scope(headline: Line) -> Element:
+    """The nearest container that holds more than the headline."""
+    scope = headline.block.container
+    while scope.parent and _is_one_line(scope):
+        scope = scope.parent.container
+    return scope
+
+
 def _homes(lines: Sequence[Line], headlines: Sequence[int]) -> list[Element]:
     """The container that each line is a paragraph of.
 

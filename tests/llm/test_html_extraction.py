@@ -54,6 +54,24 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert main_text(f"<!DOCTYPE html><html>{head}{LAYOUTS[layout]}").split("\n") == BLOCKS
 
 
+@pytest.mark.parametrize("lead_words", [20, 60, 300])
+@pytest.mark.parametrize("after", ["", f"<h3>What readers say</h3>{COMMENTS}", f"<div>{MENU}<p>{NOISE}</p></div>"])
+@pytest.mark.parametrize(
+    "parts",
+    [
+        "<div class=lead>{lead}</div><div class=body>{body}</div>",
+        "{lead}<div class=body>{body}</div>",
+        "<div class=lead>{lead}</div>{body}",
+        "<div class=lead>{lead}</div><div class=ad><p>Buy now</p></div><div><div class=body>{body}</div></div>",
+    ],
+)
+def test_a_lead_and_a_body_in_different_containers_are_both_kept(parts, after, lead_words):
+    lead, body = prose("lead", lead_words), [prose(3, 90), *BLOCKS[1:]]
+    text = parts.format(lead=f"<p>{lead}</p>", body="".join(f"<p>{block}</p>" for block in body))
+    for page in (f"{HEADLINE}{text}{after}", f"{MENU}<div>{HEADLINE}{text}{after}</div><div><p>{NOISE}</p></div>"):
+        assert main_text(f"{page}<div>&copy; Somebody</div>").split("\n") == [BLOCKS[0], lead, *body]
+
+
 def test_the_title_tells_the_headline_from_the_name_of_the_site():
     page = f"""<title>{BLOCKS[0]} | Site</title><div><h1>Site</h1><p>{NOISE}</p></div>
         <div><header><h2>{BLOCKS[0]}</h2></header>{BODY}</div><div>{f"<p>{NOISE}</p>" * 9}</div>"""
