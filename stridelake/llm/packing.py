@@ -46,18 +46,16 @@ def pack_documents(
     vocabulary: Vocabulary,
     capacity: int = CAPACITY,
     max_padding: float = MAX_PADDING,
-    payload: str = "ids",
 ) -> DataFrame:
     """The pieces of `cut_pieces` as `place_pieces` places them, with the same results for odd rows and no rows.
 
     The windows' unused room stays below `max_padding` times all tokens plus one window. Where whole documents would
     leave more, as when most are just over half a window long, the corpus is tokenized again with those lengths cut.
-    `payload` is the SQL select item that a piece carries for its ids, such as `crc32(ids) AS checksum`.
     """
 
     def pieces_of(cuts: Cuts | None) -> DataFrame:
         pieces = cut_pieces(docs, vocabulary, capacity, cuts)
-        return pieces.selectExpr("doc_id", "start", "length", payload, "doc_tokens")
+        return pieces.select("doc_id", "start", "length", "ids", "doc_tokens")
 
     if max_padding < 0:
         raise ValueError(f"max_padding must not be negative, got {max_padding}")

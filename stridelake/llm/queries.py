@@ -55,7 +55,10 @@ def training_vocabulary() -> Vocabulary:
 
 def packing_layout(docs: DataFrame) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum in place of its ids."""
-    return pack_documents(docs, training_vocabulary(), payload="crc32(ids) AS ids_crc32")
+    placed = pack_documents(docs, training_vocabulary())
+    return placed.select(
+        "doc_id", "start", "length", *named(ids_crc32="crc32(ids)"), "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,6 +124,15 @@ def test_the_query_wastes_at_most_one_sequence(spark, data_root, generated, toke
     assert assert_gapless(pieces, 4096) <= sum(map(len, ids.values())) // 4096 + 2
 
 
+def test_the_layout_describes_the_sequences_that_are_assembled(spark, vocabulary):
+    docs = documents(spark, [(number, prose(number, 40)) for number in range(200)])
+    assembled = assemble_sequences(pack_documents(docs, vocabulary)).collect()
+    ids = {row.sequence_id: np.array(row.input_ids, "<u4") for row in assembled}
+    pieces = queries.packing_layout(docs).collect()
+    assert {piece.doc_id for piece in pieces} == set(range(200))
+    assert all(zlib.crc32(ids[p.sequence_id][p.offset : p.offset + p.length]) == p.ids_crc32 for p in pieces)
+
+
 def test_an_empty_table_gives_no_sequences(spark, vocabulary):
     assert assemble_sequences(place_pieces(cut_pieces(documents(spark, []), vocabulary))).collect() == []
     assert pack_documents(documents(spark, []), vocabulary).collect() == []
