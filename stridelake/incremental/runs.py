@@ -14,6 +14,7 @@ from stridelake.models.runs import USUAL_SPEED_DAYS, run_facts, run_measures, us
 from stridelake.models.sensors import sensor_metrics
 from stridelake.models.splits import split_metrics
 from stridelake.operators.frames import stack
+from stridelake.operators.skew import never_broadcast
 from stridelake.session import side_by_side
 from stridelake.sources.scratch import Scratch
 
@@ -76,15 +77,15 @@ class RunFactsStore:
         offsets = f"explode(sequence(-{USUAL_SPEED_DAYS}, IF(is_edited, {USUAL_SPEED_DAYS}, 0)))"
         days = scratch.materialize(
             self._laps.versions(KeySet(synced.select(RUN)))
-            .join(edited.frame.select(RUN, *named(is_edited="true")), RUN, "left")
+            .join(never_broadcast(edited.frame).select(RUN, *named(is_edited="true")), RUN, "left")
             .select(*RUN_DAY, "is_edited", *named(days_later=offsets))
             .groupBy(*named(run_date="date_add(run_date, days_later)"), "athlete_id")
             .agg(*named(is_reached="bool_or(is_edited IS TRUE AND days_later >= 0)"))
         )
         nearby = self._laps.on_days(KeySet(days.select(*RUN_DAY)), scratch)
         return scratch.materialize(
-            nearby.join(synced.select(RUN, *named(is_touched="true")), RUN, "left")
-            .join(days, RUN_DAY)
+            nearby.join(never_broadcast(synced).select(RUN, *named(is_touched="true")), RUN, "left")
+            .join(never_broadcast(days), RUN_DAY)
             .selectExpr(*staging.ACTIVITY_COLUMNS, "is_reached OR is_touched IS TRUE AS is_affected")
         )
 
@@ -92,7 +93,9 @@ class RunFactsStore:
         runs = run_measures(nearby.where("is_affected"))
         affected = KeySet(runs.select(RUN))
         recordings = self._recordings.read(affected)
-        reps = reps_of_efforts(recordings.selectExpr("inline(efforts)"), usual_speed(nearby), self._settings.reps)
-        facts = run_facts(runs, split_metrics(self._splits.read(affected)), recordings, workout_labels(reps))
-        synced = facts.join(self._syncs.read(affected), RUN)
+        usual = never_broadcast(usual_speed(nearby))
+        reps = reps_of_efforts(recordings.selectExpr("inline(efforts)"), usual, self._settings.reps)
+        details = split_metrics(self._splits.read(affected)), recordings, workout_labels(reps)
+        facts = run_facts(runs, *map(never_broadcast, details))
+        synced = facts.join(never_broadcast(self._syncs.read(affected)), RUN)
         self._facts.replace(batch, affected, synced.selectExpr(*facts.columns, "synced_at AS last_synced_at"))

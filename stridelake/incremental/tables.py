@@ -11,6 +11,7 @@ from itertools import batched, chain, pairwise
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stridelake.functions.sql import named, over
@@ -30,6 +31,9 @@ MAX_RANGES = 32
 # The most blocks of values that are fetched to find those ranges. Beyond it, blocks are made wider.
 MAX_BLOCKS = 20_000
 
+# A broadcast passes through the driver once for every join, so only this many keys are ever sent that way.
+MAX_BROADCAST_KEYS = 20_000
+
 
 class Store(Protocol):
     """Stored tables that take each numbered batch of raw rows once."""
@@ -74,7 +78,13 @@ class KeySet:
 
     def restrict(self, df: DataFrame) -> DataFrame:
         """The rows with these keys."""
-        return df.join(self.frame, self.frame.columns, "left_semi").selectExpr(*df.columns)
+        return df.join(self._join_side, self.frame.columns, "left_semi").selectExpr(*df.columns)
+
+    @cached_property
+    def _join_side(self) -> DataFrame:
+        """Sorted keys compress so well that Spark would take millions for a small table, so they are counted."""
+        is_few = self.frame.count() <= MAX_BROADCAST_KEYS
+        return F.broadcast(self.frame) if is_few else self.frame.hint("shuffle_hash")
 
 
 def _spans(ascending: Sequence[int]) -> list[tuple[int, int]]:

@@ -72,3 +72,13 @@ def test_the_samples_are_shuffled_once(spark, tmp_path, name):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), recorded_stages(spark) as stages:
         available_jobs()[name](spark, raw).write.format("noop").mode("overwrite").save()
     assert sum(stage.shuffleWriteRecords() > len(samples) / 2 for stage in stages) == 1
+
+
+def test_the_runs_of_a_large_batch_stay_on_the_executors(spark, tmp_path):
+    n_runs, store = 100_000, RunFactsStore(spark, str(tmp_path))
+    ids = spark.range(n_runs, numPartitions=2)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}), recorded_stages(spark) as stages:
+        store.apply(0, *(history(ids, table) for table in ("run_laps", "km_splits", "sensor_samples")))
+    assert store.read().count() == n_runs
+    # All task results together are smaller than one copy of the ids.
+    assert 0 < sum(stage.resultSize() for stage in stages) < 8 * n_runs
