@@ -17,6 +17,15 @@ def nearest_integer(value: str, sql_type: str = "BIGINT") -> str:
     return f"try_cast(({value}) + signum({value}) * {literal(_JUST_UNDER_HALF)} AS {sql_type})"
 
 
+def round_to(value: str, places: int) -> str:
+    """A double rounded just as by `round`, which is slow and so is left only the near halves and the huge values."""
+    scale = literal(10.0**places)
+    scaled = f"({value}) * {scale}"
+    is_clear = f"abs({scaled}) < 1e12D AND abs({scaled} - rint({scaled})) < 0.49D"
+    # Adding zero turns a negative zero into the plain one that `round` gives.
+    return f"IF({is_clear}, rint({scaled}) / {scale} + 0D, round({value}, {places}))"
+
+
 def round_computed(value: str, places: int) -> str:
     """Round a mean or a ratio so that an exact half goes away from zero, whatever order it was summed in."""
     return f"round({value} + signum({value}) * {literal(TOLERANCE)}, {places})"

@@ -154,16 +154,16 @@ def readable_splits(raw: DataFrame, unit: str) -> DataFrame:
     )
 
 
-def latest_splits(splits: DataFrame) -> DataFrame:
-    """The latest version of each split of one unit."""
+def latest_splits(splits: DataFrame, flooded: bool = True) -> DataFrame:
+    """The latest version of each split of one unit. Copies are thinned first if some run may be `flooded` with them."""
     order = _latest_first(*SPLIT_COLUMNS)
-    thinned = first_per_group(splits, ["activity_id", "split_number"], order, rows=2)
+    thinned = first_per_group(splits, ["activity_id", "split_number"], order, rows=2) if flooded else splits
     return first_per_step(thinned, ["activity_id"], "split_number", order)
 
 
 def stage_splits(raw: DataFrame, unit: str) -> DataFrame:
     """One typed row per run and split; `is_repeated` marks those that came more than once."""
-    return latest_splits(readable_splits(raw, unit)).selectExpr(*SPLIT_COLUMNS, "is_repeated")
+    return latest_splits(readable_splits(raw, unit), has_flooded_run(raw)).selectExpr(*SPLIT_COLUMNS, "is_repeated")
 
 
 def typed_samples(raw: DataFrame) -> DataFrame:
@@ -179,7 +179,7 @@ def readable_samples(raw: DataFrame) -> DataFrame:
 
 
 def has_flooded_run(samples: DataFrame, max_run_rows: int = MAX_RUN_ROWS) -> bool:
-    """Whether any run has too many raw or typed samples for one task. Reads only the id column."""
+    """Whether any run has too many samples or splits, raw or typed, for one task. Reads only the id column."""
     return hottest_key_rows(samples.where("activity_id IS NOT NULL"), ["activity_id"], max_run_rows) > 0
 
 

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Collection, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager, nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -82,13 +82,22 @@ def build_marts(book: Logbook, warehouse: Warehouse, with_health: bool = True) -
     Failed checks are recorded and returned but withhold nothing. Afterwards `book` reads the stored marts.
     `with_health` also judges the checks athlete by athlete, for the dashboard.
     """
-    with warehouse.release() as release, shared_work(book, quarantine_to=release):
-        write_marts(book, release)
-        report = run_checks(book)
-        report.write(book.spark, release)
-        if with_health:
-            release.write(ATHLETE_HEALTH, athlete_health(book, report))
-    return report
+    with built_marts(book, warehouse, with_health) as report:
+        return report
+
+
+@contextmanager
+def built_marts(book: Logbook, warehouse: Warehouse, with_health: bool = True) -> Iterator[SuiteReport]:
+    """Publish the full build before the block starts, and keep its staged samples cached until the block ends."""
+    with ExitStack() as kept:
+        with warehouse.release() as release, book.keeping_results() if with_health else nullcontext():
+            kept.enter_context(shared_work(book, quarantine_to=release))
+            write_marts(book, release)
+            report = run_checks(book)
+            report.write(book.spark, release)
+            if with_health:
+                release.write(ATHLETE_HEALTH, athlete_health(book, report))
+        yield report
 
 
 def trial_build(book: Logbook, warehouse: Warehouse, checks: Iterable[Check] = SUITE) -> SuiteReport:

@@ -9,6 +9,7 @@ grows with the athlete's history. Lists inside a run are laid out as one array p
 repeating the field names.
 """
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -119,10 +120,15 @@ def export_dashboard(
     return release.path(DASHBOARD_FILES)
 
 
-def read_export(spark: SparkSession, folder: str, entry_fields: str) -> DataFrame:
-    """An export's lines as `athlete_id`, `section` and an `entry` with the declared fields."""
+def read_export(spark: SparkSession, folder: str, entry_fields: str, sections: Sequence[str] = ()) -> DataFrame:
+    """An export's lines as `athlete_id`, `section` and an `entry` with the declared fields.
+
+    A line opens with its section, so if only some `sections` are wanted the others need not be parsed.
+    """
+    openings = (literal(f'{{"section":"{section}"') for section in sections)
     return (
         read_named_files(spark, folder)
+        .where(" OR ".join(f"startswith(line, {opening})" for opening in openings) or "true")
         .select(
             *named(
                 athlete_id="bigint(regexp_extract(file, 'athlete_id=([^/]+)'))",
@@ -142,8 +148,7 @@ def summarise_export(spark: SparkSession, folder: str) -> DataFrame:
     kept = ("passed", "warned", "failed", "warnings", "seq", "workout_label", "rep_time_s")
     workout = "struct(seq, struct(activity_id, workout_label, bigint(size(rep_time_s)) AS reps) AS workout)"
     return (
-        read_export(spark, folder, fields)
-        .where("section IN ('health', 'runs', 'reps')")
+        read_export(spark, folder, fields, ["health", "runs", "reps"])
         .groupBy("athlete_id", "entry.activity_id")
         .agg(*named(**{field: f"max(entry.{field})" for field in kept}))
         .groupBy("athlete_id")

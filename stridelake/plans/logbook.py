@@ -1,7 +1,8 @@
 """The lineage from raw tables to marts, in one place."""
 
-from collections.abc import Iterable, Mapping
-from functools import cached_property
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +23,7 @@ from stridelake.models import (
 )
 from stridelake.session import concurrently
 from stridelake.sources.parquet import ParquetTables
-from stridelake.sources.scratch import scratch_folder
+from stridelake.sources.scratch import Scratch, scratch_folder
 from stridelake.sources.warehouse import Release, Warehouse
 
 # Every published model with the columns that identify one of its rows.
@@ -94,6 +95,7 @@ class Logbook:
         self.raw = raw
         self.settings = settings
         self._quarantined: dict[str, DataFrame] = {}
+        self._kept_result: Callable[..., DataFrame] | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> "Logbook":
@@ -137,6 +139,20 @@ class Logbook:
         target = release or Release(scratch_folder(self.spark, "models"))
         concurrently(self.spark, lambda name: setattr(self, name, write_model(target, name, self.model(name))), names)
 
+    def result_of(self, derive: Callable[["Logbook"], DataFrame]) -> DataFrame:
+        """What `derive` makes of the models. Within `keeping_results` it is computed only the first time."""
+        return self._kept_result(derive) if self._kept_result else derive(self)
+
+    @contextmanager
+    def keeping_results(self) -> Iterator[None]:
+        """Keep whatever goes through `result_of` in scratch until the block ends."""
+        with Scratch(self.spark) as scratch:
+            self._kept_result = cache(lambda derive: scratch.materialize(derive(self)))
+            try:
+                yield
+            finally:
+                self._kept_result = None
+
     def use_published(self, warehouse: Warehouse, names: Iterable[str] = MARTS) -> None:
         """Read models from a warehouse instead of computing them."""
         concurrently(self.spark, lambda name: setattr(self, name, warehouse.table(name)), names)

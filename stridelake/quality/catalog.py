@@ -39,11 +39,15 @@ class Check:
 
     def offences(self, book: Logbook) -> DataFrame:
         """One row per violation, with the `athlete_id` that it names or else with its run's `activity_id`."""
-        rows = (self.blame or self.find)(book)
+        rows = book.result_of(self._blamed)
         if "athlete_id" in rows.columns:
             return rows.select("athlete_id", *named(activity_id="bigint(NULL)"))
         return rows.select(*named(athlete_id="bigint(NULL)"), "activity_id")
 
+    def _blamed(self, book: Logbook) -> DataFrame:
+        rows = (self.blame or self.find)(book)
+        return rows.select("athlete_id" if "athlete_id" in rows.columns else "activity_id")
+
 
 def _readable(table: str) -> Check:
     return Check("rejected_rows", table, table, lambda book: violations.rejections(book.unreadable(table), table))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stridelake.config import Settings
 from stridelake.models.staging import POSITIONS
 from stridelake.plans import onboarding
-from stridelake.plans.build import build_marts, control_totals, shared_work, write_marts
+from stridelake.plans.build import build_marts, built_marts, control_totals, shared_work, write_marts
 from stridelake.plans.diff import diff_builds
 from stridelake.plans.export import EXPORTED_MARTS, audit_export, export_dashboard, summarise_export
 from stridelake.plans.gate import publish_gated
@@ -78,8 +78,9 @@ def refresh_dashboard(
 ) -> DataFrame:
     """Build and check the marts, then export the dashboard with this build's health and the athletes' choices."""
     book, warehouse = Logbook.open(spark, data_dir, settings), Warehouse(spark, out_dir)
-    on_report(build_marts(book, warehouse))
-    folder = export_dashboard(book, warehouse, label, warehouse.table(ATHLETE_HEALTH), book.raw["run_overrides"])
+    with built_marts(book, warehouse) as report:
+        on_report(report)
+        folder = export_dashboard(book, warehouse, label, warehouse.table(ATHLETE_HEALTH), book.raw["run_overrides"])
     return summarise_export(spark, folder)
 
 

@@ -105,8 +105,9 @@ def run_feed(run_facts: DataFrame, activities: DataFrame | None = None) -> DataF
 def nest_by_activity(mart: DataFrame, order: Sequence[str], fields: Mapping[str, str], name: str) -> DataFrame:
     """One row per run, with its rows of a mart as an ordered array of `fields`."""
     item = f"struct({', '.join(f'{expression} AS {field}' for field, expression in fields.items())})"
-    items = f"sort_array(collect_list(struct({', '.join(order)}, {item} AS item))).item"
-    return mart.groupBy(*RUN_KEYS).agg(*named(**{name: items}))
+    # Inside `collect_list` the fields would be interpreted row by row; in a projection they are compiled.
+    placed = mart.select(*RUN_KEYS, *named(placed=f"struct({', '.join(order)}, {item} AS item)"))
+    return placed.groupBy(*RUN_KEYS).agg(*named(**{name: "sort_array(collect_list(placed)).item"}))
 
 
 def run_details(split_facts: DataFrame, rep_facts: DataFrame, route_profile: DataFrame) -> dict[str, DataFrame]:

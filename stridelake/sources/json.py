@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, DecimalType, DoubleType, FloatType, MapType, StructType
 
+from stridelake.functions.numbers import round_to
 from stridelake.functions.sql import literal, quoted
 
 FLOAT_PLACES = 4
@@ -12,7 +13,7 @@ def _rounded(value: str, kind: DataType, depth: int = 0) -> str:
     """SQL for a value with every float in it rounded. It is `value` itself where there is none."""
     item = f"item_{depth}"
     if isinstance(kind, DoubleType | FloatType | DecimalType):
-        return f"round(double({value}), {FLOAT_PLACES})"
+        return round_to(f"double({value})", FLOAT_PLACES)
     if isinstance(kind, ArrayType):
         element = _rounded(item, kind.elementType, depth + 1)
         return value if element == item else f"transform({value}, {item} -> {element})"

@@ -5,7 +5,7 @@ import random
 from datetime import date, datetime
 
 from stridelake.functions import cells
-from stridelake.functions.numbers import nearest_integer
+from stridelake.functions.numbers import nearest_integer, round_to
 from stridelake.functions.sql import literal
 from stridelake.operators.frames import clean_numeric, parse_pace_text
 from tests.sheets import frame
@@ -56,6 +56,17 @@ def test_nearest_integer_at_the_awkward_doubles(spark):
     assert read(spark, nearest_integer, expected | {1e30: None}, "double") == expected | {1e30: None}
 
 
+def test_quick_rounding_spells_every_double_as_round_does(spark):
+    rng = random.Random(2)
+    halves = [(rng.randrange(-(10**digits), 10**digits) + 0.5) / 1e4 for digits in range(1, 16) for _ in range(40)]
+    values = [rng.uniform(-1, 1) * 10.0 ** rng.randint(-8, 18) for _ in range(5000)]
+    values += [*halves, *(math.nextafter(half, 0) for half in halves), -0.0, -1e-9, 1e308, math.inf, math.nan, None]
+    both = frame(spark, [(value,) for value in values], "x double").selectExpr(
+        f"string({round_to('x', 4)}) AS quick", "string(round(x, 4)) AS plain"
+    )
+    assert both.where("NOT quick <=> plain").collect() == []
+
+
 def test_number_text_is_plain_and_reads_back(spark):
     rng = random.Random(1)
     fixed = {52090000000.0: "52090000000", -0.00001: "-0.00001", 12345678.5: "12345678.5", 1e20: "1" + "0" * 20}
