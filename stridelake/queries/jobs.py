@@ -28,11 +28,11 @@ def land_workbook_tabs(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def read_raw_csv_folders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the flat raw tables as CSV folders, load them back as text and return their control totals."""
+    """Export the flat raw tables as folders of gzipped CSV, load them back as text and return their control totals."""
     raw = ParquetTables(spark, data_dir)
     with Warehouse(spark, out_dir).release() as release:
         folder = release.path("raw_csv")
-        concurrently(spark, lambda table: write_csv(raw[table], f"{folder}/{table}"), POSITIONS)
+        concurrently(spark, lambda table: write_csv(raw[table], f"{folder}/{table}", compressed=True), POSITIONS)
     return text_cell_profile(read_raw_folders(spark, folder, POSITIONS))
 
 

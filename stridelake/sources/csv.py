@@ -18,6 +18,9 @@ READ_OPTIONS = {**_DIALECT, "multiLine": True}
 # Files are kept this short so that reading them stays parallel.
 ROWS_PER_FILE = 100_000
 
+# Sheet text is so repetitive that gzip's fastest level already takes most of it away.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
@@ -35,9 +38,13 @@ def csv_line(cells: str) -> str:
     return f"array_join(transform({cells}, cell -> IF(cell RLIKE {needs_quotes}, {in_quotes}, cell)), ',')"
 
 
-def write_csv(df: DataFrame, path: str, line_end: str = "\n") -> None:
-    """Write to a folder that does not exist yet, each file with a header line."""
-    df.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE, timestampNTZFormat=_TIMESTAMP_FORMAT).csv(
+def write_csv(df: DataFrame, path: str, line_end: str = "\n", compressed: bool = False) -> None:
+    """Write to a folder that does not exist yet, each file with a header line.
+
+    `compressed` files hold the same text as `.csv.gz`, and `read_raw` reads either kind.
+    """
+    options = _DIALECT | (_GZIP if compressed else {})
+    df.write.options(**options, maxRecordsPerFile=ROWS_PER_FILE, timestampNTZFormat=_TIMESTAMP_FORMAT).csv(
         path, header=True, lineSep=line_end
     )
 

@@ -1,6 +1,7 @@
 """Files in and out. The awkward texts are made up for the tests."""
 
 import csv
+import gzip
 import json
 from datetime import date, datetime
 from decimal import Decimal
@@ -11,6 +12,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from stridelake import Logbook, Warehouse
+from stridelake.queries.jobs import read_raw_csv_folders
 from stridelake.sources import files
 from stridelake.sources.csv import land_raw, read_raw, write_csv
 from stridelake.sources.json import export_json
@@ -19,7 +21,7 @@ from stridelake.sources.schemas import RAW_COLUMNS, SourceLayoutError
 from stridelake.sources.scratch import Scratch, scratch_folder
 from stridelake.sources.versions import Versions
 from stridelake.sources.workbooks import landed_lines, read_sheet_export, read_tab_files, write_tab_files
-from tests.sheets import day, frame, raw_table, rows, sample, tab
+from tests.sheets import day, frame, raw_table, rows, sample, tab, write_tables
 
 AWKWARD = ["a,b", 'say "hi"', '"', "back\\", '\\"', "two\nlines", "\n", " padded ", " ", "#REF!", "null", "跑 🏃", "a\rb"]
 
@@ -45,6 +47,20 @@ def test_csv_round_trip_keeps_every_cell(spark, tmp_path, line_end):
     assert rows(read_raw(spark, str(tmp_path), "sensor_samples")) == rows(raw)
 
 
+def test_exported_csv_folders_take_a_fraction_of_their_text_and_keep_every_cell(spark, tmp_path):
+    records = [sample(1, second, 3 * second, activity_name=text) for second, text in enumerate(AWKWARD * 200)]
+    raw = write_tables(tmp_path / "raw", sensor_samples=records)
+    profile = read_raw_csv_folders(spark, raw, f"{tmp_path}/out").where("table_name = 'sensor_samples'")
+    assert set(rows(profile, "row_count")) == {(len(records),)}
+
+    folder = Warehouse(spark, f"{tmp_path}/out").path("raw_csv")
+    assert rows(read_raw(spark, folder, "sensor_samples")) == rows(raw_table(spark, "sensor_samples", records))
+    stored = b"".join(file.read_bytes() for file in Path(folder, "sensor_samples").glob("part-*"))
+    text = gzip.decompress(stored).decode()
+    assert text.startswith(f"{SAMPLE_HEADER}\n")
+    assert len(stored) < len(text) / 3
+
+
 def test_csv_columns_may_come_in_any_order_and_targets_are_the_undeclared_ones(spark, tmp_path):
     header = "Fat (g),synced_at,day_type,athlete_id,Calories (1/6/26 - present),Calories (2/1/26 - present)"
     put(tmp_path / "nutrition_goals/a.csv", header, "#N/A,2026-06-01T12:00:00,Rest,4,1900,")
