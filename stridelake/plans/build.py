@@ -1,14 +1,15 @@
 """Building the marts, all together or one at a time."""
 
 import logging
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager, nullcontext
+from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.functions.sql import literal, literals, named
-from stridelake.models.staging import POSITIONS, stage_samples_for_checks
+from stridelake.models.staging import POSITIONS, stage_samples, stage_samples_for_checks
 from stridelake.operators.frames import stack
 from stridelake.plans.logbook import MARTS, STAGED_AS, STAGING_KEYS, Logbook
 from stridelake.quality.catalog import SUITE, Check, checks_of_mart
@@ -16,6 +17,7 @@ from stridelake.quality.suite import ATHLETE_HEALTH, SuiteReport, athlete_health
 from stridelake.session import concurrently, side_by_side
 from stridelake.sources.parquet import ParquetTables
 from stridelake.sources.schemas import SHEET_TABLES
+from stridelake.sources.scratch import Scratch
 from stridelake.sources.warehouse import Release, Warehouse
 
 log = logging.getLogger(__name__)
@@ -32,17 +34,26 @@ CONTROL_TOTALS = {
     "athlete_calendar": "double(has_run_coverage)",
 }
 
+# Per raw table, the models through which the marts read it. A run's rows in them depend on its rows in that table only.
+PER_RUN_MODELS = {
+    "km_splits": ("km_splits", "split_metrics"),
+    "mile_splits": ("mile_splits",),
+    "sensor_samples": ("sensor_metrics", "efforts", "distance_buckets"),
+}
+
 
 @contextmanager
-def shared_work(book: Logbook, quarantine_to: Release | None = None) -> Iterator[None]:
+def shared_work(book: Logbook, quarantine_to: Release | None = None, for_checks: bool = True) -> Iterator[None]:
     """Validate the raw tables, then compute once whatever several marts or checks read within the block.
 
     Those models go to scratch. The staged samples are cached instead, because a cache keeps their
     partitioning by run: each model that reads them is spared a shuffle of the largest table.
+    `for_checks` also notes who answers for a repeated sample, which no mart needs.
     """
 
     def from_samples() -> None:
-        book.samples = stage_samples_for_checks(book.raw["sensor_samples"]).persist()
+        stage = stage_samples_for_checks if for_checks else stage_samples
+        book.samples = stage(book.raw["sensor_samples"]).persist()
         book.store(["sensor_metrics", "efforts"])
 
     def from_sheets() -> None:
@@ -100,6 +111,41 @@ def built_marts(book: Logbook, warehouse: Warehouse, with_health: bool = True) -
         yield report
 
 
+def build_then_and_now(
+    spark: SparkSession, raw: Mapping[str, DataFrame], since: datetime, earlier: Warehouse, later: Warehouse
+) -> None:
+    """Publish the marts twice: to `earlier` from the rows synced before `since`, and to `later` from all rows.
+
+    A run with no splits or samples synced since has the same `PER_RUN_MODELS` in both, so those are computed once.
+    """
+    is_early = f"synced_at < TIMESTAMP_NTZ '{since}'"
+
+    def runs_synced_since(table: str) -> DataFrame:
+        return scratch.materialize(raw[table].where(f"({is_early}) IS NOT TRUE").select("activity_id").distinct())
+
+    def prepare(book: Logbook) -> None:
+        with shared_work(book, for_checks=False):
+            book.store(["distance_buckets"])
+
+    def publish(book: Logbook, warehouse: Warehouse) -> None:
+        with warehouse.release() as release:
+            write_marts(book, release)
+
+    with Scratch(spark) as scratch:
+        if isinstance(raw, ParquetTables):
+            concurrently(spark, raw.validate, PER_RUN_MODELS)
+        revised = dict(zip(PER_RUN_MODELS, concurrently(spark, runs_synced_since, PER_RUN_MODELS)))
+        before = {table: raw[table].where(is_early) for table in SHEET_TABLES}
+        before |= {table: before[table].join(runs, "activity_id", "left_semi") for table, runs in revised.items()}
+        then, now = Logbook(spark, before), Logbook(spark, raw)
+        concurrently(spark, prepare, [then, now])
+        for table, names in PER_RUN_MODELS.items():
+            for name in names:
+                unchanged = now.model(name).join(revised[table], "activity_id", "left_anti")
+                setattr(then, name, stack([then.model(name), unchanged]))
+        side_by_side(spark, partial(publish, then, earlier), partial(publish, now, later))
+
+
 def trial_build(book: Logbook, warehouse: Warehouse, checks: Iterable[Check] = SUITE) -> SuiteReport:
     """Build the marts in scratch and check them. Only the build log is published."""
     with warehouse.release() as release, shared_work(book):

@@ -24,15 +24,19 @@ def diff_builds(earlier: Warehouse, later: Warehouse) -> DataFrame:
 
 def diff_mart(earlier: DataFrame, later: DataFrame, mart: str) -> DataFrame:
     """The differences in one mart. A run that changes hands is removed from one athlete and added to the other."""
-    keys = list(dict.fromkeys(["athlete_id", *MART_KEYS[mart]]))
+    # The mart's own key leads, since sorting is fastest when the first column tells most rows apart.
+    keys = list(dict.fromkeys([*MART_KEYS[mart], "athlete_id"]))
     values = {name: kind for name, kind in later.dtypes if name not in keys}
     old, new = (
         build.select(*keys, *named(**{side: f"struct({', '.join(values)})"}))
         for side, build in (("old", earlier), ("new", later))
     )
     differing = ", ".join(f"IF({_is_unchanged(name, kind)}, NULL, {literal(name)})" for name, kind in values.items())
+    # Most rows are unchanged, and this test sheds them much faster than listing their changed columns would.
+    is_unchanged = " AND ".join(f"({_is_unchanged(name, kind)})" for name, kind in values.items())
     return (
         old.join(new, keys, "full")
+        .where(f"old IS NULL OR new IS NULL OR ({is_unchanged}) IS NOT TRUE")
         .select(
             *named(
                 mart=literal(mart),
@@ -42,7 +46,6 @@ def diff_mart(earlier: DataFrame, later: DataFrame, mart: str) -> DataFrame:
                 changed_columns=f"IF(old IS NULL OR new IS NULL, array(), array_compact(array({differing})))",
             )
         )
-        .where("change_type != 'changed' OR size(changed_columns) > 0")
     )
 
 

@@ -218,6 +218,10 @@ class Logbook:
     def sensor_metrics(self) -> DataFrame:
         return sensors.sensor_metrics(self.samples, self.settings.hr_max)
 
+    @cached_property
+    def distance_buckets(self) -> DataFrame:
+        return route.distance_buckets(self.samples)
+
     @cached_property
     def smoothed_speed(self) -> DataFrame:
         return efforts.smooth_speed(self.samples, self.settings.reps)
@@ -258,7 +262,7 @@ class Logbook:
 
     @cached_property
     def route_profile(self) -> DataFrame:
-        return route.route_profile(route.distance_buckets(self.samples), self.runs)
+        return route.route_profile(self.distance_buckets, self.runs)
 
     @cached_property
     def workout_rep_facts(self) -> DataFrame:

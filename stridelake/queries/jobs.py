@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from stridelake.config import Settings
 from stridelake.models.staging import POSITIONS
 from stridelake.plans import onboarding
-from stridelake.plans.build import build_marts, built_marts, control_totals, shared_work, write_marts
+from stridelake.plans.build import (
+    build_marts,
+    build_then_and_now,
+    built_marts,
+    control_totals,
+    shared_work,
+    write_marts,
+)
 from stridelake.plans.diff import diff_builds
 from stridelake.plans.export import EXPORTED_MARTS, audit_export, export_dashboard, summarise_export
 from stridelake.plans.gate import publish_gated
@@ -17,7 +24,6 @@ from stridelake.quality.suite import ATHLETE_HEALTH, ReportListener, ignore_repo
 from stridelake.session import concurrently
 from stridelake.sources.csv import read_raw_folders, write_csv
 from stridelake.sources.parquet import ParquetTables
-from stridelake.sources.schemas import SHEET_TABLES
 from stridelake.sources.scratch import scratch_folder
 from stridelake.sources.warehouse import Warehouse
 
@@ -89,16 +95,9 @@ def diff_mart_builds(
 ) -> DataFrame:
     """What the rows synced `since` a moment have added, removed or restated in the marts."""
     raw, root = ParquetTables(spark, data_dir), out_dir or scratch_folder(spark, "builds")
-    before = {table: raw[table].where(f"synced_at < TIMESTAMP_NTZ '{since}'") for table in SHEET_TABLES}
-    books = {"earlier": Logbook(spark, before), "later": Logbook(spark, raw)}
-
-    def build(name: str) -> Warehouse:
-        warehouse = Warehouse(spark, f"{root}/{name}")
-        with warehouse.release() as release, shared_work(books[name]):
-            write_marts(books[name], release)
-        return warehouse
-
-    return diff_builds(*concurrently(spark, build, books))
+    earlier, later = Warehouse(spark, f"{root}/earlier"), Warehouse(spark, f"{root}/later")
+    build_then_and_now(spark, raw, since, earlier, later)
+    return diff_builds(earlier, later)
 
 
 def onboard_workbooks(
