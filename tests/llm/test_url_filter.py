@@ -65,7 +65,7 @@ def test_mined_rules_equal_a_search_of_all_combinations(spark):
     baskets = [set(draw.sample("abcdefghij", draw.randrange(7))) for _ in range(600)]
     labels = [{"a", "b"} <= own or {"c", "d", "e"} <= own or draw.random() < 0.1 for own in baskets]
     passing = {}
-    for tokens in (tokens for size in (1, 2, 3) for tokens in combinations("abcdefghij", size)):
+    for tokens in (tokens for size in range(1, 11) for tokens in combinations("abcdefghij", size)):
         matched = [label for own, label in zip(baskets, labels) if own >= set(tokens)]
         if sum(matched) >= 0.01 * len(labels) and sum(matched) / len(matched) >= 0.75:
             passing[tokens] = pytest.approx((sum(matched) / len(labels), sum(matched) / len(matched)))
